@@ -1,0 +1,13 @@
+"""The split in time between the flights that a model learns from and those it is judged on."""
+
+import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FIRST_SCORED_YEAR = 2009
+
+
+def is_training_date(first_scored_year: int) -> Column:
+    """Whether ``dep_date`` lies before the first year that is scored."""
+    return F.col("dep_date") < datetime.date(first_scored_year, 1, 1)

@@ -1,0 +1,98 @@
+"""Joins that hold up when one key carries a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerotally.operators.ordered import with_preceding
+from aerotally.workspace import materialize
+
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+# What a value costs in a broadcast hash table, apart from the bytes of text and binary values.
+_BYTES_PER_VALUE = 16
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a flat lookup table for broadcast if its measured size allows.
+
+    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits.
+    Measuring reads ``rows`` once, so materialize them first if they are costly to compute.
+    """
+    row_bytes = F.lit(_BYTES_PER_VALUE * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
+
+
+def multiset_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024
+) -> DataFrame:
+    """Inner join of two sets of distinct rows with ``copies``, giving one row per pair of copies.
+
+    The output of a key is the product of its two sides, which a check of input sizes cannot see
+    coming. So a key with more than ``tile`` copies on a side is cut into a grid of tiles that
+    are joined independently. Both inputs are read more than once; materialize or cache them.
+    """
+    sides = [
+        rows.groupBy(*keys).agg(F.ceil(F.sum("copies") / tile).alias(axis))
+        for rows, axis in ((left, "_rows"), (right, "_columns"))
+    ]
+    grids = sides[0].join(sides[1], list(keys)).where("_rows > 1 OR _columns > 1")
+    on = list(keys)
+    if not grids.isEmpty():
+        grids = broadcast_if_small(materialize(grids))
+        on += ["_rows", "_columns"]
+        # Tiles are small before the join, so adaptive execution must not merge their partitions.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = _tiled(left, grids, keys, tile, "_rows", "_columns").repartition(tasks, *on)
+        right = _tiled(right, grids, keys, tile, "_columns", "_rows").repartition(tasks, *on)
+        right = right.hint("merge")
+    pairs = left.join(right.withColumnRenamed("copies", "_partners"), on)
+    repeats = F.array_repeat(F.lit(0), (F.col("copies") * F.col("_partners")).cast("int"))
+    return pairs.withColumn("_copy", F.explode(repeats)).drop(
+        "copies", "_partners", "_copy", "_rows", "_columns"
+    )
+
+
+def _tiled(
+    rows: DataFrame, grids: DataFrame, keys: Sequence[str], tile: int, own: str, other: str
+) -> DataFrame:
+    """Deal a side's copies out along its own axis of the grid and repeat them along the other."""
+    values = [name for name in rows.columns if name != "copies"]
+    return (
+        rows.join(grids, list(keys), "left")
+        .fillna(1, [own, other])
+        .withColumn("_dealt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(tile))))
+        .select(
+            *values,
+            F.least(F.col("copies") - F.col("_dealt"), F.lit(tile)).alias("copies"),
+            F.pmod(F.xxhash64(*values, "_dealt"), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        )
+    )
+
+
+def join_next(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], details: Column, block_size: int
+) -> DataFrame:
+    """As-of join: give each probe the first event of its key with a strictly later ``at``.
+
+    Both sides have the non-null ``keys`` and a whole number ``at``. The event comes as the struct
+    ``next`` of ``at`` and ``details``, null if there is none; of simultaneous events, the one with
+    the lowest ``details`` is taken. The search runs over distinct instants, so its size does not
+    grow with the number of rows that share them, and no probe is paired with a range of events.
+    """
+    instant = [*keys, "at"]
+    timeline = (
+        events.select(*instant, details.alias("details"))
+        .unionByName(probes.select(*instant), allowMissingColumns=True)
+        .groupBy(*instant)
+        .agg(F.min("details").alias("details"))
+    )
+    event = F.when(F.col("details").isNotNull(), F.struct("at", "details"))
+    upcoming = with_preceding(timeline, keys, -F.col("at"), block_size, next=(F.min, event))
+    return probes.join(upcoming.select(*instant, "next"), instant)
