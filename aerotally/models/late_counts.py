@@ -3,49 +3,63 @@
 Counts add up, so the model after any number of batches equals one trained on all of them at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.models.late_arrival import SCHEDULE_FEATURES
 from aerotally.operators.joins import broadcast_if_small
+from aerotally.workspace import materialize
 
 COUNT_KEYS = ("feature", "value")
 
+# The feature that all flights share. Its counts give the overall share of late flights.
+_OVERALL = "overall"
+
 # A value's late share is drawn towards the overall one as if by this many average flights.
 _PRIOR_FLIGHTS = 50
 
 
-def count_outcomes(schedules: DataFrame) -> DataFrame:
-    """``flights`` and ``late_flights`` for each value of each schedule feature."""
-    values = schedules.select("late", *(F.col(name).cast("string") for name in SCHEDULE_FEATURES))
+def count_outcomes(schedules: DataFrame, step: str) -> DataFrame:
+    """``flights`` and ``late_flights`` per ``step`` for each value of each schedule feature."""
+    features = _features()
     return (
-        values.unpivot("late", list(SCHEDULE_FEATURES), *COUNT_KEYS)
-        .groupBy(*COUNT_KEYS)
+        schedules.withColumns(features)
+        .unpivot([step, "late"], list(features), *COUNT_KEYS)
+        .groupBy(step, *COUNT_KEYS)
         .agg(F.count("*").alias("flights"), F.count_if("late").alias("late_flights"))
     )
 
 
-def score_by_counts(counts: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Add each flight's ``probability`` of arriving late. Unseen values count as average."""
-    one_feature = counts.where(F.col("feature") == SCHEDULE_FEATURES[0])
-    flights, late = one_feature.agg(F.sum("flights"), F.sum("late_flights")).first()
-    base = F.lit(((late or 0) + 1) / ((flights or 0) + 2))
-    share = (F.col("late_flights") + _PRIOR_FLIGHTS * base) / (F.col("flights") + _PRIOR_FLIGHTS)
-    evidence = broadcast_if_small(
-        counts.select(*COUNT_KEYS, (_log_odds(share) - _log_odds(base)).alias("evidence"))
-    )
+def score_in_steps(schedules: DataFrame, step: str, counts: DataFrame) -> DataFrame:
+    """Add each flight's ``probability`` of being late, as learned from the steps before its own.
+
+    ``counts`` holds the :func:`count_outcomes` of ``schedules`` and, with a null step, whatever
+    was learned earlier. A value that has not been seen yet counts as average.
+    """
+    before = Window.partitionBy(*COUNT_KEYS).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    known = counts.withColumns({c: F.sum(c).over(before) for c in ("flights", "late_flights")})
+    flights, late, is_overall = F.col("flights"), F.col("late_flights"), F.col("feature") == _OVERALL
+    base = F.max(F.when(is_overall, (late + 1) / (flights + 2))).over(Window.partitionBy(step))
+    share = (late + _PRIOR_FLIGHTS * base) / (flights + _PRIOR_FLIGHTS)
+    weight = F.when(is_overall, _log_odds(base)).otherwise(_log_odds(share) - _log_odds(base))
+    weights = known.fillna(0).select(step, *COUNT_KEYS, weight.alias("weight"))
+    weights = broadcast_if_small(materialize(weights))
 
-    scored = schedules.withColumn("log_odds", _log_odds(base))
-    for name in SCHEDULE_FEATURES:
+    scored = schedules.withColumn("log_odds", F.lit(0.0))
+    for name, value in _features().items():
         scored = (
-            scored.withColumns({"feature": F.lit(name), "value": F.col(name).cast("string")})
-            .join(evidence, list(COUNT_KEYS), "left")
-            .withColumn("log_odds", F.col("log_odds") + F.coalesce("evidence", F.lit(0.0)))
-            .drop("evidence")
+            scored.withColumns({"feature": F.lit(name), "value": value})
+            .join(weights, [step, *COUNT_KEYS])
+            .withColumn("log_odds", F.col("log_odds") + F.col("weight"))
+            .drop("weight")
         )
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
     return scored.select(*schedules.columns, probability.alias("probability"))
 
 
+def _features() -> dict[str, Column]:
+    return {_OVERALL: F.lit("")} | {name: F.col(name).cast("string") for name in SCHEDULE_FEATURES}
+
+
 def _log_odds(share: Column) -> Column:
     return F.ln(share / (1 - share))

@@ -20,15 +20,15 @@ _PAIRS_IN_ORDER = """
 """
 
 
-def classifier_quality(scored: DataFrame) -> DataFrame:
-    """One row that rates ``probability`` against the outcome ``late``.
+def classifier_quality(scored: DataFrame, *groups: str) -> DataFrame:
+    """Rate ``probability`` against the outcome ``late``, overall or per value of ``groups``.
 
     ``auc`` is the area under the ROC curve, null if only one outcome occurred. It is taken from a
     histogram of at most 10,001 bins instead of a sort of all the flights.
     """
     late, probability = F.col("late"), F.col("probability")
     likelihood = F.greatest(F.when(late, probability).otherwise(1 - probability), F.lit(1e-15))
-    bins = scored.groupBy(F.round(probability, _DECIMALS).alias("bin")).agg(
+    bins = scored.groupBy(*groups, F.round(probability, _DECIMALS).alias("bin")).agg(
         F.count_if(late).alias("late"),
         F.count_if(~late).alias("punctual"),
         F.sum(probability).alias("expected"),
@@ -36,7 +36,7 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
     )
     flights = F.sum(late + F.col("punctual"))
     pairs = F.sum(late).cast("double") * F.sum("punctual")
-    return bins.agg(
+    return bins.groupBy(*groups).agg(
         F.coalesce(flights, F.lit(0)).alias("flights"),
         (F.sum(late) / flights).alias("late_share"),
         (F.sum("expected") / flights).alias("mean_probability"),

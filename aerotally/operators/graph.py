@@ -55,41 +55,49 @@ def pagerank(
     return scores
 
 
-def best_paths(
-    direct: DataFrame,
-    keys: Sequence[str],
-    costs: Sequence[str],
-    extend: Callable[[DataFrame], DataFrame],
+def cheapest_paths(
+    direct: DataFrame, keys: Sequence[str], cost: str, extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Per ``keys``, the lowest ``costs`` of any path, and the fewest ``legs`` that achieve them.
+    """Per ``keys``, the lowest ``cost`` of any path, and the fewest ``legs`` that achieve it.
 
     ``direct`` holds the one-leg paths, and ``extend`` makes paths one leg longer. Only the paths
     that improved in the last step are extended, until none does (Bellman-Ford).
     """
-    paths = direct.select(*keys, *costs, F.lit(1).alias("legs"))
+    paths = direct.select(*keys, cost, F.lit(1).alias("legs"))
+    best = F.min(F.struct(cost, "legs")).alias("best")
     for legs in count(1):
-        if costs:
-            best = F.min(F.struct(*costs, "legs")).alias("best")
-            paths = paths.groupBy(*keys).agg(best).select(*keys, "best.*")
-        else:
-            paths = paths.groupBy(*keys).agg(F.min("legs").alias("legs"))
-        paths = materialize(paths)
+        paths = materialize(paths.groupBy(*keys).agg(best).select(*keys, "best.*"))
         improved = paths.where(F.col("legs") == legs).drop("legs")
         if improved.isEmpty():
             return paths
-        paths = paths.unionByName(extend(improved).select(*keys, *costs, F.lit(legs + 1).alias("legs")))
+        longer = extend(improved).select(*keys, cost, F.lit(legs + 1).alias("legs"))
+        paths = paths.unionByName(longer)
 
 
 def hop_counts(edges: DataFrame, network: Sequence[str]) -> DataFrame:
-    """The fewest ``legs`` from each ``origin`` to every other airport ``dest`` that it reaches."""
-    differ = F.col("origin") != F.col("dest")
-    edges = materialize(edges.where(differ).distinct())
-    onward = broadcast_if_small(edges.withColumnRenamed("origin", "via"))
-
-    def extend(paths: DataFrame) -> DataFrame:
-        return paths.withColumnRenamed("dest", "via").join(onward, [*network, "via"]).where(differ)
+    """The fewest ``legs`` from each ``origin`` to every other airport ``dest`` that it reaches.
 
-    return best_paths(edges, [*network, "origin", "dest"], [], extend)
+    The longest paths found so far are extended by one edge while there are many of them. Once
+    they are few, they are extended by all known paths, which doubles the depth in one step.
+    """
+    differ = F.col("origin") != F.col("dest")
+    paths = direct = materialize(edges.where(differ).distinct().withColumn("legs", F.lit(1)))
+    depth = 1
+    unfinished = edge_count = direct.count()
+    while unfinished:
+        steps, reach = (paths, depth) if unfinished <= edge_count else (direct, 1)
+        longer = (
+            paths.where(F.col("legs") == depth)
+            .select(*network, "origin", F.col("dest").alias("via"))
+            .join(steps.withColumnRenamed("origin", "via"), [*network, "via"])
+            .where(differ)
+            .select(*network, "origin", "dest", (F.col("legs") + depth).alias("legs"))
+        )
+        pairs = paths.unionByName(longer).groupBy(*network, "origin", "dest")
+        paths = materialize(pairs.agg(F.min("legs").alias("legs")))
+        depth += reach
+        unfinished = paths.where(F.col("legs") == depth).count()
+    return paths
 
 
 def connected_components(edges: DataFrame, network: Sequence[str]) -> DataFrame:

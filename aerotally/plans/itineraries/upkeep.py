@@ -23,21 +23,23 @@ from aerotally.sinks.ledger import open_delivery
 from aerotally.sinks.table import Batch, Table
 from aerotally.sources.dataset import read_flights, table_path
 from aerotally.sources.files import read_flight_lines
-from aerotally.workspace import cached, scratch_folder
+from aerotally.workspace import materialize, scratch_folder
 
 
 class ItineraryStore:
-    """The itineraries in ``folder``, stored by start date, and the best legs behind them.
+    """The itineraries in ``folder``, stored by ``period`` of their start, and the legs behind them.
 
     A beaten flight can never become a leg again, so the legs are all that must be remembered of
-    the flights so far. Always open a store with the same ``rules``.
+    the flights so far. Always open a store with the same ``rules`` and ``period``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES, period: str = "day"
+    ) -> None:
         self.rules = rules
         self.legs = Table(spark, f"{folder}/legs", date_column="dep_date")
         self.itineraries = Table(
-            spark, f"{folder}/itineraries", date_column="dep_date", period="day"
+            spark, f"{folder}/itineraries", date_column="dep_date", period=period
         )
 
     def add_history(self, flights: DataFrame) -> None:
@@ -60,17 +62,16 @@ class ItineraryStore:
         if self.legs.holds(batch):
             return
         gap = datetime.timedelta(days=self.rules.gap_days)
-        with cached(best_legs(flights, self.rules)) as arrived:
-            contenders = arrived.withColumn("is_new", F.lit(True))
-            days = {day for start in self._start_dates(arrived) for day in (start, start + gap)}
-            if self.legs.exists():
-                stored = self.legs.read_dates(days).withColumn("is_new", F.lit(False))
-                contenders = group_minima(stored.unionByName(contenders), SLOT, "arr_delay")
-            with cached(contenders) as winners:
-                legs = winners.drop("is_new")
-                changed = self._start_dates(winners.where("is_new"))
-                self.itineraries.replace_dates(pair_legs(legs, self.rules.gap_days), changed)
-                self.legs.replace_dates(legs, days, batch)
+        legs = materialize(best_legs(flights, self.rules))
+        changed = self._start_dates(legs)
+        days = {day for start in changed for day in (start, start + gap)}
+        if self.legs.exists():
+            stored = self.legs.read_dates(days).withColumn("is_new", F.lit(False))
+            contenders = stored.unionByName(legs.withColumn("is_new", F.lit(True)))
+            winners = materialize(group_minima(contenders, SLOT, "arr_delay"))
+            legs, changed = winners.drop("is_new"), self._start_dates(winners.where("is_new"))
+        self.itineraries.replace_dates(pair_legs(legs, self.rules.gap_days), changed)
+        self.legs.replace_dates(legs, days, batch)
 
     def _start_dates(self, legs: DataFrame) -> set[datetime.date]:
         """The start dates that ``legs`` take part in: about a year of them at most."""
@@ -109,6 +110,6 @@ def count_changes(legs_before: DataFrame, legs_after: DataFrame, gap_days: int)
 
 def refresh_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes per start date when late flight files update the stored itineraries."""
-    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"))
+    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"), period="month")
     store.add_history(read_flights(spark, data_dir))
     return store.add_delivery(read_flight_lines(spark, table_path(data_dir, "flight_lines")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_minute, is_valid_clock, landing_minute
 from aerotally.operators.filters import has
-from aerotally.operators.graph import best_paths, hop_counts
+from aerotally.operators.graph import cheapest_paths, hop_counts
 from aerotally.operators.joins import broadcast_if_small
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
@@ -46,7 +46,7 @@ def earliest_arrivals(
         return waiting.where(F.col("leaves") >= F.col("ready"))
 
     direct = departures.where(F.col("origin") == hub)
-    return best_paths(direct, ["dep_date", "airport"], ["arrival_minute"], extend)
+    return cheapest_paths(direct, ["dep_date", "airport"], "arrival_minute", extend)
 
 
 def fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:

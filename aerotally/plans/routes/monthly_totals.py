@@ -41,7 +41,7 @@ class MonthlyRouteTotals:
 def merge_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly route totals of the history, with the flight files merged in two deliveries.
 
-    The second delivery is the whole folder, so it brings the files of the first one again.
+    The files of January to June are taken first, and then all that have not been taken yet.
     """
     totals = MonthlyRouteTotals(spark, scratch_folder(spark, "route_totals"))
     totals.add_history(read_flights(spark, data_dir))

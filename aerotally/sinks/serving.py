@@ -1,10 +1,13 @@
 """The three serving tables that applications look rankings and route delays up in."""
 
+from functools import partial
 from typing import Protocol
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.schema import CARRIERS, DESTINATIONS, ROUTE_DELAY_TABLE, SERVING_KEYS
+from aerotally.sinks.database import CassandraConnection, DatabaseStore, SqliteConnection
 from aerotally.sinks.table import Table
 from aerotally.sources.dataset import read_table
 from aerotally.workspace import scratch_folder
@@ -39,6 +42,17 @@ class ParquetStore:
         return self.tables[table].read()
 
 
+def open_store(spark: SparkSession, address: str) -> ServingStore:
+    """The store at ``cassandra://HOST,HOST/KEYSPACE``, at ``sqlite:FILE``, or else in a folder."""
+    parts = urlparse(address)
+    if parts.scheme == "cassandra":
+        hosts, keyspace = parts.netloc.split(","), parts.path.strip("/")
+        return DatabaseStore(partial(CassandraConnection, hosts, keyspace))
+    if parts.scheme == "sqlite":
+        return DatabaseStore(partial(SqliteConnection, parts.path))
+    return ParquetStore(spark, address)
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> ParquetStore:
     """A store of its own for one run, in which ``tables`` start as the dataset has them."""
     store = ParquetStore(spark, scratch_folder(spark, "serving"))

@@ -1,5 +1,7 @@
 """The flight topic as a stream of messages: live from Kafka, or from its Parquet log."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def follow_log(spark: SparkSession, path: str, follow: Follow | None = None) ->
     return open_files(spark, path, "parquet", MESSAGE_SCHEMA, follow or Follow())
 
 
+def follow_messages(spark: SparkSession, address: str) -> DataFrame:
+    """The messages at ``kafka://HOST:PORT,HOST:PORT/TOPIC``, or else of the log at that path."""
+    parts = urlparse(address)
+    if parts.scheme == "kafka":
+        return follow_topic(spark, parts.netloc, parts.path.strip("/"))
+    return follow_log(spark, address)
+
+
 def follow_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's message log as a stream."""
     return follow_log(spark, table_path(data_dir, "flight_messages"))

@@ -112,13 +112,14 @@ def start_all_reports(
     return run.for_each_batch(report_values(messages), publish, "complete")
 
 
+def scratch_outputs(spark: SparkSession, store: ServingStore) -> ReportOutputs:
+    """Outputs for one run around ``store``, with the leaderboards' lines going to the log."""
+    overview = Table(spark, scratch_folder(spark, "reports"))
+    return ReportOutputs(overview, logged_leaderboard(spark), logged_leaderboard(spark), store)
+
+
 def stream_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked rows of all five live reports, after the whole message log."""
-    outputs = ReportOutputs(
-        overview=Table(spark, scratch_folder(spark, "reports")),
-        airports=logged_leaderboard(spark),
-        carriers=logged_leaderboard(spark),
-        store=ParquetStore(spark, scratch_folder(spark, "serving")),
-    )
+    outputs = scratch_outputs(spark, ParquetStore(spark, scratch_folder(spark, "serving")))
     start_all_reports(follow_dataset(spark, data_dir), outputs, catch_up(spark)).awaitTermination()
     return outputs.overview.read()

@@ -20,6 +20,6 @@ def start_itineraries(messages: DataFrame, store: ItineraryStore, run: StreamRun
 
 def stream_two_leg_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best two-leg itineraries of 2008, after the whole message log."""
-    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"))
+    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"), period="month")
     start_itineraries(follow_dataset(spark, data_dir), store, catch_up(spark)).awaitTermination()
     return store.itineraries.read()

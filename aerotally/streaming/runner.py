@@ -51,6 +51,12 @@ class StreamRun:
         """Append each row exactly once to ``folder``, as Spark's readers see it."""
         return self._start(rows.writeStream.format(kind).option("path", folder))
 
+    def send_to_topic(self, lines: DataFrame, brokers: str, topic: str) -> StreamingQuery:
+        """Send each ``line`` at least once to a Kafka topic. Needs Spark's Kafka connector."""
+        options = {"kafka.bootstrap.servers": brokers, "topic": topic}
+        values = lines.selectExpr("line AS value")
+        return self._start(values.writeStream.format("kafka").options(**options))
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerotally.functions.clock import month_start, utc_date
 from aerotally.models.arrival_delay import fit_arrival_model, predict_arrival
 from aerotally.models.late_arrival import SCHEDULE_FEATURES, labelled_schedules
-from aerotally.models.late_counts import COUNT_KEYS, count_outcomes, score_by_counts
+from aerotally.models.late_counts import COUNT_KEYS, count_outcomes, score_in_steps
 from aerotally.models.quality import classifier_quality
 from aerotally.operators.filters import has
 from aerotally.operators.joins import broadcast_if_small
@@ -19,7 +20,7 @@ from aerotally.sinks.table import Batch, Table
 from aerotally.sources.dataset import read_flights
 from aerotally.sources.messages import follow_dataset
 from aerotally.streaming.runner import StreamRun, catch_up
-from aerotally.workspace import cached, scratch_folder
+from aerotally.workspace import cached, materialize, scratch_folder
 
 _MESSAGE_ID = ("msg_partition", "msg_offset")
 
@@ -67,21 +68,24 @@ def start_online_model(
     """Keep training the late-arrival model at ``model_path``, and track its quality at ``output``.
 
     Each batch is scored before it is learned from, so every quality row is about flights that the
-    model had not seen. The row is stored first, which keeps that true when a batch is replayed.
+    model had not seen. A backlog that spans several months is taken month by month in that way.
     """
     spark = messages.sparkSession
     model, quality = Table(spark, model_path, COUNT_KEYS), Table(spark, output)
 
     def score_then_learn(schedules: DataFrame, batch: Batch) -> None:
         with cached(schedules):
-            outcomes = count_outcomes(schedules)
-            known = model.read() if model.exists() else outcomes.limit(0)
-            rating = classifier_quality(score_by_counts(known, schedules))
-            quality.append(rating.select(F.lit(batch.number).cast("bigint").alias("batch"), "*"), batch)
-            model.add(outcomes, batch)
+            counts = outcomes = materialize(count_outcomes(schedules, "month"))
+            if model.exists():
+                counts = outcomes.unionByName(model.read(), allowMissingColumns=True)
+            rating = classifier_quality(score_in_steps(schedules, "month", counts), "month")
+            # The rating goes first: once the model has moved on, a replay could not repeat it.
+            quality.append(rating.selectExpr(f"bigint({batch.number}) AS batch", "*"), batch)
+            model.add(outcomes.drop("month"), batch)
 
-    schedules = labelled_schedules(parse_messages(messages)).select(*SCHEDULE_FEATURES, "late")
-    return run.for_each_batch(schedules, score_then_learn)
+    month = month_start(utc_date("msg_time")).alias("month")
+    schedules = labelled_schedules(parse_messages(messages))
+    return run.for_each_batch(schedules.select(month, *SCHEDULE_FEATURES, "late"), score_then_learn)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +104,14 @@ def stream_predict_arrival_delay(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(output)
 
 
+def stream_online_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the continually retrained late-arrival model did on each month's messages."""
+    model, output = scratch_folder(spark, "late_counts"), scratch_folder(spark, "model_quality")
+    messages = follow_dataset(spark, data_dir)
+    start_online_model(messages, model, output, catch_up(spark)).awaitTermination()
+    return Table(spark, output).read()
+
+
 def _learn_once(table: Table, learn: Callable[[], DataFrame]) -> DataFrame:
     if not table.exists():
         table.overwrite(learn())
