@@ -31,6 +31,9 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()

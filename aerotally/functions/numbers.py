@@ -10,11 +10,8 @@ _SPLITTER = 2.0**27 + 1
 
 
 def is_finite(name: str) -> Column:
-    """True for a number, false for NaN and infinities, null for null.
-
-    It is a plain range so that Parquet scans can take it as a pushed filter.
-    """
-    return (F.col(name) > float("-inf")) & (F.col(name) < float("inf"))
+    """True for a number, false for NaN and infinities, null for null."""
+    return F.abs(name) < float("inf")
 
 
 def finite(name: str) -> Column:

@@ -31,26 +31,24 @@ def estimated_quantiles(
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]
+    counts: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]
 ) -> DataFrame:
     """Per group, the exact values at given places of its sorted ``value`` column.
 
     Each keyword names a result column and maps the group's size to a place from 1. Keys are not
-    null and values are finite. A histogram of narrow bins, built on the map side, finds the bin
-    of each place. Only if that bin mixes different values are the rows read again, for it alone.
+    null, values are finite, and a row stands for as many values as its ``copies`` say.
+
+    A histogram of narrow bins, built on the map side, finds the bin of each place. Only if that
+    bin mixes different values are the rows read again, to sort that bin alone.
     """
-    binned = rows.select(*keys, value, F.rint(F.col(value) * _BINS_PER_UNIT).alias("_bin"))
+    binned = counts.withColumn("_bin", F.rint(F.col(value) * _BINS_PER_UNIT))
     histogram = binned.groupBy(*keys, "_bin").agg(
-        F.count("*").alias("_count"), F.min(value).alias("_value"), F.max(value).alias("_highest")
+        F.sum("copies").alias("_count"), F.min(value).alias("_value"), F.max(value).alias("_highest")
     )
     wanted = F.array(*(place(F.col("_size")).cast("bigint") for place in places.values()))
+    size = F.sum("_count").over(Window.partitionBy(*keys))
     found = materialize(
-        histogram.withColumns(
-            {
-                "_before": _count_before(keys, "_bin"),
-                "_size": F.sum("_count").over(Window.partitionBy(*keys)),
-            }
-        )
+        histogram.withColumns({"_before": _count_before(keys, "_bin"), "_size": size})
         .select("*", F.posexplode(wanted).alias("_which", "_place"))
         .transform(_holding_place)
     )
@@ -59,7 +57,7 @@ def order_statistics(
     if not found.where(is_mixed).isEmpty():
         refined = (
             binned.groupBy(*keys, "_bin", F.col(value).alias("_value"))
-            .agg(F.count("*").alias("_count"))
+            .agg(F.sum("copies").alias("_count"))
             .join(found.where(is_mixed).select(*keys, "_bin", "_which", "_place"), [*keys, "_bin"])
             .withColumn("_before", _count_before([*keys, "_which"], "_value"))
             .transform(_holding_place)
@@ -73,10 +71,10 @@ def order_statistics(
     return found.groupBy(*keys).agg(*picks)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the middle value, or the mean of the two middle values."""
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Per group, the middle value or the mean of the two; see :func:`order_statistics`."""
     middle = order_statistics(
-        rows,
+        counts,
         keys,
         value,
         _lower=lambda size: F.floor((size + 1) / 2),
@@ -88,10 +86,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 def exact_percentile(
     rows: DataFrame, keys: Sequence[str], value: str, percent: int, name: str
 ) -> DataFrame:
-    """Per group, the smallest value that at least ``percent`` of its values do not exceed."""
+    """Per group, the smallest value that at least ``percent`` of its rows do not exceed."""
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    return order_statistics(rows, keys, value, **{name: lambda size: F.ceil(size * percent / 100)})
+    place = {name: lambda size: F.ceil(size * percent / 100)}
+    return order_statistics(rows.withColumn("copies", F.lit(1)), keys, value, **place)
 
 
 def _count_before(group: Sequence[str], order: str) -> Column:

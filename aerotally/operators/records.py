@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.fields import any_missing, any_unreadable, read_field
+from aerotally.functions.fields import any_unreadable, read_field
 from aerotally.schema import FLIGHT_COLUMNS, FLIGHT_TYPES, MISSING_MARKER
 
 
@@ -54,10 +54,6 @@ def parse_unmarked_messages(messages: DataFrame) -> DataFrame:
 
 
 def grade_lines(lines: DataFrame) -> DataFrame:
-    """As :func:`parse_lines`, with two flags.
-
-    ``malformed``: the line has not exactly ten fields, or an unreadable one.
-    ``incomplete``: a field is missing.
-    """
-    flags = {"malformed": F.col("wrong_width") | any_unreadable(), "incomplete": any_missing()}
-    return type_fields(split_lines(lines).withColumns(flags)).drop("wrong_width")
+    """As :func:`parse_lines`, with ``malformed``: not exactly ten fields, or an unreadable one."""
+    flagged = split_lines(lines).withColumn("malformed", F.col("wrong_width") | any_unreadable())
+    return type_fields(flagged).drop("wrong_width")

@@ -19,6 +19,11 @@ def expand(statement: str) -> str:
     return re.sub(r"\$\{(\w+)\}", lambda match: plain_sql(match[1]), statement)
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is such a statement. Estimates, samples and models have none."""
+    return name in _files()
+
+
 def plain_sql(name: str) -> str:
     """The statement in ``name.sql``, ready to run over views named after the dataset's tables."""
     return expand(_files()[name].read_text(encoding="utf-8"))

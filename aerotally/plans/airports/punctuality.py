@@ -5,12 +5,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.clock import month_start
 from aerotally.functions.numbers import finite
 from aerotally.operators.filters import has
 from aerotally.operators.quantiles import exact_median
 from aerotally.operators.ranking import rank_within
 from aerotally.schema import LATE_MINUTES
 from aerotally.sources.dataset import read_flights
+from aerotally.workspace import materialize
 
 _DIMENSIONS = ("month", "carrier", "origin")
 
@@ -96,23 +98,29 @@ def disruption_spells(flights: DataFrame) -> DataFrame:
 
 
 def subtotals(flights: DataFrame) -> DataFrame:
-    """Arrival punctuality, with the exact median, for every subset of month, carrier and origin."""
-    used = flights.where(has("dep_date", "carrier", "origin")).select(
-        F.date_format("dep_date", "yyyy-MM").alias("month"),
-        "carrier",
-        "origin",
-        finite("arr_delay").alias("arr_delay"),
+    """Arrival punctuality, with the exact median, for every subset of month, carrier and origin.
+
+    The flights are scanned once, into a histogram of delays; only that is copied to all levels.
+    """
+    delay, copies = F.col("arr_delay"), F.col("copies")
+    histogram = materialize(
+        flights.where(has("dep_date", "carrier", "origin"))
+        .withColumns({"month": month_start("dep_date"), "arr_delay": finite("arr_delay")})
+        .groupBy(*_DIMENSIONS, delay)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("month", F.date_format("month", "yyyy-MM"))
     )
     subsets = [s for size in range(len(_DIMENSIONS) + 1) for s in combinations(_DIMENSIONS, size)]
-    levels = used.select(F.inline(F.array(*map(_group_at, subsets))), "arr_delay")
+    levels = histogram.select(F.inline(F.array(*map(_group_at, subsets))), delay, copies)
     group = ["level", *_DIMENSIONS]
+    arrived = F.sum(F.when(delay.isNotNull(), copies).otherwise(0))
     counts = levels.groupBy(*group).agg(
-        F.count("*").alias("flights"),
-        F.count("arr_delay").alias("arrived"),
-        F.count_if(F.col("arr_delay") >= LATE_MINUTES).alias("late"),
-        F.avg("arr_delay").alias("mean_arr_delay"),
+        F.sum(copies).alias("flights"),
+        arrived.alias("arrived"),
+        F.sum(F.when(delay >= LATE_MINUTES, copies).otherwise(0)).alias("late"),
+        F.try_divide(F.sum(delay * copies), arrived).alias("mean_arr_delay"),
     )
-    medians = exact_median(levels.where(has("arr_delay")), group, "arr_delay", "median_arr_delay")
+    medians = exact_median(levels.where(delay.isNotNull()), group, "arr_delay", "median_arr_delay")
     return counts.join(medians, group, "left")
 
 

@@ -35,7 +35,8 @@ def write_carrier_sample(
     flights: DataFrame, output: str, size: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Store a sample of each carrier's arrived flights; ``flights`` must be read from Parquet."""
-    place_in_file = F.struct("_metadata.file_name", "_metadata.row_index", *flights.columns)
+    # Names repeat across the folders of a partitioned table, and paths change when it is moved.
+    place_in_file = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     table = Table(flights.sparkSession, output)
     table.overwrite(sample_per_carrier(flights.where(has("arr_delay")), place_in_file, size, seed))
     return table.read()

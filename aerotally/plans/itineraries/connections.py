@@ -3,22 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.functions.clock import (
-    MINUTES_PER_DAY,
-    clock_minute,
-    epoch_minute,
-    is_valid_clock,
-    landing_minute,
-)
+from aerotally.functions.clock import clock_minute, epoch_minute, is_valid_clock, landing_minute
 from aerotally.functions.numbers import finite
+from aerotally.operators.as_of import join_next
 from aerotally.operators.filters import has
-from aerotally.operators.joins import join_next
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
 
-# A task searches at most this many minutes of one airport's or route's timetable at a time.
-_BLOCK_MINUTES = 64 * MINUTES_PER_DAY
-
 
 def tightest_connections(
     flights: DataFrame, shortest: int = 45, longest: int = 240, transfer: int = 30
@@ -38,18 +29,18 @@ def tightest_connections(
     arrivals = used.select(
         F.col("dest").alias("airport"),
         "carrier",
-        (landing + shortest - 1).alias("at"),
+        (landing + shortest - 1).alias("minute"),
         landing.alias("landing"),
         "arr_delay",
     )
     departures = used.withColumns(
-        {"airport": F.col("origin"), "at": epoch_minute(clock_minute("dep_time"))}
+        {"airport": F.col("origin"), "minute": epoch_minute(clock_minute("dep_time"))}
     )
     keys = ["airport", "carrier"]
-    connections = join_next(arrivals, departures, keys, -F.col("dep_delay"), _BLOCK_MINUTES)
+    connections = join_next(arrivals, departures, keys, -F.col("dep_delay"))
 
-    layover = F.col("next.at") - F.col("landing")
-    onward_delay = -F.col("next.details")
+    layover = F.col("next_minute") - F.col("landing")
+    onward_delay = -F.col("next_details")
     return (
         connections.where(layover <= longest)
         .groupBy(*keys)
@@ -65,16 +56,16 @@ def replacement_flights(flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the next flight that did leave on its route, and the wait."""
     flight = ["dep_date", "carrier", "flight_num", *ROUTE, "dep_time"]
     scheduled = flights.where(has(*flight) & is_valid_clock("dep_time")).withColumn(
-        "at", epoch_minute(clock_minute("dep_time"))
+        "minute", epoch_minute(clock_minute("dep_time"))
     )
     cancelled = scheduled.where(finite("dep_delay").isNull())
     flown = scheduled.where(has("dep_delay"))
-    replaced = join_next(cancelled, flown, ROUTE, F.struct("carrier", "flight_num"), _BLOCK_MINUTES)
+    replaced = join_next(cancelled, flown, ROUTE, F.struct("carrier", "flight_num"))
     return replaced.select(
         *flight,
-        F.col("next.details.carrier").alias("next_carrier"),
-        F.col("next.details.flight_num").alias("next_flight_num"),
-        (F.col("next.at") - F.col("at")).alias("wait_minutes"),
+        F.col("next_details.carrier").alias("next_carrier"),
+        F.col("next_details.flight_num").alias("next_flight_num"),
+        (F.col("next_minute") - F.col("minute")).alias("wait_minutes"),
     )
 
 

@@ -9,7 +9,7 @@ from aerotally.operators.graph import cheapest_paths, hop_counts
 from aerotally.operators.joins import broadcast_if_small
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
-from aerotally.workspace import materialize
+from aerotally.workspace import materialize_columnar
 
 
 def yearly_hops(flights: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def earliest_arrivals(
 
     Without ``hub``, journeys start at the airport with the most departures.
     """
-    timetable = materialize(
+    timetable = materialize_columnar(
         flights.where(
             has("dep_date", *ROUTE) & is_valid_clock("dep_time") & is_valid_clock("arr_time")
         )

@@ -1,5 +1,7 @@
 """Printed rankings of earlier runs: loading, applying and tracing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,38 +16,31 @@ from aerotally.operators.ranking import Order, top_k_per_group
 from aerotally.plans.rankings.publishing import both_rank_tables
 from aerotally.schema import AIRPORT_RANKINGS, CARRIERS, DESTINATIONS, AirportRanking
 from aerotally.sinks.serving import ServingStore, working_copy
-from aerotally.sinks.text import write_script
 from aerotally.sources.dataset import read_table
 from aerotally.workspace import materialize, scratch_folder
 
 
 def parse_rank_text(printed: DataFrame, ranking: AirportRanking) -> DataFrame:
     """Replace each ``line`` by its ``airport`` and list; lines without an airport are skipped."""
-    line = F.col("line")
-    parsed = {
-        "airport": listed_airport(line),
-        ranking.column: listed_codes(line, ranking.code_width),
-    }
-    return printed.where(names_airport(line)).withColumns(parsed).drop("line")
+    return _with_list(_with_airport(printed), ranking)
 
 
 def write_insert_script(
     printed: DataFrame, order: Order, ranking: AirportRanking, output: str, table: str | None = None
 ) -> DataFrame:
-    """Write one insert statement per ranking line, in ``order``; return the rows behind them.
+    """Write one insert statement per ranking line, and return the rows behind them.
 
+    The files in the new folder ``output``, taken by name, hold the statements in ``order``.
     ``table`` may name a keyspace, and defaults to the ranking's serving table.
     """
     statement = insert_statement(table or ranking.table, ranking.column)
-    rows = parse_rank_text(printed, ranking).withColumn("statement", statement)
-    write_script(rows, order, output)
-    return rows
+    parse_rank_text(printed.orderBy(*order), ranking).select(statement).write.text(output)
+    return parse_rank_text(printed, ranking).withColumn("statement", statement)
 
 
 def apply_dumps(dumps: DataFrame, ranking: AirportRanking, store: ServingStore) -> None:
     """Upsert each airport's last list of its latest run, along with that ``run_id``."""
-    latest_first = [-F.col("run_id"), -F.col("line_no")]
-    latest = top_k_per_group(parse_rank_text(dumps, ranking), ["airport"], latest_first, 1)
+    latest = _last_lists(dumps, ranking, per=["airport"])
     store.upsert(ranking.table, latest.select("airport", ranking.column, "run_id"))
 
 
@@ -55,9 +50,7 @@ def list_versions(dumps: DataFrame, ranking: AirportRanking, block_size: int = 4
     The number of runs has no bound, so an airport's runs are walked in blocks of ``block_size``.
     """
     run, codes = F.col("run_id"), F.col(ranking.column)
-    listings = top_k_per_group(
-        parse_rank_text(dumps, ranking), ["airport", "run_id"], [-F.col("line_no")], 1
-    )
+    listings = _last_lists(dumps, ranking, per=["run_id", "airport"])
     listings = materialize(listings.select("airport", run, codes))
     numbered = with_preceding(
         listings,
@@ -105,6 +98,22 @@ def rank_dump_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_versions(_read_dumps(spark, data_dir, CARRIERS), CARRIERS)
 
 
+def _with_airport(printed: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return printed.where(names_airport(line)).withColumn("airport", listed_airport(line))
+
+
+def _with_list(printed: DataFrame, ranking: AirportRanking) -> DataFrame:
+    codes = listed_codes(F.col("line"), ranking.code_width)
+    return printed.withColumn(ranking.column, codes).drop("line")
+
+
+def _last_lists(dumps: DataFrame, ranking: AirportRanking, per: Sequence[str]) -> DataFrame:
+    """The last printed line of each group. Only those lines have their lists parsed."""
+    last_first = [-F.col("run_id"), -F.col("line_no")]
+    return _with_list(top_k_per_group(_with_airport(dumps), per, last_first, 1), ranking)
+
+
 def _read_dumps(spark: SparkSession, data_dir: str, ranking: AirportRanking) -> DataFrame:
     return read_table(spark, data_dir, f"{ranking.name}_rank_dumps")
 

@@ -21,6 +21,7 @@ def append_new_files(
     files = FileSystem(spark, location)
     has_rows = spark.catalog.tableExists(name)
     if not has_rows:
+        files.make_folder(location)
         has_rows = bool(files.names(location))
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.fields import flight_line
 from aerotally.functions.rank_text import format_rank_text
-from aerotally.operators.ranking import Order
 
 
 def write_flight_lines(fields: DataFrame, folder: str) -> None:
@@ -16,8 +15,3 @@ def write_flight_lines(fields: DataFrame, folder: str) -> None:
 def write_rank_text(lists: DataFrame, column: str, folder: str) -> None:
     """Write each ``airport`` and its list ``column`` as a line like ``(QXH,{(X2),(ZB)})``."""
     lists.select(format_rank_text(F.col("airport"), F.col(column))).write.text(folder)
-
-
-def write_script(statements: DataFrame, order: Order, folder: str) -> None:
-    """Write ``statement`` lines so that the files, taken by name, hold them in ``order``."""
-    statements.orderBy(*order).select("statement").write.text(folder)

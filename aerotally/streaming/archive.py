@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.operators.filters import has
+from aerotally.operators.filters import has, is_complete
 from aerotally.operators.records import grade_lines, message_lines, parse_messages
 from aerotally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from aerotally.sinks.table import Batch, Table
@@ -21,8 +21,8 @@ def grade_messages(messages: DataFrame) -> DataFrame:
     status = (
         F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
         .when(F.col("malformed"), "malformed")
-        .when(F.col("incomplete"), "incomplete")
-        .otherwise("complete")
+        .when(is_complete(), "complete")
+        .otherwise("incomplete")
     )
     graded = grade_lines(message_lines(messages))
     return graded.select(*messages.columns, *FLIGHT_COLUMNS, status.alias("status"))
@@ -31,15 +31,16 @@ def grade_messages(messages: DataFrame) -> DataFrame:
 def start_archive(messages: DataFrame, output: str, quarantine: str, run: StreamRun) -> StreamingQuery:
     """Append every message, decoded, to ``output``, and the broken ones as sent to ``quarantine``."""
     archive, broken = (Table(messages.sparkSession, path) for path in (output, quarantine))
+    is_broken = F.col("status").isin("empty", "malformed")
 
     def publish(graded: DataFrame, batch: Batch) -> None:
         with cached(graded):
-            decoded = graded.select("msg_partition", "msg_offset", *FLIGHT_COLUMNS, "status")
-            archive.append(decoded, batch)
-            unusable = graded.where(F.col("status").isin("empty", "malformed"))
-            broken.append(unusable.drop(*FLIGHT_COLUMNS), batch)
+            archive.append(graded.drop("as_sent"), batch)
+            broken.append(graded.where(is_broken).select("as_sent.*", "status"), batch)
 
-    return run.for_each_batch(grade_messages(messages), publish)
+    as_sent = F.when(is_broken, F.struct(*messages.columns)).alias("as_sent")
+    decoded = ("msg_partition", "msg_offset", *FLIGHT_COLUMNS, "status")
+    return run.for_each_batch(grade_messages(messages).select(*decoded, as_sent), publish)
 
 
 def start_latest_flights(

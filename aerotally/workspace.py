@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columnar(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: for large results that are scanned many times."""
+    folder = scratch_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""
