@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from aerotally.cli import batch, reports, streams
 from aerotally.session import build_session
 
@@ -16,8 +18,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand, in ``spark`` or else in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("aerotally").setLevel(logging.INFO)
-    args.job(build_session(f"aerotally {args.command}"), args)
+    args.job(spark or build_session(f"aerotally {args.command}"), args)

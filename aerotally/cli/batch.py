@@ -8,6 +8,7 @@ from aerotally.cli import arguments as arg
 from aerotally.models.holdout import FIRST_SCORED_YEAR
 from aerotally.models.late_arrival import train_and_score
 from aerotally.operators.filters import MissingPolicy
+from aerotally.plans.ingest.archiving import pack_files
 from aerotally.plans.ingest.cleaning import clean_files
 from aerotally.plans.ingest.loading import load_files
 from aerotally.plans.ingest.sampling import write_carrier_sample
@@ -21,7 +22,7 @@ from aerotally.plans.rankings.publishing import publish_raw_files
 from aerotally.plans.routes.monthly_totals import MonthlyRouteTotals
 from aerotally.sinks.serving import open_store
 from aerotally.sinks.table import Table
-from aerotally.sources.files import read_flight_lines, read_printed_lines
+from aerotally.sources.files import read_flight_lines, read_placed_lines
 
 command = arg.Commands()
 
@@ -30,6 +31,15 @@ _TABLE_NAME = arg.argument("--table", "name of the flight table", default="fligh
 _DAYS_IN_A_YEAR = 366
 
 
+@command(
+    arg.argument("source", "folder of text files"),
+    arg.argument("output", "line table to write, named *.parquet; it must not exist yet"),
+)
+def pack(spark: SparkSession, args: Namespace) -> None:
+    """Archive delivered files as a line table."""
+    pack_files(spark, args.source, args.output)
+
+
 @command(arg.RAW_SOURCE, arg.NEW_FOLDER, arg.SUFFIX)
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn wide CSV files into ten-field flight lines."""
@@ -48,9 +58,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     arg.NEW_FOLDER,
     arg.PATTERN,
     arg.LENGTH,
-    arg.argument(
-        "--missing", "missing-value policy", choices=list(map(str, MissingPolicy)), default="measure"
-    ),
+    arg.argument("--missing", "missing-value policy", choices=_POLICIES, default="measure"),
 )
 def rank(spark: SparkSession, args: Namespace) -> None:
     """Write each airport's best carriers or destinations as rank text."""
@@ -66,7 +74,7 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 )
 def rank_inserts(spark: SparkSession, args: Namespace) -> None:
     """Turn rank text into a script of insert statements, in input order."""
-    printed = read_printed_lines(spark, args.source)
+    printed = read_placed_lines(spark, args.source)
     write_insert_script(printed, ["place"], arg.RANKINGS[args.ranking], args.output, args.table)
 
 

@@ -11,7 +11,7 @@ from aerotally.sinks.table import Table
 command = arg.Commands()
 
 _OUTPUT = (
-    arg.argument("--output", "write all rows as Parquet to this new folder instead of showing some"),
+    arg.argument("--output", "new folder to write all rows to as Parquet, instead of showing some"),
     arg.argument("--rows", "rows to show", type=arg.positive, default=20),
 )
 

@@ -84,7 +84,7 @@ def stream_command(*arguments: arg.Argument) -> Callable[[Starter], arg.Job]:
     _MESSAGES,
     arg.TABLE_FOLDER,
     arg.argument("--also", f"a further feed: {_MESSAGE_SOURCE}", action="append", default=[]),
-    arg.argument("--files", "a further feed: a folder of flight files", action="append", default=[]),
+    arg.argument("--files", "a further feed: a folder of files", action="append", default=[]),
     arg.argument("--no-banner", "print no line between the leaderboards", action="store_true"),
     arg.LENGTH,
 )
@@ -107,7 +107,8 @@ def live_carriers(spark: SparkSession, args: Namespace, run: StreamRun) -> Strea
 def live_lists(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep each airport's best carriers or destinations current in their serving table."""
     messages, store = follow_messages(spark, args.messages), open_store(spark, args.store)
-    return serving.start_airport_lists(messages, arg.RANKINGS[args.ranking], store, run, args.length)
+    ranking = arg.RANKINGS[args.ranking]
+    return serving.start_airport_lists(messages, ranking, store, run, args.length)
 
 
 @stream_command(_MESSAGES, arg.STORE)
@@ -140,7 +141,7 @@ def live_file_totals(spark: SparkSession, args: Namespace, run: StreamRun) -> St
 
 
 @stream_command(
-    arg.RAW_SOURCE, arg.argument("feed", "folder for the cleaned lines"), arg.TABLE_FOLDER, arg.SUFFIX
+    arg.RAW_SOURCE, arg.argument("feed", "folder for cleaned lines"), arg.TABLE_FOLDER, arg.SUFFIX
 )
 def live_raw_routes(spark: SparkSession, args: Namespace, run: StreamRun) -> list[StreamingQuery]:
     """Clean wide CSV files as they land and keep each route's mean arrival delay."""
@@ -160,7 +161,9 @@ def feed_topic(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
     return run.send_to_topic(lines, args.brokers, args.topic)
 
 
-@stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.argument("quarantine", "folder of broken messages"))
+@stream_command(
+    _MESSAGES, arg.TABLE_FOLDER, arg.argument("quarantine", "folder of broken messages")
+)
 def live_archive(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Decode every message into a typed archive and set broken ones aside."""
     messages = follow_messages(spark, args.messages)

@@ -21,9 +21,9 @@ def separate_effects(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     row per flight. The penalty enters as one more row per code that pulls its effect to zero.
     """
     departed = flights.where(has("dep_delay"))
-    cells = materialize(delay_totals(departed, ["carrier", "origin"], "dep_delay")).withColumn(
-        "terms", F.array(F.concat(F.lit("carrier "), "carrier"), F.concat(F.lit("airport "), "origin"))
-    )
+    both_terms = F.expr("array('carrier ' || carrier, 'airport ' || origin)")
+    cells = materialize(delay_totals(departed, ["carrier", "origin"], "dep_delay"))
+    cells = cells.withColumn("terms", both_terms)
     terms = add_up(
         cells.select(F.explode("terms").alias("term"), "flights", "total_dep_delay"), ["term"]
     )

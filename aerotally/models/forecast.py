@@ -42,7 +42,8 @@ def forecast_delays(flights: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(weightCol="flights", regParam=0.01).fit(training).transform(scored)
+        model = LinearRegression(weightCol="flights", regParam=0.01).fit(training)
+        scored = model.transform(scored)
     forecast = (F.col("level") + F.col("prediction")).alias("forecast")
     return scored.select("airport", "dep_date", "flights", "mean_dep_delay", forecast)
 
@@ -79,7 +80,8 @@ def _with_airport_history(daily: DataFrame) -> DataFrame:
 
     def excess(first_day: int, usual: Column) -> Column:
         earlier = by_day.rangeBetween(first_day, -1)
-        return _excess(F.sum("total_dep_delay").over(earlier), F.sum("flights").over(earlier), usual)
+        total, flights = (F.sum(name).over(earlier) for name in ("total_dep_delay", "flights"))
+        return _excess(total, flights, usual)
 
     network_level = F.col("network_level")
     level = network_level + excess(Window.unboundedPreceding, network_level)

@@ -1,4 +1,4 @@
-"""The split in time between the flights that a model learns from and those it is judged on."""
+"""The split in time between the flights that a model learns from and those it is scored on."""
 
 import datetime
 

@@ -36,9 +36,11 @@ def score_in_steps(schedules: DataFrame, step: str, counts: DataFrame) -> DataFr
     ``counts`` holds the :func:`count_outcomes` of ``schedules`` and, with a null step, whatever
     was learned earlier. A value that has not been seen yet counts as average.
     """
-    before = Window.partitionBy(*COUNT_KEYS).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*COUNT_KEYS).orderBy(step)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known = counts.withColumns({c: F.sum(c).over(before) for c in ("flights", "late_flights")})
-    flights, late, is_overall = F.col("flights"), F.col("late_flights"), F.col("feature") == _OVERALL
+    flights, late = F.col("flights"), F.col("late_flights")
+    is_overall = F.col("feature") == _OVERALL
     base = F.max(F.when(is_overall, (late + 1) / (flights + 2))).over(Window.partitionBy(step))
     share = (late + _PRIOR_FLIGHTS * base) / (flights + _PRIOR_FLIGHTS)
     weight = F.when(is_overall, _log_odds(base)).otherwise(_log_odds(share) - _log_odds(base))

@@ -29,14 +29,14 @@ def describe_routes(flights: DataFrame) -> DataFrame:
 def assign_clusters(routes: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster`` to :func:`describe_routes`, on standardized features."""
     routes = materialize(routes)
-    if routes.isEmpty():
+    if routes.drop(*ROUTE).distinct().count() < 2:
         return routes.withColumn("cluster", F.lit(0))
     traits = VectorAssembler(inputCols=["size", "late_share", "morning_share"], outputCol="traits")
     points = traits.transform(routes.withColumn("size", F.ln("flights")))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).select(*routes.columns, "cluster")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    return k_means.fit(points).transform(points).select(*routes.columns, "cluster")
 
 
 def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ def join_next(
         placed.join(hours, hour)
         .select(*probes.columns, next_minute)
         .join(by_minute.agg(F.min(details).alias("next_details")), ["next_minute", *keys], "left")
+        .select(*probes.columns, "next_minute", "next_details")
     )
 
 

@@ -30,12 +30,11 @@ def pagerank(
     """
     edges = materialize(edges)
     airports = nodes(edges, network)
-    outgoing = F.sum("weight").over(Window.partitionBy(*network, "origin"))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*network, "origin"))
+    routes = edges.select(*network, F.col("origin").alias("airport"), "dest", share.alias("share"))
     # A link to itself that carries nothing keeps an airport in the result if no edge leads to it.
-    links = edges.select(
-        *network, F.col("origin").alias("airport"), "dest", (F.col("weight") / outgoing).alias("share")
-    ).unionByName(airports.withColumns({"dest": F.col("airport"), "share": F.lit(0.0)}))
-    links = broadcast_if_small(materialize(links))
+    loops = airports.withColumns({"dest": F.col("airport"), "share": F.lit(0.0)})
+    links = broadcast_if_small(materialize(routes.unionByName(loops)))
 
     whole = Window.partitionBy(*network)
     received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
@@ -119,7 +118,9 @@ def connected_components(edges: DataFrame, network: Sequence[str]) -> DataFrame:
             .select(*network, dest.alias("origin"), F.col("lowest").alias("dest"))
         )
         small_stars = large_stars.withColumn("lowest", lowest).select(
-            *network, F.explode(F.array(origin, dest)).alias("origin"), F.col("lowest").alias("dest")
+            *network,
+            F.explode(F.array(origin, dest)).alias("origin"),
+            F.col("lowest").alias("dest"),
         )
         links = materialize(small_stars.where(origin != dest).distinct())
         if _are_stars(links, network):

@@ -43,7 +43,9 @@ def order_statistics(
     """
     binned = counts.withColumn("_bin", F.rint(F.col(value) * _BINS_PER_UNIT))
     histogram = binned.groupBy(*keys, "_bin").agg(
-        F.sum("copies").alias("_count"), F.min(value).alias("_value"), F.max(value).alias("_highest")
+        F.sum("copies").alias("_count"),
+        F.min(value).alias("_value"),
+        F.max(value).alias("_highest"),
     )
     wanted = F.array(*(place(F.col("_size")).cast("bigint") for place in places.values()))
     size = F.sum("_count").over(Window.partitionBy(*keys))

@@ -23,7 +23,8 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     _check_length(k)
     entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
     best = rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return best.select(F.posexplode("entries.row")).select((F.col("pos") + 1).alias("rank"), "col.*")
+    numbered = best.select(F.posexplode("entries.row"))
+    return numbered.select((F.col("pos") + 1).alias("rank"), "col.*")
 
 
 def rank_within(group: Sequence[str], order: Order) -> Column:

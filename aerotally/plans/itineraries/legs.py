@@ -44,7 +44,7 @@ def leg_candidates(flights: DataFrame, cutoff: int) -> DataFrame:
 
 
 def best_legs(flights: DataFrame, rules: TripRules) -> DataFrame:
-    """The flights that tie for each slot's lowest arrival delay, with their number of ``copies``."""
+    """The flights that tie for each slot's lowest arrival delay, with their ``copies``."""
     candidates = leg_candidates(in_year(flights, rules.year), rules.cutoff)
     return group_minima(
         candidates.select(*SLOT, "carrier", "flight_num", "arr_delay"), SLOT, "arr_delay"

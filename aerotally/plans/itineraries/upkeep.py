@@ -34,7 +34,11 @@ class ItineraryStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: TripRules = DEFAULT_RULES, period: str = "day"
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: TripRules = DEFAULT_RULES,
+        period: str = "day",
     ) -> None:
         self.rules = rules
         self.legs = Table(spark, f"{folder}/legs", date_column="dep_date")

@@ -27,7 +27,8 @@ def audit_raw_lines(raw_lines: DataFrame) -> DataFrame:
         **flaws,
     }
     graded = clean_fields(with_raw_fields(csv_lines)).select(
-        "file_name", *(F.when(is_data_line(), found).alias(name) for name, found in findings.items())
+        "file_name",
+        *(F.when(is_data_line(), found).alias(name) for name, found in findings.items()),
     )
     return graded.groupBy("file_name").agg(
         F.count("digest").alias("data_lines"),

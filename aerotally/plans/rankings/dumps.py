@@ -13,6 +13,7 @@ from aerotally.functions.rank_text import (
 )
 from aerotally.operators.ordered import with_preceding
 from aerotally.operators.ranking import Order, top_k_per_group
+from aerotally.operators.totals import union_all
 from aerotally.plans.rankings.publishing import both_rank_tables
 from aerotally.schema import AIRPORT_RANKINGS, CARRIERS, DESTINATIONS, AirportRanking
 from aerotally.sinks.serving import ServingStore, working_copy
@@ -38,10 +39,11 @@ def write_insert_script(
     return parse_rank_text(printed, ranking).withColumn("statement", statement)
 
 
-def apply_dumps(dumps: DataFrame, ranking: AirportRanking, store: ServingStore) -> None:
-    """Upsert each airport's last list of its latest run, along with that ``run_id``."""
-    latest = _last_lists(dumps, ranking, per=["airport"])
-    store.upsert(ranking.table, latest.select("airport", ranking.column, "run_id"))
+def apply_dumps(dumps: DataFrame, ranking: AirportRanking, store: ServingStore) -> DataFrame:
+    """Upsert each airport's last list of its latest run; return the ``run_id`` of each."""
+    latest = materialize(_last_lists(dumps, ranking, per=["airport"]))
+    store.upsert(ranking.table, latest.select("airport", ranking.column))
+    return latest.select(F.lit(ranking.name).alias("ranking"), "airport", "run_id")
 
 
 def list_versions(dumps: DataFrame, ranking: AirportRanking, block_size: int = 4096) -> DataFrame:
@@ -88,9 +90,8 @@ def load_destination_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_rank_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both ranking serving tables after the backlog of printed rankings has been applied."""
     store = working_copy(spark, data_dir, *(ranking.table for ranking in AIRPORT_RANKINGS))
-    for ranking in AIRPORT_RANKINGS:
-        apply_dumps(_read_dumps(spark, data_dir, ranking), ranking, store)
-    return both_rank_tables(store)
+    runs = [apply_dumps(_read_dumps(spark, data_dir, r), r, store) for r in AIRPORT_RANKINGS]
+    return both_rank_tables(store).join(union_all(runs), ["ranking", "airport"], "left")
 
 
 def rank_dump_history(spark: SparkSession, data_dir: str) -> DataFrame:

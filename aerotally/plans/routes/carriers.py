@@ -23,7 +23,9 @@ def rank_route_carriers(flights: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     best = top_k_per_group(
         totals.withColumn("route_mean_arr_delay", route_mean), ROUTE, MOST_PUNCTUAL_FIRST, k
     )
-    return best.select(*ROUTE, "rank", "carrier", "flights", "mean_arr_delay", "route_mean_arr_delay")
+    return best.select(
+        *ROUTE, "rank", "carrier", "flights", "mean_arr_delay", "route_mean_arr_delay"
+    )
 
 
 def head_to_head(flights: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.schema import SERVING_KEYS
 
-# This is the only Python that runs on executors. Tasks carry it along, so nothing is installed there.
+# This is the only Python that runs on executors. Tasks carry it along, so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -50,7 +50,7 @@ class DatabaseStore:
         by_key.foreachPartition(partial(self.write_rows, table, rows.columns))
 
     def write_rows(self, table: str, columns: Sequence[str], rows: Iterable[tuple]) -> None:
-        """Write one task's rows. A failed batch is tried again on a new connection, after a pause."""
+        """Write one task's rows. After a pause, a failed batch is tried on a new connection."""
         connection = None
         for batch in batched(rows, self.batch_rows):
             for attempt in range(1, self.attempts + 1):

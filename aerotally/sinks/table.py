@@ -100,10 +100,9 @@ class Table:
         """Let each of ``rows``, which have distinct keys, replace the stored row of its key."""
 
         def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            aged = stored.withColumn("_age", F.lit(1)).unionByName(
-                changes.withColumn("_age", F.lit(0)), allowMissingColumns=True
-            )
-            return top_k_per_group(aged, self.keys, ["_age"], 1).drop("_age", "rank")
+            old, new = stored.selectExpr("*", "1 AS _age"), changes.selectExpr("*", "0 AS _age")
+            newest_first = top_k_per_group(old.unionByName(new), self.keys, ["_age"], 1)
+            return newest_first.drop("_age", "rank")
 
         self.merge(rows, newest)
 
@@ -133,7 +132,7 @@ class Table:
     def replace_dates(
         self, rows: DataFrame, dates: Collection[datetime.date], batch: Batch | None = None
     ) -> None:
-        """Let those of ``rows`` that have one of ``dates`` be all that is stored for these dates."""
+        """Let those of ``rows`` that have one of ``dates`` replace all stored rows of these."""
         touched = {self._label(date) for date in dates}
         replaced = on_dates(self._date_column, dates)
         rows = rows.where(replaced)

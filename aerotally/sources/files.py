@@ -67,7 +67,9 @@ def read_raw_fields(
 ) -> DataFrame:
     """``file_name`` and the ten flight fields, as text, of the wide files named ``*<suffix>.csv``.
 
-    Each file's header and its blank lines are skipped. Empty and absent fields are null.
+    Each file's header and its blank lines are skipped. Empty and absent fields are null. In a
+    line table the header is line 1, whatever it holds; in a folder, which Spark's CSV reader
+    reads, it is the first line that is not blank.
     """
     ending = f"{suffix}.csv"
     if _is_line_table(source):
@@ -92,19 +94,22 @@ def with_raw_fields(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, F.inline(F.array(F.struct(*_flight_fields("_raw.")))))
 
 
-def read_cleaned_fields(spark: SparkSession, folder: str, follow: Follow | None = None) -> DataFrame:
+def read_cleaned_fields(
+    spark: SparkSession, folder: str, follow: Follow | None = None
+) -> DataFrame:
     """The ten text fields of the cleaner's output, including any that it had to put in quotes."""
     return open_files(spark, folder, "csv", _CLEANED_SCHEMA, follow, **_CSV_DIALECT)
 
 
-def read_printed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of the text files at ``path``, with a ``place`` that sorts in input order."""
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of any text files, with a ``place`` that sorts in input order."""
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path).select(place.alias("place"), F.col("value").alias("line"))
+    lines = spark.read.schema("line string").text(path)
+    return lines.select(_file_name(), place.alias("place"), "line")
 
 
 def _is_line_table(source: str) -> bool:

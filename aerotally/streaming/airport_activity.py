@@ -31,7 +31,8 @@ def start_hourly_traffic(messages: DataFrame, output: str, run: StreamRun) -> St
     """Keep at ``output`` each airport's reported departures and arrivals per UTC hour."""
     keys = ("day", "hour_start", "airport")
     table = Table(messages.sparkSession, output, keys, date_column="day")
-    ends = parse_messages(messages).select(utc_hour("msg_time").alias("hour_start"), "origin", "dest")
+    hour_start = utc_hour("msg_time").alias("hour_start")
+    ends = parse_messages(messages).select(hour_start, "origin", "dest")
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         counts = traffic(rows, "hour_start").drop("flights")

@@ -67,8 +67,12 @@ def report_values(messages: DataFrame) -> DataFrame:
     """The ``value`` of every ``report``, ``airport`` and ``item``, in a single aggregation."""
 
     def entry(report: str, airport: Column, item: str, amount: Column) -> Column:
-        fields = {"report": F.lit(report), "airport": airport, "item": F.col(item), "amount": amount}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.struct(
+            F.lit(report).alias("report"),
+            airport.alias("airport"),
+            F.col(item).alias("item"),
+            amount.alias("amount"),
+        )
 
     everywhere, origin = F.lit(""), F.col("origin")
     dep_delay, arr_delay = F.col("dep_delay"), F.col("arr_delay")

@@ -28,8 +28,10 @@ def grade_messages(messages: DataFrame) -> DataFrame:
     return graded.select(*messages.columns, *FLIGHT_COLUMNS, status.alias("status"))
 
 
-def start_archive(messages: DataFrame, output: str, quarantine: str, run: StreamRun) -> StreamingQuery:
-    """Append every message, decoded, to ``output``, and the broken ones as sent to ``quarantine``."""
+def start_archive(
+    messages: DataFrame, output: str, quarantine: str, run: StreamRun
+) -> StreamingQuery:
+    """Append every message, decoded, to ``output``, and broken ones as sent to ``quarantine``."""
     archive, broken = (Table(messages.sparkSession, path) for path in (output, quarantine))
     is_broken = F.col("status").isin("empty", "malformed")
 
@@ -111,7 +113,7 @@ def stream_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's mean arrival delay with every report counted once, however often it came."""
     output, totals = scratch_folder(spark, "reports"), scratch_folder(spark, "carrier_totals")
-    messages = follow_dataset(spark, data_dir)
-    start_deduplication(messages, output, totals, catch_up(spark), period="month").awaitTermination()
+    messages, run = follow_dataset(spark, data_dir), catch_up(spark)
+    start_deduplication(messages, output, totals, run, period="month").awaitTermination()
     mean = (F.col("total_arr_delay") / F.col("reports")).alias("mean_arr_delay")
     return Table(spark, totals).read().select("carrier", "messages", "reports", mean)

@@ -55,9 +55,10 @@ def start_raw_route_delays(
 
     cleaned = read_cleaned_fields(spark, feed, Follow())
     complete = type_fields(cleaned.where(~flight_line().contains(MISSING_MARKER)))
+    means = route_means(complete).drop("total_arr_delay")
     table = Table(spark, output, SERVING_KEYS[ROUTE_DELAY_TABLE])
     averaging = run.stage("averaging").for_each_batch(
-        route_means(complete).drop("total_arr_delay"), lambda rows, batch: table.upsert(rows), "update"
+        means, lambda rows, batch: table.upsert(rows), "update"
     )
     return [cleaning, averaging]
 

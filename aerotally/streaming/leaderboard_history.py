@@ -50,7 +50,8 @@ def start_sliding_leaderboard(
 
     def publish(daily: DataFrame, batch: Batch) -> None:
         spread = daily.select(F.explode(starts).alias("window_start"), "carrier", *_TOTALS)
-        table.overwrite(_top_carriers(add_up(spread, ["window_start", "carrier"]), "window_start", k))
+        windows = add_up(spread, ["window_start", "carrier"])
+        table.overwrite(_top_carriers(windows, "window_start", k))
 
     totals = delay_totals(arrivals, ["day", "carrier"], "arr_delay")
     return run.for_each_batch(totals, publish, "complete")

@@ -30,7 +30,7 @@ class StreamRun:
 
     def usually_every(self, seconds: int) -> "StreamRun":
         """This run, with ``seconds`` between batches unless an interval was chosen."""
-        return self if self.interval_seconds is not None else replace(self, interval_seconds=seconds)
+        return replace(self, interval_seconds=self.interval_seconds or seconds)
 
     def stage(self, name: str) -> "StreamRun":
         """The run for one of several queries that make up a job."""

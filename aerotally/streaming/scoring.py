@@ -56,7 +56,8 @@ def start_arrival_predictions(
 
     The model at ``model_path`` is used; if there is none, it is first fitted to ``history``.
     """
-    model = _learn_once(Table(messages.sparkSession, model_path), lambda: fit_arrival_model(history))
+    saved = Table(messages.sparkSession, model_path)
+    model = _learn_once(saved, lambda: fit_arrival_model(history))
     predictions = predict_arrival(model, parse_messages(messages))
     columns = (*_MESSAGE_ID, "dep_delay", "arr_delay", "predicted_arr_delay")
     return run.append_files(predictions.select(*columns), output)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from aerotally.cli import main
 from aerotally.session import build_session
 from tests.messy_dataset import write_messy_dataset
 from tests.support import write_dataset
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             # Far from UTC and not a whole hour off, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
         },
@@ -46,3 +48,9 @@ def messy_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def cli(spark):
+    """Run a subcommand in the tests' session."""
+    return lambda *arguments: main([str(argument) for argument in arguments], spark)

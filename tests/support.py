@@ -80,7 +80,7 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
 
 def read_lines(folder: Path) -> list[str]:
     """The lines of a folder that Spark has written, with its files taken by name."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def raw_line(fields: Sequence[str], width: int = 44) -> str:
