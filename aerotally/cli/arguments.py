@@ -61,11 +61,9 @@ LENGTH = argument("--length", "entries per list", type=positive, default=LIST_LE
 RANKING = argument("ranking", "what to rank at each airport", choices=RANKINGS)
 PERIOD = argument("--period", "dates stored and rewritten together", choices=PERIODS, default="day")
 CUTOFF = argument("--cutoff", "HHMM that ends the morning", type=int, default=DEFAULT_RULES.cutoff)
-TRIP_RULES = (
-    argument("--year", "year of travel", type=int, default=DEFAULT_RULES.year),
-    CUTOFF,
-    argument("--gap-days", "days between the legs", type=int, default=DEFAULT_RULES.gap_days),
-)
+YEAR = argument("--year", "year of travel", type=int, default=DEFAULT_RULES.year)
+GAP_DAYS = argument("--gap-days", "days between the legs", type=int, default=DEFAULT_RULES.gap_days)
+TRIP_RULES = (YEAR, CUTOFF, GAP_DAYS)
 
 
 def trip_rules(args: argparse.Namespace) -> TripRules:

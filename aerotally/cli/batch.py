@@ -10,6 +10,7 @@ from aerotally.models.late_arrival import train_and_score
 from aerotally.operators.filters import MissingPolicy
 from aerotally.plans.ingest.archiving import pack_files
 from aerotally.plans.ingest.cleaning import clean_files
+from aerotally.plans.ingest.exporting import export_flights
 from aerotally.plans.ingest.loading import load_files
 from aerotally.plans.ingest.sampling import write_carrier_sample
 from aerotally.plans.itineraries.legs import store_daily_legs
@@ -28,6 +29,7 @@ command = arg.Commands()
 
 _TABLES = arg.argument("folder", "folder that holds the job's tables")
 _TABLE_NAME = arg.argument("--table", "name of the flight table", default="flights")
+_POLICIES = [policy.value for policy in MissingPolicy]
 _DAYS_IN_A_YEAR = 366
 
 
@@ -52,6 +54,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     load_files(spark, args.source, args.table, args.folder, args.pattern)
 
 
+@command(arg.FLIGHTS, arg.NEW_FOLDER)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write stored flights out as flight lines again."""
+    export_flights(arg.flight_table(spark, args), args.output)
+
+
 @command(
     arg.RANKING,
     arg.LINE_SOURCE,

@@ -4,8 +4,10 @@ import signal
 import threading
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,7 +62,9 @@ def run_until_stopped(queries: Sequence[StreamingQuery]) -> None:
                 return
     finally:
         for query in queries:
-            query.stop()
+            # A signal to the whole process group may have shut Spark down already.
+            with suppress(Py4JError):
+                query.stop()
         for number, handler in handlers.items():
             signal.signal(number, handler)
 

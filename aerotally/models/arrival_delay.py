@@ -7,8 +7,8 @@ route, because some schedules have more slack than others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
-from aerotally.operators.joins import broadcast_if_small
 from aerotally.schema import ROUTE
 from aerotally.workspace import materialize
 

@@ -72,13 +72,15 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from the earlier years, save the model, and score the later ones with the saved copy.
 
-    The model's quality on the scored flights is logged.
+    The model's quality on the scored flights is logged, and saved beside it as JSON.
     """
     schedules = labelled_schedules(flights)
     is_training = is_training_date(first_scored_year)
     train(schedules.where(is_training)).save(model_path)
     scored = score(PipelineModel.load(model_path), schedules.where(~is_training))
-    log.info("late-arrival model on later flights: %s", classifier_quality(scored).first().asDict())
+    quality = materialize(classifier_quality(scored))
+    quality.write.json(f"{model_path}/quality")
+    log.info("late-arrival model on later flights: %s", quality.first().asDict())
     return scored.select(
         "dep_date", "carrier", "flight_num", *ROUTE, "dep_time", "late", "probability"
     )

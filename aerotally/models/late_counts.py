@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.models.late_arrival import SCHEDULE_FEATURES
-from aerotally.operators.joins import broadcast_if_small
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.workspace import materialize
 
 COUNT_KEYS = ("feature", "value")

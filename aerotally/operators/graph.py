@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.operators.joins import broadcast_if_small
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -63,9 +63,10 @@ def cheapest_paths(
     that improved in the last step are extended, until none does (Bellman-Ford).
     """
     paths = direct.select(*keys, cost, F.lit(1).alias("legs"))
-    best = F.min(F.struct(cost, "legs")).alias("best")
     for legs in count(1):
-        paths = materialize(paths.groupBy(*keys).agg(best).select(*keys, "best.*"))
+        cost_before = F.min(F.when(F.col("legs") < legs, F.col(cost)))
+        fewest = F.when(F.min(cost) == cost_before, F.min("legs")).otherwise(legs)
+        paths = materialize(paths.groupBy(*keys).agg(F.min(cost).alias(cost), fewest.alias("legs")))
         improved = paths.where(F.col("legs") == legs).drop("legs")
         if improved.isEmpty():
             return paths

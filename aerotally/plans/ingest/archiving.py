@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.operators.joins import broadcast_if_small
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.sources.files import read_placed_lines
 from aerotally.workspace import materialize, materialize_columnar
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
-from aerotally.operators.joins import broadcast_if_small
 from aerotally.operators.ranking import top_k_per_group
 from aerotally.sinks.table import Table
 from aerotally.sources.dataset import read_flights
@@ -36,7 +36,7 @@ def write_carrier_sample(
 ) -> DataFrame:
     """Store a sample of each carrier's arrived flights; ``flights`` must be read from Parquet."""
     # Names repeat across the folders of a partitioned table, and paths change when it is moved.
-    place_in_file = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    place_in_file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
     table = Table(flights.sparkSession, output)
     table.overwrite(sample_per_carrier(flights.where(has("arr_delay")), place_in_file, size, seed))
     return table.read()

@@ -1,12 +1,13 @@
 """The next flight out: missed connections, and the wait after a cancellation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_minute, epoch_minute, is_valid_clock, landing_minute
 from aerotally.functions.numbers import finite
 from aerotally.operators.as_of import join_next
 from aerotally.operators.filters import has
+from aerotally.operators.multisets import count_copies, expand_copies
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
 
@@ -25,29 +26,24 @@ def tightest_connections(
         & is_valid_clock("dep_time")
         & is_valid_clock("arr_time")
     )
-    landing = epoch_minute(landing_minute())
-    arrivals = used.select(
-        F.col("dest").alias("airport"),
-        "carrier",
-        (landing + shortest - 1).alias("minute"),
-        landing.alias("landing"),
-        "arr_delay",
-    )
-    departures = used.withColumns(
-        {"airport": F.col("origin"), "minute": epoch_minute(clock_minute("dep_time"))}
-    )
     keys = ["airport", "carrier"]
-    connections = join_next(arrivals, departures, keys, -F.col("dep_delay"))
+    landing = epoch_minute(landing_minute())
+    arrivals = used.withColumns({"airport": F.col("dest"), "landing": landing})
+    arrivals = count_copies(arrivals.select(*keys, "landing", "arr_delay"))
+    last_too_early = arrivals.withColumn("minute", F.col("landing") + shortest - 1)
+    departures = used.withColumns({"airport": F.col("origin"), "minute": _scheduled_departure()})
+    connections = join_next(last_too_early, departures, keys, -F.col("dep_delay"))
 
-    layover = F.col("next_minute") - F.col("landing")
+    copies, layover = F.col("copies"), F.col("next_minute") - F.col("landing")
     onward_delay = -F.col("next_details")
+    is_missed = layover + onward_delay - F.col("arr_delay") < transfer
     return (
         connections.where(layover <= longest)
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("connections"),
-            F.count_if(layover + onward_delay - F.col("arr_delay") < transfer).alias("missed"),
-            F.avg(layover).alias("mean_layover"),
+            F.sum(copies).alias("connections"),
+            F.sum(copies * is_missed.cast("int")).alias("missed"),
+            (F.sum(copies * layover) / F.sum(copies)).alias("mean_layover"),
         )
     )
 
@@ -55,13 +51,12 @@ def tightest_connections(
 def replacement_flights(flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the next flight that did leave on its route, and the wait."""
     flight = ["dep_date", "carrier", "flight_num", *ROUTE, "dep_time"]
-    scheduled = flights.where(has(*flight) & is_valid_clock("dep_time")).withColumn(
-        "minute", epoch_minute(clock_minute("dep_time"))
-    )
-    cancelled = scheduled.where(finite("dep_delay").isNull())
+    scheduled = flights.where(has(*flight) & is_valid_clock("dep_time"))
+    scheduled = scheduled.withColumn("minute", _scheduled_departure())
+    cancelled = scheduled.where(finite("dep_delay").isNull()).select(*flight, "minute")
     flown = scheduled.where(has("dep_delay"))
-    replaced = join_next(cancelled, flown, ROUTE, F.struct("carrier", "flight_num"))
-    return replaced.select(
+    replaced = join_next(count_copies(cancelled), flown, ROUTE, F.struct("carrier", "flight_num"))
+    return expand_copies(replaced).select(
         *flight,
         F.col("next_details.carrier").alias("next_carrier"),
         F.col("next_details.flight_num").alias("next_flight_num"),
@@ -77,3 +72,7 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancelled_flight_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flight that never left, the next one that did on its route, and the wait for it."""
     return replacement_flights(read_flights(spark, data_dir))
+
+
+def _scheduled_departure() -> Column:
+    return epoch_minute(clock_minute("dep_time"))

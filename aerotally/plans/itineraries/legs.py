@@ -1,11 +1,15 @@
 """The legs that itineraries are made of: each route's best morning and afternoon flights."""
 
+import datetime
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.operators.filters import has, in_year
+from aerotally.operators.multisets import expand_copies
 from aerotally.operators.ranking import group_minima
 from aerotally.schema import ROUTE
 from aerotally.sinks.table import Table
@@ -72,20 +76,36 @@ def second_legs(legs: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
+def daily_legs_table(spark: SparkSession, path: str) -> Table:
+    """The table that :func:`store_daily_legs` keeps at ``path``."""
+    return Table(spark, path, date_column="dep_date")
+
+
 def store_daily_legs(flights: DataFrame, output: str, cutoff: int = DEFAULT_RULES.cutoff) -> Table:
-    """Store every slot's best flights of all years, by month, with the size of their field."""
+    """Store every slot's best flights of all years, by month, with its number of candidates."""
     candidates = leg_candidates(flights, cutoff).select(
         *SLOT, "carrier", "flight_num", "dep_time", "arr_delay"
     )
-    slots = candidates.groupBy(*SLOT).agg(
-        F.min("arr_delay").alias("arr_delay"), F.count("*").alias("candidates")
-    )
-    legs = candidates.join(slots, [*SLOT, "arr_delay"]).select(*candidates.columns, "candidates")
-    table = Table(flights.sparkSession, output, date_column="dep_date")
+    sizes = candidates.groupBy(*SLOT).agg(F.count("*").alias("candidates"))
+    legs = expand_copies(group_minima(candidates, SLOT, "arr_delay").join(sizes, list(SLOT)))
+    table = daily_legs_table(flights.sparkSession, output)
     table.overwrite(legs)
     return table
 
 
+def look_up_trip(
+    legs: Table, start: datetime.date, origin: str, via: str, dest: str, gap_days: int
+) -> DataFrame:
+    """The stored flights for both legs of one trip. Only the months of its two dates are read."""
+    onward = start + datetime.timedelta(days=gap_days)
+
+    def is_slot(*values: object) -> Column:
+        return reduce(and_, (F.col(name) == v for name, v in zip(SLOT, values, strict=True)))
+
+    wanted = is_slot(start, origin, via, MORNING) | is_slot(onward, via, dest, AFTERNOON)
+    return legs.read_between(start, onward).where(wanted)
+
+
 def best_daily_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most punctual morning and afternoon flights of every route and day."""
     return store_daily_legs(read_flights(spark, data_dir), scratch_folder(spark, "legs")).read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators.joins import multiset_join
+from aerotally.operators.multisets import multiset_join
 from aerotally.plans.itineraries.legs import (
     DEFAULT_RULES,
     STOPOVER,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotally.operators.joins import multiset_join
+from aerotally.operators.multisets import multiset_join
 from aerotally.operators.records import type_fields
 from aerotally.plans.ingest.cleaning import clean_fields
 from aerotally.plans.ingest.loading import store_flights

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_minute, is_valid_clock, landing_minute
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
 from aerotally.operators.graph import cheapest_paths, hop_counts
-from aerotally.operators.joins import broadcast_if_small
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
 from aerotally.workspace import materialize_columnar

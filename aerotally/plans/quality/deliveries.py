@@ -1,10 +1,13 @@
 """Audits of what arrives: the raw files and the message topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.clock import utc_date
 from aerotally.functions.fields import any_missing, any_unreadable, has_csv_fields, read_field
+from aerotally.operators.filters import has
 from aerotally.operators.ordered import with_preceding
+from aerotally.operators.records import parse_messages
 from aerotally.plans.ingest.cleaning import clean_fields
 from aerotally.schema import RAW_WIDTH
 from aerotally.sources.dataset import read_table
@@ -66,6 +69,20 @@ def audit_messages(messages: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     )
 
 
+def reporting_lags(messages: DataFrame) -> DataFrame:
+    """Per carrier and days from flight date to message: the messages, and the share in by then."""
+    lag = F.date_diff(utc_date("msg_time"), "dep_date").alias("lag_days")
+    carrier = Window.partitionBy("carrier")
+    share = F.sum("messages").over(carrier.orderBy("lag_days")) / F.sum("messages").over(carrier)
+    return (
+        parse_messages(messages)
+        .where(has("carrier", "dep_date"))
+        .groupBy("carrier", lag)
+        .agg(F.count("*").alias("messages"))
+        .withColumn("share_by_then", share)
+    )
+
+
 def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, how many lines are short, incomplete, unreadable or repeated."""
     return audit_raw_lines(read_table(spark, data_dir, "ontime_raw"))
@@ -74,3 +91,8 @@ def raw_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the flight topic, its offset gaps, null messages and disorder in time."""
     return audit_messages(read_table(spark, data_dir, "flight_messages"))
+
+
+def report_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each carrier's reports take, which says how long a date must stay open."""
+    return reporting_lags(read_table(spark, data_dir, "flight_messages"))

@@ -1,16 +1,3 @@
-WITH means AS (
-    SELECT ranking, origin AS airport, code, avg(dep_delay) AS mean
-    FROM (
-        SELECT origin, dep_delay,
-               unnest(['carrier', 'destination']) AS ranking, unnest([carrier, dest]) AS code
-        FROM (${raw_records})
-    )
-    WHERE origin IS NOT NULL AND code IS NOT NULL AND dep_delay IS NOT NULL
-    GROUP BY ALL
-), fresh AS (
-    SELECT ranking, airport, list(code ORDER BY mean, code)[1:10] AS codes
-    FROM means
-    GROUP BY ranking, airport
-)
+WITH records AS (${raw_records}), fresh AS (${lists_of_records})
 SELECT ranking, airport, coalesce(fresh.codes, earlier.codes) AS codes
 FROM fresh FULL JOIN (${stored_rank_tables}) AS earlier USING (ranking, airport)

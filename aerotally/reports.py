@@ -15,6 +15,7 @@ from aerotally.plans.airports.traffic import (
     approx_distinct_services,
 )
 from aerotally.plans.ingest.cleaning import clean_flights
+from aerotally.plans.ingest.exporting import export_flight_lines
 from aerotally.plans.ingest.loading import load_flights_table
 from aerotally.plans.ingest.sampling import sampled_carrier_delay, trial_flight_subset
 from aerotally.plans.itineraries.connections import cancelled_flight_waits, missed_connections
@@ -29,8 +30,13 @@ from aerotally.plans.itineraries.two_leg import raw_to_itineraries, two_leg_itin
 from aerotally.plans.itineraries.upkeep import refresh_itineraries
 from aerotally.plans.network.reachability import earliest_arrival_from_hub, fewest_legs
 from aerotally.plans.network.structure import airport_pagerank, carrier_network_components
-from aerotally.plans.quality.deliveries import message_feed_audit, raw_file_quality
+from aerotally.plans.quality.deliveries import (
+    message_feed_audit,
+    raw_file_quality,
+    report_lag_profile,
+)
 from aerotally.plans.quality.validation import repeated_flights, validate_flights
+from aerotally.plans.rankings.audits import rank_store_audit, rank_text_losses
 from aerotally.plans.rankings.by_airport import (
     best_times_by_airport,
     carriers_by_airport,
@@ -126,6 +132,7 @@ _REPORTS = (
     delay_subtotals,
     destinations_by_airport,
     earliest_arrival_from_hub,
+    export_flight_lines,
     fewest_legs,
     forecast_airport_delay,
     itinerary_counts_by_stay,
@@ -140,11 +147,14 @@ _REPORTS = (
     multi_leg_tours,
     predict_late_arrival,
     rank_dump_history,
+    rank_store_audit,
+    rank_text_losses,
     raw_file_quality,
     raw_to_itineraries,
     raw_to_rank_tables,
     refresh_itineraries,
     repeated_flights,
+    report_lag_profile,
     route_delay_store_audit,
     route_mean_delay,
     route_rolling_delay,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aerotally.filesystem import FileSystem
-from aerotally.operators.joins import broadcast_if_small
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.workspace import materialize
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.operators.joins import broadcast_if_small
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.sinks.table import Batch, Table
 
 _WRITER = "deliveries"

@@ -22,6 +22,7 @@ from aerotally.workspace import cached, unique_name
 # A period is labelled by the start of its ISO dates; these are the lengths of the labels.
 PERIODS = {"year": len("2008"), "month": len("2008-02"), "day": len("2008-02-28")}
 _UNDATED = "undated"
+_WRITE_PREFIX = "rows"
 
 
 @dataclass(frozen=True)
@@ -141,6 +142,15 @@ class Table:
             rows = neighbours.unionByName(rows)
         self._write(rows, lambda label: label not in touched, batch)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that superseded or failed writes have left behind."""
+        found = []
+        for write in self._files.names(self.path):
+            if write.startswith(f"{_WRITE_PREFIX}_"):
+                found += self._period_folders(write) or [write]
+        in_use = set(self._log.current().folders)
+        return [f"{self.path}/{folder}" for folder in found if folder not in in_use]
+
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         version = self._log.current()
         if version.schema is None:
@@ -153,7 +163,7 @@ class Table:
         self, rows: DataFrame, keep: Callable[[str], bool], batch: Batch | None = None
     ) -> None:
         before = self._log.current()
-        folder = unique_name("rows")
+        folder = unique_name(_WRITE_PREFIX)
         target = f"{self.path}/{folder}"
         if self._date_column is None:
             rows.write.parquet(target)
@@ -164,12 +174,16 @@ class Table:
             labelled.hint("rebalance", "stored_period").write.parquet(
                 target, partitionBy="stored_period"
             )
-            written = [f"{folder}/{name}" for name in self._files.names(target) if "=" in name]
+            written = self._period_folders(folder)
         folders = [f for f in before.folders if keep(_folder_label(f))] + written
         batches = before.batches | ({batch.writer: batch.number} if batch else {})
         version = Version(before.number + 1, rows.schema.jsonValue(), folders, batches)
         self._log.commit(version, written)
 
+    def _period_folders(self, write: str) -> list[str]:
+        names = self._files.names(f"{self.path}/{write}")
+        return [f"{write}/{name}" for name in names if _folder_label(name)]
+
     def _label(self, date: datetime.date) -> str:
         return date.isoformat()[: self._label_length]
 

@@ -22,7 +22,7 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset keeps a table, as a single file or a folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,10 +28,12 @@ class Follow:
     bytes_per_batch: int = 256 << 30
     files_per_batch: int | None = None
 
-    def options(self) -> dict[str, int]:
+    def options(self) -> dict[str, object]:
+        # By default Spark passes over a new file whose time stamp is a week behind the newest one.
+        any_age = {"maxFileAge": "36500d"}
         if self.files_per_batch is not None:
-            return {"maxFilesPerTrigger": self.files_per_batch}
-        return {"maxBytesPerTrigger": self.bytes_per_batch}
+            return any_age | {"maxFilesPerTrigger": self.files_per_batch}
+        return any_age | {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
 def open_files(

@@ -11,8 +11,8 @@ from aerotally.models.arrival_delay import fit_arrival_model, predict_arrival
 from aerotally.models.late_arrival import SCHEDULE_FEATURES, labelled_schedules
 from aerotally.models.late_counts import COUNT_KEYS, count_outcomes, score_in_steps
 from aerotally.models.quality import classifier_quality
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
-from aerotally.operators.joins import broadcast_if_small
 from aerotally.operators.quantiles import exact_percentile
 from aerotally.operators.records import parse_messages
 from aerotally.schema import LATE_MINUTES, ROUTE

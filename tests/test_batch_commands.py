@@ -210,10 +210,16 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_changed_dates(spark, cli, tm
     assert_same_rows(stored.read(), find_itineraries(flights_of(spark, FLIGHT_LINES + june + late)))
 
 
-def test_daily_legs_can_be_read_by_date_range(spark, cli, history, tmp_path):
-    cli("daily-legs", history, tmp_path)
-    legs = Table(spark, str(tmp_path), date_column="dep_date").read_between(START, START)
-    assert rows(legs.select("flight_num", "candidates")) == [(10, 3), (11, 3)]
+def test_a_trip_is_looked_up_in_the_daily_legs(spark, cli, history, tmp_path):
+    cli("daily-legs", history, tmp_path / "legs")
+    cli("trip", tmp_path / "legs", START, "CMI", "ORD", "LAX", "--output", tmp_path / "trip")
+    trip = spark.read.parquet(str(tmp_path / "trip"))
+    assert rows(trip.select("flight_num", "candidates")) == [(10, 3), (11, 3), (20, 2)]
+
+
+def test_exported_flights_are_the_lines_they_were_read_from(cli, history, tmp_path):
+    cli("export", history, tmp_path / "out")
+    assert sorted(read_lines(tmp_path / "out")) == sorted(FLIGHT_LINES)
 
 
 def test_merging_totals_counts_history_and_each_file_once(spark, cli, history, files, tmp_path):

@@ -61,11 +61,11 @@ def test_reading_rank_text(spark, ranking, line, expected):
     assert rows(parse_rank_text(frame(spark, [(line,)], "line string"), ranking)) == expected
 
 
+def test_writing_rank_text_and_statements(spark):
     listed = [("CMI", []), ("ORD", ["AA", "O'X"])]
     lists = frame(spark, listed, "airport string, codes array<string>")
     texts = (format_rank_text(lists.airport, lists.codes), insert_statement("k.t", "codes"))
     assert rows(lists.select(*texts)) == [
-    assert rows(texts) == [
         ("(CMI,{})", "INSERT INTO k.t (airport, codes) VALUES ('CMI', []);"),
         ("(ORD,{(AA),(O'X)})", "INSERT INTO k.t (airport, codes) VALUES ('ORD', ['AA','O''X']);"),
     ]

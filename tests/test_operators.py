@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.operators.as_of import join_next
-from aerotally.operators.joins import broadcast_if_small, multiset_join
+from aerotally.operators.broadcast import broadcast_if_small
+from aerotally.operators.multisets import count_copies, expand_copies, multiset_join
 from aerotally.operators.ordered import with_preceding
 from aerotally.operators.quantiles import exact_median, exact_percentile
 from aerotally.operators.ranking import group_minima, rank_all, top_k, top_k_per_group
@@ -96,6 +97,13 @@ def test_multiset_join_spreads_the_copies_of_one_row_over_tasks(spark):
     assert max(sizes) < 60_000
 
 
+def test_counted_copies_come_back_whole_and_from_several_tasks(spark):
+    data = [(None,), (None,), *[(1,)] * 1005]
+    restored = expand_copies(count_copies(frame(spark, data, "v int")), piece=10)
+    assert rows(restored) == data
+    assert restored.where("v = 1").select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_join_next_finds_the_first_later_event(spark, rng):
     minutes = [-61, -60, -1, 0, 1, 58, 59, 60, 61, 119, 120, 5000, 10**9]
     events = [(rng.choice("abc"), rng.choice(minutes), rng.randrange(5)) for _ in range(25)]

@@ -14,15 +14,16 @@ from aerotally.plans.itineraries.upkeep import ItineraryStore
 from aerotally.sinks.leaderboard import Leaderboard
 from aerotally.sinks.serving import ParquetStore
 from aerotally.sinks.table import Table
-from aerotally.sources.files import Follow
+from aerotally.sources.files import Follow, read_flight_lines
 from aerotally.sources.messages import follow_log
 from aerotally.streaming.airport_activity import read_bursts, start_closed_hours, start_delay_bursts
+from aerotally.streaming.arriving_files import start_departure_totals
 from aerotally.streaming.itineraries import start_itineraries
 from aerotally.streaming.leaderboards import start_airport_leaderboard, start_carrier_leaderboard
 from aerotally.streaming.runner import StreamRun
 from aerotally.streaming.scoring import start_online_model
 from aerotally.streaming.serving import start_route_delays
-from tests.support import FLIGHT_LINES, NOON, MessageLog, rows
+from tests.support import FLIGHT_LINES, NOON, MessageLog, rows, write_lines
 
 LATE_DEPARTURE = "6,2008-03-01,UA,21,ORD,LAX,1800,20.00,2100,40.00"
 
@@ -63,6 +64,15 @@ def test_carrier_lines_have_a_banner_and_six_decimals(spark, log, run, out, caps
     assert capsys.readouterr().out == "======\nAA: -8.166667\nUA: 2.333333\nDL: 9.000000\n"
 
 
+def test_a_file_counts_however_old_its_time_stamp_is(spark, run, out, tmp_path):
+    for name, stamp in (("recent", NOON.timestamp()), ("moved_in_later", 1000)):
+        write_lines(tmp_path / "inbox" / name, FLIGHT_LINES[:1])
+        os.utime(tmp_path / "inbox" / name, (stamp, stamp))
+        lines = read_flight_lines(spark, str(tmp_path / "inbox"), follow=Follow())
+        start_departure_totals(lines, out, run).awaitTermination()
+    assert rows(Table(spark, out).read()) == [("CMI", "AA", 2, 2, -4.0, -2.0)]
+
+
 def test_an_itinerary_is_withdrawn_when_its_leg_is_beaten(spark, log, run, out):
     store = ItineraryStore(spark, out)
     second_leg, slow, fast = FLIGHT_LINES[4], FLIGHT_LINES[2], FLIGHT_LINES[0]

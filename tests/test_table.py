@@ -53,6 +53,13 @@ def test_an_update_leaves_the_files_of_other_periods_alone(spark, monthly):
     assert [Path(file).parent.name for file in replaced] == ["stored_period=2008-03"]
 
 
+def test_superseded_periods_are_listed_as_unused(spark, cli, monthly, capsys):
+    monthly.upsert(dated(spark, (MARCH, 30)))
+    cli("unused", monthly.path)
+    [folder] = capsys.readouterr().out.splitlines()
+    assert rows(spark.read.parquet(folder)) == [(MARCH, 3)]
+
+
 def test_a_date_range_opens_only_its_periods(monthly):
     january = monthly.read_between(dt.date(2008, 1, 20), dt.date(2008, 2, 28))
     assert rows(january) == [(LATE_JANUARY, 2)]
