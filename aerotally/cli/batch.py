@@ -48,10 +48,16 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     clean_files(spark, args.source, args.output, args.suffix)
 
 
-@command(arg.LINE_SOURCE, _TABLES, _TABLE_NAME, arg.PATTERN)
+@command(
+    arg.LINE_SOURCE,
+    _TABLES,
+    _TABLE_NAME,
+    arg.PATTERN,
+    arg.argument("--strict", "fail on a malformed line", action="store_true"),
+)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load new flight files into the named flight table."""
-    load_files(spark, args.source, args.table, args.folder, args.pattern)
+    load_files(spark, args.source, args.table, args.folder, args.pattern, args.strict)
 
 
 @command(arg.FLIGHTS, arg.NEW_FOLDER)

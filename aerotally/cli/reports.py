@@ -1,4 +1,4 @@
-"""Subcommands for looking at results."""
+"""Subcommands for looking at results and looking after their tables."""
 
 import datetime
 from argparse import Namespace
@@ -48,6 +48,13 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _deliver(Table(spark, args.table).read(), args)
 
 
+@command(_TABLE)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many small batches have appended to. Stop its job first."""
+    table = Table.as_written(spark, args.table)
+    table.overwrite(table.read())
+
+
 @command(_TABLE)
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer uses. Stop its job before deleting them."""

@@ -24,6 +24,7 @@ from aerotally.streaming import (
     all_reports,
     archive,
     arriving_files,
+    bursts,
     itineraries,
     leaderboard_history,
     leaderboards,
@@ -226,7 +227,7 @@ def live_percentiles(spark: SparkSession, args: Namespace, run: StreamRun) -> St
 def live_bursts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Group each airport's late departures into bursts."""
     messages = follow_messages(spark, args.messages)
-    return airport_activity.start_delay_bursts(messages, args.output, run)
+    return bursts.start_delay_bursts(messages, args.output, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.LENGTH)

@@ -23,19 +23,28 @@ def store_flights(flights: DataFrame, table: str, location: str) -> DataFrame:
 
 
 def load_files(
-    spark: SparkSession, source: str, table: str, folder: str, pattern: str = "*"
+    spark: SparkSession,
+    source: str,
+    table: str,
+    folder: str,
+    pattern: str = "*",
+    strict: bool = False,
 ) -> DataFrame:
     """Load the flight files matching ``pattern`` into ``table``; files loaded before are skipped.
 
     A malformed line is loaded with whatever can be read of it, flagged, and copied to the table
     ``<table>_malformed``. That copy is made from the loaded table, so files are parsed once.
+    With ``strict``, a malformed line fails the job instead, and nothing is loaded.
     """
     lines = read_flight_lines(spark, source, pattern).where(~is_blank(F.col("line")))
+    failure = F.raise_error(F.format_string("malformed line in %s: %s", "file_name", "line"))
     flights = grade_lines(lines).select(
         "file_name",
         *FLIGHT_COLUMNS,
         "malformed",
-        F.when(F.col("malformed"), F.col("line")).alias("malformed_line"),
+        F.when(F.col("malformed"), failure if strict else F.col("line"))
+        .cast("string")
+        .alias("malformed_line"),
     )
     loaded = store_flights(flights, table, f"{folder}/flights")
     malformed = loaded.where("malformed").select("file_name", F.col("malformed_line").alias("line"))

@@ -53,5 +53,5 @@ def sampled_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_flight_subset(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
-    """Any 10,000 flights that have a departure delay; the scan stops once it has them."""
+    """Any 10,000 flights that have a departure delay; no task reads further than that."""
     return read_flights(spark, data_dir).where(has("dep_delay")).limit(size)

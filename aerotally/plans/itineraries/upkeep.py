@@ -1,6 +1,7 @@
 """Keeping stored itineraries current as more flights come in."""
 
 import datetime
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class ItineraryStore:
     """The itineraries in ``folder``, stored by ``period`` of their start, and the legs behind them.
 
     A beaten flight can never become a leg again, so the legs are all that must be remembered of
-    the flights so far. Always open a store with the same ``rules`` and ``period``.
+    the flights so far. A store takes no flights under other ``rules`` than its first ones.
     """
 
     def __init__(
@@ -41,7 +42,7 @@ class ItineraryStore:
         period: str = "day",
     ) -> None:
         self.rules = rules
-        self.legs = Table(spark, f"{folder}/legs", date_column="dep_date")
+        self.legs = Table(spark, f"{folder}/legs", date_column="dep_date", settings=asdict(rules))
         self.itineraries = Table(
             spark, f"{folder}/itineraries", date_column="dep_date", period=period
         )

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aerotally.filesystem import FileSystem
-from aerotally.operators.broadcast import broadcast_if_small
-from aerotally.workspace import materialize
+from aerotally.sources.files import without_files
 
 
 def append_new_files(
@@ -33,6 +32,5 @@ def append_new_files(
             spark.catalog.recoverPartitions(name)
     table = spark.table(name)
     if has_rows:
-        loaded = broadcast_if_small(materialize(table.select("file_name").distinct()))
-        rows = rows.join(loaded, "file_name", "left_anti")
+        rows = without_files(rows, table)
     rows.select(*table.columns).write.insertInto(name)

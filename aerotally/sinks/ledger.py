@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.sinks.table import Batch, Table
+from aerotally.sources.files import without_files
 
 _WRITER = "deliveries"
 
@@ -18,11 +18,14 @@ def open_delivery(lines: DataFrame, target: Table) -> tuple[DataFrame, Batch]:
     """
     ledger = Table(target.spark, f"{target.path}/delivered_files")
     batch = Batch(_WRITER, target.last_batch(_WRITER) + 1)
-    entries = lines.select("file_name", F.lit(batch.number).alias("delivery")).distinct()
-    if batch.number > 0:
-        settled = ledger.read().where(F.col("delivery") < batch.number)
-        known = broadcast_if_small(settled.select("file_name"))
-        lines = lines.join(known, "file_name", "left_anti")
-        entries = settled.unionByName(entries.join(known, "file_name", "left_anti"))
-    ledger.overwrite(entries)
-    return lines, batch
+    if batch.number == 0:
+        ledger.overwrite(_entries(lines, batch))
+        return lines, batch
+    settled = ledger.read().where(F.col("delivery") < batch.number)
+    new_lines = without_files(lines, settled)
+    ledger.overwrite(settled.unionByName(_entries(new_lines, batch)))
+    return new_lines, batch
+
+
+def _entries(lines: DataFrame, batch: Batch) -> DataFrame:
+    return lines.select("file_name", F.lit(batch.number).alias("delivery")).distinct()

@@ -6,8 +6,9 @@ batch it came from. A failed write leaves the table as it was, and a replayed ba
 """
 
 import datetime
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ PERIODS = {"year": len("2008"), "month": len("2008-02"), "day": len("2008-02-28"
 _UNDATED = "undated"
 _WRITE_PREFIX = "rows"
 
+_LabelTest = Callable[[str], bool]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -38,7 +41,9 @@ class Table:
 
     ``keys`` identify a row for :meth:`upsert` and :meth:`add`. With a ``date_column`` the table
     is stored by ``period``, and an update reads and rewrites only the periods that it touches.
-    A table must always be opened with the same ``date_column`` and ``period``.
+
+    That layout is recorded, along with any ``settings`` that the rows were computed under. Opened
+    with different ones, the table can be read or overwritten as a whole, but not in parts.
     """
 
     def __init__(
@@ -48,6 +53,7 @@ class Table:
         keys: Sequence[str] = (),
         date_column: str | None = None,
         period: str = "month",
+        settings: Mapping[str, int | str] | None = None,
         retention_seconds: float = 900,
     ) -> None:
         self.spark = spark
@@ -55,9 +61,17 @@ class Table:
         self.keys = tuple(keys)
         self._date_column = date_column
         self._label_length = PERIODS[period]
+        self._definition = {"date_column": date_column, "period": period, **(settings or {})}
         self._files = FileSystem(spark, path)
         self._log = VersionLog(self._files, self.path, retention_seconds)
 
+    @classmethod
+    def as_written(cls, spark: SparkSession, path: str) -> Self:
+        """The table at ``path``, opened with the layout and settings that it has recorded."""
+        settings = cls(spark, path)._log.current().definition
+        layout = {key: settings.pop(key) for key in ("date_column", "period") if key in settings}
+        return cls(spark, path, settings=settings, **layout)
+
     def exists(self) -> bool:
         return self._log.current().schema is not None
 
@@ -71,7 +85,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._read(lambda label: True)
+        return self._read()
 
     def read_between(self, first: datetime.date, last: datetime.date) -> DataFrame:
         """The rows dated ``first`` to ``last``; other periods are not opened."""
@@ -81,7 +95,8 @@ class Table:
     def read_dates(self, dates: Collection[datetime.date]) -> DataFrame:
         """The rows with one of ``dates``; other periods are not opened."""
         labels = {self._label(date) for date in dates}
-        return self._read(lambda label: label in labels).where(on_dates(self._date_column, dates))
+        rows = self._read(lambda label: label in labels)
+        return rows.where(_on_dates(self._date_column, dates))
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods into which ``rows`` fall."""
@@ -90,7 +105,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, keep=lambda label: False)
+        self._write(rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless ``batch`` has been stored already."""
@@ -121,9 +136,9 @@ class Table:
         if self.holds(batch):
             return
         if not self.exists():
-            self._write(combine(changes.limit(0), changes), lambda label: False, batch)
+            self._write(combine(changes.limit(0), changes), batch=batch)
         elif self._date_column is None:
-            self._write(combine(self.read(), changes), lambda label: False, batch)
+            self._write(combine(self.read(), changes), batch=batch)
         else:
             with cached(changes):
                 touched = self._labels_of(changes)
@@ -135,7 +150,7 @@ class Table:
     ) -> None:
         """Let those of ``rows`` that have one of ``dates`` replace all stored rows of these."""
         touched = {self._label(date) for date in dates}
-        replaced = on_dates(self._date_column, dates)
+        replaced = _on_dates(self._date_column, dates)
         rows = rows.where(replaced)
         if self._label_length != PERIODS["day"] and self.exists():
             neighbours = self._read(lambda label: label in touched).where(~replaced)
@@ -151,18 +166,20 @@ class Table:
         in_use = set(self._log.current().folders)
         return [f"{self.path}/{folder}" for folder in found if folder not in in_use]
 
-    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+    def _read(self, wanted: _LabelTest | None = None) -> DataFrame:
         version = self._log.current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/{f}" for f in version.folders if wanted(_folder_label(f))]
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders = self._select(version, wanted) if wanted else version.folders
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
     def _write(
-        self, rows: DataFrame, keep: Callable[[str], bool], batch: Batch | None = None
+        self, rows: DataFrame, keep: _LabelTest | None = None, batch: Batch | None = None
     ) -> None:
+        """Write a new version of ``rows`` and the stored periods whose label passes ``keep``."""
         before = self._log.current()
+        kept = self._select(before, keep) if keep else []
         folder = unique_name(_WRITE_PREFIX)
         target = f"{self.path}/{folder}"
         if self._date_column is None:
@@ -175,11 +192,20 @@ class Table:
                 target, partitionBy="stored_period"
             )
             written = self._period_folders(folder)
-        folders = [f for f in before.folders if keep(_folder_label(f))] + written
-        batches = before.batches | ({batch.writer: batch.number} if batch else {})
-        version = Version(before.number + 1, rows.schema.jsonValue(), folders, batches)
+        version = Version(
+            number=before.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=kept + written,
+            batches=before.batches | ({batch.writer: batch.number} if batch else {}),
+            definition=self._definition,
+        )
         self._log.commit(version, written)
 
+    def _select(self, version: Version, wanted: _LabelTest) -> list[str]:
+        if version.folders and version.definition != self._definition:
+            raise ValueError(f"{self.path} has {version.definition}, not {self._definition}")
+        return [folder for folder in version.folders if wanted(_folder_label(folder))]
+
     def _period_folders(self, write: str) -> list[str]:
         names = self._files.names(f"{self.path}/{write}")
         return [f"{write}/{name}" for name in names if _folder_label(name)]
@@ -196,7 +222,7 @@ class Table:
         return {label for (label,) in rows.select(self._label_column()).distinct().collect()}
 
 
-def on_dates(column: str, dates: Collection[datetime.date]) -> Column:
+def _on_dates(column: str, dates: Collection[datetime.date]) -> Column:
     """Whether ``column`` is one of ``dates``."""
     literals = ", ".join(f"DATE '{date}'" for date in sorted(dates))
     return F.expr(f"`{column}` IN ({literals})") if dates else F.lit(False)

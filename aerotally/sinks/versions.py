@@ -11,12 +11,13 @@ from aerotally.workspace import unique_name
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its data folders and the last batch of each writer."""
+    """One state of a table. ``batches`` has the number of each writer's last batch."""
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    definition: dict = field(default_factory=dict)
 
 
 class VersionLog:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerotally.filesystem import FileSystem
 from aerotally.functions.fields import is_blank
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.schema import FLIGHT_COLUMNS, LINE_TABLE_SCHEMA, RAW_POSITIONS, RAW_WIDTH
 
 # Columns are taken by position, so a file's header names and any further columns do not matter.
@@ -114,6 +115,19 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(_file_name(), place.alias("place"), "line")
 
 
+def without_files(rows: DataFrame, known: DataFrame, most_listed: int = 10_000) -> DataFrame:
+    """The ``rows`` whose ``file_name`` does not occur in ``known``.
+
+    Up to ``most_listed`` names are spelled out in a filter, so that Spark does not even open those
+    files. More are excluded by a join.
+    """
+    names = known.select("file_name").distinct()
+    listed = [name for (name,) in names.take(most_listed + 1)]
+    if len(listed) <= most_listed:
+        return rows.where(~F.col("file_name").isin(listed))
+    return rows.join(broadcast_if_small(names), "file_name", "left_anti")
+
+
 def _is_line_table(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 

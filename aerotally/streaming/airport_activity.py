@@ -1,12 +1,10 @@
-"""Traffic and departure delays at each airport, by hour, by day and in bursts."""
+"""Traffic and departure delays at each airport, by hour, by day and over all time."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.functions.clock import month_start, utc_date, utc_hour
+from aerotally.functions.clock import utc_date, utc_hour
 from aerotally.operators.filters import has
 from aerotally.operators.quantiles import estimated_quantiles
 from aerotally.operators.records import parse_messages
@@ -17,9 +15,6 @@ from aerotally.sources.messages import follow_dataset
 from aerotally.streaming.runner import StreamRun, catch_up
 from aerotally.workspace import cached, scratch_folder
 
-# A burst ends when no late departure is reported for longer than this.
-_BURST_GAP = "INTERVAL 1 HOUR"
-
 
 def reported_departures(messages: DataFrame) -> DataFrame:
     """The messages with a departure delay, parsed, with their origin as ``airport``."""
@@ -103,37 +98,6 @@ def start_delay_percentiles(messages: DataFrame, output: str, run: StreamRun) ->
     return run.for_each_batch(estimates, lambda rows, batch: table.upsert(rows), "update")
 
 
-def start_delay_bursts(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
-    """Keep at ``output`` the bursts of late departures; read them with :func:`read_bursts`.
-
-    Reports of one clock hour always share a burst, so they are reduced to one stretch per airport
-    and hour before anything is sorted. Bursts are stored cut at month ends, which confines a
-    batch to the months that it has reports in.
-    """
-    table = Table(messages.sparkSession, output, date_column="month")
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _join_stretches(stored.unionByName(new), ["airport", "month"])
-
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        stretches = rows.groupBy("airport", utc_hour("msg_time").alias("hour")).agg(
-            F.min("msg_time").alias("first_time"),
-            F.max("msg_time").alias("last_time"),
-            F.count("*").alias("flights"),
-            F.max("dep_delay").alias("max_dep_delay"),
-        )
-        by_month = stretches.withColumn("month", month_start(utc_date("hour"))).drop("hour")
-        table.merge(by_month, combine, batch)
-
-    late = reported_departures(messages).where(F.col("dep_delay") >= LATE_MINUTES)
-    return run.for_each_batch(late.select("airport", "msg_time", "dep_delay"), publish)
-
-
-def read_bursts(spark: SparkSession, path: str) -> DataFrame:
-    """The bursts that :func:`start_delay_bursts` has stored, rejoined across month ends."""
-    return _join_stretches(Table(spark, path).read(), ["airport"])
-
-
 def stream_hourly_airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's reported departures and arrivals, hour by hour."""
     messages, output = follow_dataset(spark, data_dir), scratch_folder(spark, "hourly_traffic")
@@ -162,29 +126,3 @@ def stream_approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataF
     messages, output = follow_dataset(spark, data_dir), scratch_folder(spark, "percentiles")
     start_delay_percentiles(messages, output, catch_up(spark)).awaitTermination()
     return Table(spark, output).read()
-
-
-def stream_delay_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's reports of late departures, grouped into bursts."""
-    messages, output = follow_dataset(spark, data_dir), scratch_folder(spark, "bursts")
-    start_delay_bursts(messages, output, catch_up(spark)).awaitTermination()
-    return read_bursts(spark, output)
-
-
-def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the stretches of time of each key that overlap or lie within the gap of each other."""
-    in_order = Window.partitionBy(*keys).orderBy("first_time")
-    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("first_time") > reached + F.expr(_BURST_GAP), F.lit(True))
-    return (
-        stretches.withColumn("_opens", opens)
-        .withColumn("_burst", F.count_if("_opens").over(in_order))
-        .groupBy(*keys, "_burst")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("flights").alias("flights"),
-            F.max("max_dep_delay").alias("max_dep_delay"),
-        )
-        .drop("_burst")
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has, is_complete
 from aerotally.operators.records import grade_lines, message_lines, parse_messages
 from aerotally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
@@ -50,7 +51,7 @@ def start_latest_flights(
 ) -> StreamingQuery:
     """Keep at ``output`` each flight's latest report and the number of its messages.
 
-    A batch rewrites the ``period`` s of ``dep_date`` that it has flights in.
+    The table is stored by ``period`` of ``dep_date``; a batch rewrites those it has flights in.
     """
     table = Table(messages.sparkSession, output, date_column="dep_date", period=period)
 
@@ -73,7 +74,7 @@ def start_deduplication(
     """Append each distinct arrival report once to ``output``, and total them per carrier.
 
     A repeat can come any time later, so the table itself is the memory. Equal messages have the
-    same ``dep_date``, and a batch is checked against the stored ``period`` s of its dates only.
+    same ``dep_date``, and a batch is checked against the stored periods of its dates only.
     """
     spark = messages.sparkSession
     reports = Table(spark, output, date_column="dep_date", period=period)
@@ -82,8 +83,7 @@ def start_deduplication(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.groupBy(*report).agg(F.count("*").alias("messages"))) as distinct:
-            stored = reports.read_alongside(distinct) if reports.exists() else distinct.limit(0)
-            with cached(distinct.join(stored.select("msg_value"), "msg_value", "left_anti")) as new:
+            with cached(_not_yet_in(reports, distinct)) as new:
                 # Totals go first: a replay can only tell the new reports until they are stored.
                 sent = distinct.select("carrier", "messages")
                 counted = new.selectExpr("carrier", "1 AS reports", "arr_delay AS total_arr_delay")
@@ -117,3 +117,12 @@ def stream_dedup_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     start_deduplication(messages, output, totals, run, period="month").awaitTermination()
     mean = (F.col("total_arr_delay") / F.col("reports")).alias("mean_arr_delay")
     return Table(spark, totals).read().select("carrier", "messages", "reports", mean)
+
+
+def _not_yet_in(reports: Table, candidates: DataFrame) -> DataFrame:
+    """The candidates with a new ``msg_value``. For a small batch, the table is not shuffled."""
+    if not reports.exists():
+        return candidates
+    values = broadcast_if_small(candidates.select("msg_value"))
+    repeated = reports.read_alongside(candidates).join(values, "msg_value", "left_semi")
+    return candidates.join(repeated, "msg_value", "left_anti")

@@ -110,6 +110,16 @@ def test_load_takes_each_file_once_even_in_a_new_catalog(spark, cli, files, tmp_
     assert rows(spark.table(f"{table}_malformed")) == [("flights 3+ä", line) for line in broken]
 
 
+def test_a_strict_load_takes_nothing_if_a_line_is_malformed(spark, cli, files, tmp_path):
+    table = unique_name("flights")
+    write_lines(files / "flights_3", [FLIGHT_LINES[0][:20]])
+    with pytest.raises(Exception, match="malformed line in flights_3"):
+        cli("load", files, tmp_path / "tables", "--table", table, "--strict")
+    assert spark.table(table).isEmpty()
+    cli("load", files, tmp_path / "tables", "--table", table, "--strict", "--pattern", "*[12]")
+    assert spark.table(table).count() == len(FLIGHT_LINES)
+
+
 @pytest.mark.parametrize(
     ("options", "at_ord"),
     [
@@ -206,6 +216,8 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_changed_dates(spark, cli, tm
     assert ["2008-06-01" in file for file in files_before & files_after] == [True]
 
     cli(*command)
+    with pytest.raises(ValueError, match="'cutoff': 1200"):
+        cli(*command, "--cutoff", "1300")
     assert set(stored.read().inputFiles()) == files_after
     assert_same_rows(stored.read(), find_itineraries(flights_of(spark, FLIGHT_LINES + june + late)))
 

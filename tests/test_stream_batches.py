@@ -16,8 +16,9 @@ from aerotally.sinks.serving import ParquetStore
 from aerotally.sinks.table import Table
 from aerotally.sources.files import Follow, read_flight_lines
 from aerotally.sources.messages import follow_log
-from aerotally.streaming.airport_activity import read_bursts, start_closed_hours, start_delay_bursts
+from aerotally.streaming.airport_activity import start_closed_hours
 from aerotally.streaming.arriving_files import start_departure_totals
+from aerotally.streaming.bursts import read_bursts, start_delay_bursts
 from aerotally.streaming.itineraries import start_itineraries
 from aerotally.streaming.leaderboards import start_airport_leaderboard, start_carrier_leaderboard
 from aerotally.streaming.runner import StreamRun

@@ -14,7 +14,7 @@ from aerotally.plain_sql import expand
 from aerotally.schema import CARRIERS, DESTINATIONS, ROUTE_DELAY_TABLE
 from aerotally.sinks.table import Table
 from aerotally.sources.dataset import table_path
-from aerotally.streaming.airport_activity import read_bursts
+from aerotally.streaming.bursts import read_bursts
 from tests.support import assert_same_rows, read_lines, rows, run_sql, write_lines
 
 

@@ -71,6 +71,22 @@ def test_replacing_dates_keeps_their_neighbours_and_can_empty_them(spark, monthl
     assert rows(monthly.read()) == [(None, 4), (JANUARY, 7), (LATE_JANUARY, 2)]
 
 
+def test_a_table_cannot_be_updated_under_another_layout(spark, monthly):
+    daily = Table(spark, monthly.path, ["day"], date_column="day", period="day")
+    with pytest.raises(ValueError, match="'period': 'month'"):
+        daily.upsert(dated(spark, (MARCH, 30)))
+    assert rows(daily.read()) == rows(monthly.read())
+
+
+def test_compacting_keeps_rows_layout_and_batches(spark, cli, monthly):
+    monthly.append(dated(spark, (MARCH, 5)), Batch("job", 0))
+    before = rows(monthly.read())
+    cli("compact", monthly.path)
+    monthly.append(dated(spark, (MARCH, 5)), Batch("job", 0))
+    assert rows(monthly.read()) == before
+    assert len(monthly.read_dates({MARCH}).inputFiles()) == 1
+
+
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, monthly):
     before, batch = rows(monthly.read()), Batch("job", 0)
 
