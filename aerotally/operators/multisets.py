@@ -42,9 +42,10 @@ def multiset_join(
     if not grids.isEmpty():
         grids = broadcast_if_small(materialize(grids))
         on += ["_rows", "_columns"]
-        left = _spread(_tiled(left, grids, keys, tile, "_rows", "_columns"), on)
-        right = _spread(_tiled(right, grids, keys, tile, "_columns", "_rows"), on).hint("merge")
-    pairs = left.join(right.withColumnRenamed("copies", "_partners"), on)
+        left = _tiled(left, grids, keys, tile, "_rows", "_columns")
+        right = _tiled(right, grids, keys, tile, "_columns", "_rows")
+    partners = right.withColumnRenamed("copies", "_partners")
+    pairs = _spread(left, on).join(partners.hint("merge"), on)
     pairs = pairs.withColumn("copies", F.col("copies") * F.col("_partners"))
     return _repeated(pairs.drop("_partners", "_rows", "_columns"))
 

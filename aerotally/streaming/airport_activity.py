@@ -87,7 +87,8 @@ def start_closed_hours(
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")
     )
-    return run.append_files(hours, output)
+    with run.small_state(messages.sparkSession):
+        return run.append_files(hours, output)
 
 
 def start_delay_percentiles(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:

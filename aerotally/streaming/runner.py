@@ -1,7 +1,9 @@
 """Starting, pacing and resuming streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +13,8 @@ from aerotally.workspace import scratch_folder
 
 DEFAULT_INTERVAL_SECONDS = 10
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Spark's id for a query. It stays the same across restarts from one checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -27,25 +31,30 @@ class StreamRun:
     checkpoint: str
     interval_seconds: int | None = None
     until_caught_up: bool = False
+    state_partitions: int = 16
 
-    def usually_every(self, seconds: int) -> "StreamRun":
+    def usually_every(self, seconds: int) -> Self:
         """This run, with ``seconds`` between batches unless an interval was chosen."""
         return replace(self, interval_seconds=self.interval_seconds or seconds)
 
-    def stage(self, name: str) -> "StreamRun":
+    def stage(self, name: str) -> Self:
         """The run for one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def for_each_batch(
         self, rows: DataFrame, publish: Callable[[DataFrame, Batch], None], mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each batch to ``publish``. After a failure it gets the same batch again."""
+        """Hand each batch to ``publish``. After a failure it gets the same batch again.
+
+        For running totals, ``mode`` is ``complete`` for all of them or ``update`` for changed ones.
+        """
 
         def deliver(batch_rows: DataFrame, number: int) -> None:
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
             publish(batch_rows, Batch(query_id or self.checkpoint, number))
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
+        with nullcontext() if mode == "append" else self.small_state(rows.sparkSession):
+            return self._start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
     def append_files(self, rows: DataFrame, folder: str, kind: str = "parquet") -> StreamingQuery:
         """Append each row exactly once to ``folder``, as Spark's readers see it."""
@@ -57,11 +66,25 @@ class StreamRun:
         values = lines.selectExpr("line AS value")
         return self._start(values.writeStream.format("kafka").options(**options))
 
+    @contextmanager
+    def small_state(self, spark: SparkSession) -> Iterator[None]:
+        """Give the queries started in this block at most ``state_partitions`` state stores.
+
+        A query keeps the session's shuffle partitions for life, and each one writes a file per
+        batch. Thousands suit a shuffle of flights, but not the totals of a few thousand routes.
+        """
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), self.state_partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
         else:
-            seconds = self.usually_every(DEFAULT_INTERVAL_SECONDS).interval_seconds
+            seconds = self.interval_seconds or DEFAULT_INTERVAL_SECONDS
             writer = writer.trigger(processingTime=f"{seconds} seconds")
         return writer.option("checkpointLocation", self.checkpoint).start()
 

@@ -10,6 +10,7 @@ from aerotally.schema import CARRIERS, MESSAGE_SCHEMA, ROUTE_DELAY_TABLE
 from aerotally.sinks.database import DatabaseStore, read_sqlite
 from aerotally.sinks.serving import open_store
 from aerotally.sources.messages import follow_messages
+from aerotally.streaming.runner import StreamRun
 from tests.support import NOON, assert_same_rows, frame, rows
 
 
@@ -83,3 +84,13 @@ def test_a_kafka_address_subscribes_once_and_yields_log_rows(spark):
     expected = frame(spark, [(17, 3, NOON, b"k", b"v")], MESSAGE_SCHEMA)
     assert messages.dtypes == expected.dtypes
     assert_same_rows(messages, expected)
+
+
+def test_lines_are_sent_to_the_topic_as_message_values():
+    lines = Mock()
+    StreamRun("progress").send_to_topic(lines, "one.example:9092", "flights")
+    lines.selectExpr.assert_called_once_with("line AS value")
+    writer = lines.selectExpr.return_value.writeStream.format
+    writer.assert_called_once_with("kafka")
+    options = writer.return_value.options.call_args.kwargs
+    assert options == {"kafka.bootstrap.servers": "one.example:9092", "topic": "flights"}

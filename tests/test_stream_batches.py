@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import signal
 import threading
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -115,6 +116,15 @@ def test_the_online_model_scores_a_batch_before_it_learns_from_it(spark, log, ru
     assert second[1] > 0.95
 
 
+def test_running_totals_use_few_state_stores_and_leave_the_session_alone(spark, log, run, out):
+    log.send(FLIGHT_LINES)
+    messages, store = follow_log(spark, log.path), ParquetStore(spark, out)
+    query = start_route_delays(messages, store, replace(run, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numStateStoreInstances == 3
+
+
 def test_jobs_keep_their_usual_pace_until_a_signal_stops_them(spark, log, out, tmp_path):
     log.send(FLIGHT_LINES)
     messages = follow_log(spark, log.path)
