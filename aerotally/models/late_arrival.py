@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from aerotally.functions.clock import clock_hour, weekday
 from aerotally.models.holdout import FIRST_SCORED_YEAR, is_training_date
 from aerotally.models.quality import classifier_quality
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
+from aerotally.operators.multisets import count_copies
 from aerotally.schema import LATE_MINUTES, ROUTE
 from aerotally.sources.dataset import read_flights
 from aerotally.workspace import materialize, scratch_folder
@@ -39,13 +41,17 @@ def labelled_schedules(flights: DataFrame) -> DataFrame:
     )
 
 
-def train(schedules: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to :func:`labelled_schedules`, reduced to weighted cells."""
-    cells = schedules.groupBy(*SCHEDULE_FEATURES, F.col("late").cast("int").alias("label")).count()
+def schedule_cells(schedules: DataFrame, *extra: str) -> DataFrame:
+    """:func:`labelled_schedules` as distinct features and outcomes, with their ``copies``."""
+    return materialize(count_copies(schedules.select(*extra, *SCHEDULE_FEATURES, "late")))
+
+
+def train(cells: DataFrame) -> PipelineModel:
+    """Fit a logistic regression to :func:`schedule_cells`."""
     # One featureless flight of each outcome keeps the fit defined if an outcome never occurred.
-    prior = schedules.sparkSession.range(0, 2, 1, 1).selectExpr("id AS label", "1 AS count")
-    cells = materialize(cells.unionByName(prior, allowMissingColumns=True))
-    flights = cells.agg(F.sum("count")).first()[0]
+    prior = cells.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS late", "1 AS copies")
+    examples = cells.unionByName(prior, allowMissingColumns=True)
+    flights = examples.agg(F.sum("copies")).first()[0]
     features = list(SCHEDULE_FEATURES)
     stages = [
         FeatureHasher(
@@ -55,14 +61,14 @@ def train(schedules: DataFrame) -> PipelineModel:
             outputCol="features",
         ),
         LogisticRegression(
-            weightCol="count", regParam=_PENALTY / flights, standardization=False, tol=1e-5
+            weightCol="copies", regParam=_PENALTY / flights, standardization=False, tol=1e-5
         ),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("late").cast("int")))
 
 
 def score(model: PipelineModel, schedules: DataFrame) -> DataFrame:
-    """Add each flight's ``probability`` of arriving late. Unseen codes count as average."""
+    """Add each schedule's ``probability`` of arriving late. Codes need not have been seen."""
     chance = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(schedules).select(*schedules.columns, chance)
 
@@ -72,16 +78,21 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from the earlier years, save the model, and score the later ones with the saved copy.
 
-    The model's quality on the scored flights is logged, and saved beside it as JSON.
+    The model is applied once per distinct schedule, and the flights look their probability up.
+    Its quality on the scored flights is logged, and saved beside it as JSON.
     """
     schedules = labelled_schedules(flights)
     is_training = is_training_date(first_scored_year)
-    train(schedules.where(is_training)).save(model_path)
-    scored = score(PipelineModel.load(model_path), schedules.where(~is_training))
+    train(schedule_cells(schedules.where(is_training))).save(model_path)
+
+    later = schedules.where(~is_training)
+    scored = materialize(score(PipelineModel.load(model_path), schedule_cells(later)))
     quality = materialize(classifier_quality(scored))
     quality.write.json(f"{model_path}/quality")
     log.info("late-arrival model on later flights: %s", quality.first().asDict())
-    return scored.select(
+
+    chances = broadcast_if_small(scored.select(*SCHEDULE_FEATURES, "probability").distinct())
+    return later.join(chances, list(SCHEDULE_FEATURES)).select(
         "dep_date", "carrier", "flight_num", *ROUTE, "dep_time", "late", "probability"
     )
 

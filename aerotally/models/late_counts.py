@@ -19,21 +19,22 @@ _OVERALL = "overall"
 _PRIOR_FLIGHTS = 50
 
 
-def count_outcomes(schedules: DataFrame, step: str) -> DataFrame:
-    """``flights`` and ``late_flights`` per ``step`` for each value of each schedule feature."""
-    features = _features()
+def count_outcomes(cells: DataFrame, step: str) -> DataFrame:
+    """``flights`` and ``late_flights`` per ``step`` and feature value of ``schedule_cells``."""
+    features, copies = _features(), F.col("copies")
+    late_copies = copies * F.col("late").cast("int")
     return (
-        schedules.withColumns(features)
-        .unpivot([step, "late"], list(features), *COUNT_KEYS)
+        cells.withColumns(features)
+        .unpivot([step, "late", "copies"], list(features), *COUNT_KEYS)
         .groupBy(step, *COUNT_KEYS)
-        .agg(F.count("*").alias("flights"), F.count_if("late").alias("late_flights"))
+        .agg(F.sum(copies).alias("flights"), F.sum(late_copies).alias("late_flights"))
     )
 
 
-def score_in_steps(schedules: DataFrame, step: str, counts: DataFrame) -> DataFrame:
-    """Add each flight's ``probability`` of being late, as learned from the steps before its own.
+def score_in_steps(cells: DataFrame, step: str, counts: DataFrame) -> DataFrame:
+    """Add each cell's ``probability`` of being late, as learned from the steps before its own.
 
-    ``counts`` holds the :func:`count_outcomes` of ``schedules`` and, with a null step, whatever
+    ``counts`` holds the :func:`count_outcomes` of ``cells`` and, with a null step, whatever
     was learned earlier. A value that has not been seen yet counts as average.
     """
     in_order = Window.partitionBy(*COUNT_KEYS).orderBy(step)
@@ -47,7 +48,7 @@ def score_in_steps(schedules: DataFrame, step: str, counts: DataFrame) -> DataFr
     weights = known.fillna(0).select(step, *COUNT_KEYS, weight.alias("weight"))
     weights = broadcast_if_small(materialize(weights))
 
-    scored = schedules.withColumn("log_odds", F.lit(0.0))
+    scored = cells.withColumn("log_odds", F.lit(0.0))
     for name, value in _features().items():
         scored = (
             scored.withColumns({"feature": F.lit(name), "value": value})
@@ -56,7 +57,7 @@ def score_in_steps(schedules: DataFrame, step: str, counts: DataFrame) -> DataFr
             .drop("weight")
         )
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    return scored.select(*schedules.columns, probability.alias("probability"))
+    return scored.select(*cells.columns, probability.alias("probability"))
 
 
 def _features() -> dict[str, Column]:

@@ -23,16 +23,16 @@ _PAIRS_IN_ORDER = """
 def classifier_quality(scored: DataFrame, *groups: str) -> DataFrame:
     """Rate ``probability`` against the outcome ``late``, overall or per value of ``groups``.
 
-    ``auc`` is the area under the ROC curve, null if only one outcome occurred. It is taken from a
-    histogram of at most 10,001 bins instead of a sort of all the flights.
+    Each row stands for ``copies`` flights. ``auc`` is the area under the ROC curve, null if only
+    one outcome occurred. It is taken from a histogram of at most 10,001 bins instead of a sort.
     """
-    late, probability = F.col("late"), F.col("probability")
+    late, probability, copies = F.col("late"), F.col("probability"), F.col("copies")
     likelihood = F.greatest(F.when(late, probability).otherwise(1 - probability), F.lit(1e-15))
     bins = scored.groupBy(*groups, F.round(probability, _DECIMALS).alias("bin")).agg(
-        F.count_if(late).alias("late"),
-        F.count_if(~late).alias("punctual"),
-        F.sum(probability).alias("expected"),
-        F.sum(-F.ln(likelihood)).alias("loss"),
+        F.sum(copies * late.cast("int")).alias("late"),
+        F.sum(copies * (~late).cast("int")).alias("punctual"),
+        F.sum(copies * probability).alias("expected"),
+        F.sum(copies * -F.ln(likelihood)).alias("loss"),
     )
     flights = F.sum(late + F.col("punctual"))
     pairs = F.sum(late).cast("double") * F.sum("punctual")

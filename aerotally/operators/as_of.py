@@ -5,30 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.operators.multisets import count_copies
+
 
 def join_next(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], details: Column
 ) -> DataFrame:
     """Give each probe the first event of its key with a strictly later ``minute``.
 
-    Both sides have the non-null ``keys`` and a whole number ``minute``. Probes gain ``next_minute``
-    and ``next_details``, null if no event follows. Of simultaneous events, the one with the lowest
-    ``details`` is taken.
+    Both sides have the non-null ``keys`` and a whole number ``minute``. The result has the distinct
+    probes with their ``copies``, and ``next_minute`` and ``next_details``, which are null if no
+    event follows. Of simultaneous events, the one with the lowest ``details`` is taken.
 
     The events of a key and hour are reduced on the map side to one number, with a bit for each
     minute. The search therefore runs over one row per hour however busy a key is, and both joins
     give each probe a single partner.
     """
     hour = ["_hour", *keys]
-    hour_number = F.floor(F.col("minute") / 60)
+    hour_number = F.floor(F.col("minute") / 60).alias("_hour")
     own_bit = F.expr("shiftleft(1L, int(pmod(minute, 60)))")
-    placed = probes.withColumn("_hour", hour_number)
 
     later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
     later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
     hours = (
-        events.select(hour_number.alias("_hour"), *keys, own_bit.alias("_bits"))
-        .unionByName(placed.select(*hour, F.lit(0).alias("_bits")))
+        events.select(hour_number, *keys, own_bit.alias("_bits"))
+        .unionByName(probes.select(hour_number, *keys, F.lit(0).alias("_bits")))
         .groupBy(*hour)
         .agg(F.bit_or("_bits").alias("_bits"))
         .withColumn("_after_hour", F.min(_first_minute(F.col("_bits"))).over(later_hours))
@@ -36,12 +37,14 @@ def join_next(
     later_bits = F.col("_bits").bitwiseAND(F.bitwise_not(2 * own_bit - 1))
     next_minute = F.coalesce(_first_minute(later_bits), "_after_hour").alias("next_minute")
 
+    distinct = count_copies(probes)
     by_minute = events.groupBy(F.col("minute").alias("next_minute"), *keys)
     return (
-        placed.join(hours, hour)
-        .select(*probes.columns, next_minute)
+        distinct.select("*", hour_number)
+        .join(hours, hour)
+        .select(*distinct.columns, next_minute)
         .join(by_minute.agg(F.min(details).alias("next_details")), ["next_minute", *keys], "left")
-        .select(*probes.columns, "next_minute", "next_details")
+        .select(*distinct.columns, "next_minute", "next_details")
     )
 
 

@@ -12,9 +12,12 @@ _BYTES_PER_VALUE = 16
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a flat lookup table for broadcast if its measured size allows.
 
-    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits.
-    Measuring reads ``rows`` once, so materialize them first if they are costly to compute.
+    A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits;
+    so is any one if the session has broadcasts switched off. Measuring reads ``rows`` once, so
+    materialize them first if they are costly to compute.
     """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows.hint("merge")
     row_bytes = F.lit(_BYTES_PER_VALUE * len(rows.columns))
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):

@@ -33,11 +33,11 @@ def multiset_join(
     coming. So a key with more than ``tile`` copies on a side is cut into a grid of tiles that
     are joined independently. Both inputs are read more than once; materialize or cache them.
     """
-    sides = [
-        rows.groupBy(*keys).agg(F.ceil(F.sum("copies") / tile).alias(axis))
-        for rows, axis in ((left, "_rows"), (right, "_columns"))
-    ]
-    grids = sides[0].join(sides[1], list(keys)).where("_rows > 1 OR _columns > 1")
+    sides = left.select(*keys, F.col("copies").alias("_rows")).unionByName(
+        right.select(*keys, F.col("copies").alias("_columns")), allowMissingColumns=True
+    )
+    tiles = (F.ceil(F.sum(axis) / tile).alias(axis) for axis in ("_rows", "_columns"))
+    grids = sides.groupBy(*keys).agg(*tiles).where("_rows * _columns > 1")
     on = list(keys)
     if not grids.isEmpty():
         grids = broadcast_if_small(materialize(grids))

@@ -7,7 +7,7 @@ from aerotally.functions.clock import clock_minute, epoch_minute, is_valid_clock
 from aerotally.functions.numbers import finite
 from aerotally.operators.as_of import join_next
 from aerotally.operators.filters import has
-from aerotally.operators.multisets import count_copies, expand_copies
+from aerotally.operators.multisets import expand_copies
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
 
@@ -27,14 +27,19 @@ def tightest_connections(
         & is_valid_clock("arr_time")
     )
     keys = ["airport", "carrier"]
-    landing = epoch_minute(landing_minute())
-    arrivals = used.withColumns({"airport": F.col("dest"), "landing": landing})
-    arrivals = count_copies(arrivals.select(*keys, "landing", "arr_delay"))
-    last_too_early = arrivals.withColumn("minute", F.col("landing") + shortest - 1)
+    # The search starts after the last minute that is still too early for a connection.
+    too_short = shortest - 1
+    arrivals = used.select(
+        F.col("dest").alias("airport"),
+        "carrier",
+        (epoch_minute(landing_minute()) + too_short).alias("minute"),
+        "arr_delay",
+    )
     departures = used.withColumns({"airport": F.col("origin"), "minute": _scheduled_departure()})
-    connections = join_next(last_too_early, departures, keys, -F.col("dep_delay"))
+    connections = join_next(arrivals, departures, keys, -F.col("dep_delay"))
 
-    copies, layover = F.col("copies"), F.col("next_minute") - F.col("landing")
+    copies = F.col("copies")
+    layover = F.col("next_minute") - F.col("minute") + too_short
     onward_delay = -F.col("next_details")
     is_missed = layover + onward_delay - F.col("arr_delay") < transfer
     return (
@@ -55,7 +60,7 @@ def replacement_flights(flights: DataFrame) -> DataFrame:
     scheduled = scheduled.withColumn("minute", _scheduled_departure())
     cancelled = scheduled.where(finite("dep_delay").isNull()).select(*flight, "minute")
     flown = scheduled.where(has("dep_delay"))
-    replaced = join_next(count_copies(cancelled), flown, ROUTE, F.struct("carrier", "flight_num"))
+    replaced = join_next(cancelled, flown, ROUTE, F.struct("carrier", "flight_num"))
     return expand_copies(replaced).select(
         *flight,
         F.col("next_details.carrier").alias("next_carrier"),

@@ -46,7 +46,7 @@ def start_daily_delays(
     """
     spark, keys = messages.sparkSession, ("airport", "dep_date")
     daily, set_aside = Table(spark, output, keys, "dep_date"), Table(spark, overdue_output)
-    overdue = F.date_diff(utc_date("msg_time"), "dep_date") > open_days
+    overdue = F.col("overdue_message").isNotNull()
 
     def with_means(stored: DataFrame, new: DataFrame) -> DataFrame:
         totals = add_up(stored.drop("mean_dep_delay").unionByName(new), keys)
@@ -60,10 +60,12 @@ def start_daily_delays(
                 F.count_if(overdue).alias("overdue"),
             )
             daily.merge(totals, with_means, batch)
-            set_aside.append(rows.where(overdue).select(*messages.columns), batch)
+            set_aside.append(rows.where(overdue).select("overdue_message.*"), batch)
 
     dated = reported_departures(messages).where(has("dep_date"))
-    return run.for_each_batch(dated.select(*messages.columns, *keys, "dep_delay"), publish)
+    is_closed = F.date_diff(utc_date("msg_time"), "dep_date") > open_days
+    message = F.when(is_closed, F.struct(*messages.columns)).alias("overdue_message")
+    return run.for_each_batch(dated.select(*keys, "dep_delay", message), publish)
 
 
 def start_closed_hours(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.functions.clock import month_start, utc_date
 from aerotally.models.arrival_delay import fit_arrival_model, predict_arrival
-from aerotally.models.late_arrival import SCHEDULE_FEATURES, labelled_schedules
+from aerotally.models.late_arrival import SCHEDULE_FEATURES, labelled_schedules, schedule_cells
 from aerotally.models.late_counts import COUNT_KEYS, count_outcomes, score_in_steps
 from aerotally.models.quality import classifier_quality
 from aerotally.operators.broadcast import broadcast_if_small
@@ -20,7 +20,7 @@ from aerotally.sinks.table import Batch, Table
 from aerotally.sources.dataset import read_flights
 from aerotally.sources.messages import follow_dataset
 from aerotally.streaming.runner import StreamRun, catch_up
-from aerotally.workspace import cached, materialize, scratch_folder
+from aerotally.workspace import scratch_folder
 
 _MESSAGE_ID = ("msg_partition", "msg_offset")
 
@@ -75,14 +75,14 @@ def start_online_model(
     model, quality = Table(spark, model_path, COUNT_KEYS), Table(spark, output)
 
     def score_then_learn(schedules: DataFrame, batch: Batch) -> None:
-        with cached(schedules):
-            counts = outcomes = materialize(count_outcomes(schedules, "month"))
-            if model.exists():
-                counts = outcomes.unionByName(model.read(), allowMissingColumns=True)
-            rating = classifier_quality(score_in_steps(schedules, "month", counts), "month")
-            # The rating goes first: once the model has moved on, a replay could not repeat it.
-            quality.append(rating.selectExpr(f"bigint({batch.number}) AS batch", "*"), batch)
-            model.add(outcomes.drop("month"), batch)
+        cells = schedule_cells(schedules, "month")
+        counts = outcomes = count_outcomes(cells, "month")
+        if model.exists():
+            counts = outcomes.unionByName(model.read(), allowMissingColumns=True)
+        rating = classifier_quality(score_in_steps(cells, "month", counts), "month")
+        # The rating goes first: once the model has moved on, a replay could not repeat it.
+        quality.append(rating.selectExpr(f"bigint({batch.number}) AS batch", "*"), batch)
+        model.add(outcomes.drop("month"), batch)
 
     month = month_start(utc_date("msg_time")).alias("month")
     schedules = labelled_schedules(parse_messages(messages))

@@ -23,9 +23,10 @@ def as_pandas(result) -> pd.DataFrame:
 
 
 def test_quality_counts_tied_probabilities_half(spark):
-    scored = [(True, 0.8), (True, 0.5), (False, 0.5), (False, 0.2)]
-    quality = classifier_quality(frame(spark, scored, "late boolean, probability double"))
-    assert rows(quality) == [pytest.approx((4, 0.5, 0.5, -np.log(0.8 * 0.5) / 2, 3.5 / 4))]
+    cells = [(True, 0.8, 3), (True, 0.5, 3), (False, 0.5, 3), (False, 0.2, 1), (False, 0.2, 2)]
+    scored = frame(spark, cells, "late boolean, probability double, copies bigint")
+    quality = classifier_quality(scored)
+    assert rows(quality) == [pytest.approx((12, 0.5, 0.5, -np.log(0.8 * 0.5) / 2, 3.5 / 4))]
 
 
 def test_late_arrival_model_ranks_and_is_calibrated(spark, sample_data, caplog):

@@ -118,7 +118,7 @@ def test_join_next_finds_the_first_later_event(spark, rng):
         ["k"],
         F.col("d"),
     )
-    assert rows(joined) == expected
+    assert rows(expand_copies(joined)) == expected
 
 
 @pytest.mark.parametrize("unit", [1.0, 0.0003], ids=["one value per bin", "mixed bins"])
