@@ -4,7 +4,7 @@ Each ``start_*`` function takes its input stream, its outputs and a :class:`~.ru
 and returns the running query. The reports of ``(spark, data_dir)`` run one until it has caught up
 with a dataset, and return what it has published.
 
-Totals whose keys are bounded by the route network live in Spark's state store. Those whose keys
-grow with time or traffic live in a table stored by period, so that no state grows without end and
-no late message has to be dropped.
+Totals with few keys, such as routes or carriers and days, live in Spark's state store. Those with a
+key per flight, or per airport and hour, live in a table stored by period. That keeps the state
+small without having to drop late messages.
 """

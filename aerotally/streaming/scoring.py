@@ -1,4 +1,4 @@
-"""Judging incoming flights against what was learned from earlier ones."""
+"""Holding incoming flights against what was learned from earlier ones."""
 
 from collections.abc import Callable
 
@@ -28,7 +28,7 @@ _MESSAGE_ID = ("msg_partition", "msg_offset")
 def start_delay_alerts(
     history: DataFrame, messages: DataFrame, output: str, run: StreamRun, percent: int = 95
 ) -> StreamingQuery:
-    """Append to ``output`` each late arrival above its route's ``percent`` th percentile.
+    """Append to ``output`` each late arrival that is later than ``percent`` of its route's.
 
     The thresholds are taken from ``history`` on the first start and saved with the job's
     progress, so a batch that is repeated after a restart raises the same alerts.

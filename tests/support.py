@@ -147,7 +147,7 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(values, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check for equal columns and rows, in any order, allowing for rounding in doubles."""
     found, wanted = rows(actual), rows(expected)
     assert actual.schema.names == expected.schema.names, actual.schema.names

@@ -1,4 +1,6 @@
-"""Every report whose result SQL can state returns exactly that."""
+"""Every report whose result SQL can state returns exactly that, and none minds empty input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,14 +11,32 @@ from tests.support import assert_same_rows, run_sql
 EXACT_REPORTS = [name for name in REPORTS if has_plain_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' reports, run a few at a time because one leaves most cores idle."""
+
+    def run(name, data_dir):
+        return REPORTS[name](spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, dataset = test.callspec.params["name"], test.callspec.params["dataset"]
+            futures[name, dataset] = pool.submit(run, name, request.getfixturevalue(dataset))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_REPORTS)
-def test_on_messy_data(spark, messy_data, name):
-    expected = run_sql(messy_data, plain_sql(name))
+@pytest.mark.parametrize("dataset", ["messy_data", "small_data"])
+def test_report_equals_its_sql(results, request, dataset, name):
+    expected = run_sql(request.getfixturevalue(dataset), plain_sql(name))
     assert expected.num_rows > 0
-    assert_same_rows(REPORTS[name](spark, messy_data), expected)
+    assert_same_rows(results[name, dataset].result(), expected)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_empty_data(spark, empty_data, name):
+@pytest.mark.parametrize("dataset", ["empty_data"])
+def test_report_without_input(results, empty_data, dataset, name):
     expected = run_sql(empty_data, plain_sql(name)).num_rows if has_plain_sql(name) else 0
-    assert REPORTS[name](spark, empty_data).count() == expected
+    assert results[name, dataset].result().num_rows == expected

@@ -5,6 +5,7 @@ import os
 import signal
 import threading
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,17 +16,17 @@ from aerotally.plans.itineraries.upkeep import ItineraryStore
 from aerotally.sinks.leaderboard import Leaderboard
 from aerotally.sinks.serving import ParquetStore
 from aerotally.sinks.table import Table
-from aerotally.sources.files import Follow, read_flight_lines
+from aerotally.sources.files import Follow, read_flight_lines, read_raw_fields
 from aerotally.sources.messages import follow_log
 from aerotally.streaming.airport_activity import start_closed_hours
-from aerotally.streaming.arriving_files import start_departure_totals
+from aerotally.streaming.arriving_files import start_departure_totals, start_raw_route_delays
 from aerotally.streaming.bursts import read_bursts, start_delay_bursts
 from aerotally.streaming.itineraries import start_itineraries
 from aerotally.streaming.leaderboards import start_airport_leaderboard, start_carrier_leaderboard
 from aerotally.streaming.runner import StreamRun
 from aerotally.streaming.scoring import start_online_model
 from aerotally.streaming.serving import start_route_delays
-from tests.support import FLIGHT_LINES, NOON, MessageLog, rows, write_lines
+from tests.support import FLIGHT_LINES, NOON, MessageLog, rows, write_lines, write_raw_file
 
 LATE_DEPARTURE = "6,2008-03-01,UA,21,ORD,LAX,1800,20.00,2100,40.00"
 
@@ -75,6 +76,19 @@ def test_a_file_counts_however_old_its_time_stamp_is(spark, run, out, tmp_path):
     assert rows(Table(spark, out).read()) == [("CMI", "AA", 2, 2, -4.0, -2.0)]
 
 
+def test_raw_files_reach_the_route_table_while_both_queries_run(spark, out, tmp_path):
+    (tmp_path / "raw").mkdir()
+    raw_fields = read_raw_fields(spark, str(tmp_path / "raw"), follow=Follow())
+    run = StreamRun(str(tmp_path / "progress"), interval_seconds=1)
+    queries = start_raw_route_delays(raw_fields, str(tmp_path / "feed"), out, run)
+    write_raw_file(tmp_path / "upload", FLIGHT_LINES[:4])
+    (tmp_path / "upload").rename(tmp_path / "raw" / "february.csv")
+    for query in queries:
+        query.processAllAvailable()
+        query.stop()
+    assert rows(Table(spark, out).read()) == [("CMI", "ORD", 4, Decimal("-7.75"))]
+
+
 def test_an_itinerary_is_withdrawn_when_its_leg_is_beaten(spark, log, run, out):
     store = ItineraryStore(spark, out)
     second_leg, slow, fast = FLIGHT_LINES[4], FLIGHT_LINES[2], FLIGHT_LINES[0]
