@@ -5,8 +5,8 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from aerotally.cli import arguments as arg
-from aerotally.models.holdout import FIRST_SCORED_YEAR
 from aerotally.models.late_arrival import train_and_score
+from aerotally.models.training import FIRST_SCORED_YEAR
 from aerotally.operators.filters import MissingPolicy
 from aerotally.plans.ingest.archiving import pack_files
 from aerotally.plans.ingest.cleaning import clean_files

@@ -7,6 +7,7 @@ route, because some schedules have more slack than others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.models.training import limited_weight
 from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
 from aerotally.schema import ROUTE
@@ -33,7 +34,8 @@ def fit_arrival_model(flights: DataFrame) -> DataFrame:
         .groupBy(*ROUTE)
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    total = sums.agg(*(F.sum(name).alias(name) for name in terms)).fillna(0).first()
+    scale = limited_weight(sums, "n") / F.col("n")
+    total = sums.agg(*(F.sum(scale * F.col(name)).alias(name) for name in terms)).fillna(0).first()
     n = max(total.n, 1)
     # The 1 keeps the slope defined when all departure delays are equal.
     slope = (total.xy - total.x * total.y / n) / (total.xx - total.x**2 / n + 1)

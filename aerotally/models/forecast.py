@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.models.holdout import FIRST_SCORED_YEAR, is_training_date
+from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date, limited_weight
 from aerotally.operators.filters import has
 from aerotally.operators.totals import add_up, delay_totals
 from aerotally.sources.dataset import read_flights
@@ -33,16 +33,18 @@ def forecast_delays(flights: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     """
     departed = flights.where(has("dep_delay")).withColumnRenamed("origin", "airport")
     daily = materialize(delay_totals(departed, ["airport", "dep_date"], "dep_delay"))
+    is_training = is_training_date(first_scored_year)
+    weight = limited_weight(daily.where(is_training), "flights")
+    daily = daily.withColumns({"weight": weight, "minutes": weight * F.col("mean_dep_delay")})
     days = _with_airport_history(daily.join(_network_history(daily), "dep_date", "left").fillna(0))
     days = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(materialize(days))
 
-    is_training = is_training_date(first_scored_year)
     training = days.where(is_training).withColumn("label", F.col("mean_dep_delay") - F.col("level"))
     scored = days.where(~is_training)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(weightCol="flights", regParam=0.01).fit(training)
+        model = LinearRegression(weightCol="weight", regParam=0.01).fit(training)
         scored = model.transform(scored)
     forecast = (F.col("level") + F.col("prediction")).alias("forecast")
     return scored.select("airport", "dep_date", "flights", "mean_dep_delay", forecast)
@@ -55,12 +57,12 @@ def forecast_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _network_history(daily: DataFrame) -> DataFrame:
     """Per date, the whole network's usual delay and how its recent days differed from that."""
-    totals = add_up(daily.select("dep_date", "flights", "total_dep_delay"), ["dep_date"])
+    totals = add_up(daily.select("dep_date", "weight", "minutes"), ["dep_date"])
     age = F.col("age")
-    level = F.sum("total_dep_delay") / F.sum("flights")
+    level = F.sum("minutes") / F.sum("weight")
 
     def excess(chosen: Column) -> Column:
-        total, flights = (F.sum(F.when(chosen, F.col(c))) for c in ("total_dep_delay", "flights"))
+        total, flights = (F.sum(F.when(chosen, F.col(c))) for c in ("minutes", "weight"))
         return _excess(total, flights, level)
 
     return (
@@ -80,7 +82,7 @@ def _with_airport_history(daily: DataFrame) -> DataFrame:
 
     def excess(first_day: int, usual: Column) -> Column:
         earlier = by_day.rangeBetween(first_day, -1)
-        total, flights = (F.sum(name).over(earlier) for name in ("total_dep_delay", "flights"))
+        total, flights = (F.sum(name).over(earlier) for name in ("minutes", "weight"))
         return _excess(total, flights, usual)
 
     network_level = F.col("network_level")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_hour, weekday
-from aerotally.models.holdout import FIRST_SCORED_YEAR, is_training_date
 from aerotally.models.quality import classifier_quality
+from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date, limited_weight
 from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
 from aerotally.operators.multisets import count_copies
@@ -50,8 +50,10 @@ def train(cells: DataFrame) -> PipelineModel:
     """Fit a logistic regression to :func:`schedule_cells`."""
     # One featureless flight of each outcome keeps the fit defined if an outcome never occurred.
     prior = cells.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS late", "1 AS copies")
-    examples = cells.unionByName(prior, allowMissingColumns=True)
-    flights = examples.agg(F.sum("copies")).first()[0]
+    examples = cells.unionByName(prior, allowMissingColumns=True).withColumns(
+        {"label": F.col("late").cast("int"), "weight": limited_weight(cells, "copies")}
+    )
+    flights = examples.agg(F.sum("weight")).first()[0]
     features = list(SCHEDULE_FEATURES)
     stages = [
         FeatureHasher(
@@ -61,10 +63,10 @@ def train(cells: DataFrame) -> PipelineModel:
             outputCol="features",
         ),
         LogisticRegression(
-            weightCol="copies", regParam=_PENALTY / flights, standardization=False, tol=1e-5
+            weightCol="weight", regParam=_PENALTY / flights, standardization=False, tol=1e-5
         ),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("late").cast("int")))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model: PipelineModel, schedules: DataFrame) -> DataFrame:

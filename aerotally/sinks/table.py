@@ -199,7 +199,7 @@ class Table:
             batches=before.batches | ({batch.writer: batch.number} if batch else {}),
             definition=self._definition,
         )
-        self._log.commit(version, written)
+        self._log.commit(version, [folder, *written])
 
     def _select(self, version: Version, wanted: _LabelTest) -> list[str]:
         if version.folders and version.definition != self._definition:

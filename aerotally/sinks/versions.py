@@ -48,7 +48,8 @@ class VersionLog:
         self._files.publish_text(f"{self._root}/{pointer}", json.dumps(asdict(version)), draft)
 
         now = time.monotonic()
-        superseded = self._own.difference(version.folders)
+        parents = (folder.partition("/")[0] for folder in version.folders)
+        superseded = self._own.difference(version.folders, parents)
         self._retired.extend((now, path) for path in superseded)
         self._own = (self._own - superseded) | {pointer, *new_folders}
         while self._retired and now - self._retired[0][0] >= self._retention_seconds:

@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aerotally.models.arrival_delay import fit_arrival_model, predict_arrival
 from aerotally.models.effects import carrier_airport_effects
 from aerotally.models.forecast import forecast_airport_delay, forecast_delays
 from aerotally.models.late_arrival import predict_late_arrival, train_and_score
 from aerotally.models.quality import classifier_quality
 from aerotally.models.route_clusters import assign_clusters, cluster_routes, describe_routes
+from aerotally.operators.filters import has
 from aerotally.sources.dataset import read_flights
 from aerotally.streaming.scoring import stream_online_delay_model, stream_predict_arrival_delay
 from tests.support import FLIGHT_LINES, assert_same_rows, flights_of, frame, rows, run_sql
@@ -92,6 +94,26 @@ def test_forecast_without_any_history_is_zero(spark):
     assert rows(forecast) == [("DFW", dt.date(2009, 1, 1), 1, 2.0, 0.0)]
 
 
+def test_a_flood_of_copies_does_not_take_the_models_over(spark, sample_data, tmp_path):
+    flights = read_flights(spark, sample_data)
+    report = flights_of(spark, ["4,2008-02-28,XD,10,QXH,DQM,0700,25.00,0800,70.00"])
+    copies = report.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(25_000)))).drop("copy")
+    flooded = flights.union(copies)
+
+    train_and_score(flooded, str(tmp_path / "model"))
+    assert spark.read.json(str(tmp_path / "model" / "quality")).first().auc > 0.6
+
+    def errors(history):
+        days = forecast_delays(history)
+        arrivals = predict_arrival(fit_arrival_model(history), flights.where(has("arr_delay")))
+        return (
+            days.selectExpr("sum(flights * pow(forecast - mean_dep_delay, 2))").first()[0],
+            arrivals.selectExpr("avg(abs(predicted_arr_delay - arr_delay))").first()[0],
+        )
+
+    assert errors(flooded) == pytest.approx(errors(flights), rel=0.03)
+
+
 def test_route_clusters_are_tight_and_settled(spark, sample_data):
     routes = as_pandas(cluster_routes(spark, sample_data))
     traits = routes[["late_share", "morning_share"]].assign(size=np.log(routes.flights))

@@ -118,6 +118,17 @@ def test_a_writer_removes_only_its_own_superseded_files(spark, tmp_path):
     assert len(list(tmp_path.glob("rows_*"))) == 3
 
 
+def test_a_write_is_removed_with_the_last_of_its_periods(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["day"], date_column="day", retention_seconds=0)
+    table.upsert(dated(spark, (JANUARY, 1), (MARCH, 1)))
+    [first_write] = tmp_path.glob("rows_*")
+    table.upsert(dated(spark, (MARCH, 2)))
+    assert rows(table.read()) == [(JANUARY, 1), (MARCH, 2)]
+    table.upsert(dated(spark, (JANUARY, 3)))
+    assert rows(table.read()) == [(JANUARY, 3), (MARCH, 2)]
+    assert not first_write.exists()
+
+
 def test_files_count_as_delivered_only_once_their_batch_is_stored(spark, tmp_path):
     table = Table(spark, str(tmp_path))
 
