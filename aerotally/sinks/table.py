@@ -24,6 +24,7 @@ from aerotally.workspace import cached, unique_name
 PERIODS = {"year": len("2008"), "month": len("2008-02"), "day": len("2008-02-28")}
 _UNDATED = "undated"
 _WRITE_PREFIX = "rows"
+_LANES_PER_PERIOD = 16
 
 _LabelTest = Callable[[str], bool]
 
@@ -186,11 +187,7 @@ class Table:
             rows.write.parquet(target)
             written = [folder]
         else:
-            # Rebalancing gives a small period one file and splits a large one among tasks.
-            labelled = rows.withColumn("stored_period", self._label_column())
-            labelled.hint("rebalance", "stored_period").write.parquet(
-                target, partitionBy="stored_period"
-            )
+            self._by_period(rows).write.parquet(target, partitionBy="stored_period")
             written = self._period_folders(folder)
         version = Version(
             number=before.number + 1,
@@ -201,6 +198,16 @@ class Table:
         )
         self._log.commit(version, [folder, *written])
 
+    def _by_period(self, rows: DataFrame) -> DataFrame:
+        """Add ``stored_period`` and gather each period's rows in a few tasks, hence a few files.
+
+        Spark splits a large period by its compressed size, which overlooks a flood of identical
+        rows. So rows from different tasks start out in separate lanes.
+        """
+        lane = F.spark_partition_id() % _LANES_PER_PERIOD
+        labelled = rows.withColumns({"stored_period": self._label_column(), "_lane": lane})
+        return labelled.hint("rebalance", "stored_period", "_lane").drop("_lane")
+
     def _select(self, version: Version, wanted: _LabelTest) -> list[str]:
         if version.folders and version.definition != self._definition:
             raise ValueError(f"{self.path} has {version.definition}, not {self._definition}")
