@@ -7,10 +7,12 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 
 # What a value costs in a broadcast hash table, apart from the bytes of text and binary values.
 _BYTES_PER_VALUE = 16
+# Nested values are measured as JSON, where a number of eight bytes takes at least two.
+_BYTES_PER_JSON_BYTE = 4
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a flat lookup table for broadcast if its measured size allows.
+    """Mark a lookup table for broadcast if its measured size allows.
 
     A larger one is marked for a sort-merge join, whose hot partitions adaptive execution splits;
     so is any one if the session has broadcasts switched off. Measuring reads ``rows`` once, so
@@ -22,5 +24,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            printed = F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
+            row_bytes += printed.cast("long") * _BYTES_PER_JSON_BYTE
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
