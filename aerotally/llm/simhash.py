@@ -2,7 +2,7 @@
 
 Equal fingerprints are merged first. The distinct ones are cut into tiles of one population count,
 and two tiles are compared, by exclusive-or and bit count, unless their counts differ by more than
-the radius. To keep the work in proportion to the corpus, a large one is first split into groups
+the radius. To keep the work in proportion to the corpus, tiles only meet within groups, formed
 in such a way that every linked pair shares one (see :func:`group_masks`).
 """
 
@@ -27,6 +27,8 @@ from aerotally.workspace import materialize, materialize_columnar
 _HASH_SEED = 42
 # Comparisons made at once; their operands then stay in the processor's cache.
 _STRIP = 1 << 16
+# More intact blocks would need hundreds of masks.
+_MOST_INTACT = 4
 _CELL = ("mask", "masked", "ones")
 
 
@@ -91,13 +93,14 @@ def group_masks(fingerprints: int, rule: SimHash) -> list[int]:
     """Bit masks such that two linked fingerprints agree under at least one of them.
 
     Of ``radius + n`` disjoint blocks of bits, a linked pair leaves ``n`` untouched. The masks are
-    just wide enough for groups of about ``rule.group_rows``. Where that would not save any work,
-    the single empty mask puts all fingerprints in one group.
+    just wide enough for groups of about ``rule.group_rows``, and to save more comparisons than
+    their number adds. For a radius too large for that, the empty mask makes a single group.
     """
-    bits = math.ceil(math.log2(max(1, fingerprints / rule.group_rows)))
-    for intact in range(1, bits + 1):
-        width, blocks = math.ceil(bits / intact), rule.radius + intact
-        if width * blocks < 64 and math.comb(blocks, intact) < 2**bits:
+    bits = math.log2(max(1, fingerprints / rule.group_rows))
+    for intact in range(1, _MOST_INTACT + 1):
+        blocks = rule.radius + intact
+        width = math.ceil(max(bits, math.comb(blocks, intact).bit_length()) / intact)
+        if width * blocks < 64:
             masks = [(2**width - 1) << (width * block) for block in range(blocks)]
             return [sum(chosen) for chosen in combinations(masks, intact)]
     return [0]
