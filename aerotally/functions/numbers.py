@@ -2,12 +2,17 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
 
+# A delay with up to four decimals, or in 256ths of a minute, is a whole number of these ticks.
+_TICKS_PER_MINUTE = 160_000.0
+# Beyond this a double has no fraction left, and its ticks could overflow.
+_LARGEST_TICKED = 2.0**53
+
 
 def is_finite(name: str) -> Column:
     """True for a number, false for NaN and infinities, null for null."""
@@ -19,6 +24,29 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def sum_minutes(minutes: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of delays, or of such sums, whatever their order; with ``over``, in that window.
+
+    Adding 0.1, 0.2 and 0.3 as doubles gives different results in different orders. Whole ticks
+    add exactly, so those are summed, and separately whatever is finer than a tick.
+    """
+    sums = (F.sum(part) for part in _ticks_and_rest(minutes))
+    ticks, rest = (total.over(over) if over else total for total in sums)
+    return ticks / _TICKS_PER_MINUTE + rest
+
+
+def per_flight(total: Column | str, flights: Column | str) -> Column:
+    """A :func:`sum_minutes` over a count, rounded once so that equal means tie; null for none."""
+    ticks, rest = _ticks_and_rest(total)
+    flights = F.nullif(flights, F.lit(0))
+    return ticks / (flights * _TICKS_PER_MINUTE) + rest / flights
+
+
+def mean_minutes(minutes: Column | str) -> Column:
+    """The mean of the delays that are not null, whatever their order."""
+    return per_flight(sum_minutes(minutes), F.count(minutes))
+
+
 def four_places(value: Column) -> Column:
     """A double as ``decimal(18,4)``, rounded by its exact binary value like ``printf('%.4f')``.
 
@@ -34,3 +62,9 @@ def four_places(value: Column) -> Column:
     correction = F.when(past_half, F.signum(error)).otherwise(F.rint(error))
     units = nearest.try_cast("bigint") + correction.try_cast("bigint")
     return (units * F.lit(Decimal("0.0001"))).try_cast("decimal(18,4)")
+
+
+def _ticks_and_rest(minutes: Column | str) -> tuple[Column, Column]:
+    value = F.col(minutes) if isinstance(minutes, str) else minutes
+    ticks = F.when(F.abs(value) >= _LARGEST_TICKED, 0.0).otherwise(F.rint(value * _TICKS_PER_MINUTE))
+    return ticks, value - ticks / _TICKS_PER_MINUTE

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.numbers import finite
+from aerotally.functions.numbers import finite, per_flight, sum_minutes
 from aerotally.operators.filters import has
 
 
@@ -21,17 +21,19 @@ def delay_totals(flights: DataFrame, keys: Sequence[str], delay: str) -> DataFra
     Only finite delays count. On a stream the state is one sum and count per group, so every
     flight weighs the same however the input falls into batches.
     """
-    totals = (
-        flights.where(has(*keys))
-        .groupBy(*keys)
-        .agg(F.count(finite(delay)).alias("flights"), F.sum(finite(delay)).alias(f"total_{delay}"))
-    )
-    return totals.withColumn(f"mean_{delay}", F.try_divide(f"total_{delay}", "flights"))
+    measures = F.count(finite(delay)), sum_minutes(finite(delay))
+    totals = flights.where(has(*keys)).groupBy(*keys).agg(*measures)
+    totals = totals.toDF(*keys, "flights", f"total_{delay}")
+    return totals.withColumn(f"mean_{delay}", per_flight(f"total_{delay}", "flights"))
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial totals: one row per key, with every other column summed."""
-    sums = (F.sum(name).alias(name) for name in totals.columns if name not in keys)
+    """Merge partial totals: one row per key, with every other column, a count or minutes, summed."""
+    sums = (
+        (sum_minutes if kind == "double" else F.sum)(name).alias(name)
+        for name, kind in totals.dtypes
+        if name not in keys
+    )
     return totals.groupBy(*keys).agg(*sums)
 
 

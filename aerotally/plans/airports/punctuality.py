@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import month_start
-from aerotally.functions.numbers import finite
+from aerotally.functions.numbers import finite, per_flight, sum_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.quantiles import exact_median
 from aerotally.operators.ranking import rank_within
+from aerotally.operators.totals import add_up
 from aerotally.schema import LATE_MINUTES
 from aerotally.sources.dataset import read_flights
 from aerotally.workspace import materialize
@@ -26,7 +27,7 @@ def profile_airports(flights: DataFrame) -> DataFrame:
     cells = flights.groupBy("origin", "dest", "carrier").agg(
         F.count("*").alias("flights"),
         *(F.count(finite(delay)).alias(f"{delay}_count") for delay in ("dep_delay", "arr_delay")),
-        *(F.sum(finite(delay)).alias(f"{delay}_sum") for delay in ("dep_delay", "arr_delay")),
+        *(sum_minutes(finite(delay)).alias(f"{delay}_sum") for delay in ("dep_delay", "arr_delay")),
     )
     facets = cells.selectExpr(
         "flights",
@@ -36,12 +37,8 @@ def profile_airports(flights: DataFrame) -> DataFrame:
             'arrival',     dest,   NULL,    arr_delay_count, arr_delay_sum
         ) AS (facet, airport, code, measured, total)""",
     )
-    totals = (
-        facets.where(has("airport"))
-        .groupBy("airport", "facet", "code")
-        .agg(*(F.sum(name).alias(name) for name in ("flights", "measured", "total")))
-        .withColumn("mean", F.try_divide("total", "measured"))
-    )
+    totals = add_up(facets.where(has("airport")), ["airport", "facet", "code"])
+    totals = totals.withColumn("mean", per_flight("total", "measured"))
 
     def of(facet: str, value: Column) -> Column:
         return F.when(F.col("facet") == facet, value)
@@ -50,7 +47,8 @@ def profile_airports(flights: DataFrame) -> DataFrame:
         return F.sum(of(facet, F.col("flights")).otherwise(0))
 
     def mean_delay(facet: str) -> Column:
-        return F.try_divide(F.sum(of(facet, F.col("total"))), F.sum(of(facet, F.col("measured"))))
+        total, measured = of(facet, F.col("total")), of(facet, F.col("measured"))
+        return per_flight(sum_minutes(total), F.sum(measured))
 
     def best_code(facet: str) -> Column:
         return F.min(of(facet, F.when(has("mean", "code"), F.struct("mean", "code"))))["code"]

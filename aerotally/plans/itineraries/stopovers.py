@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.multisets import multiset_join
 from aerotally.plans.itineraries.legs import (
     DEFAULT_RULES,
@@ -25,9 +26,10 @@ def choose_stopovers(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> Da
         second_legs(slots, rules.gap_days).withColumnRenamed("arr_delay", "second_delay"),
         STOPOVER,
     )
-    by_stopover = trips.groupBy("origin", "dest", "via").agg(
-        F.count("*").alias("days"),
-        F.avg(F.col("first_delay") + F.col("second_delay")).alias("mean_total_delay"),
+    delays = trips.select("*", F.posexplode(F.array("first_delay", "second_delay")))
+    days = F.count_if(F.col("pos") == 0)
+    by_stopover = delays.groupBy("origin", "dest", "via").agg(
+        days.alias("days"), per_flight(sum_minutes("col"), days).alias("mean_total_delay")
     )
     return (
         by_stopover.groupBy("origin", "dest")

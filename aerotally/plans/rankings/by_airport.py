@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_hour, is_valid_clock, weekday
-from aerotally.functions.numbers import finite
+from aerotally.functions.numbers import finite, mean_minutes
 from aerotally.functions.rank_text import format_rank_text
 from aerotally.operators.filters import MissingPolicy, apply_policy, has, is_complete
 from aerotally.operators.ranking import rank_within, ranked_lists, top_k_per_group
@@ -67,8 +67,8 @@ def compare_policies(flights: DataFrame) -> DataFrame:
         flights.where(has("origin", "carrier"))
         .groupBy("origin", "carrier")
         .agg(
-            F.avg(finite("dep_delay")).alias("mean_measure"),
-            F.avg(F.when(is_complete(), F.col("dep_delay"))).alias("mean_complete"),
+            mean_minutes(finite("dep_delay")).alias("mean_measure"),
+            mean_minutes(F.when(is_complete(), F.col("dep_delay"))).alias("mean_complete"),
         )
     )
     ranks = {}

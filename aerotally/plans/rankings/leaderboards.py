@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import month_number, month_start
+from aerotally.functions.numbers import mean_minutes
 from aerotally.operators.filters import has, is_complete
 from aerotally.operators.ranking import rank_all, rank_within, top_k
 from aerotally.operators.totals import delay_totals, traffic
@@ -32,7 +33,7 @@ def rank_carriers_monthly(flights: DataFrame) -> DataFrame:
         .groupBy(month_start("dep_date").alias("month"), "carrier")
         .agg(
             F.count("*").alias("flights"),
-            F.avg("arr_delay").alias("mean_arr_delay"),
+            mean_minutes("arr_delay").alias("mean_arr_delay"),
             F.avg((F.col("arr_delay") < LATE_MINUTES).cast("int")).alias("on_time_share"),
         )
         .withColumn("rank", rank_within(["month"], MOST_PUNCTUAL_FIRST))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.records import type_fields
 from aerotally.operators.totals import union_all
@@ -19,9 +20,9 @@ def publish_rankings(flights: DataFrame, store: ServingStore, k: int = LIST_LENG
     cells = (
         flights.where(has("origin", "dep_delay"))
         .groupBy("origin", "carrier", "dest")
-        .agg(F.count("*").alias("flights"), F.sum("dep_delay").alias("total"))
+        .agg(F.count("*").alias("flights"), sum_minutes("dep_delay").alias("total"))
     )
-    mean = (F.sum("total") / F.sum("flights")).alias("mean_dep_delay")
+    mean = per_flight(sum_minutes("total"), F.sum("flights")).alias("mean_dep_delay")
     with cached(cells):
         for ranking in AIRPORT_RANKINGS:
             means = cells.where(has(ranking.item)).groupBy("origin", ranking.item).agg(mean)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import month_number, month_start
-from aerotally.functions.numbers import finite
+from aerotally.functions.numbers import finite, per_flight, sum_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.ranking import rank_within, top_k_per_group
 from aerotally.operators.totals import delay_totals
@@ -19,7 +19,7 @@ def rank_route_carriers(flights: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per route, the ``k`` carriers with the lowest mean arrival delay, beside the route's mean."""
     totals = delay_totals(flights.where(has("arr_delay")), [*ROUTE, "carrier"], "arr_delay")
     route = Window.partitionBy(*ROUTE)
-    route_mean = F.sum("total_arr_delay").over(route) / F.sum("flights").over(route)
+    route_mean = per_flight(sum_minutes("total_arr_delay", route), F.sum("flights").over(route))
     best = top_k_per_group(
         totals.withColumn("route_mean_arr_delay", route_mean), ROUTE, MOST_PUNCTUAL_FIRST, k
     )

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.functions.numbers import four_places
+from aerotally.functions.numbers import four_places, per_flight, sum_minutes
 from aerotally.operators.filters import has, is_complete
 from aerotally.operators.quantiles import estimated_quantiles
 from aerotally.operators.totals import delay_totals
@@ -58,14 +58,14 @@ def rolling_means(flights: DataFrame, days: int = 28) -> DataFrame:
     by_day = Window.partitionBy(*ROUTE).orderBy("_day")
     recent = by_day.rangeBetween(1 - days, 0)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    count, total = F.sum("flights"), F.sum("total_arr_delay")
+    count, total = F.sum("flights"), F.col("total_arr_delay")
     return daily.withColumn("_day", F.unix_date("dep_date")).select(
         *ROUTE,
         "dep_date",
         "flights",
         count.over(recent).alias(f"flights_{days}d"),
-        (total.over(recent) / count.over(recent)).alias(f"mean_{days}d"),
-        (total.over(so_far) / count.over(so_far)).alias("mean_to_date"),
+        per_flight(sum_minutes(total, recent), count.over(recent)).alias(f"mean_{days}d"),
+        per_flight(sum_minutes(total, so_far), count.over(so_far)).alias("mean_to_date"),
     )
 
 

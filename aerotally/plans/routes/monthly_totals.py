@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import month_start
+from aerotally.functions.numbers import per_flight
 from aerotally.operators.filters import has
 from aerotally.operators.records import parse_lines
 from aerotally.operators.totals import delay_totals
@@ -34,8 +35,8 @@ class MonthlyRouteTotals:
         self._table.add(_totals(parse_lines(new_lines), "new_flights"), batch)
 
     def read(self) -> DataFrame:
-        flights = F.col("history_flights") + F.col("new_flights")
-        return self._table.read().withColumn("mean_arr_delay", F.col("total_arr_delay") / flights)
+        mean = per_flight("total_arr_delay", F.col("history_flights") + F.col("new_flights"))
+        return self._table.read().withColumn("mean_arr_delay", mean)
 
 
 def merge_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:

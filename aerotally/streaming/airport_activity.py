@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.functions.clock import utc_date, utc_hour
+from aerotally.functions.numbers import mean_minutes, per_flight, sum_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.quantiles import estimated_quantiles
 from aerotally.operators.records import parse_messages
@@ -50,13 +51,13 @@ def start_daily_delays(
 
     def with_means(stored: DataFrame, new: DataFrame) -> DataFrame:
         totals = add_up(stored.drop("mean_dep_delay").unionByName(new), keys)
-        return totals.withColumn("mean_dep_delay", F.try_divide("total_dep_delay", "flights"))
+        return totals.withColumn("mean_dep_delay", per_flight("total_dep_delay", "flights"))
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             totals = rows.groupBy(*keys).agg(
                 F.count_if(~overdue).alias("flights"),
-                F.sum(F.when(~overdue, F.col("dep_delay"))).alias("total_dep_delay"),
+                sum_minutes(F.when(~overdue, F.col("dep_delay"))).alias("total_dep_delay"),
                 F.count_if(overdue).alias("overdue"),
             )
             daily.merge(totals, with_means, batch)
@@ -84,7 +85,7 @@ def start_closed_hours(
         .agg(
             F.count("*").alias("flights"),
             F.count_if(F.col("dep_delay") >= LATE_MINUTES).alias("late_flights"),
-            F.avg("dep_delay").alias("mean_dep_delay"),
+            mean_minutes("dep_delay").alias("mean_dep_delay"),
         )
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.functions.numbers import four_places
+from aerotally.functions.numbers import four_places, mean_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.ranking import rank_within, ranked_lists
 from aerotally.operators.records import message_lines, parse_lines
@@ -90,7 +90,7 @@ def report_values(messages: DataFrame) -> DataFrame:
         .select("marked", F.inline(entries))
         .where(has("airport", "item", "amount") & (is_traffic | ~F.col("marked")))
         .groupBy("report", "airport", "item")
-        .agg(F.when(is_traffic, F.sum("amount")).otherwise(F.avg("amount")).alias("value"))
+        .agg(F.when(is_traffic, F.count("amount")).otherwise(mean_minutes("amount")).alias("value"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.functions.fields import flight_line
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.filters import has
 from aerotally.operators.records import parse_lines, type_fields
 from aerotally.plans.ingest.cleaning import clean_fields
@@ -31,9 +32,9 @@ def start_departure_totals(lines: DataFrame, output: str, run: StreamRun) -> Str
         .agg(
             F.count("*").alias("flights"),
             F.count("dep_delay").alias("measured"),
-            F.coalesce(F.sum("dep_delay"), F.lit(0.0)).alias("total_dep_delay"),
+            F.coalesce(sum_minutes("dep_delay"), F.lit(0.0)).alias("total_dep_delay"),
         )
-        .withColumn("mean_dep_delay", F.try_divide("total_dep_delay", "measured"))
+        .withColumn("mean_dep_delay", per_flight("total_dep_delay", "measured"))
     )
     table = Table(lines.sparkSession, output, keys)
     return run.for_each_batch(totals, lambda rows, batch: table.upsert(rows), "update")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.functions.clock import month_start, utc_date, utc_midnight
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.ranking import top_k_per_group
 from aerotally.operators.totals import add_up, delay_totals
 from aerotally.plans.rankings.leaderboards import MOST_PUNCTUAL_FIRST
@@ -77,7 +78,10 @@ def _carried_forward(monthly: DataFrame) -> DataFrame:
     last_month = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
     by_month = Window.partitionBy("carrier").orderBy("month")
     valid_until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last_month)
-    running = {name: F.sum(name).over(by_month) for name in _TOTALS}
+    running = {
+        "flights": F.sum("flights").over(by_month),
+        "total_arr_delay": sum_minutes("total_arr_delay", by_month),
+    }
     return (
         monthly.withColumns({**running, "until": valid_until})
         .withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
@@ -86,6 +90,6 @@ def _carried_forward(monthly: DataFrame) -> DataFrame:
 
 
 def _top_carriers(totals: DataFrame, period: str, k: int) -> DataFrame:
-    means = totals.withColumn("mean_arr_delay", F.col("total_arr_delay") / F.col("flights"))
+    means = totals.withColumn("mean_arr_delay", per_flight("total_arr_delay", "flights"))
     best = top_k_per_group(means, [period], MOST_PUNCTUAL_FIRST, k)
     return best.select(period, "rank", "carrier", "flights", "mean_arr_delay")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.filters import has, is_complete
 from aerotally.operators.ranking import rank_all
 from aerotally.operators.records import message_lines, parse_lines, parse_unmarked_messages
@@ -75,7 +76,7 @@ def start_backfilled_ranking(
         counts = ("history_flights", "stream_flights")
         with cached(rows.withColumnRenamed("flights", "stream_flights")) as live:
             both = past.unionByName(live, allowMissingColumns=True).fillna(0, counts)
-            mean = F.sum("total_arr_delay") / sum(map(F.sum, counts))
+            mean = per_flight(sum_minutes("total_arr_delay"), sum(map(F.sum, counts)))
             means = both.groupBy("carrier").agg(
                 *(F.sum(name).alias(name) for name in counts), mean.alias("mean_arr_delay")
             )
