@@ -1,21 +1,22 @@
 """How a departure delay turns into an arrival delay.
 
 The time lost or made up in the air is a straight line in the departure delay, plus an offset per
-route, because some schedules have more slack than others.
+route, because some schedules have more slack than others. Some reports are off by a whole day, so
+the fit minimises the Huber loss, under which a large error counts in proportion and not squared.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.models.training import limited_weight
 from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
+from aerotally.operators.multisets import count_copies
 from aerotally.schema import ROUTE
 from aerotally.workspace import materialize
 
-# Some reports are off by a whole day. The fit sees no more than this many minutes of either value.
-_MAX_AIR_LOSS = 60
-_MAX_DEP_DELAY = 360
+# The error, in minutes, at which the loss turns from squared to proportional.
+_HUBER_MINUTES = 15.0
+_REWEIGHTINGS = 4
 
 # A route's offset is drawn towards zero as if by this many average flights.
 _PRIOR_FLIGHTS = 15
@@ -26,25 +27,17 @@ def fit_arrival_model(flights: DataFrame) -> DataFrame:
 
     The null route's line serves the routes that have no history.
     """
-    x = _clip(F.col("dep_delay"), _MAX_DEP_DELAY)
-    y = _clip(F.col("arr_delay") - F.col("dep_delay"), _MAX_AIR_LOSS)
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    sums = materialize(
-        flights.where(has("dep_delay", "arr_delay"))
-        .groupBy(*ROUTE)
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    )
-    scale = limited_weight(sums, "n") / F.col("n")
-    total = sums.agg(*(F.sum(scale * F.col(name)).alias(name) for name in terms)).fillna(0).first()
-    n = max(total.n, 1)
-    # The 1 keeps the slope defined when all departure delays are equal.
-    slope = (total.xy - total.x * total.y / n) / (total.xx - total.x**2 / n + 1)
-    intercept = (total.y - slope * total.x) / n
+    arrived = flights.where(has("dep_delay", "arr_delay"))
+    cells = arrived.selectExpr(*ROUTE, "dep_delay AS x", "arr_delay - dep_delay AS y")
+    cells = materialize(count_copies(cells))
+    intercept = slope = 0.0
+    for _ in range(_REWEIGHTINGS):
+        intercept, slope = _weighted_line(cells, _huber_weight(_residual(intercept, slope)))
 
-    residual = F.col("y") - slope * F.col("x") - intercept * F.col("n")
-    routes = sums.where(has(*ROUTE)).select(
-        *ROUTE, (intercept + residual / (F.col("n") + _PRIOR_FLIGHTS)).alias("intercept")
-    )
+    residual = _residual(intercept, slope)
+    weight = _huber_weight(residual)
+    offset = F.sum(weight * residual) / (F.sum(weight) + _PRIOR_FLIGHTS)
+    routes = cells.where(has(*ROUTE)).groupBy(*ROUTE).agg((intercept + offset).alias("intercept"))
     fallback = flights.sparkSession.range(0, 1, 1, 1).select(F.lit(intercept).alias("intercept"))
     return routes.unionByName(fallback, allowMissingColumns=True).withColumn("slope", F.lit(slope))
 
@@ -54,8 +47,7 @@ def predict_arrival(model: DataFrame, flights: DataFrame) -> DataFrame:
     overall = model.where(~has(*ROUTE)).first()
     routes = broadcast_if_small(model.where(has(*ROUTE)).drop("slope"))
     delay = F.col("dep_delay")
-    air_loss = F.coalesce("intercept", F.lit(overall.intercept))
-    air_loss += overall.slope * _clip(delay, _MAX_DEP_DELAY)
+    air_loss = F.coalesce("intercept", F.lit(overall.intercept)) + overall.slope * delay
     return (
         flights.where(has("dep_delay"))
         .join(routes, list(ROUTE), "left")
@@ -63,5 +55,21 @@ def predict_arrival(model: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def _clip(minutes: Column, limit: int) -> Column:
-    return F.greatest(F.lit(-limit), F.least(F.lit(limit), minutes))
+def _residual(intercept: float, slope: float) -> Column:
+    return F.col("y") - intercept - slope * F.col("x")
+
+
+def _huber_weight(residual: Column) -> Column:
+    """The least-squares weight under which a cell's flights pull as they do under Huber loss."""
+    return F.col("copies") * _HUBER_MINUTES / F.greatest(F.abs(residual), F.lit(_HUBER_MINUTES))
+
+
+def _weighted_line(cells: DataFrame, weight: Column) -> tuple[float, float]:
+    x, y = F.col("x"), F.col("y")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    total = cells.agg(*(F.sum(weight * term).alias(name) for name, term in terms.items())).first()
+    if not total.n:
+        return 0.0, 0.0
+    # The 1 keeps the slope defined when all departure delays are equal.
+    slope = (total.xy - total.x * total.y / total.n) / (total.xx - total.x**2 / total.n + 1)
+    return (total.y - slope * total.x) / total.n, slope

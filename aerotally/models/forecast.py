@@ -2,10 +2,10 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date, limited_weight
+from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date
 from aerotally.operators.filters import has
 from aerotally.operators.totals import add_up, delay_totals
 from aerotally.sources.dataset import read_flights
@@ -13,7 +13,6 @@ from aerotally.workspace import materialize
 
 # The recent stretches, in days, whose departure from the usual level the forecast draws on.
 _RECENT_DAYS = (1, 3, 14)
-_NETWORK_MEMORY_DAYS = 52 * 7
 
 # A mean over few flights is drawn towards the usual level as if by this many usual flights.
 _PRIOR_FLIGHTS = 20
@@ -34,9 +33,7 @@ def forecast_delays(flights: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     departed = flights.where(has("dep_delay")).withColumnRenamed("origin", "airport")
     daily = materialize(delay_totals(departed, ["airport", "dep_date"], "dep_delay"))
     is_training = is_training_date(first_scored_year)
-    weight = limited_weight(daily.where(is_training), "flights")
-    daily = daily.withColumns({"weight": weight, "minutes": weight * F.col("mean_dep_delay")})
-    days = _with_airport_history(daily.join(_network_history(daily), "dep_date", "left").fillna(0))
+    days = _with_airport_history(daily.join(_network_history(daily), "dep_date"))
     days = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(materialize(days))
 
     training = days.where(is_training).withColumn("label", F.col("mean_dep_delay") - F.col("level"))
@@ -44,7 +41,7 @@ def forecast_delays(flights: DataFrame, first_scored_year: int = FIRST_SCORED_YE
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(weightCol="weight", regParam=0.01).fit(training)
+        model = LinearRegression(weightCol="flights", regParam=0.01).fit(training)
         scored = model.transform(scored)
     forecast = (F.col("level") + F.col("prediction")).alias("forecast")
     return scored.select("airport", "dep_date", "flights", "mean_dep_delay", forecast)
@@ -56,39 +53,35 @@ def forecast_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _network_history(daily: DataFrame) -> DataFrame:
-    """Per date, the whole network's usual delay and how its recent days differed from that."""
-    totals = add_up(daily.select("dep_date", "weight", "minutes"), ["dep_date"])
-    age = F.col("age")
-    level = F.sum("minutes") / F.sum("weight")
-
-    def excess(chosen: Column) -> Column:
-        total, flights = (F.sum(F.when(chosen, F.col(c))) for c in ("minutes", "weight"))
-        return _excess(total, flights, level)
-
-    return (
-        totals.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_NETWORK_MEMORY_DAYS))))
-        .groupBy(F.date_add("dep_date", age).alias("dep_date"))
-        .agg(
-            level.alias("network_level"),
-            excess(age % 7 == 0).alias("network_weekday"),
-            *(excess(age <= days).alias(f"network_{days}d") for days in _RECENT_DAYS),
-        )
+    """Per date, the whole network's usual delay so far and how its recent days differed from it.
+
+    The windows run over one row per calendar day.
+    """
+    totals = add_up(daily.select("dep_date", "flights", "total_dep_delay"), ["dep_date"])
+    by_day = Window.partitionBy(F.isnull("dep_date")).orderBy(F.unix_date("dep_date"))
+    by_weekday = Window.partitionBy(F.dayofweek("dep_date")).orderBy(F.unix_date("dep_date"))
+    level = F.coalesce(F.try_divide(*_earlier(by_day)), F.lit(0.0))
+    return totals.select(
+        "dep_date",
+        level.alias("network_level"),
+        _excess(*_earlier(by_weekday), level).alias("network_weekday"),
+        *(_excess(*_earlier(by_day, n), level).alias(f"network_{n}d") for n in _RECENT_DAYS),
     )
 
 
 def _with_airport_history(daily: DataFrame) -> DataFrame:
     """Add the airport's usual delay, ``level``, and how its recent days differed from that."""
-    by_day = Window.partitionBy("airport").orderBy("day")
+    by_day = Window.partitionBy("airport").orderBy(F.unix_date("dep_date"))
+    network_level = F.col("network_level")
+    level = network_level + _excess(*_earlier(by_day), network_level)
+    recent = {f"airport_{n}d": _excess(*_earlier(by_day, n), level) for n in _RECENT_DAYS}
+    return daily.withColumns({"level": level, **recent})
 
-    def excess(first_day: int, usual: Column) -> Column:
-        earlier = by_day.rangeBetween(first_day, -1)
-        total, flights = (F.sum(name).over(earlier) for name in ("minutes", "weight"))
-        return _excess(total, flights, usual)
 
-    network_level = F.col("network_level")
-    level = network_level + excess(Window.unboundedPreceding, network_level)
-    recent = {f"airport_{days}d": excess(-days, level) for days in _RECENT_DAYS}
-    return daily.withColumn("day", F.unix_date("dep_date")).withColumns({"level": level, **recent})
+def _earlier(by_day: WindowSpec, days: int | None = None) -> tuple[Column, Column]:
+    """The minutes of delay and the flights of the ``days`` before a row's, or of all before it."""
+    frame = by_day.rangeBetween(-days if days else Window.unboundedPreceding, -1)
+    return F.sum("total_dep_delay").over(frame), F.sum("flights").over(frame)
 
 
 def _excess(total: Column, flights: Column, usual: Column) -> Column:

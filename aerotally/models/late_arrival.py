@@ -4,14 +4,14 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import clock_hour, weekday
 from aerotally.models.quality import classifier_quality
-from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date, limited_weight
+from aerotally.models.training import FIRST_SCORED_YEAR, is_training_date
 from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.filters import has
 from aerotally.operators.multisets import count_copies
@@ -24,8 +24,6 @@ log = logging.getLogger(__name__)
 # All that the model sees of a flight. None of it depends on how the flight went.
 SCHEDULE_FEATURES = ("carrier", "origin", "weekday", "dep_hour")
 
-_HASH_BUCKETS = 1 << 14
-
 # The L2 penalty, counted in flights, so that it matters for rare codes only.
 _PENALTY = 10.0
 
@@ -51,19 +49,15 @@ def train(cells: DataFrame) -> PipelineModel:
     # One featureless flight of each outcome keeps the fit defined if an outcome never occurred.
     prior = cells.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS late", "1 AS copies")
     examples = cells.unionByName(prior, allowMissingColumns=True).withColumns(
-        {"label": F.col("late").cast("int"), "weight": limited_weight(cells, "copies")}
+        {"label": F.col("late").cast("int"), "terms": _terms()}
     )
-    flights = examples.agg(F.sum("weight")).first()[0]
-    features = list(SCHEDULE_FEATURES)
+    flights = examples.agg(F.sum("copies")).first()[0]
+    # One term per code, weekday and hour: as many as the model has weights.
+    terms = [term for (term,) in examples.select(F.explode("terms")).distinct().collect()]
     stages = [
-        FeatureHasher(
-            numFeatures=_HASH_BUCKETS,
-            inputCols=features,
-            categoricalCols=features,
-            outputCol="features",
-        ),
+        CountVectorizerModel.from_vocabulary(sorted(terms), "terms", "features"),
         LogisticRegression(
-            weightCol="weight", regParam=_PENALTY / flights, standardization=False, tol=1e-5
+            weightCol="copies", regParam=_PENALTY / flights, standardization=False, tol=1e-5
         ),
     ]
     return Pipeline(stages=stages).fit(examples)
@@ -72,7 +66,9 @@ def train(cells: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, schedules: DataFrame) -> DataFrame:
     """Add each schedule's ``probability`` of arriving late. Codes need not have been seen."""
     chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(schedules).select(*schedules.columns, chance)
+    return model.transform(schedules.withColumn("terms", _terms())).select(
+        *schedules.columns, chance
+    )
 
 
 def train_and_score(
@@ -102,3 +98,7 @@ def train_and_score(
 def predict_late_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight from 2009 on with its chance of arriving late, learned from earlier flights."""
     return train_and_score(read_flights(spark, data_dir), scratch_folder(spark, "late_model"))
+
+
+def _terms() -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), name) for name in SCHEDULE_FEATURES))

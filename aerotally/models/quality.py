@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# For the ROC curve, probabilities that agree to this many decimals count as tied.
-_DECIMALS = 4
+# Probabilities are first ranked within this many bins, so that no task has to hold them all.
+_BINS = 10_000
+_SUMS = ("late", "punctual", "expected", "loss")
 
-# Going up the bins: the punctual flights passed so far, and the pairs of a late and a punctual
-# flight in which the late one has the higher probability. A tie counts half.
+# Going up by probability: the punctual flights passed so far, and the pairs of a late and a
+# punctual flight in which the late one has the higher probability. Each row brings its own pairs.
 _PAIRS_IN_ORDER = """
     aggregate(
-        sort_array(collect_list(struct(bin, late, punctual))),
+        sort_array(collect_list(struct(probability, late, punctual, pairs))),
         struct(0D AS passed, 0D AS pairs),
         (sofar, next) -> struct(
             sofar.passed + next.punctual AS passed,
-            sofar.pairs + next.late * (sofar.passed + next.punctual / 2) AS pairs
+            sofar.pairs + next.late * sofar.passed + next.pairs AS pairs
         )
     ).pairs
 """
@@ -23,17 +24,23 @@ _PAIRS_IN_ORDER = """
 def classifier_quality(scored: DataFrame, *groups: str) -> DataFrame:
     """Rate ``probability`` against the outcome ``late``, overall or per value of ``groups``.
 
-    Each row stands for ``copies`` flights. ``auc`` is the area under the ROC curve, null if only
-    one outcome occurred. It is taken from a histogram of at most 10,001 bins instead of a sort.
+    Each row stands for ``copies`` flights. ``auc`` is the exact area under the ROC curve, in which
+    ties count half; it is null if only one outcome occurred.
     """
     late, probability, copies = F.col("late"), F.col("probability"), F.col("copies")
     likelihood = F.greatest(F.when(late, probability).otherwise(1 - probability), F.lit(1e-15))
-    bins = scored.groupBy(*groups, F.round(probability, _DECIMALS).alias("bin")).agg(
+    ties = scored.groupBy(*groups, probability).agg(
         F.sum(copies * late.cast("int")).alias("late"),
         F.sum(copies * (~late).cast("int")).alias("punctual"),
         F.sum(copies * probability).alias("expected"),
         F.sum(copies * -F.ln(likelihood)).alias("loss"),
     )
+    bins = (
+        ties.withColumn("pairs", late * (F.col("punctual") / 2))
+        .groupBy(*groups, F.floor(probability * _BINS))
+        .agg(F.min(probability), F.expr(_PAIRS_IN_ORDER), *map(F.sum, _SUMS))
+        .toDF(*groups, "bin", "probability", "pairs", *_SUMS)
+    )
     flights = F.sum(late + F.col("punctual"))
     pairs = F.sum(late).cast("double") * F.sum("punctual")
     return bins.groupBy(*groups).agg(

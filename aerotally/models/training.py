@@ -1,25 +1,13 @@
-"""Which flights a predictive model learns from, and how much each group of them counts."""
+"""Which flights a predictive model learns from."""
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIRST_SCORED_YEAR = 2009
 
-_LARGEST_SHARE = 0.001
-_ALWAYS_ALLOWED_FLIGHTS = 100.0
-
 
 def is_training_date(first_scored_year: int) -> Column:
     """Whether ``dep_date`` lies before the first year that is scored."""
     return F.col("dep_date") < datetime.date(first_scored_year, 1, 1)
-
-
-def limited_weight(groups: DataFrame, flights: str) -> Column:
-    """A group's weight in a fit: its ``flights``, up to a thousandth of those in all ``groups``.
-
-    Without the limit, a report that was sent a million times would decide the model by itself.
-    """
-    total = groups.agg(F.sum(flights)).first()[0] or 0
-    return F.least(F.col(flights), F.lit(max(_ALWAYS_ALLOWED_FLIGHTS, total * _LARGEST_SHARE)))

@@ -14,7 +14,6 @@ from aerotally.models.forecast import forecast_airport_delay, forecast_delays
 from aerotally.models.late_arrival import predict_late_arrival, train_and_score
 from aerotally.models.quality import classifier_quality
 from aerotally.models.route_clusters import assign_clusters, cluster_routes, describe_routes
-from aerotally.operators.filters import has
 from aerotally.sources.dataset import read_flights
 from aerotally.streaming.scoring import stream_online_delay_model, stream_predict_arrival_delay
 from tests.support import FLIGHT_LINES, assert_same_rows, flights_of, frame, rows, run_sql
@@ -39,7 +38,7 @@ def test_late_arrival_model_ranks_and_is_calibrated(spark, sample_data, caplog):
     assert len(scored) > 5000
     assert auc > 0.6
     assert scored.probability.mean() == pytest.approx(scored.late.mean(), abs=0.05)
-    assert float(re.search(r"'auc': ([\d.]+)", caplog.text)[1]) == pytest.approx(auc, abs=1e-3)
+    assert float(re.search(r"'auc': ([\d.]+)", caplog.text)[1]) == pytest.approx(auc, abs=1e-9)
 
 
 def test_late_arrival_model_ignores_the_scored_flights_delays(spark, messy_data, tmp_path):
@@ -94,24 +93,43 @@ def test_forecast_without_any_history_is_zero(spark):
     assert rows(forecast) == [("DFW", dt.date(2009, 1, 1), 1, 2.0, 0.0)]
 
 
-def test_a_flood_of_copies_does_not_take_the_models_over(spark, sample_data, tmp_path):
-    flights = read_flights(spark, sample_data)
-    report = flights_of(spark, ["4,2008-02-28,XD,10,QXH,DQM,0700,25.00,0800,70.00"])
-    copies = report.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(25_000)))).drop("copy")
-    flooded = flights.union(copies)
+def test_quality_tells_close_probabilities_apart(spark):
+    cells = [(True, 0.500002, 1), (False, 0.500001, 1)]
+    scored = frame(spark, cells, "late boolean, probability double, copies bigint")
+    assert classifier_quality(scored).first().auc == 1
+
+
+def copies_of(spark, counts: dict[str, int]):
+    return flights_of(spark, [line for line, count in counts.items() for _ in range(count)])
+
+
+def test_every_copy_weighs_in_the_late_arrival_model(spark, tmp_path):
+    line = "4,{}-02-28,XD,10,QXH,DQM,0700,0.00,0800,{}".format
+    flights = copies_of(spark, {line(2008, 70): 9000, line(2008, 0): 1000, line(2009, 0): 1})
+    scored = train_and_score(flights, str(tmp_path / "model"))
+    assert scored.first().probability == pytest.approx(0.9, abs=0.001)
+
+
+def test_every_copy_weighs_in_the_arrival_model(spark):
+    line = "4,2008-02-28,XD,10,QXH,{},0700,0.00,0800,{}".format
+    model = fit_arrival_model(copies_of(spark, {line("AAA", 10): 9000, line("BBB", 0): 1000}))
+    on_new_route = predict_arrival(model, flights_of(spark, [line("CCC", 0)]))
+    assert on_new_route.first().predicted_arr_delay == pytest.approx(9)
+
 
-    train_and_score(flooded, str(tmp_path / "model"))
-    assert spark.read.json(str(tmp_path / "model" / "quality")).first().auc > 0.6
+def test_the_arrival_model_follows_long_delays(spark):
+    line = "4,2008-02-28,XD,10,QXH,DQM,0700,{},0800,{}".format
+    flights = flights_of(spark, [line(10 * n, 9 * n) for n in range(150)])
+    predicted = predict_arrival(fit_arrival_model(flights), flights.where("dep_delay = 1400"))
+    assert predicted.first().predicted_arr_delay == pytest.approx(1260, abs=0.1)
 
-    def errors(history):
-        days = forecast_delays(history)
-        arrivals = predict_arrival(fit_arrival_model(history), flights.where(has("arr_delay")))
-        return (
-            days.selectExpr("sum(flights * pow(forecast - mean_dep_delay, 2))").first()[0],
-            arrivals.selectExpr("avg(abs(predicted_arr_delay - arr_delay))").first()[0],
-        )
 
-    assert errors(flooded) == pytest.approx(errors(flights), rel=0.03)
+def test_every_copy_and_all_history_weigh_in_the_forecast(spark):
+    line = "4,{},XD,10,{},DQM,0700,{},0800,0.00".format
+    history = {line("2007-01-01", "AAA", 10): 9000, line("2007-01-01", "BBB", 0): 1000}
+    flights = copies_of(spark, history | {line("2009-01-02", "NEW", 0): 1})
+    forecast = forecast_delays(flights, first_scored_year=2007).where("airport = 'NEW'")
+    assert forecast.first().forecast == pytest.approx(9)
 
 
 def test_route_clusters_are_tight_and_settled(spark, sample_data):
