@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.numbers import finite
 from aerotally.schema import DELAY_COLUMNS, FLIGHT_COLUMNS, MISSING_MARKER
 from aerotally.sinks.text import write_flight_lines
 from aerotally.sources.dataset import read_flights
 from aerotally.sources.files import read_flight_lines
 from aerotally.workspace import scratch_folder
 
+# At least two decimals, and as many more as any double can need.
+_DELAY_PATTERN = "0.00" + "#" * 338
+
 
 def export_flights(flights: DataFrame, output: str) -> None:
     """Write typed flights to the new folder ``output``, spelled as the cleaner spells them."""
@@ -24,10 +28,10 @@ def export_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    """Clock times get four digits and delays two decimals; a delay that is no number is null."""
+    """Clock times get four digits. A delay reads back as the same double, or is null if no number."""
     value = F.col(name)
     if name in DELAY_COLUMNS:
-        return value.try_cast("decimal(11,2)").cast("string")
+        return F.call_function("format_number", finite(name) + 0.0, F.lit(_DELAY_PATTERN))
     text = value.cast("string")
     if name in ("dep_time", "arr_time"):
         return F.when(value.between(0, 999), F.lpad(text, 4, "0")).otherwise(text)

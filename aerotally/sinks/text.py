@@ -1,15 +1,29 @@
 """Text outputs. Each goes to a new folder; an existing one is an error and is left alone."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerotally.functions.fields import flight_line
 from aerotally.functions.rank_text import format_rank_text
+from aerotally.schema import FLIGHT_COLUMNS
+
+log = logging.getLogger(__name__)
 
 
 def write_flight_lines(fields: DataFrame, folder: str) -> None:
-    """Write rows of ten text fields as headerless, comma-joined lines."""
-    fields.select(flight_line()).write.text(folder)
+    """Write rows of ten text fields as headerless, comma-joined lines.
+
+    Lines with a comma inside a field are counted and reported, because the jobs that read flight
+    lines split at every comma.
+    """
+    written = Observation()
+    has_comma = F.concat_ws("", *FLIGHT_COLUMNS).contains(",")
+    counted = fields.observe(written, F.count_if(has_comma).alias("quoted"))
+    counted.select(flight_line()).write.text(folder)
+    if quoted := written.get["quoted"]:
+        log.warning("%d lines in %s have a comma inside a quoted field", quoted, folder)
 
 
 def write_rank_text(lists: DataFrame, column: str, folder: str) -> None:

@@ -234,6 +234,25 @@ def test_exported_flights_are_the_lines_they_were_read_from(cli, history, tmp_pa
     assert sorted(read_lines(tmp_path / "out")) == sorted(FLIGHT_LINES)
 
 
+def test_exported_delays_load_unchanged(spark, cli, tmp_path):
+    delays = ["14.996", "0.00390625", "-0.000000000000000000000000000000001", "123456789.125"]
+    lines = [f"4,2008-02-28,AA,10,CMI,ORD,0700,{delay},0800,{delay}" for delay in delays]
+    flights_of(spark, lines).write.parquet(str(tmp_path / "history"))
+    table = unique_name("flights")
+    cli("export", tmp_path / "history", tmp_path / "out")
+    cli("load", tmp_path / "out", tmp_path / "tables", "--table", table)
+    assert sorted(read_lines(tmp_path / "out")) == sorted(lines)
+    assert rows(spark.table(table).select("arr_delay")) == sorted((float(d),) for d in delays)
+
+
+def test_lines_with_a_comma_in_a_field_are_counted(cli, tmp_path, caplog):
+    fields = FLIGHT_LINES[0].split(",")
+    lines = [raw_line(fields), raw_line([*fields[:2], "X,D", *fields[3:]])]
+    write_lines(tmp_path / "raw" / "a.csv", ["header", *lines])
+    cli("clean", tmp_path / "raw", tmp_path / "out")
+    assert f"1 lines in {tmp_path / 'out'} have a comma" in caplog.text
+
+
 def test_merging_totals_counts_history_and_each_file_once(spark, cli, history, files, tmp_path):
     for pattern in ("*_1", "*", "*"):
         cli("merge-totals", history, files, tmp_path / "totals", "--pattern", pattern)
