@@ -23,7 +23,7 @@ from aerotally.plans.rankings.publishing import publish_raw_files
 from aerotally.plans.routes.monthly_totals import MonthlyRouteTotals
 from aerotally.sinks.serving import open_store
 from aerotally.sinks.table import Table
-from aerotally.sources.files import read_flight_lines, read_placed_lines
+from aerotally.sources.files import offered_flight_files, read_placed_lines
 
 command = arg.Commands()
 
@@ -130,7 +130,7 @@ def refresh_itineraries(spark: SparkSession, args: Namespace) -> None:
     """Update stored itineraries with late flight files and show the dates that changed."""
     store = ItineraryStore(spark, args.folder, arg.trip_rules(args), args.period)
     store.add_history(arg.flight_table(spark, args))
-    changes = store.add_delivery(read_flight_lines(spark, args.source, args.pattern))
+    changes = store.add_delivery(offered_flight_files(spark, args.source, args.pattern))
     changes.where("added + removed > 0").orderBy("dep_date").show(_DAYS_IN_A_YEAR)
 
 
@@ -140,12 +140,18 @@ def daily_legs(spark: SparkSession, args: Namespace) -> None:
     store_daily_legs(arg.flight_table(spark, args), args.output, args.cutoff)
 
 
-@command(arg.FLIGHTS, arg.LINE_SOURCE, arg.TABLE_FOLDER, arg.PATTERN)
+@command(
+    arg.FLIGHTS,
+    arg.LINE_SOURCE,
+    arg.TABLE_FOLDER,
+    arg.PATTERN,
+    arg.argument("--max-files", "leave further new files for the next run", type=arg.positive),
+)
 def merge_totals(spark: SparkSession, args: Namespace) -> None:
     """Fold new flight files into the monthly route totals."""
     totals = MonthlyRouteTotals(spark, args.output)
     totals.add_history(arg.flight_table(spark, args))
-    totals.add_delivery(read_flight_lines(spark, args.source, args.pattern))
+    totals.add_delivery(offered_flight_files(spark, args.source, args.pattern), args.max_files)
 
 
 @command(arg.FLIGHTS, arg.TABLE_FOLDER, arg.argument("quarantine", "folder of the failing rows"))

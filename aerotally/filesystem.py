@@ -42,6 +42,10 @@ class FileSystem:
         """Create ``path`` by way of ``draft``, so that nobody sees it half written."""
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must not be taken."""
         if self.exists(path) or not self._files.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
 

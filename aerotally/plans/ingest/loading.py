@@ -1,25 +1,38 @@
 """Loading flight files into the typed, named table that SQL jobs query."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.fields import is_blank
 from aerotally.operators.records import grade_lines
 from aerotally.schema import FLIGHT_COLUMNS
-from aerotally.sinks.catalog import append_new_files
+from aerotally.sinks.catalog import NamedTable
+from aerotally.sinks.ledger import note_new_files
+from aerotally.sinks.table import Table
 from aerotally.sources.dataset import table_path
-from aerotally.sources.files import read_flight_lines
+from aerotally.sources.files import Offer, offered_flight_files
 from aerotally.workspace import scratch_folder, unique_name
 
 
-def store_flights(flights: DataFrame, table: str, location: str) -> DataFrame:
-    """Add the flights of each new ``file_name`` to ``table``, and return the whole table.
+def store_flights(
+    offer: Offer, parse: Callable[[DataFrame], DataFrame], table: str, folder: str
+) -> NamedTable:
+    """Add to ``table`` what ``parse`` makes of the offered files that it has not taken yet.
 
-    The table is partitioned by ``dep_year``, so a query on one year opens only that year's files.
+    A ledger in ``folder`` remembers the files, so the table itself is not read, and a load that
+    broke off is simply done again. A query on one ``dep_year`` opens only that year's files.
     """
-    by_year = flights.withColumn("dep_year", F.year("dep_date"))
-    append_new_files(by_year, table, location, partition_by=["dep_year"])
-    return flights.sparkSession.table(table)
+    spark = offer.listing.sparkSession
+    target = NamedTable(spark, table, f"{folder}/flights", partition_by=["dep_year"])
+    delivery = max(target.deliveries(), default=-1) + 1
+    files = note_new_files(offer.listing, Table(spark, f"{folder}/loaded_files"), delivery)
+    flights = parse(offer.read(files)).withColumn("dep_year", F.year("dep_date"))
+    target.register(flights.schema)
+    if not files.isEmpty():
+        target.add(flights, delivery)
+    return target
 
 
 def load_files(
@@ -33,23 +46,25 @@ def load_files(
     """Load the flight files matching ``pattern`` into ``table``; files loaded before are skipped.
 
     A malformed line is loaded with whatever can be read of it, flagged, and copied to the table
-    ``<table>_malformed``. That copy is made from the loaded table, so files are parsed once.
+    ``<table>_malformed``. That copy is made from the rows just loaded, so files are parsed once.
     With ``strict``, a malformed line fails the job instead, and nothing is loaded.
     """
-    lines = read_flight_lines(spark, source, pattern).where(~is_blank(F.col("line")))
     failure = F.raise_error(F.format_string("malformed line in %s: %s", "file_name", "line"))
-    flights = grade_lines(lines).select(
-        "file_name",
-        *FLIGHT_COLUMNS,
-        "malformed",
-        F.when(F.col("malformed"), failure if strict else F.col("line"))
-        .cast("string")
-        .alias("malformed_line"),
-    )
-    loaded = store_flights(flights, table, f"{folder}/flights")
-    malformed = loaded.where("malformed").select("file_name", F.col("malformed_line").alias("line"))
-    append_new_files(malformed, f"{table}_malformed", f"{folder}/malformed")
-    return loaded
+    kept_line = F.when(F.col("malformed"), failure if strict else F.col("line")).cast("string")
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return grade_lines(lines.where(~is_blank(F.col("line")))).select(
+            "file_name", *FLIGHT_COLUMNS, "malformed", kept_line.alias("malformed_line")
+        )
+
+    loaded = store_flights(offered_flight_files(spark, source, pattern), parse, table, folder)
+    side = NamedTable(spark, f"{table}_malformed", f"{folder}/malformed")
+    flagged = loaded.read().where("malformed")
+    malformed = flagged.selectExpr("file_name", "malformed_line AS line", "delivery")
+    side.register(malformed.drop("delivery").schema)
+    for delivery in sorted(loaded.deliveries() - side.deliveries()):
+        side.add(malformed.where(F.col("delivery") == delivery).drop("delivery"), delivery)
+    return loaded.read()
 
 
 def load_flights_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from aerotally.plans.itineraries.legs import (
 )
 from aerotally.sinks.table import Table
 from aerotally.sources.dataset import register_flights, table_path
-from aerotally.sources.files import read_raw_fields
+from aerotally.sources.files import offered_raw_files
 from aerotally.workspace import materialize, scratch_folder, unique_name
 
 
@@ -59,9 +59,9 @@ def build_from_raw_files(
     suffix: str = "",
 ) -> Table:
     """Clean the raw files, load the new ones into ``flight_table`` and store its itineraries."""
-    flights = type_fields(clean_fields(read_raw_fields(spark, source, suffix)))
-    loaded = store_flights(flights, flight_table, f"{folder}/flights")
-    return store_itineraries(loaded, f"{folder}/itineraries", rules)
+    offer = offered_raw_files(spark, source, suffix)
+    loaded = store_flights(offer, lambda raw: type_fields(clean_fields(raw)), flight_table, folder)
+    return store_itineraries(loaded.read(), f"{folder}/itineraries", rules)
 
 
 def two_leg_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from aerotally.plans.itineraries.two_leg import pair_legs
 from aerotally.sinks.ledger import open_delivery
 from aerotally.sinks.table import Batch, Table
 from aerotally.sources.dataset import read_flights, table_path
-from aerotally.sources.files import read_flight_lines
+from aerotally.sources.files import Offer, offered_flight_files
 from aerotally.workspace import materialize, scratch_folder
 
 
@@ -51,10 +51,10 @@ class ItineraryStore:
         """Take in the flight history. Once that is done, calls do nothing."""
         self.add_flights(flights, Batch("history", 0))
 
-    def add_delivery(self, lines: DataFrame) -> DataFrame:
-        """Take in the new files among ``lines``, after the history; return what has changed."""
+    def add_delivery(self, offer: Offer) -> DataFrame:
+        """Take in the new flight files, after the history; return what has changed."""
         before = self.legs.read()
-        new_lines, batch = open_delivery(lines, self.legs)
+        new_lines, batch = open_delivery(offer, self.legs)
         self.add_flights(parse_lines(new_lines), batch)
         return count_changes(before, self.legs.read(), self.rules.gap_days)
 
@@ -117,4 +117,4 @@ def refresh_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes per start date when late flight files update the stored itineraries."""
     store = ItineraryStore(spark, scratch_folder(spark, "itineraries"), period="month")
     store.add_history(read_flights(spark, data_dir))
-    return store.add_delivery(read_flight_lines(spark, table_path(data_dir, "flight_lines")))
+    return store.add_delivery(offered_flight_files(spark, table_path(data_dir, "flight_lines")))

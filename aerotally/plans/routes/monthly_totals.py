@@ -12,7 +12,7 @@ from aerotally.schema import ROUTE
 from aerotally.sinks.ledger import open_delivery
 from aerotally.sinks.table import Batch, Table
 from aerotally.sources.dataset import read_flights, table_path
-from aerotally.sources.files import read_flight_lines
+from aerotally.sources.files import Offer, offered_flight_files
 from aerotally.workspace import scratch_folder
 
 _KEYS = ("month", *ROUTE)
@@ -29,9 +29,9 @@ class MonthlyRouteTotals:
         """Store the totals of the flight history. Once that is done, calls do nothing."""
         self._table.add(_totals(flights, "history_flights"), Batch("history", 0))
 
-    def add_delivery(self, lines: DataFrame) -> None:
-        """Add the files among ``lines`` that are new, rewriting only the months they touch."""
-        new_lines, batch = open_delivery(lines, self._table)
+    def add_delivery(self, offer: Offer, max_files: int | None = None) -> None:
+        """Add the new flight files, or the first ``max_files`` of them, to the months they touch."""
+        new_lines, batch = open_delivery(offer, self._table, max_files)
         self._table.add(_totals(parse_lines(new_lines), "new_flights"), batch)
 
     def read(self) -> DataFrame:
@@ -42,12 +42,13 @@ class MonthlyRouteTotals:
 def merge_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly route totals of the history, with the flight files merged in two deliveries.
 
-    The files of January to June are taken first, and then all that have not been taken yet.
+    Half of the files are taken first, and then all that have not been taken yet.
     """
     totals = MonthlyRouteTotals(spark, scratch_folder(spark, "route_totals"))
     totals.add_history(read_flights(spark, data_dir))
-    for pattern in ("*_[1-6]", "*"):
-        totals.add_delivery(read_flight_lines(spark, table_path(data_dir, "flight_lines"), pattern))
+    offer = offered_flight_files(spark, table_path(data_dir, "flight_lines"))
+    totals.add_delivery(offer, max_files=(offer.listing.count() + 1) // 2)
+    totals.add_delivery(offer)
     return totals.read()
 
 

@@ -1,36 +1,56 @@
-"""Named tables in Spark's catalog, for SQL jobs to query."""
+"""Named tables in Spark's catalog, for SQL jobs to query, that grow by whole deliveries."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aerotally.filesystem import FileSystem
-from aerotally.sources.files import without_files
+from aerotally.workspace import unique_name
 
+_PREFIX = "delivery="
 
-def append_new_files(
-    rows: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
-) -> None:
-    """Append to the table ``name`` the rows of each ``file_name`` that it does not hold yet.
 
-    The table is created at ``location`` if the catalog lacks it, and then adopts what an earlier
-    session has loaded there.
+class NamedTable:
+    """The table ``name`` at ``location``, partitioned by ``delivery`` and then ``partition_by``.
+
+    A delivery is written to a hidden folder and then renamed, so it is there whole or not at all.
     """
-    spark = rows.sparkSession
-    files = FileSystem(spark, location)
-    has_rows = spark.catalog.tableExists(name)
-    if not has_rows:
-        files.make_folder(location)
-        has_rows = bool(files.names(location))
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({rows.schema.toNullable().toDDL()}) "
-            f"USING parquet {partitioning} LOCATION :location",
-            {"name": name, "location": files.absolute(location)},
+
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        self._spark = spark
+        self._name = name
+        self._location = location
+        self._partition_by = list(partition_by)
+        self._files = FileSystem(spark, location)
+
+    def deliveries(self) -> set[int]:
+        """The numbers of the complete deliveries."""
+        names = [name for name in self._files.names(self._location) if name[0] not in "._"]
+        if foreign := [name for name in names if not name.startswith(_PREFIX)]:
+            raise ValueError(f"{self._location} holds {foreign[0]}, which is not a delivery")
+        return {int(name.removeprefix(_PREFIX)) for name in names}
+
+    def register(self, schema: StructType) -> None:
+        """Create the table if the catalog lacks it, and adopt the deliveries at its location."""
+        self._files.make_folder(self._location)
+        partitions = ", ".join(["delivery", *self._partition_by])
+        self._spark.sql(
+            "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) "
+            f"({schema.toNullable().toDDL()}, delivery int) "
+            f"USING parquet PARTITIONED BY ({partitions}) LOCATION :location",
+            {"name": self._name, "location": self._files.absolute(self._location)},
         )
-        if has_rows and partition_by:
-            spark.catalog.recoverPartitions(name)
-    table = spark.table(name)
-    if has_rows:
-        rows = without_files(rows, table)
-    rows.select(*table.columns).write.insertInto(name)
+        self._spark.catalog.recoverPartitions(self._name)
+
+    def add(self, rows: DataFrame, delivery: int) -> None:
+        """Store ``rows`` as a delivery that the registered table does not have yet."""
+        draft = f"{self._location}/{unique_name('_draft')}"
+        rows.write.parquet(draft, partitionBy=self._partition_by or None)
+        self._files.publish(draft, f"{self._location}/{_PREFIX}{delivery}")
+        self._spark.catalog.recoverPartitions(self._name)
+
+    def read(self) -> DataFrame:
+        return self._spark.table(self._name)

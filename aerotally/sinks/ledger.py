@@ -4,28 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.sinks.table import Batch, Table
-from aerotally.sources.files import without_files
+from aerotally.sources.files import Offer
 
 _WRITER = "deliveries"
 
 
-def open_delivery(lines: DataFrame, target: Table) -> tuple[DataFrame, Batch]:
-    """The lines of the files that are new to ``target``, and the batch to store them under.
+def note_new_files(
+    listing: DataFrame, ledger: Table, delivery: int, max_files: int | None = None
+) -> DataFrame:
+    """Enter each ``file`` that no earlier delivery had under this one's number, and return those.
 
-    The files are noted beside the table under the batch's number before anything is merged. They
-    only count as taken in once ``target`` holds that batch, so after a crash in between the same
-    files are new again.
+    The caller numbers deliveries by those that it has stored completely. After a crash the number
+    therefore comes again, and the files that were noted under it are new again. With
+    ``max_files``, any further ones are left for the next delivery.
     """
+    offered = listing.withColumn("delivery", F.lit(delivery))
+    settled = (ledger.read() if ledger.exists() else offered).where(F.col("delivery") < delivery)
+    new = offered.join(settled.select("file"), "file", "left_anti")
+    if max_files is not None:
+        new = new.orderBy("file").limit(max_files)
+    ledger.overwrite(settled.unionByName(new))
+    return ledger.read().where(F.col("delivery") == delivery).select("file")
+
+
+def open_delivery(
+    offer: Offer, target: Table, max_files: int | None = None
+) -> tuple[DataFrame, Batch]:
+    """The rows of the files that are new to ``target``, and the batch to store them under."""
     ledger = Table(target.spark, f"{target.path}/delivered_files")
     batch = Batch(_WRITER, target.last_batch(_WRITER) + 1)
-    if batch.number == 0:
-        ledger.overwrite(_entries(lines, batch))
-        return lines, batch
-    settled = ledger.read().where(F.col("delivery") < batch.number)
-    new_lines = without_files(lines, settled)
-    ledger.overwrite(settled.unionByName(_entries(new_lines, batch)))
-    return new_lines, batch
-
-
-def _entries(lines: DataFrame, batch: Batch) -> DataFrame:
-    return lines.select("file_name", F.lit(batch.number).alias("delivery")).distinct()
+    return offer.read(note_new_files(offer.listing, ledger, batch.number, max_files)), batch

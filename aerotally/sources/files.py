@@ -6,8 +6,11 @@ archives such files as rows of ``file_name``, ``line_no`` and ``line``. Jobs tak
 
 import fnmatch
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,18 @@ class Follow:
         return any_age | {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
+@dataclass(frozen=True)
+class Offer:
+    """The files that a source holds now, for a job that takes each of them once.
+
+    ``listing`` has each ``file``: its full path in a folder, its name in a line table. ``read``
+    gives the rows of some of them; in a folder, no other file is opened.
+    """
+
+    listing: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+
 def open_files(
     spark: SparkSession, path: str, kind: str, schema: str, follow: Follow | None, **options: object
 ) -> DataFrame:
@@ -58,7 +73,7 @@ def read_flight_lines(
     """
     if not _is_line_table(source):
         files = open_files(spark, source, "text", "line string", follow, pathGlobFilter=pattern)
-        return files.select(_file_name(), "line")
+        return _named_lines(files)
     lines = open_files(spark, source, "parquet", LINE_TABLE_SCHEMA, follow)
     if pattern != "*":
         lines = lines.where(F.col("file_name").rlike(rf"\A{fnmatch.translate(pattern)}"))
@@ -70,19 +85,30 @@ def read_raw_fields(
 ) -> DataFrame:
     """``file_name`` and the ten flight fields, as text, of the wide files named ``*<suffix>.csv``.
 
-    Each file's header and its blank lines are skipped. Empty and absent fields are null. In a
-    line table the header is line 1, whatever it holds; in a folder, which Spark's CSV reader
-    reads, it is the first line that is not blank.
+    Each file's first line, whatever it holds, and its blank lines are skipped. Empty and absent
+    fields are null.
     """
-    ending = f"{suffix}.csv"
+    if not _is_line_table(source):
+        options = {"pathGlobFilter": _raw_pattern(suffix)}
+        return _fields_of_files(open_files(spark, source, "text", "line string", follow, **options))
+    lines = open_files(spark, source, "parquet", LINE_TABLE_SCHEMA, follow)
+    chosen = lines.where(F.col("file_name").endswith(f"{suffix}.csv") & is_data_line())
+    return with_raw_fields(chosen).select("file_name", *FLIGHT_COLUMNS)
+
+
+def offered_flight_files(spark: SparkSession, source: str, pattern: str = "*") -> Offer:
+    """The files behind :func:`read_flight_lines`."""
     if _is_line_table(source):
-        lines = open_files(spark, source, "parquet", LINE_TABLE_SCHEMA, follow)
-        chosen = lines.where(F.col("file_name").endswith(ending) & is_data_line())
-        return with_raw_fields(chosen).select("file_name", *FLIGHT_COLUMNS)
-    pattern = "*" + re.sub(r"([*?\[\]{}\\])", r"\\\1", ending)
-    options = {"header": True, "pathGlobFilter": pattern, **_CSV_DIALECT}
-    rows = open_files(spark, source, "csv", _RAW_SCHEMA, follow, **options)
-    return rows.select(_file_name(), *_flight_fields())
+        return _table_offer(read_flight_lines(spark, source, pattern))
+    return _folder_offer(spark, source, pattern, _named_lines)
+
+
+def offered_raw_files(spark: SparkSession, source: str, suffix: str = "") -> Offer:
+    """The files behind :func:`read_raw_fields`."""
+    if _is_line_table(source):
+        names = read_flight_lines(spark, source).where(F.col("file_name").endswith(f"{suffix}.csv"))
+        return Offer(_table_offer(names).listing, _table_offer(read_raw_fields(spark, source)).read)
+    return _folder_offer(spark, source, _raw_pattern(suffix), _fields_of_files)
 
 
 def is_data_line() -> Column:
@@ -115,17 +141,62 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(_file_name(), place.alias("place"), "line")
 
 
-def without_files(rows: DataFrame, known: DataFrame, most_listed: int = 10_000) -> DataFrame:
-    """The ``rows`` whose ``file_name`` does not occur in ``known``.
+def _table_offer(rows: DataFrame) -> Offer:
+    def read(files: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(files.toDF("file_name")), "file_name", "left_semi")
+
+    return Offer(rows.select(F.col("file_name").alias("file")).distinct(), read)
+
 
-    Up to ``most_listed`` names are spelled out in a filter, so that Spark does not even open those
-    files. More are excluded by a join.
+def _folder_offer(
+    spark: SparkSession, folder: str, pattern: str, rows_of: Callable[[DataFrame], DataFrame]
+) -> Offer:
+    def read(files: DataFrame) -> DataFrame:
+        # Spark plans every scan from such a list of paths.
+        paths = [_literally(path) for (path,) in files.collect()]
+        return rows_of(spark.read.load(paths, "text", "line string"))
+
+    entries = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    return Offer(entries.select(F.col("path").alias("file")), read)
+
+
+def _named_lines(files: DataFrame) -> DataFrame:
+    return files.select(_file_name(), "line")
+
+
+def _fields_of_files(files: DataFrame) -> DataFrame:
+    lines = files.select(_file_name(), "line", _is_first_line().alias("is_first"))
+    chosen = lines.where(~F.col("is_first") & ~is_blank(F.col("line")))
+    return with_raw_fields(chosen).select("file_name", *FLIGHT_COLUMNS)
+
+
+def _is_first_line() -> Column:
+    """Whether a row of a text scan is the first of its file. Legal on a stream.
+
+    Spark does not number the lines of a file, but a task reads its splits in order. So a first
+    line is where a split at offset zero begins. Only one number per line goes to Python.
     """
-    names = known.select("file_name").distinct()
-    listed = [name for (name,) in names.take(most_listed + 1)]
-    if len(listed) <= most_listed:
-        return rows.where(~F.col("file_name").isin(listed))
-    return rows.join(broadcast_if_small(names), "file_name", "left_anti")
+
+    @F.arrow_udf("boolean")
+    def begins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = np.zeros(1, np.int64)
+        for batch in batches:
+            marks = np.concatenate([last, batch.to_numpy()])
+            yield pa.array((marks[1:] != marks[:-1]) & (marks[1:] != 0))
+            last = marks[-1:]
+
+    is_first_split = F.col("_metadata.file_block_start") == 0
+    mark = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    return begins.asNondeterministic()(F.when(is_first_split, mark).otherwise(0))
+
+
+def _raw_pattern(suffix: str) -> str:
+    return f"*{_literally(suffix)}.csv"
+
+
+def _literally(text: str) -> str:
+    """``text`` as a glob pattern that matches nothing else."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", text)
 
 
 def _is_line_table(source: str) -> bool:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from aerotally.cli import main
+from aerotally.filesystem import FileSystem
 from aerotally.plans.itineraries.legs import TripRules
 from aerotally.plans.itineraries.two_leg import find_itineraries
 from aerotally.plans.routes.monthly_totals import MonthlyRouteTotals
@@ -65,14 +66,14 @@ def test_clean_skips_each_header_and_other_files(cli, raw, tmp_path):
     assert read_lines(tmp_path / "march") == FLIGHT_LINES[4:]
 
 
-def test_a_blank_first_line_is_the_header_only_in_a_line_table(cli, tmp_path):
+def test_a_blank_first_line_is_the_header_in_a_folder_and_in_a_line_table(cli, tmp_path):
     wide_lines = [raw_line(line.split(",")) for line in FLIGHT_LINES[:2]]
     write_lines(tmp_path / "raw" / "no_header.csv", ["", *wide_lines])
     cli("pack", tmp_path / "raw", tmp_path / "raw.parquet")
     cli("clean", tmp_path / "raw.parquet", tmp_path / "from_table")
     cli("clean", tmp_path / "raw", tmp_path / "from_folder")
     assert read_lines(tmp_path / "from_table") == FLIGHT_LINES[:2]
-    assert read_lines(tmp_path / "from_folder") == FLIGHT_LINES[1:2]
+    assert read_lines(tmp_path / "from_folder") == FLIGHT_LINES[:2]
 
 
 def test_pack_numbers_lines_across_the_splits_of_a_file(spark, cli, files, tmp_path):
@@ -106,8 +107,46 @@ def test_load_takes_each_file_once_even_in_a_new_catalog(spark, cli, files, tmp_
 
     loaded = spark.table(table)
     assert_same_rows(loaded.select(*FLIGHT_COLUMNS), flights_of(spark, FLIGHT_LINES + broken))
-    assert rows(spark.sql(f"SHOW PARTITIONS {table}")) == [("dep_year=2008",), ("dep_year=2009",)]
-    assert rows(spark.table(f"{table}_malformed")) == [("flights 3+ä", line) for line in broken]
+    assert rows(spark.sql(f"SHOW PARTITIONS {table}")) == [
+        ("delivery=0/dep_year=2008",),
+        ("delivery=0/dep_year=2009",),
+        ("delivery=1/dep_year=2008",),
+    ]
+    assert rows(spark.table(f"{table}_malformed")) == [("flights 3+ä", line, 1) for line in broken]
+
+
+def test_files_of_one_name_both_load_without_reading_what_was_loaded(spark, cli, tmp_path):
+    table = unique_name("flights")
+    write_lines(tmp_path / "a" / "part-0", FLIGHT_LINES[:4])
+    write_lines(tmp_path / "b" / "part-0", FLIGHT_LINES[4:])
+    cli("load", tmp_path / "a", tmp_path / "tables", "--table", table)
+    stored = {file: file.read_bytes() for file in tmp_path.glob("tables/flights/**/*.parquet")}
+    for file in stored:
+        file.write_bytes(b"unreadable for now")
+    for folder in "bab":
+        cli("load", tmp_path / folder, tmp_path / "tables", "--table", table)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert_same_rows(spark.table(table).select(*FLIGHT_COLUMNS), flights_of(spark, FLIGHT_LINES))
+
+
+@pytest.mark.parametrize("broken_step", ["flights/delivery", "malformed/delivery"])
+def test_a_load_that_broke_off_is_completed(spark, cli, files, tmp_path, monkeypatch, broken_step):
+    table, publish = unique_name("flights"), FileSystem.publish
+    write_lines(files / "flights_3", [FLIGHT_LINES[0][:20]])
+
+    def failing(self, draft, path):
+        if broken_step in path:
+            raise OSError("power cut")
+        publish(self, draft, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileSystem, "publish", failing)
+        cli("load", files, tmp_path / "tables", "--table", table)
+    cli("load", files, tmp_path / "tables", "--table", table)
+    assert spark.table(table).count() == len(FLIGHT_LINES) + 1
+    assert spark.read.parquet(str(tmp_path / "tables" / "flights")).count() == len(FLIGHT_LINES) + 1
+    assert spark.table(f"{table}_malformed").count() == 1
 
 
 def test_a_strict_load_takes_nothing_if_a_line_is_malformed(spark, cli, files, tmp_path):

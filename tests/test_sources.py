@@ -1,6 +1,7 @@
 import pytest
 
-from aerotally.sources.files import read_flight_lines, read_raw_fields, without_files
+from aerotally.sources.files import Follow, offered_flight_files, read_flight_lines, read_raw_fields
+from aerotally.streaming.runner import catch_up
 from tests.support import FLIGHT_LINES, frame, raw_line, rows, write_lines, write_table
 
 NAMES = ["flights_1", "flights_12", "flights_2.csv", "old flights_1"]
@@ -25,18 +26,33 @@ def test_a_suffix_picks_files_in_a_line_table(spark, tmp_path):
     assert rows(read_raw_fields(spark, table, "_3")) == [("a_3.csv", *FLIGHT_LINES[0].split(","))]
 
 
-@pytest.mark.parametrize("most_listed", [1, 100])
-def test_known_files_are_left_out_however_many_there_are(spark, most_listed):
-    names = frame(spark, [(name,) for name in NAMES], "file_name string")
-    known = names.where("file_name <> 'flights_12'")
-    assert rows(without_files(names, known, most_listed)) == [("flights_12",)]
-    assert without_files(names, known.limit(0), most_listed).count() == len(NAMES)
-
-
-def test_known_files_are_not_opened(spark, tmp_path):
-    for name in ("new", "known"):
+def test_folders_and_line_tables_give_the_same_raw_rows_also_as_streams(spark, tmp_path):
+    wide = [raw_line(line.split(",")) for line in FLIGHT_LINES]
+    files = {"blank_first.csv": ["", *wide[:2], "\t", "  "], "long.csv": wide, "one.csv": wide[:1]}
+    for name, lines in files.items():
+        write_lines(tmp_path / "raw" / name, lines)
+    numbered = [(name, *entry) for name, lines in files.items() for entry in enumerate(lines, 1)]
+    table = write_table(tmp_path / "raw.parquet", "ontime_raw", numbered)
+    expected = rows(read_raw_fields(spark, table))
+    assert len(expected) == 3 + len(wide) - 1
+
+    for split_bytes in (2000, 100_000):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        session.conf.set("spark.sql.files.minPartitionNum", 1)
+        session.conf.set("spark.sql.files.openCostInBytes", 0)
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+        assert rows(read_raw_fields(session, str(tmp_path / "raw"))) == expected
+    stream = read_raw_fields(spark, str(tmp_path / "raw"), follow=Follow())
+    catch_up(spark).append_files(stream, str(tmp_path / "out")).awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == expected
+
+
+def test_only_the_chosen_files_of_a_folder_are_opened(spark, tmp_path):
+    for name in ("new [1]", "known"):
         write_lines(tmp_path / name, ["x"])
-    lines = read_flight_lines(spark, str(tmp_path))
+    offer = offered_flight_files(spark, str(tmp_path))
+    known, new = rows(offer.listing)
+    assert known == (f"file:{tmp_path}/known",)
     (tmp_path / "known").unlink()
-    known = frame(spark, [("known",)], "file_name string")
-    assert rows(without_files(lines, known)) == [("new", "x")]
+    assert rows(offer.read(frame(spark, [new], "file string"))) == [("new [1]", "x")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.sinks.ledger import open_delivery
 from aerotally.sinks.table import Batch, Table
+from aerotally.sources.files import Offer
 from tests.support import frame, rows
 
 JANUARY, LATE_JANUARY, MARCH = dt.date(2008, 1, 5), dt.date(2008, 1, 30), dt.date(2008, 3, 1)
@@ -133,8 +134,9 @@ def test_files_count_as_delivered_only_once_their_batch_is_stored(spark, tmp_pat
     table = Table(spark, str(tmp_path))
 
     def deliver(names, stored=True):
-        lines = frame(spark, [(name,) for name in names], "file_name string")
-        new, batch = open_delivery(lines, table)
+        lines = frame(spark, [(name,) for name in names], "file string")
+        offer = Offer(lines.distinct(), lambda files: lines.join(files, "file", "left_semi"))
+        new, batch = open_delivery(offer, table)
         if stored:
             table.append(new, batch)
 
