@@ -31,7 +31,7 @@ from aerotally.streaming import (
     scoring,
     serving,
 )
-from aerotally.streaming.runner import StreamRun
+from aerotally.streaming.runner import StreamRun, stream_session
 
 command = arg.Commands()
 
@@ -45,6 +45,7 @@ _RUN = (
     arg.argument("--checkpoint", "shared folder for the job's progress", required=True),
     arg.argument("--interval", "seconds between batches (10; 30 for routes)", type=arg.positive),
     arg.argument("--until-caught-up", "end when the input is used up", action="store_true"),
+    arg.argument("--state-partitions", "state stores of a new job", type=arg.positive),
 )
 
 
@@ -77,7 +78,7 @@ def stream_command(*arguments: arg.Argument) -> Callable[[Starter], arg.Job]:
         @wraps(start)
         def job(spark: SparkSession, args: Namespace) -> None:
             run = StreamRun(args.checkpoint, args.interval, args.until_caught_up)
-            started = start(spark, args, run)
+            started = start(stream_session(spark, args.state_partitions), args, run)
             run_until_stopped(started if isinstance(started, list) else [started])
 
         return command(*arguments, *_RUN)(job)

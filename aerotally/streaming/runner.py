@@ -1,7 +1,6 @@
 """Starting, pacing and resuming streaming jobs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,7 +12,12 @@ from aerotally.workspace import scratch_folder
 
 DEFAULT_INTERVAL_SECONDS = 10
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Spark's id for a query. It stays the same across restarts from one checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
@@ -31,7 +35,6 @@ class StreamRun:
     checkpoint: str
     interval_seconds: int | None = None
     until_caught_up: bool = False
-    state_partitions: int = 16
 
     def usually_every(self, seconds: int) -> Self:
         """This run, with ``seconds`` between batches unless an interval was chosen."""
@@ -53,8 +56,7 @@ class StreamRun:
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
             publish(batch_rows, Batch(query_id or self.checkpoint, number))
 
-        with nullcontext() if mode == "append" else self.small_state(rows.sparkSession):
-            return self._start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
+        return self._start(rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
     def append_files(self, rows: DataFrame, folder: str, kind: str = "parquet") -> StreamingQuery:
         """Append each row exactly once to ``folder``, as Spark's readers see it."""
@@ -89,6 +91,25 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 
+def stream_session(
+    spark: SparkSession, state_partitions: int | None = None, state_on_disk: bool = False
+) -> SparkSession:
+    """A session with the settings of ``spark``, for a stream that needs some of its own.
+
+    A query keeps its session's shuffle partitions for life, and each one writes a file per batch.
+    Thousands suit a shuffle of flights; for the totals of a few thousand routes, choose fewer
+    ``state_partitions``. ``state_on_disk`` keeps state in RocksDB, where it can outgrow memory.
+    """
+    settings = spark.conf.getAll | (_STATE_ON_DISK if state_on_disk else {})
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    session = spark.newSession()
+    for name, value in settings.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def catch_up(spark: SparkSession) -> StreamRun:
     """A fresh run that processes all the input there is and then ends."""
     return StreamRun(scratch_folder(spark, "progress"), until_caught_up=True)

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import signal
 import threading
-from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -23,7 +22,7 @@ from aerotally.streaming.arriving_files import start_departure_totals, start_raw
 from aerotally.streaming.bursts import read_bursts, start_delay_bursts
 from aerotally.streaming.itineraries import start_itineraries
 from aerotally.streaming.leaderboards import start_airport_leaderboard, start_carrier_leaderboard
-from aerotally.streaming.runner import StreamRun
+from aerotally.streaming.runner import StreamRun, stream_session
 from aerotally.streaming.scoring import start_online_model
 from aerotally.streaming.serving import start_route_delays
 from tests.support import FLIGHT_LINES, NOON, MessageLog, rows, write_lines, write_raw_file
@@ -130,13 +129,18 @@ def test_the_online_model_scores_a_batch_before_it_learns_from_it(spark, log, ru
     assert second[1] > 0.95
 
 
-def test_running_totals_use_few_state_stores_and_leave_the_session_alone(spark, log, run, out):
+def test_overlapping_streams_have_their_own_state_partitions(spark, log, run, out):
     log.send(FLIGHT_LINES)
-    messages, store = follow_log(spark, log.path), ParquetStore(spark, out)
-    query = start_route_delays(messages, store, replace(run, state_partitions=3))
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numStateStoreInstances == 3
+    shared, queries = stream_session(spark, 2000), {}
+    for stores in (2, 3):
+        own = stream_session(shared, stores)
+        store = ParquetStore(own, f"{out}/{stores}")
+        queries[stores] = start_route_delays(follow_log(own, log.path), store, run.stage(stores))
+    for stores, query in queries.items():
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numStateStoreInstances == stores
+    for session in (shared, stream_session(shared)):
+        assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
 def test_jobs_keep_their_usual_pace_until_a_signal_stops_them(spark, log, out, tmp_path):
