@@ -8,7 +8,7 @@ from contextlib import suppress
 from functools import wraps
 
 from py4j.protocol import Py4JError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerotally.cli import arguments as arg
@@ -38,7 +38,11 @@ command = arg.Commands()
 Starter = Callable[[SparkSession, Namespace, StreamRun], StreamingQuery | list[StreamingQuery]]
 
 _MESSAGE_SOURCE = "kafka://HOST:PORT,HOST:PORT/TOPIC, or the path of a Parquet message log"
-_MESSAGES = arg.argument("messages", _MESSAGE_SOURCE)
+_STARTS = ("beginning", "end")
+_MESSAGES = arg.together(
+    arg.argument("messages", _MESSAGE_SOURCE),
+    arg.argument("--start", "where a new job joins the topic", choices=_STARTS, default=_STARTS[0]),
+)
 _MODEL = arg.argument("model", "folder of the model")
 _APPENDED = arg.argument("output", "folder to append Parquet files to")
 _RUN = (
@@ -86,6 +90,13 @@ def stream_command(*arguments: arg.Argument) -> Callable[[Starter], arg.Job]:
     return register
 
 
+def _follow(spark: SparkSession, args: Namespace, feed: int = 0) -> DataFrame:
+    """The command's messages or, from 1 on, those of its further feeds."""
+    address = args.also[feed - 1] if feed else args.messages
+    ends = Table(spark, f"{args.checkpoint}/ends/{feed}") if args.start == "end" else None
+    return follow_messages(spark, address, ends)
+
+
 @stream_command(
     _MESSAGES,
     arg.TABLE_FOLDER,
@@ -96,7 +107,7 @@ def stream_command(*arguments: arg.Argument) -> Callable[[Starter], arg.Job]:
 )
 def live_airports(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Print and store the busiest airports after each batch."""
-    feeds = [message_lines(follow_messages(spark, feed)) for feed in (args.messages, *args.also)]
+    feeds = [message_lines(_follow(spark, args, feed)) for feed in range(1 + len(args.also))]
     feeds += [read_flight_lines(spark, folder, follow=Follow()) for folder in args.files]
     board = Leaderboard(Table(spark, args.output), banner=not args.no_banner)
     return leaderboards.start_airport_leaderboard(feeds, board, run, args.length)
@@ -105,14 +116,14 @@ def live_airports(spark: SparkSession, args: Namespace, run: StreamRun) -> Strea
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.LENGTH)
 def live_carriers(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Print and store the most punctual carriers after each batch."""
-    messages, board = follow_messages(spark, args.messages), Leaderboard(Table(spark, args.output))
+    messages, board = _follow(spark, args), Leaderboard(Table(spark, args.output))
     return leaderboards.start_carrier_leaderboard(messages, board, run, args.length)
 
 
 @stream_command(arg.RANKING, _MESSAGES, arg.STORE, arg.LENGTH)
 def live_lists(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep each airport's best carriers or destinations current in their serving table."""
-    messages, store = follow_messages(spark, args.messages), open_store(spark, args.store)
+    messages, store = _follow(spark, args), open_store(spark, args.store)
     ranking = arg.RANKINGS[args.ranking]
     return serving.start_airport_lists(messages, ranking, store, run, args.length)
 
@@ -120,7 +131,7 @@ def live_lists(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
 @stream_command(_MESSAGES, arg.STORE)
 def live_routes(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep each route's mean arrival delay current in its serving table."""
-    messages, store = follow_messages(spark, args.messages), open_store(spark, args.store)
+    messages, store = _follow(spark, args), open_store(spark, args.store)
     return serving.start_route_delays(messages, store, run)
 
 
@@ -135,7 +146,7 @@ def live_reports(spark: SparkSession, args: Namespace, run: StreamRun) -> Stream
         carriers=Leaderboard(Table(spark, f"{args.folder}/carriers")),
         store=open_store(spark, args.store),
     )
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return all_reports.start_all_reports(messages, outputs, run, args.length)
 
 
@@ -172,14 +183,14 @@ def feed_topic(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
 )
 def live_archive(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Decode every message into a typed archive and set broken ones aside."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return archive.start_archive(messages, args.output, args.quarantine, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.PERIOD)
 def live_latest(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep one current row per flight."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return archive.start_latest_flights(messages, args.output, run, args.period)
 
 
@@ -188,21 +199,21 @@ def live_latest(spark: SparkSession, args: Namespace, run: StreamRun) -> Streami
 )
 def live_dedup(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Store each distinct report once and total them per carrier."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return archive.start_deduplication(messages, args.output, args.totals, run, args.period)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER)
 def live_hourly(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Count each airport's departures and arrivals hour by hour."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return airport_activity.start_hourly_traffic(messages, args.output, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.argument("overdue", "folder of overdue messages"))
 def live_daily(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep each airport's departure delay by flight date."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return airport_activity.start_daily_delays(messages, args.output, args.overdue, run)
 
 
@@ -213,42 +224,42 @@ def live_daily(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
 )
 def live_closed_hours(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Append each airport's hourly departure delay once the hour is over."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return airport_activity.start_closed_hours(messages, args.output, run, args.grace_minutes)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER)
 def live_percentiles(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep estimates of each airport's median and 90th percentile departure delay."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return airport_activity.start_delay_percentiles(messages, args.output, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER)
 def live_bursts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Group each airport's late departures into bursts."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return bursts.start_delay_bursts(messages, args.output, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.LENGTH)
 def live_snapshots(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep the carrier leaderboard as it stood at each month's end."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return leaderboard_history.start_monthly_snapshots(messages, args.output, run, args.length)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.LENGTH)
 def live_weekly(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep the carrier leaderboard of every seven-day window."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return leaderboard_history.start_sliding_leaderboard(messages, args.output, run, k=args.length)
 
 
 @stream_command(arg.FLIGHTS, _MESSAGES, arg.TABLE_FOLDER)
 def live_backfilled(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Rank all carriers over the stored flights plus the stream."""
-    history, messages = arg.flight_table(spark, args), follow_messages(spark, args.messages)
+    history, messages = arg.flight_table(spark, args), _follow(spark, args)
     return leaderboards.start_backfilled_ranking(history, messages, args.output, run)
 
 
@@ -258,25 +269,25 @@ def live_backfilled(spark: SparkSession, args: Namespace, run: StreamRun) -> Str
 def live_itineraries(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep the best two-leg itineraries current."""
     store = ItineraryStore(spark, args.folder, arg.trip_rules(args), args.period)
-    return itineraries.start_itineraries(follow_messages(spark, args.messages), store, run)
+    return itineraries.start_itineraries(_follow(spark, args), store, run)
 
 
 @stream_command(arg.FLIGHTS, _MESSAGES, _APPENDED)
 def live_alerts(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Append an alert for each arrival that is unusually late for its route."""
-    history, messages = arg.flight_table(spark, args), follow_messages(spark, args.messages)
+    history, messages = arg.flight_table(spark, args), _follow(spark, args)
     return scoring.start_delay_alerts(history, messages, args.output, run)
 
 
 @stream_command(arg.FLIGHTS, _MESSAGES, _MODEL, _APPENDED)
 def live_predictions(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Append a predicted arrival delay for each departure."""
-    history, messages = arg.flight_table(spark, args), follow_messages(spark, args.messages)
+    history, messages = arg.flight_table(spark, args), _follow(spark, args)
     return scoring.start_arrival_predictions(history, messages, args.model, args.output, run)
 
 
 @stream_command(_MESSAGES, _MODEL, arg.TABLE_FOLDER)
 def live_model(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Keep retraining the late-arrival model and track its quality."""
-    messages = follow_messages(spark, args.messages)
+    messages = _follow(spark, args)
     return scoring.start_online_model(messages, args.model, args.output, run)

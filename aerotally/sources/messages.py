@@ -5,7 +5,9 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.schema import MESSAGE_SCHEMA
+from aerotally.sinks.table import Table
 from aerotally.sources.dataset import table_path
 from aerotally.sources.files import Follow, open_files
 
@@ -14,18 +16,20 @@ def follow_topic(
     spark: SparkSession,
     brokers: str,
     topic: str = "flights",
+    from_end: bool = False,
     messages_per_batch: int = 1_000_000_000,
     messages_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """The messages of a Kafka topic, from its start. Needs Spark's Kafka connector.
+    """The messages of a Kafka topic, from its start or end. Needs Spark's Kafka connector.
 
+    That position only holds for a job's first start; a restart carries on where it stopped.
     One source reads all partitions, and splits a busy one among tasks. Do not union several
     sources of one topic for speed: each would deliver every message.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
-        "startingOffsets": "earliest",
+        "startingOffsets": "latest" if from_end else "earliest",
         "maxOffsetsPerTrigger": messages_per_batch,
         "maxRecordsPerPartition": messages_per_task,
     }
@@ -48,12 +52,32 @@ def follow_log(spark: SparkSession, path: str, follow: Follow | None = None) ->
     return open_files(spark, path, "parquet", MESSAGE_SCHEMA, follow or Follow())
 
 
-def follow_messages(spark: SparkSession, address: str) -> DataFrame:
-    """The messages at ``kafka://HOST:PORT,HOST:PORT/TOPIC``, or else of the log at that path."""
+def follow_log_from_end(spark: SparkSession, path: str, ends: Table) -> DataFrame:
+    """The messages that are added to a Parquet log after the first call.
+
+    That call saves the last offset of each partition in ``ends``. Later calls use the saved
+    offsets, so messages that were sent while a job was stopped still count as new.
+    """
+    if not ends.exists():
+        history = open_files(spark, path, "parquet", MESSAGE_SCHEMA, None)
+        ends.overwrite(history.groupBy("msg_partition").agg(F.max("msg_offset").alias("end")))
+    messages = follow_log(spark, path)
+    return (
+        messages.join(broadcast_if_small(ends.read()), "msg_partition", "left")
+        .where(F.isnull("end") | (F.col("msg_offset") > F.col("end")))
+        .select(*messages.columns)
+    )
+
+
+def follow_messages(spark: SparkSession, address: str, ends: Table | None = None) -> DataFrame:
+    """The messages at ``kafka://HOST:PORT,HOST:PORT/TOPIC``, or else of the log at that path.
+
+    With ``ends``, a new job starts at the end; see :func:`follow_log_from_end`.
+    """
     parts = urlparse(address)
     if parts.scheme == "kafka":
-        return follow_topic(spark, parts.netloc, parts.path.strip("/"))
-    return follow_log(spark, address)
+        return follow_topic(spark, parts.netloc, parts.path.strip("/"), from_end=ends is not None)
+    return follow_log(spark, address) if ends is None else follow_log_from_end(spark, address, ends)
 
 
 def follow_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def test_cassandra_gets_one_prepared_insert_and_every_reply_is_awaited(spark, mo
     cluster.shutdown.assert_called_once()
 
 
-def test_a_kafka_address_subscribes_once_and_yields_log_rows(spark):
+@pytest.mark.parametrize(("ends", "start"), [(None, "earliest"), (Mock(), "latest")])
+def test_a_kafka_address_subscribes_once_and_yields_log_rows(spark, ends, start):
     session = Mock()
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = frame(
@@ -75,12 +76,13 @@ def test_a_kafka_address_subscribes_once_and_yields_log_rows(spark):
         [(b"k", b"v", "flights", 3, 17, NOON)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
-    messages = follow_messages(session, "kafka://one.example:9092,two.example:9092/flights")
+    messages = follow_messages(session, "kafka://one.example:9092,two.example:9092/flights", ends)
 
     session.readStream.format.assert_called_once_with("kafka")
     options = reader.options.call_args.kwargs
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert options["subscribe"] == "flights"
+    assert options["startingOffsets"] == start
     expected = frame(spark, [(17, 3, NOON, b"k", b"v")], MESSAGE_SCHEMA)
     assert messages.dtypes == expected.dtypes
     assert_same_rows(messages, expected)

@@ -66,6 +66,14 @@ def test_carrier_lines_have_a_banner_and_six_decimals(spark, log, run, out, caps
     assert capsys.readouterr().out == "======\nAA: -8.166667\nUA: 2.333333\nDL: 9.000000\n"
 
 
+def test_a_job_that_joins_at_the_end_counts_only_later_messages(spark, cli, log, run, out):
+    options = ("--start", "end", "--checkpoint", run.checkpoint, "--until-caught-up")
+    for sent in (FLIGHT_LINES, FLIGHT_LINES[:1], FLIGHT_LINES[4:5]):
+        log.send(sent)
+        cli("live-airports", log.path, out, *options)
+    assert rows(Table(spark, out).read()) == [(1, "ORD", 2), (2, "CMI", 1), (3, "LAX", 1)]
+
+
 def test_a_file_counts_however_old_its_time_stamp_is(spark, run, out, tmp_path):
     for name, stamp in (("recent", NOON.timestamp()), ("moved_in_later", 1000)):
         write_lines(tmp_path / "inbox" / name, FLIGHT_LINES[:1])
