@@ -59,7 +59,7 @@ SUFFIX = argument("--suffix", "take only the files named *SUFFIX.csv", default="
 PATTERN = argument("--pattern", "take only the files whose name matches", default="*")
 LENGTH = argument("--length", "entries per list", type=positive, default=LIST_LENGTH)
 RANKING = argument("ranking", "what to rank at each airport", choices=RANKINGS)
-PERIOD = argument("--period", "dates stored and rewritten together", choices=PERIODS, default="day")
+PERIOD = argument("--period", "dates that are stored together", choices=PERIODS, default="month")
 CUTOFF = argument("--cutoff", "HHMM that ends the morning", type=int, default=DEFAULT_RULES.cutoff)
 YEAR = argument("--year", "year of travel", type=int, default=DEFAULT_RULES.year)
 GAP_DAYS = argument("--gap-days", "days between the legs", type=int, default=DEFAULT_RULES.gap_days)

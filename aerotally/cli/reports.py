@@ -50,7 +50,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 @command(_TABLE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many small batches have appended to. Stop its job first."""
+    """Rewrite a table as a whole, with all recorded changes folded in. Stop its job first."""
     table = Table.as_written(spark, args.table)
     table.overwrite(table.read())
 

@@ -178,10 +178,8 @@ def feed_topic(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
     return run.send_to_topic(lines, args.brokers, args.topic)
 
 
-@stream_command(
-    _MESSAGES, arg.TABLE_FOLDER, arg.argument("quarantine", "folder of broken messages")
-)
-def live_archive(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
+@stream_command(_MESSAGES, _APPENDED, arg.argument("quarantine", "folder of broken messages"))
+def live_archive(spark: SparkSession, args: Namespace, run: StreamRun) -> list[StreamingQuery]:
     """Decode every message into a typed archive and set broken ones aside."""
     messages = _follow(spark, args)
     return archive.start_archive(messages, args.output, args.quarantine, run)
@@ -194,13 +192,11 @@ def live_latest(spark: SparkSession, args: Namespace, run: StreamRun) -> Streami
     return archive.start_latest_flights(messages, args.output, run, args.period)
 
 
-@stream_command(
-    _MESSAGES, arg.TABLE_FOLDER, arg.argument("totals", "folder of the carrier totals"), arg.PERIOD
-)
+@stream_command(_MESSAGES, arg.TABLE_FOLDER, arg.argument("totals", "folder of carrier totals"))
 def live_dedup(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Store each distinct report once and total them per carrier."""
-    messages = _follow(spark, args)
-    return archive.start_deduplication(messages, args.output, args.totals, run, args.period)
+    messages = _follow(stream_session(spark, state_on_disk=True), args)
+    return archive.start_deduplication(messages, args.output, args.totals, run)
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER)

@@ -6,6 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.broadcast import broadcast_if_small
 from aerotally.operators.ranking import group_minima
 from aerotally.operators.records import parse_lines
 from aerotally.operators.totals import add_up
@@ -21,11 +22,14 @@ from aerotally.plans.itineraries.legs import (
 )
 from aerotally.plans.itineraries.two_leg import pair_legs
 from aerotally.sinks.ledger import open_delivery
-from aerotally.sinks.table import Batch, Table
+from aerotally.sinks.table import Batch, Table, replacing
 from aerotally.sources.dataset import read_flights, table_path
 from aerotally.sources.files import Offer, offered_flight_files
 from aerotally.workspace import materialize, scratch_folder
 
+# The start date and stopover of the itineraries that a leg takes part in.
+_TRIPS = ["start_date", "stopover"]
+
 
 class ItineraryStore:
     """The itineraries in ``folder``, stored by ``period`` of their start, and the legs behind them.
@@ -39,13 +43,12 @@ class ItineraryStore:
         spark: SparkSession,
         folder: str,
         rules: TripRules = DEFAULT_RULES,
-        period: str = "day",
+        period: str = "month",
     ) -> None:
         self.rules = rules
-        self.legs = Table(spark, f"{folder}/legs", date_column="dep_date", settings=asdict(rules))
-        self.itineraries = Table(
-            spark, f"{folder}/itineraries", date_column="dep_date", period=period
-        )
+        layout = {"date_column": "dep_date", "period": period}
+        self.legs = Table(spark, f"{folder}/legs", settings=asdict(rules), **layout)
+        self.itineraries = Table(spark, f"{folder}/itineraries", **layout)
 
     def add_history(self, flights: DataFrame) -> None:
         """Take in the flight history. Once that is done, calls do nothing."""
@@ -59,29 +62,39 @@ class ItineraryStore:
         return count_changes(before, self.legs.read(), self.rules.gap_days)
 
     def add_flights(self, flights: DataFrame, batch: Batch) -> None:
-        """Rebuild the start dates on which one of ``flights`` beats or ties the stored leg.
+        """Pair anew the stopovers at which one of ``flights`` beats or ties the stored leg.
 
-        The legs are written last and record the batch. After a failure on the way, a repeat thus
-        starts from the same legs and comes to the same result.
+        Only their itineraries and legs are written, and no stored itinerary is read. The legs come
+        last and record the batch, so a repeat after a failure comes to the same result.
         """
         if self.legs.holds(batch):
             return
-        gap = datetime.timedelta(days=self.rules.gap_days)
         legs = materialize(best_legs(flights, self.rules))
-        changed = self._start_dates(legs)
-        days = {day for start in changed for day in (start, start + gap)}
         if self.legs.exists():
-            stored = self.legs.read_dates(days).withColumn("is_new", F.lit(False))
-            contenders = stored.unionByName(legs.withColumn("is_new", F.lit(True)))
-            winners = materialize(group_minima(contenders, SLOT, "arr_delay"))
-            legs, changed = winners.drop("is_new"), self._start_dates(winners.where("is_new"))
-        self.itineraries.replace_dates(pair_legs(legs, self.rules.gap_days), changed)
-        self.legs.replace_dates(legs, days, batch)
-
-    def _start_dates(self, legs: DataFrame) -> set[datetime.date]:
-        """The start dates that ``legs`` take part in: about a year of them at most."""
-        days_in = F.when(F.col("daypart") == MORNING, 0).otherwise(self.rules.gap_days)
-        return {day for (day,) in legs.select(F.date_sub("dep_date", days_in)).distinct().collect()}
+            legs = self._at_changed_stopovers(legs)
+        self.itineraries.record(pair_legs(legs, self.rules.gap_days), replacing(*STOPOVER))
+        self.legs.record(legs, replacing(*SLOT), batch)
+
+    def _at_changed_stopovers(self, new: DataFrame) -> DataFrame:
+        """All legs, stored or ``new``, of the stopovers where a new one is among the best."""
+        # About a year of dates at most.
+        days = {day for (day,) in new.select("dep_date").distinct().collect()}
+        gap = datetime.timedelta(days=self.rules.gap_days)
+        nearby = self.legs.read_dates({day + step * gap for day in days for step in (-1, 0, 1)})
+        new = self._with_trips(new).withColumn("is_new", F.lit(True))
+        touched = broadcast_if_small(new.select(_TRIPS).distinct())
+        stored = self._with_trips(nearby).join(touched, _TRIPS, "left_semi")
+        contenders = new.unionByName(stored.withColumn("is_new", F.lit(False)))
+        winners = materialize(group_minima(contenders, SLOT, "arr_delay"))
+        changed = winners.join(winners.where("is_new").select(_TRIPS), _TRIPS, "left_semi")
+        legs = changed.drop("is_new", *_TRIPS)
+        return materialize(add_up(legs, [name for name in legs.columns if name != "copies"]))
+
+    def _with_trips(self, legs: DataFrame) -> DataFrame:
+        is_first = F.col("daypart") == MORNING
+        start_date = F.date_sub("dep_date", F.when(is_first, 0).otherwise(self.rules.gap_days))
+        stopover = F.when(is_first, F.col("dest")).otherwise(F.col("origin"))
+        return legs.withColumns(dict(zip(_TRIPS, (start_date, stopover), strict=True)))
 
 
 def count_changes(legs_before: DataFrame, legs_after: DataFrame, gap_days: int) -> DataFrame:
@@ -115,6 +128,6 @@ def count_changes(legs_before: DataFrame, legs_after: DataFrame, gap_days: int)
 
 def refresh_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes per start date when late flight files update the stored itineraries."""
-    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"), period="month")
+    store = ItineraryStore(spark, scratch_folder(spark, "itineraries"))
     store.add_history(read_flights(spark, data_dir))
     return store.add_delivery(offered_flight_files(spark, table_path(data_dir, "flight_lines")))

@@ -7,7 +7,7 @@ batch it came from. A failed write leaves the table as it was, and a replayed ba
 
 import datetime
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,9 @@ PERIODS = {"year": len("2008"), "month": len("2008-02"), "day": len("2008-02-28"
 _UNDATED = "undated"
 _WRITE_PREFIX = "rows"
 _LANES_PER_PERIOD = 16
+# This many folders of equally many batches are rewritten as one, whose name ends in their total.
+_FOLDERS_PER_MERGE = 8
+_BATCHES_MARK = "_of_"
 
 _LabelTest = Callable[[str], bool]
 
@@ -42,6 +45,7 @@ class Table:
 
     ``keys`` identify a row for :meth:`upsert` and :meth:`add`. With a ``date_column`` the table
     is stored by ``period``, and an update reads and rewrites only the periods that it touches.
+    :meth:`record` rewrites them just once in ``fold_after`` batches.
 
     That layout is recorded, along with any ``settings`` that the rows were computed under. Opened
     with different ones, the table can be read or overwritten as a whole, but not in parts.
@@ -56,10 +60,12 @@ class Table:
         period: str = "month",
         settings: Mapping[str, int | str] | None = None,
         retention_seconds: float = 900,
+        fold_after: int = 256,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
+        self._fold_after = fold_after
         self._date_column = date_column
         self._label_length = PERIODS[period]
         self._definition = {"date_column": date_column, "period": period, **(settings or {})}
@@ -99,20 +105,45 @@ class Table:
         rows = self._read(lambda label: label in labels)
         return rows.where(_on_dates(self._date_column, dates))
 
-    def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods into which ``rows`` fall."""
-        labels = self._labels_of(rows)
-        return self._read(lambda label: label in labels)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, unless ``batch`` has been stored already."""
-        if not self.holds(batch):
+        """Add ``rows``, unless ``batch`` has been stored already.
+
+        Without a date column, an empty batch leaves no folder and small folders are merged on the
+        way, so their number grows with the logarithm of the batches.
+        """
+        if self.holds(batch):
+            return
+        if self._date_column is None:
+            before = self._log.current()
+            folders = self._extended(self._select(before, lambda label: True), rows)
+            self._commit(before, batch, schema=rows.schema.jsonValue(), folders=folders)
+        else:
+            self._fold()
             self._write(rows, keep=lambda label: True, batch=batch)
 
+    def record(self, changes: DataFrame, resolve: str, batch: Batch | None = None) -> None:
+        """Apply ``changes`` to a table with a date column, writing nothing but themselves.
+
+        ``resolve`` is Spark SQL for the current rows, from ``{stored}`` rows and the ``{changes}``
+        since, which have their order in ``_change``. Readers get its result. The first changes
+        become the table as they are.
+        """
+        if self.holds(batch):
+            return
+        before = self._log.current()
+        if not self._select(before, lambda label: True):
+            self._write(changes, batch=batch)
+            return
+        numbered = changes.withColumn("_change", F.lit(before.number).cast("bigint"))
+        pending = self._extended(before.changes, numbered)
+        self._commit(before, batch, changes=pending, resolve=resolve)
+        if sum(map(_batches_in, pending)) >= self._fold_after:
+            self._fold()
+
     def upsert(self, rows: DataFrame) -> None:
         """Let each of ``rows``, which have distinct keys, replace the stored row of its key."""
 
@@ -136,6 +167,7 @@ class Table:
         """Rewrite the periods that ``changes`` touch as ``combine(stored, changes)``."""
         if self.holds(batch):
             return
+        self._fold()
         if not self.exists():
             self._write(combine(changes.limit(0), changes), batch=batch)
         elif self._date_column is None:
@@ -146,25 +178,14 @@ class Table:
                 stored = self._read(lambda label: label in touched)
                 self._write(combine(stored, changes), lambda label: label not in touched, batch)
 
-    def replace_dates(
-        self, rows: DataFrame, dates: Collection[datetime.date], batch: Batch | None = None
-    ) -> None:
-        """Let those of ``rows`` that have one of ``dates`` replace all stored rows of these."""
-        touched = {self._label(date) for date in dates}
-        replaced = _on_dates(self._date_column, dates)
-        rows = rows.where(replaced)
-        if self._label_length != PERIODS["day"] and self.exists():
-            neighbours = self._read(lambda label: label in touched).where(~replaced)
-            rows = neighbours.unionByName(rows)
-        self._write(rows, lambda label: label not in touched, batch)
-
     def unused_folders(self) -> list[str]:
         """The data folders that superseded or failed writes have left behind."""
         found = []
         for write in self._files.names(self.path):
             if write.startswith(f"{_WRITE_PREFIX}_"):
                 found += self._period_folders(write) or [write]
-        in_use = set(self._log.current().folders)
+        version = self._log.current()
+        in_use = {*version.folders, *version.changes}
         return [f"{self.path}/{folder}" for folder in found if folder not in in_use]
 
     def _read(self, wanted: _LabelTest | None = None) -> DataFrame:
@@ -173,8 +194,39 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(version.schema)
         folders = self._select(version, wanted) if wanted else version.folders
+        stored = self._scan(schema, folders)
+        if not version.changes:
+            return stored
+        return self.spark.sql(version.resolve, stored=stored, changes=self._changes(version))
+
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(StructType.fromJson(version.schema).add("_change", "long"), version.changes)
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
 
+    def _fold(self) -> None:
+        """Rewrite the periods that recorded changes touch, if there are any."""
+        version = self._log.current()
+        if version.changes:
+            touched = self._labels_of(self._changes(version))
+            self._write(self._read(lambda label: label in touched), lambda old: old not in touched)
+
+    def _extended(self, folders: list[str], rows: DataFrame) -> list[str]:
+        """``folders`` and a new one with ``rows``, which absorbs the last ones like a carry."""
+        with cached(rows):
+            if rows.isEmpty():
+                return folders
+            kept, batches, peers = folders, 1, _FOLDERS_PER_MERGE - 1
+            while [_batches_in(folder) for folder in kept[-peers:]] == [batches] * peers:
+                kept, batches = kept[:-peers], batches * _FOLDERS_PER_MERGE
+            if batches > 1:
+                absorbed = self._scan(rows.schema, folders[len(kept) :])
+                rows = absorbed.unionByName(rows).hint("rebalance")
+            folder = f"{unique_name(_WRITE_PREFIX)}{_BATCHES_MARK}{batches}"
+            rows.write.parquet(f"{self.path}/{folder}")
+        return [*kept, folder]
+
     def _write(
         self, rows: DataFrame, keep: _LabelTest | None = None, batch: Batch | None = None
     ) -> None:
@@ -189,14 +241,17 @@ class Table:
         else:
             self._by_period(rows).write.parquet(target, partitionBy="stored_period")
             written = self._period_folders(folder)
-        version = Version(
-            number=before.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + written,
-            batches=before.batches | ({batch.writer: batch.number} if batch else {}),
-            definition=self._definition,
+        schema = rows.schema.jsonValue()
+        self._commit(before, batch, folder, schema=schema, folders=kept + written, changes=[])
+
+    def _commit(self, before: Version, batch: Batch | None, *made: str, **content: object) -> None:
+        """Switch to a version with other ``content``; ``made`` are further folders written for it."""
+        batches = before.batches | ({batch.writer: batch.number} if batch else {})
+        after = replace(
+            before, number=before.number + 1, batches=batches, definition=self._definition, **content
         )
-        self._log.commit(version, [folder, *written])
+        new = {*after.folders, *after.changes}.difference(before.folders, before.changes)
+        self._log.commit(after, [*made, *new])
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Add ``stored_period`` and gather each period's rows in a few tasks, hence a few files.
@@ -229,6 +284,23 @@ class Table:
         return {label for (label,) in rows.select(self._label_column()).distinct().collect()}
 
 
+def replacing(*keys: str) -> str:
+    """For :meth:`Table.record`: the latest change that has rows of a key replaces all of that key."""
+    key = ", ".join(keys)
+    same_key = " AND ".join(f"own.{name} = latest.{name}" for name in keys)
+    return f"""
+        WITH latest AS (SELECT {key}, max(_change) AS _change FROM {{changes}} GROUP BY ALL)
+        SELECT * FROM {{stored}} own LEFT ANTI JOIN latest ON {same_key}
+        UNION ALL
+        SELECT * EXCEPT (_change) FROM {{changes}} own
+        LEFT SEMI JOIN latest ON {same_key} AND own._change = latest._change
+    """
+
+
+def _batches_in(folder: str) -> int:
+    return int(folder.partition(_BATCHES_MARK)[2] or 1)
+
+
 def _on_dates(column: str, dates: Collection[datetime.date]) -> Column:
     """Whether ``column`` is one of ``dates``."""
     literals = ", ".join(f"DATE '{date}'" for date in sorted(dates))

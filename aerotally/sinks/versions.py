@@ -11,13 +11,18 @@ from aerotally.workspace import unique_name
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``batches`` has the number of each writer's last batch."""
+    """One state of a table. ``batches`` has the number of each writer's last batch.
+
+    ``changes`` are folders that the query ``resolve`` has yet to fold into ``folders``.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     definition: dict = field(default_factory=dict)
+    changes: list[str] = field(default_factory=list)
+    resolve: str | None = None
 
 
 class VersionLog:
@@ -49,7 +54,7 @@ class VersionLog:
 
         now = time.monotonic()
         parents = (folder.partition("/")[0] for folder in version.folders)
-        superseded = self._own.difference(version.folders, parents)
+        superseded = self._own.difference(version.folders, version.changes, parents)
         self._retired.extend((now, path) for path in superseded)
         self._own = (self._own - superseded) | {pointer, *new_folders}
         while self._retired and now - self._retired[0][0] >= self._retention_seconds:

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.operators.broadcast import broadcast_if_small
+from aerotally.functions.numbers import per_flight, sum_minutes
 from aerotally.operators.filters import has, is_complete
 from aerotally.operators.records import grade_lines, message_lines, parse_messages
 from aerotally.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from aerotally.sinks.table import Batch, Table
 from aerotally.sources.messages import follow_dataset
-from aerotally.streaming.runner import StreamRun, catch_up
+from aerotally.streaming.runner import StreamRun, catch_up, stream_session
 from aerotally.workspace import cached, scratch_folder
 
 # Of a flight's reports, the one that is highest in the first three of these is current.
 _REPORT = ("msg_time", "msg_partition", "msg_offset", "dest", "dep_delay", "arr_delay")
 
+_CURRENT_FLIGHTS = f"""
+    SELECT {", ".join(FLIGHT_KEY)}, report.*, messages FROM (
+        SELECT {", ".join(FLIGHT_KEY)},
+               max(struct({", ".join(_REPORT)})) AS report, sum(messages) AS messages
+        FROM (SELECT * FROM {{stored}} UNION ALL SELECT * EXCEPT (_change) FROM {{changes}})
+        GROUP BY ALL
+    )
+"""
+
 
 def grade_messages(messages: DataFrame) -> DataFrame:
     """Add each message's flight record and ``status``: empty, malformed, incomplete or complete."""
@@ -31,81 +40,94 @@ def grade_messages(messages: DataFrame) -> DataFrame:
 
 def start_archive(
     messages: DataFrame, output: str, quarantine: str, run: StreamRun
-) -> StreamingQuery:
-    """Append every message, decoded, to ``output``, and broken ones as sent to ``quarantine``."""
-    archive, broken = (Table(messages.sparkSession, path) for path in (output, quarantine))
-    is_broken = F.col("status").isin("empty", "malformed")
+) -> list[StreamingQuery]:
+    """Append every message, decoded, to ``output``, and broken ones as sent to ``quarantine``.
 
-    def publish(graded: DataFrame, batch: Batch) -> None:
-        with cached(graded):
-            archive.append(graded.drop("as_sent"), batch)
-            broken.append(graded.where(is_broken).select("as_sent.*", "status"), batch)
-
-    as_sent = F.when(is_broken, F.struct(*messages.columns)).alias("as_sent")
-    decoded = ("msg_partition", "msg_offset", *FLIGHT_COLUMNS, "status")
-    return run.for_each_batch(grade_messages(messages).select(*decoded, as_sent), publish)
+    Both are plain Parquet folders, each written by a query of its own.
+    """
+    graded = grade_messages(messages)
+    decoded = graded.select("msg_partition", "msg_offset", *FLIGHT_COLUMNS, "status")
+    broken = graded.where("status IN ('empty', 'malformed')").select(*messages.columns, "status")
+    return [
+        run.stage("archive").append_files(decoded, output),
+        run.stage("quarantine").append_files(broken, quarantine),
+    ]
 
 
 def start_latest_flights(
-    messages: DataFrame, output: str, run: StreamRun, period: str = "day"
+    messages: DataFrame, output: str, run: StreamRun, period: str = "month"
 ) -> StreamingQuery:
     """Keep at ``output`` each flight's latest report and the number of its messages.
 
-    The table is stored by ``period`` of ``dep_date``; a batch rewrites those it has flights in.
+    A batch only writes its own flights' latest reports. Readers get those merged with the stored
+    ones, and now and then they are folded into the ``period`` of their ``dep_date``.
     """
     table = Table(messages.sparkSession, output, date_column="dep_date", period=period)
 
-    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(new)
-            .groupBy(*FLIGHT_KEY)
-            .agg(F.max(F.struct(*_REPORT)).alias("report"), F.sum("messages").alias("messages"))
+    def publish(reports: DataFrame, batch: Batch) -> None:
+        latest = (
+            reports.groupBy(*FLIGHT_KEY)
+            .agg(F.max(F.struct(*_REPORT)).alias("report"), F.count("*").alias("messages"))
             .select(*FLIGHT_KEY, "report.*", "messages")
         )
+        table.record(latest, _CURRENT_FLIGHTS, batch)
 
-    reports = parse_messages(messages).where(has(*FLIGHT_KEY))
-    reports = reports.select(*FLIGHT_KEY, *_REPORT, F.lit(1).alias("messages"))
-    return run.for_each_batch(reports, lambda rows, batch: table.merge(rows, latest, batch))
+    identified = parse_messages(messages).where(has(*FLIGHT_KEY))
+    return run.for_each_batch(identified.select(*FLIGHT_KEY, *_REPORT), publish)
 
 
 def start_deduplication(
-    messages: DataFrame, output: str, totals_output: str, run: StreamRun, period: str = "day"
+    messages: DataFrame, output: str, totals_output: str, run: StreamRun
 ) -> StreamingQuery:
     """Append each distinct arrival report once to ``output``, and total them per carrier.
 
-    A repeat can come any time later, so the table itself is the memory. Equal messages have the
-    same ``dep_date``, and a batch is checked against the stored periods of its dates only.
+    A repeat can come any time later, so every report stays in the stream's keyed state; read
+    ``messages`` in a :func:`stream_session` with the state on disk. The state is an aggregate and
+    not ``dropDuplicates``, so that a flood of one message is reduced before the shuffle.
     """
     spark = messages.sparkSession
-    reports = Table(spark, output, date_column="dep_date", period=period)
-    totals = Table(spark, totals_output, ["carrier"])
-    report = ["msg_value", "dep_date", "carrier", "arr_delay"]
-
-    def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.groupBy(*report).agg(F.count("*").alias("messages"))) as distinct:
-            with cached(_not_yet_in(reports, distinct)) as new:
-                # Totals go first: a replay can only tell the new reports until they are stored.
-                sent = distinct.select("carrier", "messages")
-                counted = new.selectExpr("carrier", "1 AS reports", "arr_delay AS total_arr_delay")
-                totals.add(sent.unionByName(counted, allowMissingColumns=True), batch)
-                reports.append(new.select(*report), batch)
-
-    arrivals = parse_messages(messages).where(has("carrier", "arr_delay"))
-    return run.for_each_batch(arrivals.select(*report), publish)
+    reports, totals = Table(spark, output), Table(spark, totals_output)
+
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        sums = F.max("messages"), F.sum("reports"), sum_minutes("total_arr_delay")
+        return stored.unionByName(new).groupBy("carrier").agg(*sums).toDF(*new.columns)
+
+    def publish(changed: DataFrame, batch: Batch) -> None:
+        with cached(changed):
+            # Spark only saves the state of a batch that was computed, also of a repeated one.
+            changed.count()
+            new = changed.where("report IS NOT NULL AND is_new").select("carrier", "report.*")
+            sent = changed.where("report IS NULL").select("carrier", "messages")
+            counted = new.selectExpr("carrier", "1 AS reports", "arr_delay AS total_arr_delay")
+            totals.merge(sent.unionByName(counted, allowMissingColumns=True), added, batch)
+            reports.append(new, batch)
+
+    # Each message counts for its report and, under a null report, for its carrier.
+    both = F.explode(F.array(F.struct("msg_value", "dep_date", "arr_delay"), F.lit(None)))
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
+    sightings = (
+        parse_messages(messages)
+        .where(has("carrier", "arr_delay"))
+        .select("carrier", both.alias("report"), F.current_timestamp().alias("batch_time"))
+        .groupBy("carrier", "report")
+        .agg(F.count("*").alias("messages"), in_one_batch.alias("is_new"))
+    )
+    return run.for_each_batch(sightings, publish, "update")
 
 
 def stream_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed archive of the whole message log, with each message graded."""
     output, quarantine = scratch_folder(spark, "archive"), scratch_folder(spark, "quarantine")
     messages = follow_dataset(spark, data_dir)
-    start_archive(messages, output, quarantine, catch_up(spark)).awaitTermination()
-    return Table(spark, output).read()
+    for query in start_archive(messages, output, quarantine, catch_up(spark)):
+        query.awaitTermination()
+    return spark.read.parquet(output)
 
 
 def stream_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per flight of the message log, where corrections replace earlier reports."""
     messages, output = follow_dataset(spark, data_dir), scratch_folder(spark, "latest_flights")
-    start_latest_flights(messages, output, catch_up(spark), period="month").awaitTermination()
+    start_latest_flights(messages, output, catch_up(spark)).awaitTermination()
     current = Table(spark, output).read()
     return current.select(*FLIGHT_KEY, "dest", "dep_delay", "arr_delay", "msg_time", "messages")
 
@@ -113,16 +135,7 @@ def stream_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's mean arrival delay with every report counted once, however often it came."""
     output, totals = scratch_folder(spark, "reports"), scratch_folder(spark, "carrier_totals")
-    messages, run = follow_dataset(spark, data_dir), catch_up(spark)
-    start_deduplication(messages, output, totals, run, period="month").awaitTermination()
-    mean = (F.col("total_arr_delay") / F.col("reports")).alias("mean_arr_delay")
+    messages = follow_dataset(stream_session(spark, state_on_disk=True), data_dir)
+    start_deduplication(messages, output, totals, catch_up(spark)).awaitTermination()
+    mean = per_flight("total_arr_delay", "reports").alias("mean_arr_delay")
     return Table(spark, totals).read().select("carrier", "messages", "reports", mean)
-
-
-def _not_yet_in(reports: Table, candidates: DataFrame) -> DataFrame:
-    """The candidates with a new ``msg_value``. For a small batch, the table is not shuffled."""
-    if not reports.exists():
-        return candidates
-    values = broadcast_if_small(candidates.select("msg_value"))
-    repeated = reports.read_alongside(candidates).join(values, "msg_value", "left_semi")
-    return candidates.join(repeated, "msg_value", "left_anti")

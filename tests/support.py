@@ -2,7 +2,8 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,6 +84,18 @@ def read_lines(folder: Path) -> list[str]:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
+@contextmanager
+def unreadable(folder: Path) -> Iterator[None]:
+    """Corrupt the Parquet files below ``folder`` on purpose, to show that a block leaves them be."""
+    stored = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
+    assert stored
+    for file in stored:
+        file.write_bytes(b"made-up garbage")
+    yield
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+
 def raw_line(fields: Sequence[str], width: int = 44) -> str:
     """A wide CSV line with the ten ``fields``, and a quoted comma in every unused column."""
     cells = ['"Springfield, ""East"""'] * width

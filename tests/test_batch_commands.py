@@ -22,6 +22,7 @@ from tests.support import (
     raw_line,
     read_lines,
     rows,
+    unreadable,
     write_lines,
     write_raw_file,
     write_table,
@@ -120,13 +121,9 @@ def test_files_of_one_name_both_load_without_reading_what_was_loaded(spark, cli,
     write_lines(tmp_path / "a" / "part-0", FLIGHT_LINES[:4])
     write_lines(tmp_path / "b" / "part-0", FLIGHT_LINES[4:])
     cli("load", tmp_path / "a", tmp_path / "tables", "--table", table)
-    stored = {file: file.read_bytes() for file in tmp_path.glob("tables/flights/**/*.parquet")}
-    for file in stored:
-        file.write_bytes(b"unreadable for now")
-    for folder in "bab":
-        cli("load", tmp_path / folder, tmp_path / "tables", "--table", table)
-    for file, content in stored.items():
-        file.write_bytes(content)
+    with unreadable(tmp_path / "tables" / "flights"):
+        for folder in "bab":
+            cli("load", tmp_path / folder, tmp_path / "tables", "--table", table)
     assert_same_rows(spark.table(table).select(*FLIGHT_COLUMNS), flights_of(spark, FLIGHT_LINES))
 
 
@@ -233,7 +230,7 @@ def test_raw_files_to_itineraries_twice_and_then_under_other_rules(spark, cli, r
     assert find_itineraries(spark.table(table), TripRules(year=2009)).isEmpty()
 
 
-def test_refresh_equals_a_rebuild_and_rewrites_only_changed_dates(spark, cli, tmp_path, capsys):
+def test_refresh_equals_a_rebuild_and_writes_only_changed_stopovers(spark, cli, tmp_path, capsys):
     june = [
         "7,2008-06-01,AA,40,CMI,ORD,0700,0.00,0800,0.00",
         "2,2008-06-03,AA,41,ORD,LAX,1700,0.00,1900,0.00",
@@ -252,7 +249,9 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_changed_dates(spark, cli, tm
     cli(*command)
     files_after = set(stored.read().inputFiles())
     assert "|2008-02-28|4|6|4|2|" in capsys.readouterr().out.replace(" ", "")
-    assert ["2008-06-01" in file for file in files_before & files_after] == [True]
+    assert files_before < files_after
+    written = spark.read.parquet(*(files_after - files_before))
+    assert rows(written.select("dep_date", "via")) == [(START, "ORD")] * 6
 
     cli(*command)
     with pytest.raises(ValueError, match="'cutoff': 1200"):

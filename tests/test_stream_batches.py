@@ -25,7 +25,15 @@ from aerotally.streaming.leaderboards import start_airport_leaderboard, start_ca
 from aerotally.streaming.runner import StreamRun, stream_session
 from aerotally.streaming.scoring import start_online_model
 from aerotally.streaming.serving import start_route_delays
-from tests.support import FLIGHT_LINES, NOON, MessageLog, rows, write_lines, write_raw_file
+from tests.support import (
+    FLIGHT_LINES,
+    NOON,
+    MessageLog,
+    rows,
+    unreadable,
+    write_lines,
+    write_raw_file,
+)
 
 LATE_DEPARTURE = "6,2008-03-01,UA,21,ORD,LAX,1800,20.00,2100,40.00"
 
@@ -106,6 +114,27 @@ def test_an_itinerary_is_withdrawn_when_its_leg_is_beaten(spark, log, run, out):
         assert rows(store.itineraries.read().select("leg1_flight_num")) == first_legs
 
 
+@pytest.mark.parametrize(
+    ("command", "outputs", "table", "stored_rows"),
+    [
+        ("live-itineraries", ["out"], "out/itineraries", 6),
+        ("live-latest", ["out"], "out", 12),
+        ("live-dedup", ["out", "totals"], "out", 10),
+    ],
+)
+def test_a_late_batch_neither_reads_nor_rewrites_the_stored_rows(
+    spark, cli, log, run, tmp_path, command, outputs, table, stored_rows
+):
+    folders = [tmp_path / name for name in outputs]
+    arguments = (command, log.path, *folders, "--checkpoint", run.checkpoint, "--until-caught-up")
+    log.send(FLIGHT_LINES[1:])
+    cli(*arguments)
+    with unreadable(tmp_path / table):
+        log.send(FLIGHT_LINES[:2])
+        cli(*arguments)
+    assert len(rows(Table(spark, str(tmp_path / table)).read())) == stored_rows
+
+
 def test_a_late_report_joins_two_bursts_across_a_month_end(spark, log, run, out):
     midnight = dt.datetime(2008, 3, 1, tzinfo=dt.UTC)
     for minutes, sizes in (([-60, 60], [(1,), (1,)]), ([0], [(3,)])):

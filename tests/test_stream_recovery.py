@@ -154,9 +154,9 @@ def check_raw_route_delays(drill, source, deliver):
 
 def test_archive_and_quarantine(drill):
     drill.run("live-archive", drill.inbox, drill.out, drill.side)
-    drill.expect(drill.table(drill.out), "${stream_decode_messages}")
+    drill.expect(drill.spark.read.parquet(str(drill.out)), "${stream_decode_messages}")
     drill.expect(
-        drill.table(drill.side),
+        drill.spark.read.parquet(str(drill.side)),
         """SELECT flight_messages.*, status FROM flight_messages
            JOIN (${stream_decode_messages}) USING (msg_partition, msg_offset)
            WHERE status IN ('empty', 'malformed')""",

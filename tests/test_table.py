@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aerotally.sinks.ledger import open_delivery
-from aerotally.sinks.table import Batch, Table
+from aerotally.sinks.table import Batch, Table, replacing
 from aerotally.sources.files import Offer
 from tests.support import frame, rows
 
@@ -67,9 +67,32 @@ def test_a_date_range_opens_only_its_periods(monthly):
     assert len(january.inputFiles()) == 1
 
 
-def test_replacing_dates_keeps_their_neighbours_and_can_empty_them(spark, monthly):
-    monthly.replace_dates(dated(spark, (JANUARY, 7), (LATE_JANUARY, 8)), {JANUARY, MARCH})
-    assert rows(monthly.read()) == [(None, 4), (JANUARY, 7), (LATE_JANUARY, 2)]
+def test_recorded_changes_show_at_once_and_are_folded_in_later(spark, monthly):
+    table = Table(spark, monthly.path, date_column="day", fold_after=3)
+    stored = set(table.read().inputFiles())
+    table.record(dated(spark, (JANUARY, 7), (JANUARY, 7)), replacing("day"), Batch("job", 0))
+    table.record(dated(spark, (MARCH, 0)), replacing("day"), Batch("job", 0))
+    table.record(dated(spark, (JANUARY, 8)), replacing("day"), Batch("job", 1))
+    current = Table(spark, table.path).read()
+    assert rows(current) == [(None, 4), (JANUARY, 8), (LATE_JANUARY, 2), (MARCH, 3)]
+    assert stored < set(current.inputFiles())
+
+    table.record(dated(spark, (LATE_JANUARY, 9)), replacing("day"), Batch("job", 2))
+    assert rows(table.read()) == [(None, 4), (JANUARY, 8), (LATE_JANUARY, 9), (MARCH, 3)]
+    rewritten = stored ^ set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in rewritten} == {"stored_period=2008-01"}
+
+
+def test_many_appends_leave_few_folders_and_empty_ones_none(spark, tmp_path):
+    table = Table(spark, str(tmp_path), retention_seconds=0)
+    table.append(dated(spark), Batch("job", 0))
+    assert table.read().isEmpty()
+    assert not list(tmp_path.glob("rows_*"))
+    for number in range(1, 18):
+        table.append(dated(spark, (MARCH, number)), Batch("job", number))
+    assert rows(table.read()) == [(MARCH, number) for number in range(1, 18)]
+    assert len(list(tmp_path.glob("rows_*"))) == 3
+    assert len(list(tmp_path.glob("_versions/*.json"))) == 1
 
 
 def test_a_table_cannot_be_updated_under_another_layout(spark, monthly):
