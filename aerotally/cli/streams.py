@@ -216,12 +216,15 @@ def live_daily(spark: SparkSession, args: Namespace, run: StreamRun) -> Streamin
 @stream_command(
     _MESSAGES,
     _APPENDED,
+    arg.argument("doubtful", "folder of the messages whose time stamp is not believed"),
     arg.argument("--grace-minutes", "how long an hour stays open", type=int, default=120),
+    arg.argument("--trusted-days", "how long after its flight a stamp may be", type=int, default=3),
 )
-def live_closed_hours(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
+def live_closed_hours(spark: SparkSession, args: Namespace, run: StreamRun) -> list[StreamingQuery]:
     """Append each airport's hourly departure delay once the hour is over."""
-    messages = _follow(spark, args)
-    return airport_activity.start_closed_hours(messages, args.output, run, args.grace_minutes)
+    return airport_activity.start_closed_hours(
+        _follow(spark, args), args.output, args.doubtful, run, args.grace_minutes, args.trusted_days
+    )
 
 
 @stream_command(_MESSAGES, arg.TABLE_FOLDER)

@@ -14,6 +14,7 @@ from aerotally.schema import LATE_MINUTES
 from aerotally.sinks.table import Batch, Table
 from aerotally.sources.messages import follow_dataset
 from aerotally.streaming.runner import StreamRun, catch_up
+from aerotally.streaming.stragglers import report_stragglers
 from aerotally.workspace import cached, scratch_folder
 
 
@@ -70,15 +71,30 @@ def start_daily_delays(
 
 
 def start_closed_hours(
-    messages: DataFrame, output: str, run: StreamRun, grace_minutes: int = 120
-) -> StreamingQuery:
+    messages: DataFrame,
+    output: str,
+    doubtful_output: str,
+    run: StreamRun,
+    grace_minutes: int = 120,
+    trusted_days: int = 3,
+) -> list[StreamingQuery]:
     """Append each airport's hourly departure delay to ``output`` once, when the hour is over.
 
     An hour is over when a departure is reported ``grace_minutes`` after its end. Reports for it
-    that come later still are dropped, so the state only ever holds the few open hours.
+    that come later still are dropped, so the state only ever holds the few open hours. Each
+    batch that drops any says so in the log.
+
+    One time stamp far ahead would close all hours up to it. So a stamp is only believed if it is
+    not in the future and at most ``trusted_days`` after its flight's date. A second query appends
+    the other departures, as sent, to ``doubtful_output``.
     """
+    departures = reported_departures(messages)
+    soon_after = F.date_diff(utc_date("msg_time"), "dep_date") <= trusted_days
+    # The allowance covers senders whose clocks run a little fast.
+    latest = F.current_timestamp() + F.make_dt_interval(mins=F.lit(grace_minutes))
+    believed = (soon_after & (F.col("msg_time") <= latest)).eqNullSafe(True)
     hours = (
-        reported_departures(messages)
+        departures.where(believed)
         .select("msg_time", "airport", "dep_delay")
         .withWatermark("msg_time", f"{grace_minutes} minutes")
         .groupBy(F.window("msg_time", "1 hour"), "airport")
@@ -90,7 +106,10 @@ def start_closed_hours(
         .select(F.col("window.start").alias("hour_start"), "*")
         .drop("window")
     )
-    return run.append_files(hours, output)
+    closing = run.stage("hours").append_files(hours, output)
+    report_stragglers(messages.sparkSession, closing)
+    doubtful = departures.where(~believed).select(*messages.columns)
+    return [closing, run.stage("doubtful").append_files(doubtful, doubtful_output)]
 
 
 def start_delay_percentiles(messages: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
@@ -120,7 +139,9 @@ def stream_daily_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's departure delay for every hour that the message log has closed."""
     messages, output = follow_dataset(spark, data_dir), scratch_folder(spark, "closed_hours")
-    start_closed_hours(messages, output, catch_up(spark)).awaitTermination()
+    doubtful = scratch_folder(spark, "doubtful")
+    for query in start_closed_hours(messages, output, doubtful, catch_up(spark)):
+        query.awaitTermination()
     return spark.read.parquet(output)
 
 

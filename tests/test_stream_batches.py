@@ -143,17 +143,33 @@ def test_a_late_report_joins_two_bursts_across_a_month_end(spark, log, run, out)
         assert rows(read_bursts(spark, out).select("flights")) == sizes
 
 
-def test_a_closed_hour_is_emitted_once_and_forgotten(spark, log, run, out):
+def close_hours(spark, log, run, out):
+    queries = start_closed_hours(follow_log(spark, log.path), out, f"{out}_doubtful", run)
+    for query in queries:
+        query.awaitTermination()
+    return queries[0]
+
+
+def test_a_stamp_far_ahead_is_set_aside_and_costs_no_punctual_message(spark, log, run, out):
+    next_year = 365 * 24 * 60
+    for minutes in ([next_year], [10, 20, 200]):
+        log.send([LATE_DEPARTURE] * len(minutes), minutes_after(NOON, *minutes))
+        close_hours(spark, log, run, out)
+    assert rows(spark.read.parquet(out)) == [(NOON, "ORD", 2, 2, 20.0)]
+    assert rows(spark.read.parquet(f"{out}_doubtful").select("msg_offset")) == [(0,)]
+
+
+def test_a_closed_hour_is_emitted_once_and_forgotten(spark, log, run, out, caplog):
     within_grace, straggler = 20, 30
     for minutes in ([10, 170], [within_grace, 181], [straggler, 600]):
         log.send([LATE_DEPARTURE] * len(minutes), minutes_after(NOON, *minutes))
-        query = start_closed_hours(follow_log(spark, log.path), out, run)
-        query.awaitTermination()
+        query = close_hours(spark, log, run, out)
     assert rows(spark.read.parquet(out)) == [
         (hour, "ORD", flights, flights, 20.0)
         for hour, flights in zip(minutes_after(NOON, 0, 120, 180), [2, 1, 1], strict=True)
     ]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert "dropped 1 rows behind the watermark" in caplog.text
 
 
 def test_the_online_model_scores_a_batch_before_it_learns_from_it(spark, log, run, out, tmp_path):
