@@ -2,53 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.operators.multisets import count_copies
+from aerotally.workspace import materialize
 
 
-def join_next(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], details: Column
-) -> DataFrame:
+def join_next(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each probe the first event of its key with a strictly later ``minute``.
 
-    Both sides have the non-null ``keys`` and a whole number ``minute``. The result has the distinct
+    ``timeline`` has the non-null ``keys`` and a whole number ``minute``. Its rows with ``details``
+    are events, whose further columns are null; the others are probes. The result has the distinct
     probes with their ``copies``, and ``next_minute`` and ``next_details``, which are null if no
     event follows. Of simultaneous events, the one with the lowest ``details`` is taken.
 
-    The events of a key and hour are reduced on the map side to one number, with a bit for each
-    minute. The search therefore runs over one row per hour however busy a key is, and both joins
-    give each probe a single partner.
+    The timeline is read once and reduced on the map side to one event per key and minute. The
+    search then runs over one row per hour however busy a key is, and each probe has one partner.
     """
-    hour = ["_hour", *keys]
-    hour_number = F.floor(F.col("minute") / 60).alias("_hour")
-    own_bit = F.expr("shiftleft(1L, int(pmod(minute, 60)))")
+    probe = [name for name in timeline.columns if name != "details"]
+    reduced = materialize(
+        timeline.groupBy(*probe, F.isnull("details").alias("_is_probe")).agg(
+            F.count("*").alias("copies"), F.min("details").alias("details")
+        )
+    ).withColumn("_hour", F.floor(F.col("minute") / 60))
 
+    hour = ["_hour", *keys]
+    event = F.when(~F.col("_is_probe"), F.struct("minute", "details"))
     later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
     later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
     hours = (
-        events.select(hour_number, *keys, own_bit.alias("_bits"))
-        .unionByName(probes.select(hour_number, *keys, F.lit(0).alias("_bits")))
-        .groupBy(*hour)
-        .agg(F.bit_or("_bits").alias("_bits"))
-        .withColumn("_after_hour", F.min(_first_minute(F.col("_bits"))).over(later_hours))
+        reduced.groupBy(*hour)
+        .agg(F.sort_array(F.collect_list(event)).alias("_events"))
+        .withColumn("_after_hour", F.min(F.get("_events", 0)).over(later_hours))
     )
-    later_bits = F.col("_bits").bitwiseAND(F.bitwise_not(2 * own_bit - 1))
-    next_minute = F.coalesce(_first_minute(later_bits), "_after_hour").alias("next_minute")
-
-    distinct = count_copies(probes)
-    by_minute = events.groupBy(F.col("minute").alias("next_minute"), *keys)
+    within_hour = F.filter("_events", lambda other: other["minute"] > F.col("minute"))
+    following = F.coalesce(F.get(within_hour, 0), "_after_hour")
     return (
-        distinct.select("*", hour_number)
+        reduced.where("_is_probe")
         .join(hours, hour)
-        .select(*distinct.columns, next_minute)
-        .join(by_minute.agg(F.min(details).alias("next_details")), ["next_minute", *keys], "left")
-        .select(*distinct.columns, "next_minute", "next_details")
+        .select(*probe, "copies", following.alias("_next"))
+        .select(*probe, "copies", "_next.*")
+        .toDF(*probe, "copies", "next_minute", "next_details")
     )
-
-
-def _first_minute(bits: Column) -> Column:
-    """The minute that the lowest set bit stands for in the row's hour; null if none is set."""
-    trailing_zeros = F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1))
-    return F.when(bits != 0, F.col("_hour") * 60 + trailing_zeros)

@@ -29,14 +29,11 @@ def tightest_connections(
     keys = ["airport", "carrier"]
     # The search starts after the last minute that is still too early for a connection.
     too_short = shortest - 1
-    arrivals = used.select(
-        F.col("dest").alias("airport"),
-        "carrier",
-        (epoch_minute(landing_minute()) + too_short).alias("minute"),
-        "arr_delay",
-    )
-    departures = used.withColumns({"airport": F.col("origin"), "minute": _scheduled_departure()})
-    connections = join_next(arrivals, departures, keys, -F.col("dep_delay"))
+    arrival = F.col("dest"), epoch_minute(landing_minute()) + too_short, F.col("arr_delay")
+    departure = F.col("origin"), _scheduled_departure(), F.lit(None)
+    both_ends = F.stack(F.lit(2), *arrival, F.lit(None), *departure, -F.col("dep_delay"))
+    timeline = used.select("carrier", both_ends.alias("airport", "minute", "arr_delay", "details"))
+    connections = join_next(timeline, keys)
 
     copies = F.col("copies")
     layover = F.col("next_minute") - F.col("minute") + too_short
@@ -57,12 +54,12 @@ def replacement_flights(flights: DataFrame) -> DataFrame:
     """Each cancelled flight with the next flight that did leave on its route, and the wait."""
     flight = ["dep_date", "carrier", "flight_num", *ROUTE, "dep_time"]
     scheduled = flights.where(has(*flight) & is_valid_clock("dep_time"))
-    scheduled = scheduled.withColumn("minute", _scheduled_departure())
-    cancelled = scheduled.where(finite("dep_delay").isNull()).select(*flight, "minute")
-    flown = scheduled.where(has("dep_delay"))
-    replaced = join_next(cancelled, flown, ROUTE, F.struct("carrier", "flight_num"))
+    departed = F.when(has("dep_delay"), F.struct("carrier", "flight_num"))
+    cancelled = F.when(finite("dep_delay").isNull(), F.struct(*flight))
+    timeline = scheduled.select(*ROUTE, _scheduled_departure(), cancelled, departed)
+    replaced = join_next(timeline.toDF(*ROUTE, "minute", "flight", "details"), ROUTE)
     return expand_copies(replaced).select(
-        *flight,
+        "flight.*",
         F.col("next_details.carrier").alias("next_carrier"),
         F.col("next_details.flight_num").alias("next_flight_num"),
         (F.col("next_minute") - F.col("minute")).alias("wait_minutes"),

@@ -112,12 +112,8 @@ def test_join_next_finds_the_first_later_event(spark, rng):
         (key, at, *min(((m, d) for k, m, d in events if k == key and m > at), default=(None, None)))
         for key, at in probes
     ]
-    joined = join_next(
-        frame(spark, probes, "k string, minute bigint"),
-        frame(spark, events, "k string, minute bigint, d int"),
-        ["k"],
-        F.col("d"),
-    )
+    timeline = events + [(*probe, None) for probe in probes]
+    joined = join_next(frame(spark, timeline, "k string, minute bigint, details int"), ["k"])
     assert rows(expand_copies(joined)) == expected
 
 

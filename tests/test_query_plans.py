@@ -12,6 +12,7 @@ from aerotally.reports import REPORTS
 from aerotally.schema import CARRIERS
 from aerotally.sources.dataset import read_flights, table_path
 from aerotally.sources.files import read_flight_lines, read_raw_fields
+from aerotally.workspace import materialize
 from tests.support import plan_of
 
 
@@ -61,3 +62,16 @@ def test_flights_are_scanned_once_and_aggregated_before_the_first_shuffle(spark,
     assert plan.count("FileScan") == 1
     assert "partial_" in plan.rpartition("Exchange")[2]
     assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["missed_connections", "cancelled_flight_waits"])
+def test_the_next_flight_is_found_from_one_scan(spark, messy_data, monkeypatch, name):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("aerotally.operators.as_of.materialize", recorded)
+    plans.append(plan_of(REPORTS[name](spark, messy_data)))
+    assert [plan.count("FileScan") for plan in plans] == [1, 0]
