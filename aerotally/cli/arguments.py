@@ -43,6 +43,10 @@ def argument(name: str, meaning: str, **options: object) -> Argument:
     return lambda parser: parser.add_argument(name, help=meaning, **options)
 
 
+def together(*arguments: Argument) -> Argument:
+    return lambda parser: [add(parser) for add in arguments]
+
+
 def positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text} is not at least 1")
