@@ -14,6 +14,7 @@ from aerotally.plans.ingest.exporting import export_flights
 from aerotally.plans.ingest.loading import load_files
 from aerotally.plans.ingest.sampling import write_carrier_sample
 from aerotally.plans.itineraries.legs import store_daily_legs
+from aerotally.plans.itineraries.requests import answer_requests
 from aerotally.plans.itineraries.two_leg import build_from_raw_files, store_itineraries
 from aerotally.plans.itineraries.upkeep import ItineraryStore
 from aerotally.plans.quality.validation import split_valid
@@ -21,6 +22,7 @@ from aerotally.plans.rankings.by_airport import rank_files
 from aerotally.plans.rankings.dumps import apply_dumps, write_insert_script
 from aerotally.plans.rankings.publishing import publish_raw_files
 from aerotally.plans.routes.monthly_totals import MonthlyRouteTotals
+from aerotally.plans.routes.timetable import store_timetable
 from aerotally.sinks.serving import open_store
 from aerotally.sinks.table import Table
 from aerotally.sources.files import offered_flight_files, read_placed_lines
@@ -134,6 +136,24 @@ def refresh_itineraries(spark: SparkSession, args: Namespace) -> None:
     changes.where("added + removed > 0").orderBy("dep_date").show(_DAYS_IN_A_YEAR)
 
 
+@command(
+    arg.argument("requests", "Parquet table of request_id, start_date, origin, via and dest"),
+    arg.FLIGHTS,
+    arg.TABLE_FOLDER,
+    *arg.TRIP_RULES,
+)
+def answer_trips(spark: SparkSession, args: Namespace) -> None:
+    """Store the best flights for each requested two-leg trip."""
+    requests, flights = spark.read.parquet(args.requests), arg.flight_table(spark, args)
+    Table(spark, args.output).overwrite(answer_requests(requests, flights, arg.trip_rules(args)))
+
+
+@command(arg.FLIGHTS, arg.TABLE_FOLDER)
+def timetable(spark: SparkSession, args: Namespace) -> None:
+    """Store the seasons and weekdays of every service."""
+    store_timetable(arg.flight_table(spark, args), args.output)
+
+
 @command(arg.FLIGHTS, arg.TABLE_FOLDER, arg.CUTOFF)
 def daily_legs(spark: SparkSession, args: Namespace) -> None:
     """Store the best morning and afternoon flights of every route and day."""

@@ -1,6 +1,7 @@
 """The legs that itineraries are made of: each route's best morning and afternoon flights."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -47,12 +48,12 @@ def leg_candidates(flights: DataFrame, cutoff: int) -> DataFrame:
     return flights.where(usable).withColumn("daypart", daypart)
 
 
-def best_legs(flights: DataFrame, rules: TripRules) -> DataFrame:
-    """The flights that tie for each slot's lowest arrival delay, with their ``copies``."""
+def best_legs(
+    flights: DataFrame, rules: TripRules, details: Sequence[str] = ("carrier", "flight_num")
+) -> DataFrame:
+    """The ``details`` and ``copies`` of the flights that tie for a slot's lowest arrival delay."""
     candidates = leg_candidates(in_year(flights, rules.year), rules.cutoff)
-    return group_minima(
-        candidates.select(*SLOT, "carrier", "flight_num", "arr_delay"), SLOT, "arr_delay"
-    )
+    return group_minima(candidates.select(*SLOT, *details, "arr_delay"), SLOT, "arr_delay")
 
 
 def best_delays(flights: DataFrame, rules: TripRules) -> DataFrame:

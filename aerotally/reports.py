@@ -20,6 +20,7 @@ from aerotally.plans.ingest.loading import load_flights_table
 from aerotally.plans.ingest.sampling import sampled_carrier_delay, trial_flight_subset
 from aerotally.plans.itineraries.connections import cancelled_flight_waits, missed_connections
 from aerotally.plans.itineraries.legs import best_daily_legs
+from aerotally.plans.itineraries.requests import answer_trip_requests
 from aerotally.plans.itineraries.stopovers import (
     approx_two_leg_reach,
     best_stopover,
@@ -37,6 +38,7 @@ from aerotally.plans.quality.deliveries import (
 )
 from aerotally.plans.quality.validation import repeated_flights, validate_flights
 from aerotally.plans.rankings.audits import rank_store_audit, rank_text_losses
+from aerotally.plans.rankings.backtest import backtest_rankings
 from aerotally.plans.rankings.by_airport import (
     best_times_by_airport,
     carriers_by_airport,
@@ -68,6 +70,7 @@ from aerotally.plans.routes.delays import (
     route_rolling_delay,
 )
 from aerotally.plans.routes.monthly_totals import merge_route_totals
+from aerotally.plans.routes.timetable import rebuild_timetable
 from aerotally.streaming.airport_activity import (
     stream_approx_delay_percentiles,
     stream_closed_hour_delays,
@@ -112,9 +115,11 @@ _REPORTS = (
     airport_profile,
     airport_traffic,
     airport_traffic_growth,
+    answer_trip_requests,
     approx_distinct_services,
     approx_route_delay_percentiles,
     approx_two_leg_reach,
+    backtest_rankings,
     best_daily_legs,
     best_stopover,
     best_times_by_airport,
@@ -152,6 +157,7 @@ _REPORTS = (
     raw_file_quality,
     raw_to_itineraries,
     raw_to_rank_tables,
+    rebuild_timetable,
     refresh_itineraries,
     repeated_flights,
     report_lag_profile,

@@ -12,6 +12,7 @@ SCHEMAS = {
     "ontime_raw": LINE_TABLE_SCHEMA,
     "flight_lines": LINE_TABLE_SCHEMA,
     "flight_messages": MESSAGE_SCHEMA,
+    "trip_requests": "request_id bigint, start_date date, origin string, via string, dest string",
     "carrier_rank_dumps": _DUMP_SCHEMA,
     "destination_rank_dumps": _DUMP_SCHEMA,
     "stored_carrier_ranks": "airport string, carrier_rank array<string>",

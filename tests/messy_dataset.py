@@ -51,6 +51,10 @@ def write_messy_dataset(folder: Path, seed: int = 1) -> str:
             ("OLD", "QXH", Decimal("-1.2345")),
             ("OLD", "NUL", None),
         ],
+        trip_requests=[
+            (2**32 + n, rng.choice([*_DATES, None]), *rng.choices([*_AIRPORTS, None], k=3))
+            for n in range(600)
+        ],
     )
 
 

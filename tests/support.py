@@ -47,6 +47,8 @@ _TABLES = {
         "msg_key": pa.binary(),
         "msg_value": pa.binary(),
     },
+    "trip_requests": {"request_id": pa.int64(), "start_date": pa.date32()}
+    | dict.fromkeys(["origin", "via", "dest"], pa.utf8()),
     "carrier_rank_dumps": _DUMPS,
     "destination_rank_dumps": _DUMPS,
     "stored_carrier_ranks": {"airport": pa.utf8(), "carrier_rank": pa.list_(pa.utf8())},
