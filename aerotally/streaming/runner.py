@@ -68,20 +68,6 @@ class StreamRun:
         values = lines.selectExpr("line AS value")
         return self._start(values.writeStream.format("kafka").options(**options))
 
-    @contextmanager
-    def small_state(self, spark: SparkSession) -> Iterator[None]:
-        """Give the queries started in this block at most ``state_partitions`` state stores.
-
-        A query keeps the session's shuffle partitions for life, and each one writes a file per
-        batch. Thousands suit a shuffle of flights, but not the totals of a few thousand routes.
-        """
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), self.state_partitions))
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
