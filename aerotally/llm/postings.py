@@ -84,12 +84,12 @@ class Segment:
     def next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Where each term is first found from ``earliest`` on; far beyond the end if nowhere."""
         base = terms << _LOW_BITS
-        return self._keys[np.searchsorted(self._keys, base + earliest)] - base
+        return self._keys[np.searchsorted(self._keys[:-1], base + earliest)] - base
 
     def previous_position(self, terms: np.ndarray, latest: np.ndarray) -> np.ndarray:
         """Where each term is last found up to ``latest``; far below zero if nowhere."""
         base = terms << _LOW_BITS
-        return self._keys[np.searchsorted(self._keys, base + latest, "right") - 1] - base
+        return self._keys[np.searchsorted(self._keys[1:], base + latest, "right")] - base
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The place of the text that holds each position."""
