@@ -211,7 +211,8 @@ class Email(Format):
 
     kind = "email"
     _LOCAL = r"[\p{L}\p{N}._%+-]"
-    pattern = rf"(?<!{_LOCAL}){_LOCAL}{{1,256}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2}}"
+    _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}"
+    pattern = rf"(?<!{_LOCAL}){_LOCAL}{{1,256}}+@{_DOMAIN}"
     _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
     _ALPHABETS = (
         string.digits,
