@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from aerotally.cli.streams import run_until_stopped
 from aerotally.operators.records import message_lines
 from aerotally.plans.itineraries.upkeep import ItineraryStore
+from aerotally.plans.rankings.by_airport import rank_by_airport
+from aerotally.schema import CARRIERS
 from aerotally.sinks.leaderboard import Leaderboard
 from aerotally.sinks.serving import ParquetStore
 from aerotally.sinks.table import Table
@@ -24,11 +26,12 @@ from aerotally.streaming.itineraries import start_itineraries
 from aerotally.streaming.leaderboards import start_airport_leaderboard, start_carrier_leaderboard
 from aerotally.streaming.runner import StreamRun, stream_session
 from aerotally.streaming.scoring import start_online_model
-from aerotally.streaming.serving import start_route_delays
+from aerotally.streaming.serving import start_airport_lists, start_route_delays
 from tests.support import (
     FLIGHT_LINES,
     NOON,
     MessageLog,
+    flights_of,
     rows,
     unreadable,
     write_lines,
@@ -74,6 +77,20 @@ def test_carrier_lines_have_a_banner_and_six_decimals(spark, log, run, out, caps
     assert capsys.readouterr().out == "======\nAA: -8.166667\nUA: 2.333333\nDL: 9.000000\n"
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_equal_fractional_means_tie_in_any_order_and_split(spark, log, run, out, order):
+    delays = {"AA": ["0.10", "0.20", "0.30"], "BB": ["0.30", "0.20", "0.10"], "CC": ["0.20"]}
+    lines = [f"4,2008-02-28,{c},1,CMI,ORD,0700,{d},0800,0" for c in delays for d in delays[c]][::order]
+    expected = [("CMI", ["AA", "BB", "CC"])]
+    for flights in (flights_of(spark, lines).coalesce(1), flights_of(spark, lines).repartition(3)):
+        assert rows(rank_by_airport(flights, CARRIERS)) == expected
+    log.send(lines[::2])
+    log.send(lines[1::2])
+    store, messages = ParquetStore(spark, out), follow_log(spark, log.path, Follow(files_per_batch=1))
+    start_airport_lists(messages, CARRIERS, store, run).awaitTermination()
+    assert rows(store.read(CARRIERS.table)) == expected
+
+
 def test_a_job_that_joins_at_the_end_counts_only_later_messages(spark, cli, log, run, out):
     options = ("--start", "end", "--checkpoint", run.checkpoint, "--until-caught-up")
     for sent in (FLIGHT_LINES, FLIGHT_LINES[:1], FLIGHT_LINES[4:5]):
