@@ -138,9 +138,11 @@ def _word_spans(words: Words, cuts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes, entries = from_lists(cuts)
     start, length, shifts = (field.to_numpy() for field in entries.flatten())
     cut, shift = np.nonzero(shifts[:, None] >> np.arange(63) & 1)
-    firsts = (words.bounds[owners(sizes)] + start)[cut] + shift
+    # Cuts that touch become one, so each text gets a lane of its own.
+    lane, texts = len(words.starts) + 2, owners(sizes)
+    firsts = (texts * lane + words.bounds[texts] + start)[cut] + shift
     firsts, beyond = merge_spans(firsts, firsts + length[cut] + 1)
-    return firsts, beyond - 1
+    return firsts % lane, (beyond - 1) % lane
 
 
 def _edit(content: bytes, spans: list[list[int]]) -> tuple[str, list[tuple[int, int, int]]]:

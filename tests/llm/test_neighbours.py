@@ -21,11 +21,11 @@ def true_neighbours(vectors, k):
 def test_descent_turns_random_groups_into_true_neighbours(spark, vectors):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     points = frame(spark, enumerate(unit.tolist()), "node long, point array<float>")
-    edges = neighbour_graph(points, len(unit), Descent(degree=10, group_rows=30, rounds=2))
+    edges = neighbour_graph(points, len(unit), Descent(degree=10, group_rows=30))
     nearest = true_neighbours(unit, 10)[1]
     found = [neighbour in nearest[node] for node, neighbour in rows(edges["node", "neighbour"])]
     assert len(found) == nearest.size
-    assert np.mean(found) > 0.85
+    assert np.mean(found) > 0.95
 
 
 def test_search_reaches_its_recall_with_exact_scores(spark, vectors):
