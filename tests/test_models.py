@@ -104,8 +104,9 @@ def copies_of(spark, counts: dict[str, int]):
 
 
 def test_every_copy_weighs_in_the_late_arrival_model(spark, tmp_path):
-    line = "4,{}-02-28,XD,10,QXH,DQM,0700,0.00,0800,{}".format
-    flights = copies_of(spark, {line(2008, 70): 9000, line(2008, 0): 1000, line(2009, 0): 1})
+    line = "4,{},XD,10,QXH,DQM,0700,0.00,0800,{}".format
+    history = {line("2008-02-28", 70): 9000, line("2008-02-28", 0): 1000}
+    flights = copies_of(spark, history | {line("2009-02-26", 0): 1})
     scored = train_and_score(flights, str(tmp_path / "model"))
     assert scored.first().probability == pytest.approx(0.9, abs=0.001)
 
