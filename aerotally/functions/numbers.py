@@ -66,5 +66,6 @@ def four_places(value: Column) -> Column:
 
 def _ticks_and_rest(minutes: Column | str) -> tuple[Column, Column]:
     value = F.col(minutes) if isinstance(minutes, str) else minutes
-    ticks = F.when(F.abs(value) >= _LARGEST_TICKED, 0.0).otherwise(F.rint(value * _TICKS_PER_MINUTE))
+    is_huge = F.abs(value) >= _LARGEST_TICKED
+    ticks = F.when(is_huge, 0.0).otherwise(F.rint(value * _TICKS_PER_MINUTE))
     return ticks, value - ticks / _TICKS_PER_MINUTE

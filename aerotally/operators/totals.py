@@ -28,7 +28,7 @@ def delay_totals(flights: DataFrame, keys: Sequence[str], delay: str) -> DataFra
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge partial totals: one row per key, with every other column, a count or minutes, summed."""
+    """Merge partial totals: one row per key, with all counts and minutes summed."""
     sums = (
         (sum_minutes if kind == "double" else F.sum)(name).alias(name)
         for name, kind in totals.dtypes

@@ -28,7 +28,7 @@ def export_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    """Clock times get four digits. A delay reads back as the same double, or is null if no number."""
+    """Clock times get four digits. A finite delay reads back as itself; any other is null."""
     value = F.col(name)
     if name in DELAY_COLUMNS:
         return F.call_function("format_number", finite(name) + 0.0, F.lit(_DELAY_PATTERN))

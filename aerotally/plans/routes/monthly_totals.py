@@ -30,7 +30,7 @@ class MonthlyRouteTotals:
         self._table.add(_totals(flights, "history_flights"), Batch("history", 0))
 
     def add_delivery(self, offer: Offer, max_files: int | None = None) -> None:
-        """Add the new flight files, or the first ``max_files`` of them, to the months they touch."""
+        """Add the new flight files, or the first ``max_files`` of them, to their months."""
         new_lines, batch = open_delivery(offer, self._table, max_files)
         self._table.add(_totals(parse_lines(new_lines), "new_flights"), batch)
 

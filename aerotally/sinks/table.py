@@ -200,7 +200,8 @@ class Table:
         return self.spark.sql(version.resolve, stored=stored, changes=self._changes(version))
 
     def _changes(self, version: Version) -> DataFrame:
-        return self._scan(StructType.fromJson(version.schema).add("_change", "long"), version.changes)
+        schema = StructType.fromJson(version.schema).add("_change", "long")
+        return self._scan(schema, version.changes)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
@@ -245,11 +246,10 @@ class Table:
         self._commit(before, batch, folder, schema=schema, folders=kept + written, changes=[])
 
     def _commit(self, before: Version, batch: Batch | None, *made: str, **content: object) -> None:
-        """Switch to a version with other ``content``; ``made`` are further folders written for it."""
+        """Switch to a version with other ``content``; ``made`` are parent folders of its own."""
         batches = before.batches | ({batch.writer: batch.number} if batch else {})
-        after = replace(
-            before, number=before.number + 1, batches=batches, definition=self._definition, **content
-        )
+        content |= {"batches": batches, "definition": self._definition}
+        after = replace(before, number=before.number + 1, **content)
         new = {*after.folders, *after.changes}.difference(before.folders, before.changes)
         self._log.commit(after, [*made, *new])
 
@@ -285,7 +285,7 @@ class Table:
 
 
 def replacing(*keys: str) -> str:
-    """For :meth:`Table.record`: the latest change that has rows of a key replaces all of that key."""
+    """For :meth:`Table.record`: a key's rows are those of the latest change that has any."""
     key = ", ".join(keys)
     same_key = " AND ".join(f"own.{name} = latest.{name}" for name in keys)
     return f"""

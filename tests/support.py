@@ -88,7 +88,7 @@ def read_lines(folder: Path) -> list[str]:
 
 @contextmanager
 def unreadable(folder: Path) -> Iterator[None]:
-    """Corrupt the Parquet files below ``folder`` on purpose, to show that a block leaves them be."""
+    """Corrupt the Parquet files below ``folder`` on purpose, while a block must not read them."""
     stored = {file: file.read_bytes() for file in folder.rglob("*.parquet")}
     assert stored
     for file in stored:

@@ -80,13 +80,14 @@ def test_carrier_lines_have_a_banner_and_six_decimals(spark, log, run, out, caps
 @pytest.mark.parametrize("order", [1, -1])
 def test_equal_fractional_means_tie_in_any_order_and_split(spark, log, run, out, order):
     delays = {"AA": ["0.10", "0.20", "0.30"], "BB": ["0.30", "0.20", "0.10"], "CC": ["0.20"]}
-    lines = [f"4,2008-02-28,{c},1,CMI,ORD,0700,{d},0800,0" for c in delays for d in delays[c]][::order]
-    expected = [("CMI", ["AA", "BB", "CC"])]
+    lines = [f"4,2008-02-28,{c},1,CMI,ORD,0700,{d},0800,0" for c in delays for d in delays[c]]
+    lines, expected = lines[::order], [("CMI", ["AA", "BB", "CC"])]
     for flights in (flights_of(spark, lines).coalesce(1), flights_of(spark, lines).repartition(3)):
         assert rows(rank_by_airport(flights, CARRIERS)) == expected
     log.send(lines[::2])
     log.send(lines[1::2])
-    store, messages = ParquetStore(spark, out), follow_log(spark, log.path, Follow(files_per_batch=1))
+    store = ParquetStore(spark, out)
+    messages = follow_log(spark, log.path, Follow(files_per_batch=1))
     start_airport_lists(messages, CARRIERS, store, run).awaitTermination()
     assert rows(store.read(CARRIERS.table)) == expected
 
