@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import in_fold, read_corpus, text_of
 from aerotally.llm.features import BUCKET_BITS, BUCKETS, Features, sigmoid
-from aerotally.llm.fitting import Batches, draw_sample, fit_weights, mean_over_shards, store_features
+from aerotally.llm.fitting import (
+    Batches,
+    draw_sample,
+    fit_weights,
+    mean_over_shards,
+    store_features,
+)
 from aerotally.llm.frames import with_fields
 from aerotally.llm.words import concatenated, text_portions
 
@@ -40,7 +46,7 @@ class LanguageModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, a distribution over the languages that falls with codeword distance."""
-        margins = [_ngrams(texts[part]).weighted_sums(self.weights) for part in text_portions(texts)]
+        margins = [_ngrams(texts[p]).weighted_sums(self.weights) for p in text_portions(texts)]
         distances = self.distances(np.hstack(margins).T.astype(float))
         closeness = np.exp(distances.min(axis=1, keepdims=True) - distances)
         return closeness / closeness.sum(axis=1, keepdims=True)
@@ -131,7 +137,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the two thirds that are not held out."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(3, 1)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
 
 
 def _ngrams(texts: pa.Array) -> Features:

@@ -59,9 +59,10 @@ def neighbour_graph(points: DataFrame, nodes: int, plan: Descent = Descent()) ->
     """Edges from each ``node`` to its best ``neighbour`` by ``score``, with their ``rank``."""
     blocks, groups = plan.blocks(nodes), max(1, math.ceil(nodes / plan.group_rows))
     deals = (F.pmod(F.xxhash64("node", F.lit(deal)), groups) * 2 + deal for deal in range(2))
-    members = points.select(F.explode(F.array(*deals)).alias("centre"), "node")
+    centres = F.explode(F.array(*deals)).alias("centre")
+    members = points.select(centres, "node", F.lit(True).alias("fresh"))
     unbeaten = points.withColumn("floor", F.lit(None).cast("float"))
-    proposals = _local_joins(members.withColumn("fresh", F.lit(True)), unbeaten, blocks, plan.degree)
+    proposals = _local_joins(members, unbeaten, blocks, plan.degree)
     edges = _best_edges([proposals], plan.degree)
 
     for _ in range(plan.rounds):
@@ -138,7 +139,7 @@ def _propose(members: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
 
 
 def _padded_neighbourhoods(members: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per centre, its distinct members' places in ``nodes``, padded with -1, and which are fresh."""
+    """Per centre, its members' places in ``nodes``, padded with -1, and which are fresh."""
     centres = np.unique(members["centre"].to_numpy(), return_inverse=True)[1]
     keys = centres * len(nodes) + np.searchsorted(nodes, members["node"].to_numpy())
     keys = np.sort(2 * keys + members["fresh"].to_numpy())

@@ -90,8 +90,9 @@ def search(
         entries = _entry_nodes(index, max(wanted, beam // 4))
         frontier = F.array_union(F.lit(entries).cast("array<long>"), F.array("own"))
         starts = asked.select("query", "point", F.array_compact(frontier).alias("frontier"))
-        found = beam_search(index.graph, starts, index.blocks, beam)
-        found = materialize_columnar(found.select("query", F.inline(F.slice("beam", 1, 2 * wanted))))
+        beams = beam_search(index.graph, starts, index.blocks, beam)
+        shortlist = F.inline(F.slice("beam", 1, 2 * wanted))
+        found = materialize_columnar(beams.select("query", shortlist))
         recall = _recall(found, bars, min(wanted, index.nodes))
         if recall >= min_recall or len(entries) == index.nodes:
             return Answer(_rescored(index, asked, found, k), recall, beam)

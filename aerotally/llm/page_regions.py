@@ -80,6 +80,8 @@ def _wrappers_of_content(root: Node) -> set[Node]:
     for element in sizes:
         if _is_main(element):
             wrappers.update([element], element.ancestors())
+        elif element.tag == "header" and element.parent.tag == "article":
+            wrappers.add(element)
         elif element.tag == "h1":
             around = list(element.ancestors())
             in_region = any(map(_is_region, around))
@@ -103,7 +105,9 @@ def _declared_region(blocks: list[Node]) -> list[Node]:
     """The blocks of the articles that have a headline, or else of any article or main element."""
     regions = {block: list(filter(_is_region, block.ancestors())) for block in blocks}
     headed = {around[0] for block, around in regions.items() if around and block.parent.tag == "h1"}
-    return [b for b, around in regions.items() if (headed.intersection(around) if headed else around)]
+    if headed:
+        return [block for block, around in regions.items() if headed.intersection(around)]
+    return [block for block, around in regions.items() if around]
 
 
 def _around_headline(blocks: list[Node]) -> list[Node]:

@@ -43,7 +43,7 @@ def similar_paragraphs(
 
 
 def _tile_pairs(members: DataFrame, tile_words: int) -> DataFrame:
-    """Each tile of strays as ``left``, with itself and every later tile of its pool as ``right``."""
+    """Each tile of strays as ``left``, with itself and its pool's later tiles as ``right``."""
     near, words = F.col("near"), F.size("hashes")
     grids = members.groupBy("leader").agg(
         F.ceil(F.sum(F.when(~near, words)) / tile_words).alias("stray_tiles"),

@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     come last, and a hash of the text orders equal ids. Rows that agree in id and text are one
     document and get the same result. All other columns are kept, but for one named ``removed``.
     """
-    texts = docs.select(document_key().alias("key"), text_of().alias("text")).select("key.*", "text")
+    texts = docs.select(document_key(), text_of()).toDF("key", "text").select("key.*", "text")
     colliding = _colliding_units(texts, rule)
     hashed = _with_hashes(texts, colliding, rule)
     cuts = _paragraph_cuts(colliding, hashed, rule).unionByName(_window_cuts(hashed, rule))

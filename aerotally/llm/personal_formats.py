@@ -163,7 +163,8 @@ class Address(Format):
     pattern = rf"(?<![0-9A-Za-z])(?<![0-9]\.){_PART}(?:\.{_PART}){{3}}(?!\.?[0-9])"
 
     def symbols(self, value: Column) -> Column:
-        return F.transform(_numbers(value, r"\d+"), lambda part: part - self._pick(part, 0, 10, 100))
+        parts = _numbers(value, r"\d+")
+        return F.transform(parts, lambda part: part - self._pick(part, 0, 10, 100))
 
     def radices(self, value: Column) -> Column:
         return F.transform(_numbers(value, r"\d+"), lambda part: self._pick(part, 10, 90, 156))

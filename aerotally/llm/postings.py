@@ -59,7 +59,7 @@ def indexed_texts(postings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segment:
-    """Some posting lists of one segment in memory. Terms are numbered in the order of their rows."""
+    """Some posting lists of one segment in memory. Terms are numbered by their rows."""
 
     ids: pa.Array
     text_bounds: np.ndarray

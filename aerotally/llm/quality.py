@@ -62,9 +62,8 @@ def fit_quality_model(
     inputs = docs.select("doc_id", text_of().alias("text"), _hashed(metadata).alias("metadata"))
     joined = inputs.join(F.broadcast(sample.rows), "doc_id")
     labelled = top_k_per_group(joined, ["draw"], [F.xxhash64("text", "metadata")], 1)
-    examples = store_features(
-        replace(sample, rows=labelled), lambda rows: quality_features(rows["text"], rows["metadata"])
-    )
+    sample = replace(sample, rows=labelled)
+    examples = store_features(sample, lambda rows: quality_features(rows["text"], rows["metadata"]))
     weights = np.zeros((1 + factors, FEATURE_COUNT), np.float32)
     if not examples.isEmpty():
         weights[1:] = np.random.default_rng(0).normal(0, _INITIAL_SPREAD, weights[1:].shape)

@@ -97,6 +97,7 @@ def _scan(text: str, allowance: int) -> list[tuple]:
             cost = len(inner.text.encode("utf-8", "surrogateescape")) + depth
             if cost > budget:
                 found.setdefault((OPAQUE, *span), inner)
+                # So that many bombs together cost no more than two.
                 budget //= 2
             else:
                 budget -= cost

@@ -31,7 +31,9 @@ def table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema(_TABLES[name]))
 
 
-def corpus_frame(spark: SparkSession, rows: Iterable[Sequence], name: str = "documents") -> DataFrame:
+def corpus_frame(
+    spark: SparkSession, rows: Iterable[Sequence], name: str = "documents"
+) -> DataFrame:
     """Such rows in two partitions, with further columns whose names might clash."""
     extra = {column: F.create_map(F.lit("kept"), F.lit(1)) for column in CLASHING}
     return spark.createDataFrame(table(name, rows)).coalesce(2).withColumns(extra)

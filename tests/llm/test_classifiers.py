@@ -74,15 +74,16 @@ def test_texts_that_fit_two_languages_are_ambiguous(spark):
     assert rows(kept.select("doc_id")) == [(3,), (4,)]
 
 
-@pytest.mark.parametrize(("lang", "expected"), [("en", ("en", 1, False)), (None, ("und", 0, False))])
-def test_fewer_than_two_languages(spark, lang, expected):
+@pytest.mark.parametrize(("lang", "result"), [("en", ("en", 1, False)), (None, ("und", 0, False))])
+def test_fewer_than_two_languages(spark, lang, result):
     docs = corpus_frame(spark, [(1, "text", lang)])
     found = identify_languages(docs, fit_language_model(docs))
-    assert rows(found["lang_pred", "score", "ambiguous"]) == [expected]
+    assert rows(found["lang_pred", "score", "ambiguous"]) == [result]
 
 
 def test_held_out_languages_are_predicted(spark, sample_data):
-    found = records(document_languages(spark, sample_data).join(read_corpus(spark, sample_data), "doc_id"))
+    truth = read_corpus(spark, sample_data).select("doc_id", "lang")
+    found = records(document_languages(spark, sample_data).join(truth, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in found)
     assert np.mean([row["lang_pred"] == row["lang"] for row in found if row["held_out"]]) > 0.98
 
@@ -95,12 +96,13 @@ def test_the_linear_time_margin_equals_the_sum_over_pairs():
         + sum(weights[1:, i] @ weights[1:, j] * x[i] * x[j] for i, j in combinations(range(6), 2))
         for x in values
     ]
-    assert margins(Features.dense(np.arange(6), values), weights) == pytest.approx(expected, rel=1e-5)
+    features = Features.dense(np.arange(6), values)
+    assert margins(features, weights) == pytest.approx(expected, rel=1e-5)
 
 
 def test_quality_can_depend_on_words_and_metadata_together(spark):
     cases = [("cats", "a", 1), ("cats", "b", 0), ("dogs", "a", 0), ("dogs", "b", 1)] * 20
-    docs = corpus_frame(spark, [(n, text, None, source) for n, (text, source, _) in enumerate(cases)])
+    docs = corpus_frame(spark, [(n, case[0], None, case[1]) for n, case in enumerate(cases)])
     labels = [(n, case[2]) for n, case in enumerate(cases)] + [(0, None), (None, 1), (999, 0)]
     model = fit_quality_model(docs, corpus_frame(spark, labels, "labels"), metadata=["source"])
     scores = [score for _, score in rows(score_quality(docs, model)["doc_id", "score"])]

@@ -42,13 +42,14 @@ def test_matches_equal_a_scan_across_many_segments(spark, monkeypatch, width, sl
     benchmark = [*enumerate(text(12) for _ in range(14)), (3, "a a a a a a"), (20, None)]
     postings = materialize_columnar(build_postings(corpus_frame(spark, docs), "doc_id", 4000))
     found = contamination(postings, corpus_frame(spark, benchmark, "benchmark"), width, slop)
-    assert rows(found) == [(doc, *plain_overlap(text, benchmark, width, slop)) for doc, text in docs]
+    assert rows(found) == [(n, *plain_overlap(text, benchmark, width, slop)) for n, text in docs]
 
 
 def test_spans_of_exact_and_proximity_matches_stay_within_a_text(spark):
     docs = [(1, "x one two three x one x two three"), (2, "x one two"), (3, "three"), (4, "")]
     postings = materialize_columnar(build_postings(corpus_frame(spark, docs).coalesce(1), "doc_id"))
-    found = find_phrases(postings, corpus_frame(spark, [(9, "One, two; three")], "benchmark"), 10, 1)
+    items = corpus_frame(spark, [(9, "One, two; three")], "benchmark")
+    found = find_phrases(postings, items, window=10, slop=1)
     assert rows(found["id", "item_id", "start", "end", "exact"]) == [
         (1, 9, 1, 4, True),
         (1, 9, 5, 9, False),

@@ -31,17 +31,18 @@ def by_markup(page):
     ("page", "expected"),
     [
         ("plain  text\n a < b", "plain text a < b"),
-        ("<p>un<b>brok</b>en<br>line<p>next &amp;amp; &#233;&lt;p&gt;", "unbroken line next &amp; é<p>"),
+        ("<p>un<b>brok</b>en<br>line<p>next", "unbroken line next"),
+        ("&amp;amp; &#233;&lt;p&gt;", "&amp; é<p>"),
         ("<title>T</title><script>x='</p>'</script><!-- <p>c --><P title='a>b'>kept", "kept"),
         ("<p>cut off <a href='x", "cut off"),
         ("<ul><li>one<li>two</ul></div><table><tr><td>a<td>b</table>", "one two a b"),
         (f"{FURNITURE}<div><h2>Head</h2><p>Body</p></div>", "Head Body"),
         (FURNITURE + "<article></article>", ""),
-        ("<article><header><h1>Head</h1></header><p><a href=x>Link</a></article><p>No", "Head Link"),
+        ("<article><header><h2>Head</h2></header><p><a href=x>Link</a></article>No", "Head Link"),
         ("<form><div class='has-sidebar'><main><p>Body</p><form>Send</form></main>", "Body"),
         ("<article><p>a <span class=ad><span>b</span> c</span> d<p hidden>e</article>", "a d"),
         ("<article><h1>Head</h1><p>Body</article><article><h2>Teaser</h2></article>", "Head Body"),
-        ("<div><h1>Head</h1><p>The long body</p></div><div><p>Reply</p></div>", "Head The long body"),
+        ("<div><h1>Head</h1><p>Long body</p></div><div><p>Reply</p></div>", "Head Long body"),
         ("<div><a href=a>Home</a> | <a href=b>About</a></div><div>Body</div>", "Body"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "deep after"),
     ],

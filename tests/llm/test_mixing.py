@@ -12,7 +12,8 @@ def test_targets_are_capped_reshared_and_met(spark, tmp_path):
     sizes = {"B": [10], "a": [7] * 10, "é": [1, 2, 3, 4] * 50, None: [6] * 70}
     texts = [("w " * size, None, source) for source in sizes for size in sizes[source]]
     docs = [(None if row[2] is None else n, *row) for n, row in enumerate(texts)]
-    mix = records(source_mix(spark, write_corpus(tmp_path, documents=[*docs, (0, None, None, "B")])))
+    corpus = write_corpus(tmp_path, documents=[*docs, (0, None, None, "B")])
+    mix = records(source_mix(spark, corpus))
 
     # B and a stop at three times their size, and the other 760 words are shared 1 : 5.
     targets = {"B": 30, "a": 210, "é": 760 / 6, None: 760 * 5 / 6}

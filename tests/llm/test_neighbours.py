@@ -45,7 +45,7 @@ def test_ties_copies_and_unusable_rows(spark, tmp_path):
     copies = [(n, [1.0, 0.0]) for n in range(100, 125)]
     unusable = [[0.0, 0.0], [], None, [9.0, None], [9.0, float("nan")], [float("inf"), 0.0]]
     others = [(-20, [0.0, 1.0]), (-20, [0.0, 2.0]), (7, [2.0]), (8, [0.0, 3.0, 5.0]), (None, [9.0])]
-    embeddings = [*copies, *copies[:2], *others, *((200 + 20 * n, v) for n, v in enumerate(unusable))]
+    embeddings = [*copies, *copies[:2], *others, *zip(range(200, 400, 20), unusable)]
     found = rows(embedding_neighbours(spark, write_corpus(tmp_path, embeddings=embeddings)))
     expected = {
         -20: [(8, 3.0), (7, 0.0), *((n, 0.0) for n in range(100, 118))],

@@ -92,8 +92,8 @@ def test_a_value_stays_linked_however_it_is_written(new):
 
 
 def test_other_text_is_left_alone(hidden):
-    untouched = hidden[len(VALUES) : -1]
-    assert [(row["text"], row["pseudonyms"]) for row in untouched] == [(t, []) for t in NOT_PERSONAL]
+    untouched = [(row["text"], row["pseudonyms"]) for row in hidden[len(VALUES) : -1]]
+    assert untouched == [(text, []) for text in NOT_PERSONAL]
 
 
 def test_only_the_same_secret_restores_the_texts(docs):
@@ -105,7 +105,8 @@ def test_only_the_same_secret_restores_the_texts(docs):
 
 def test_the_network_is_a_permutation(spark):
     symbols = F.expr("array(id % 7, id div 7 % 10, id div 70)")
-    moved = rows(spark.range(210).select(symbols, permute(symbols, F.lit([7, 10, 3]), F.lit(""), "k")))
+    permuted = permute(symbols, F.lit([7, 10, 3]), F.lit("tweak"), "secret")
+    moved = rows(spark.range(210).select(symbols, permuted))
     assert sorted(after for _, after in moved) == [before for before, _ in moved]
     assert sum(before == after for before, after in moved) < 10
 

@@ -48,7 +48,8 @@ def texts():
 def expected(texts):
     prints = [plain_fingerprint(text) for text in texts]
     pairs = combinations(range(len(texts)), 2)
-    groups = groups_of(len(texts), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 4))
+    links = ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 4)
+    groups = groups_of(len(texts), links)
     assert any((prints[doc] ^ prints[first]).bit_count() > 4 for doc, first in enumerate(groups))
     return [(doc, f"{prints[doc]:016x}", first) for doc, first in enumerate(groups)]
 
