@@ -34,9 +34,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal values by pseudonyms, and keep ``n_chars`` true to the new text."""
-    hidden = docs.withColumn("text", pseudonymized(docs["text"], session_secret(spark))["text"])
-    return hidden.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal values by pseudonyms, and move ``n_chars`` by any change in length."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    return (
+        docs.withColumn("n_chars", F.col("n_chars") - length)
+        .withColumn("text", pseudonymized(F.col("text"), session_secret(spark))["text"])
+        .withColumn("n_chars", F.col("n_chars") + length)
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
