@@ -78,12 +78,12 @@ def test_cuts_equal_a_comparison_of_everything(spark, texts):
 
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark, tmp_path):
     text = " ".join(invented_words(random.Random(0), 60))
-    docs = [(None, text), (5, text), (5, text), (9, f"so {text}"), (9, "short")]
+    docs = [(None, text), (5, text), (5, text), (9, f"so\n{text}"), (9, "short")]
     assert rows(deduplicated_passages(spark, write_corpus(tmp_path, documents=docs))) == [
         (None, "", 60, f"0:{len(text)}"),
         *[(5, text, 0, "")] * 2,
         (9, "short", 0, ""),
-        (9, "so ", 60, f"3:{3 + len(text)}"),
+        (9, "so\n", 60, f"3:{3 + len(text)}"),
     ]
 
 
