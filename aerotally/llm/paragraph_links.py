@@ -6,13 +6,14 @@ the strays, are compared with all others of their pool in tiles, so no link is l
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.arrays import from_lists, owners
+from aerotally.llm.arrays import from_lists, owners, run_bounds
 from aerotally.llm.components import LINK_SCHEMA, spanning_links
 from aerotally.llm.frames import look_up, settle, spread
 
@@ -44,10 +45,15 @@ def similar_paragraphs(
 
 def _tile_pairs(members: DataFrame, tile_words: int) -> DataFrame:
     """Each tile of strays as ``left``, with itself and its pool's later tiles as ``right``."""
-    near, words = F.col("near"), F.size("hashes")
+
+    def tiles(chosen: Column) -> Column:
+        words = F.sum(F.when(chosen, F.size("hashes")))
+        return F.least(F.ceil(words / tile_words), F.count_if(chosen))
+
+    near = F.col("near")
     grids = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(~near, words)) / tile_words).alias("stray_tiles"),
-        F.ceil(F.sum(F.when(near, words).otherwise(0)) / tile_words).alias("near_tiles"),
+        tiles(~near).alias("stray_tiles"),
+        tiles(near).alias("near_tiles"),
         F.count("*").alias("members"),
     )
     strays, draw = F.col("stray_tiles"), F.xxhash64("paragraph")
@@ -73,9 +79,7 @@ def _links(left: pa.StructArray, right: pa.StructArray, similarity: float) -> pa
     hashes = [side.to_numpy() for side in hashes]
     common = np.intersect1d(*hashes)
     shared = np.zeros((len(left), len(right)))
-    for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        columns = common[first : first + _COLUMNS_AT_ONCE]
-        ours, theirs = (_incidence(*side, columns) for side in zip(sizes, hashes))
+    for ours, theirs in zip(*(_incidence(*side, common) for side in zip(sizes, hashes))):
         shared += ours @ theirs.T
     rows, others = np.nonzero(shared / (np.add.outer(*sizes) - shared) >= similarity)
     return spanning_links(
@@ -83,9 +87,13 @@ def _links(left: pa.StructArray, right: pa.StructArray, similarity: float) -> pa
     )
 
 
-def _incidence(sizes: np.ndarray, hashes: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    places = np.searchsorted(columns[:-1], hashes)
-    present = columns[places] == hashes
-    matrix = np.zeros((len(sizes), len(columns)), np.float32)
-    matrix[owners(sizes)[present], places[present]] = 1
-    return matrix
+def _incidence(sizes: np.ndarray, hashes: np.ndarray, common: np.ndarray) -> Iterator[np.ndarray]:
+    """Which paragraph has which of the ``common`` shingles, in strips of columns."""
+    held = np.flatnonzero(np.isin(hashes, common))
+    held = held[np.argsort(hashes[held])]
+    rows = owners(sizes)[held]
+    strips, columns = np.divmod(np.searchsorted(common, hashes[held]), _COLUMNS_AT_ONCE)
+    for first, last in pairwise(run_bounds(strips)):
+        strip = np.zeros((len(sizes), columns[last - 1] + 1), np.float32)
+        strip[rows[first:last], columns[first:last]] = 1
+        yield strip

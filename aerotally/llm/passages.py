@@ -137,7 +137,8 @@ def _word_spans(words: Words, cuts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The union of the cuts, each ``length`` words from ``start`` plus any shift that is set."""
     sizes, entries = from_lists(cuts)
     start, length, shifts = (field.to_numpy() for field in entries.flatten())
-    cut, shift = np.nonzero(shifts[:, None] >> np.arange(63) & 1)
+    bits = np.unpackbits(shifts.astype("<i8").view(np.uint8), bitorder="little")
+    cut, shift = np.divmod(np.flatnonzero(bits), 64)
     # Cuts that touch become one, so each text gets a lane of its own.
     lane, texts = len(words.starts) + 2, owners(sizes)
     firsts = (texts * lane + words.bounds[texts] + start)[cut] + shift

@@ -54,6 +54,7 @@ def texts():
             for _ in range(rng.choice([0, 1, 2, 2, 4])):
                 words[rng.randrange(len(words))] = invented_words(rng, 1)[0]
             texts.append(f"Héad line\n{' '.join(words)}\n\nshared short footer")
+    texts += [" ".join(invented_words(rng, 20_000))] * 2
     passage = invented_words(rng, 80)
     for length in (49, 50, 51, 80, 80):
         words = [*invented_words(rng, 70), *passage[:length], *invented_words(rng, 70)]
@@ -61,7 +62,8 @@ def texts():
     return rng.sample(texts, k=len(texts))
 
 
-def test_cuts_equal_a_comparison_of_everything(spark, texts):
+def test_cuts_equal_a_comparison_of_everything(spark, texts, monkeypatch):
+    monkeypatch.setattr("aerotally.llm.paragraph_links._COLUMNS_AT_ONCE", 64)
     docs = corpus_frame(spark, enumerate(texts))
     result = remove_repeats(docs, Repeats(tile_words=250))
     assert result.dtypes[:-1] == docs.dtypes
