@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses to convert a number of thousands of digits, which names no character anyway.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -116,7 +118,7 @@ class _Builder:
         return self._open_tags.get(tag, 0) > 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
+        self._pieces.append(unescape(_HUGE_REFERENCE.sub("&#0;", raw)))
         if self.in_link:
             self._linked += len(self._pieces[-1].strip())
 

@@ -34,6 +34,7 @@ def by_markup(page):
         ("<p>un<b>brok</b>en<br>line<p>next", "unbroken line next"),
         ("&amp;amp; &#233;&lt;p&gt;", "&amp; é<p>"),
         ("<title>T</title><script>x='</p>'</script><!-- <p>c --><P title='a>b'>kept", "kept"),
+        ("a&#" + "9" * 5000 + ";b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<p>cut off <a href='x", "cut off"),
         ("<ul><li>one<li>two</ul></div><table><tr><td>a<td>b</table>", "one two a b"),
         (f"{FURNITURE}<div><h2>Head</h2><p>Body</p></div>", "Head Body"),
