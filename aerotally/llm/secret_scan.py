@@ -33,6 +33,8 @@ _SECRET = pa.struct(
 )
 # The decoded layers of a text may be this many times its size, on top of the allowance.
 _EXPANSION = 16
+# Mapping a span back through one layer takes as long as scanning this many characters.
+_COST_PER_LEVEL = 32
 
 
 def find_secrets(docs: DataFrame, allowance: int = 32 << 20) -> DataFrame:
@@ -94,7 +96,7 @@ def _scan(text: str, allowance: int) -> list[tuple]:
             # The same content from the same place is a cycle, or a second way to a known layer.
             if (span, inner.text) in seen:
                 continue
-            cost = len(inner.text.encode("utf-8", "surrogateescape")) + depth
+            cost = len(inner.text.encode("utf-8", "surrogateescape")) + depth * _COST_PER_LEVEL
             if cost > budget:
                 found.setdefault((OPAQUE, *span), inner)
                 # So that many bombs together cost no more than two.
