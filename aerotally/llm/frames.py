@@ -1,11 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.workspace import materialize
+from aerotally.filesystem import FileSystem
+from aerotally.workspace import materialize, scratch_folder
 
 _FRACTION_BITS = 53
 
@@ -58,6 +60,18 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as Parquet in a new shared folder, which is removed again when the block ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but follows from the values, so that retries agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - _FRACTION_BITS) / 2.0**_FRACTION_BITS

@@ -17,11 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from aerotally.llm.arrays import from_lists, merge_spans, owners
 from aerotally.llm.components import components, with_component
 from aerotally.llm.corpus import document_key, read_corpus, text_of
-from aerotally.llm.frames import free_name, look_up, settle, with_fields
+from aerotally.llm.frames import free_name, look_up, settle, stored_for_now, with_fields
 from aerotally.llm.minhash import UNIT_SCHEMA, Repeats, bucketed_units, phrase_hashes
 from aerotally.llm.paragraph_links import similar_paragraphs
 from aerotally.llm.words import Words, pieces, text_portions
-from aerotally.workspace import materialize_columnar
 
 _DOCUMENT = ("id", "digest")
 _PLACE = (*_DOCUMENT, "start")
@@ -73,11 +72,11 @@ def _colliding_units(texts: DataFrame, rule: Repeats) -> DataFrame:
         for piece in pieces(batches):
             yield from bucketed_units(piece, rule)
 
-    units = materialize_columnar(texts.mapInArrow(bucket, f"{UNIT_SCHEMA}, buckets array<long>"))
-    entries = units.withColumn("bucket", F.explode("buckets")).drop("buckets")
     leader, size = F.min("paragraph").alias("leader"), F.count("*").alias("size")
-    shared = settle(entries.groupBy("bucket").agg(leader, size).where("size > 1").drop("size"))
-    return settle(entries.join(shared, "bucket").drop("bucket").distinct())
+    with stored_for_now(texts.mapInArrow(bucket, f"{UNIT_SCHEMA}, buckets array<long>")) as units:
+        entries = units.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        shared = settle(entries.groupBy("bucket").agg(leader, size).where("size > 1").drop("size"))
+        return settle(entries.join(shared, "bucket").drop("bucket").distinct())
 
 
 def _with_hashes(texts: DataFrame, units: DataFrame, rule: Repeats) -> DataFrame:
@@ -106,11 +105,13 @@ def _paragraph_cuts(colliding: DataFrame, hashed: DataFrame, rule: Repeats) -> D
 def _window_cuts(hashed: DataFrame, rule: Repeats) -> DataFrame:
     """The windows that are not the first of their kind, as one bit each in ``shifts``.
 
-    Only the first occurrences are sent back to their units, so a common window is no hot key.
+    Units that repeat as a whole are never taken apart. Only the first occurrences of windows are
+    sent back to their units, so a common window is no hot key.
     """
     runs = hashed.where("paragraph IS NULL")
+    distinct = settle(runs.groupBy("hashes").agg(F.min(F.struct(*_PLACE)).alias("first")))
     firsts = (
-        runs.select(*_PLACE, F.posexplode("hashes").alias("shift", "hash"))
+        distinct.select("first.*", F.posexplode("hashes").alias("shift", "hash"))
         .groupBy("hash")
         .agg(F.min(F.struct(*_PLACE, "shift")).alias("first"))
         .select("first.*")
