@@ -28,10 +28,10 @@ def document_key(*columns: str) -> Column:
 
     It stands in for ``doc_id`` where that is null or repeated. Keys sort by id, null last.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(F.isnull("text"), "text", *columns).alias("digest"),
-    )
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    digest = F.xxhash64(F.isnull("text"), "text", *columns)
+    # Stored keys come back with this type. A join that had to cast would shuffle its texts again.
+    return F.struct(identity, digest).cast("struct<id: long, digest: long>")
 
 
 def in_fold(folds: int, fold: int) -> Column:
