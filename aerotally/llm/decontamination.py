@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import document_key, read_corpus
-from aerotally.llm.frames import free_name, look_up
+from aerotally.llm.frames import free_name, look_up, settle, stored_for_now
 from aerotally.llm.phrase_search import find_phrases
 from aerotally.llm.postings import build_postings, indexed_texts
 from aerotally.workspace import materialize_columnar
@@ -52,10 +52,10 @@ def drop_contaminated(
     null or shared, and null texts stay.
     """
     key = free_name("key", docs)
-    postings = materialize_columnar(build_postings(docs, document_key()))
-    quoting = find_phrases(postings, benchmark, window, slop).select(F.col("id").alias(key))
-    keyed = docs.withColumn(key, document_key())
-    return look_up(keyed, quoting.distinct(), [key], "left_anti").drop(key)
+    with stored_for_now(build_postings(docs, document_key())) as postings:
+        matches = find_phrases(postings, benchmark, window, slop)
+        quoting = settle(matches.select(F.col("id").alias(key)).distinct())
+    return look_up(docs.withColumn(key, document_key()), quoting, [key], "left_anti").drop(key)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
