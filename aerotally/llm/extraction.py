@@ -1,16 +1,14 @@
 """Extracting the main text of web pages by wrapper induction.
 
-Every page is aligned with a skeleton of its host. A text that most pages of the host have in the
-same place is template; the places that vary are content, unless their markup calls them adverts,
-comments or the like. Pages are aligned where they are read, and only their votes are counted per
-host, so a huge host needs no large task.
+Every page is aligned with the skeleton of its host's wrapper. The constant places are template;
+those that vary are content, unless their markup calls them adverts, comments or the like. Pages
+are aligned one by one, so a huge host needs no large task.
 """
 
 from functools import lru_cache
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,48 +16,28 @@ from aerotally.llm.corpus import read_corpus, text_of
 from aerotally.llm.dom import parse
 from aerotally.llm.frames import with_fields
 from aerotally.llm.page_regions import article_candidates, is_furniture
-from aerotally.llm.tree_matching import Shape, known_blocks, skeleton
+from aerotally.llm.tree_matching import Shape, known_blocks
+from aerotally.llm.wrappers import host_of, induce_wrappers
 from aerotally.operators.broadcast import broadcast_if_small
-from aerotally.workspace import materialize, materialize_columnar
 
-_HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-# Articles quote each other, so a paragraph amid the running text needs this much evidence.
-_PROSE_PAGES, _PROSE_SHARE = 5, 0.9
+_EXTRACTED = pa.struct({"text": pa.string(), "n_template": pa.int64()})
 
-_BLOCK = pa.struct({"text": pa.string(), "slot": pa.int64(), "prose": pa.bool_()})
-_ALIGNED = pa.struct(
-    {"blocks": pa.list_(_BLOCK), "slots": pa.list_(pa.int64()), "digest": pa.int64()}
-)
 
-
-def extract_text(pages: DataFrame, min_share: float = 0.5, skeleton_pages: int = 6) -> DataFrame:
+def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Each row's ``page_id``, ``url``, main ``text`` and number of blocks ``n_template``.
 
-    A block is template if at least ``min_share`` of its host's pages, and at least two, have its
-    text in its place. Pages with the same content vote once, so an article that is served under
-    many addresses stays. A page without a host, or alone on it, is judged by its markup alone.
-    Null or empty html gives the empty text. Repeated rows and ids each get a row, and other
-    columns are ignored.
+    ``wrappers`` come from :func:`induce_wrappers`, by default of these same pages; store them to
+    extract later crawls in a single pass. A page without a host, or whose host has no wrapper, is
+    judged by its markup alone. Null or empty html gives the empty text. Repeated rows and ids
+    each get a row, and other columns are ignored.
     """
-    host = F.nullif(F.regexp_extract(F.lower(text_of("url")), _HOST, 1), F.lit(""))
-    hosted = pages.select("page_id", "url", host.alias("host"), text_of("html").alias("html"))
-    skeletons = broadcast_if_small(materialize(_skeletons(hosted, skeleton_pages)))
-    align = F.arrow_udf(_align_all, from_arrow_type(_ALIGNED))
-    aligned = with_fields(hosted.join(skeletons, "host", "left"), align("html", "skeleton"))
-    aligned = materialize_columnar(aligned.drop("html", "skeleton"))
-    wrappers = broadcast_if_small(materialize(_wrappers(aligned, min_share)))
-
-    def varies(block: Column) -> Column:
-        constant = F.when(block["prose"], F.col("constant_prose")).otherwise(F.col("constant"))
-        return ~F.array_contains(constant, block["slot"]).eqNullSafe(True)
-
-    n_template = F.size(F.array_intersect("slots", F.coalesce("constant", F.array())))
-    return aligned.join(wrappers, "host", "left").select(
-        "page_id",
-        "url",
-        F.array_join(F.filter("blocks", varies)["text"], " ").alias("text"),
-        n_template.cast("long").alias("n_template"),
-    )
+    if wrappers is None:
+        wrappers = induce_wrappers(pages)
+    hosted = pages.select("page_id", "url", host_of().alias("host"), text_of("html").alias("html"))
+    wrapped = hosted.join(broadcast_if_small(wrappers), "host", "left")
+    extract = F.arrow_udf(_extract_all, from_arrow_type(_EXTRACTED))
+    extracted = with_fields(wrapped, extract("html", "skeleton", "constant", "constant_prose"))
+    return extracted.select("page_id", "url", "text", "n_template")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,55 +47,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", n_chars, "n_template")
 
 
-def _skeletons(pages: DataFrame, count: int) -> DataFrame:
-    """Each host's ``skeleton``, from up to ``count`` of its pages that their hashes pick."""
-
-    @F.arrow_udf("string")
-    def unite(groups: pa.Array) -> pa.Array:
-        trees = ((parse(html, is_furniture) for html in group.as_py()) for group in groups)
-        return pa.array([skeleton(group).dumps() for group in trees], pa.string())
-
-    draw = F.xxhash64("html")
-    return (
-        pages.where("host IS NOT NULL AND html != ''")
-        .groupBy("host", F.pmod(draw, count))
-        .agg(F.min_by("html", draw).alias("html"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("html")).alias("pages"))
-        .select("host", unite("pages").alias("skeleton"))
-    )
-
-
-def _wrappers(aligned: DataFrame, min_share: float) -> DataFrame:
-    """Per host, the slots that are ``constant``, and those that are so even for running text."""
-    voters = aligned.dropna(subset="host").groupBy("host", "digest")
-    ballots = voters.agg(F.max("slots").alias("slots"))
-    # Every page also votes for the null slot, which thus counts the pages.
-    slots = F.explode(F.array_append("slots", F.lit(None).cast("long"))).alias("slot")
-    votes = ballots.select("host", slots).groupBy("host", "slot").agg(F.count("*").alias("votes"))
-    tallies = votes.groupBy("host").agg(
-        F.max("votes").alias("pages"),
-        F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "votes"))).alias("tally"),
-    )
-
-    def carried(pages: int, share: float) -> Column:
-        needed = F.greatest(F.lit(pages), F.col("pages") * share)
-        return F.filter("tally", lambda entry: entry["votes"] >= needed)["slot"]
-
-    return tallies.select(
-        "host",
-        carried(2, min_share).alias("constant"),
-        carried(_PROSE_PAGES, max(min_share, _PROSE_SHARE)).alias("constant_prose"),
-    )
-
-
-def _align_all(pages: pa.Array, skeletons: pa.Array) -> pa.Array:
+def _extract_all(
+    pages: pa.Array, skeletons: pa.Array, constants: pa.Array, prose_constants: pa.Array
+) -> pa.Array:
     load = lru_cache(maxsize=256)(Shape.loads)
     rows = []
-    for html, stored in zip(pages, skeletons):
+    for html, stored, *listed in zip(pages, skeletons, constants, prose_constants):
+        constant, constant_prose = (set(own.as_py() or ()) for own in listed)
         page = parse(html.as_py(), is_furniture)
-        slots = known_blocks(page, load(stored.as_py())) if stored.is_valid else {}
-        blocks = [(b.text, slots.get(b), prose) for b, prose in article_candidates(page).items()]
-        digest = xxhash.xxh3_64_intdigest("\n".join(block[0] for block in blocks).encode()) >> 1
-        rows.append((blocks, list(slots.values()), digest))
-    return pa.array(rows, _ALIGNED)
+        placed = known_blocks(page, load(stored.as_py())) if stored.is_valid else {}
+        content = (
+            block.text
+            for block, prose in article_candidates(page).items()
+            if placed.get(block) not in (constant_prose if prose else constant)
+        )
+        rows.append((" ".join(content), len(constant.intersection(placed.values()))))
+    return pa.array(rows, _EXTRACTED)

@@ -1,143 +1,169 @@
 """Aligning pages with their host's skeleton by simple tree matching (Yang, 1991).
 
-The skeleton is the union of a few aligned pages. It only gives names to the places of a page;
-whether a place is constant is decided by all pages of the host.
+The skeleton is the union of aligned pages. It only gives names to the places of a page; whether a
+place is constant is decided by all pages of the host. What lies between the mapped nodes of a page
+are its varying slots.
 """
 
 import json
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import xxhash
 
 from aerotally.llm.dom import TEXT, Node
 
-# Equal text outweighs equal tags, so that a constant block aligns with itself in any position.
+# Equal text outweighs equal tags, so that a mapping prefers many blocks to deep nesting.
 _SAME_TEXT = 4
-# A very long run of siblings is data and not layout: its middle is a varying slot as a whole.
-_LAYOUT_SIBLINGS = 128
 _NAME = re.compile(r"[a-z_-]*")
 
 
 @dataclass(eq=False)
 class Shape:
-    """A tree of labels. ``texts`` holds the hashes of the texts seen anywhere below."""
+    """A tree of labels. ``marks`` stand for the blocks of text anywhere below.
+
+    A mark hashes a block's text, the labels above it, and which of how many such blocks of its
+    page it is. So it occurs once in a page, and the cells of a data table do not look constant.
+    """
 
     label: str
     children: list["Shape"]
-    texts: set[int]
+    marks: set[int]
     block: Node | None = None
 
     @classmethod
-    def of(cls, node: Node) -> "Shape":
+    def of(cls, page: Node) -> "Shape":
         """The shape of a page. A label is a tag with its first class or id, less any number."""
-        if node.text:
-            return cls(TEXT, [], {xxhash.xxh3_64_intdigest(node.text.encode())}, node)
-        name = node.attributes.get("class") or node.attributes.get("id")
-        label = f"{node.tag}.{_NAME.match(name)[0]}" if name else node.tag
-        return cls._over(label, [cls.of(child) for child in _ends(node.children)])
+        keys = dict(_block_keys(page, 0))
+        totals, seen = Counter(keys.values()), Counter()
+
+        def build(node: Node) -> Shape:
+            if not node.text:
+                return cls._over(_label(node), [build(child) for child in node.children])
+            key = keys[node]
+            seen[key] += 1
+            return cls(TEXT, [], {_hash(f"{seen[key]}/{totals[key]}", key)}, node)
+
+        return build(page)
 
     @classmethod
     def loads(cls, stored: str) -> "Shape":
-        def build(label: str, content: list) -> Shape:
-            if label == TEXT:
-                return cls(label, [], set(content))
-            return cls._over(label, [build(*child) for child in content])
+        def build(plain: list | int) -> Shape:
+            if isinstance(plain, int):
+                return cls(TEXT, [], {plain})
+            return cls._over(plain[0], [build(child) for child in plain[1:]])
 
-        return build(*json.loads(stored))
+        return build(json.loads(stored))
 
     def dumps(self) -> str:
-        def plain(shape: Shape) -> list:
-            return [shape.label, sorted(shape.texts) if shape.label == TEXT else shape.children]
+        def plain(shape: Shape) -> list | int:
+            return min(shape.marks) if shape.label == TEXT else [shape.label, *shape.children]
 
         return json.dumps(self, default=plain, separators=(",", ":"))
 
+    def reduced_to(self, marks: set[int]) -> "Shape":
+        """This tree without the subtrees that have none of ``marks``."""
+        if self.label == TEXT:
+            return self
+        kept = (child for child in self.children if not child.marks.isdisjoint(marks))
+        return self._over(self.label, [child.reduced_to(marks) for child in kept])
+
     @classmethod
     def _over(cls, label: str, children: list["Shape"]) -> "Shape":
-        return cls(label, children, set().union(*(child.texts for child in children)))
-
+        return cls(label, children, set().union(*(child.marks for child in children)))
 
-class Matcher:
-    """Simple tree matching: the heaviest mapping that keeps ancestry and the order of siblings."""
 
-    def __init__(self) -> None:
-        self._known: dict[tuple[Shape, Shape], tuple[int, list[tuple[int, int]]]] = {}
+class Mapping(NamedTuple):
+    """Children of two nodes that are mapped in order: the ``last`` pair and those ``before``."""
 
-    def score(self, left: Shape, right: Shape) -> int:
-        """The weight of the mapping. Subtrees that share no text count as one node."""
-        if left.label != right.label:
-            return 0
-        if left.texts.isdisjoint(right.texts):
-            return 1
-        return _SAME_TEXT if left.label == TEXT else 1 + self._align(left, right)[0]
+    weight: int = 0
+    last: tuple[int, int] = (-1, -1)
+    before: "Mapping | None" = None
 
-    def pairs(self, left: Shape, right: Shape) -> list[tuple[int, int]]:
+    def pairs(self) -> list[tuple[int, int]]:
         """The places of the children that are mapped to each other, in order."""
-        return self._align(left, right)[1]
-
-    def _align(self, left: Shape, right: Shape) -> tuple[int, list[tuple[int, int]]]:
-        if (left, right) not in self._known:
-            best = [[0] * (len(right.children) + 1)]
-            for child in left.children:
-                above, row = best[-1], [0]
-                for j, other in enumerate(right.children):
-                    row.append(max(row[j], above[j + 1], above[j] + self.score(child, other)))
-                best.append(row)
-            self._known[left, right] = best[-1][-1], _trace_back(best)
-        return self._known[left, right]
-
-
-def skeleton(pages: Iterable[Node]) -> Shape:
-    """One tree that has a place for every node of every page."""
+        found, mapping = [], self
+        while mapping.before is not None:
+            found.append(mapping.last)
+            mapping = mapping.before
+        return found[::-1]
+
+
+def match(left: Shape, right: Shape) -> Mapping:
+    """The heaviest mapping below two nodes that keeps ancestry and the order of siblings.
+
+    Subtrees can be mapped if they share a mark, which implies equal labels. The table of simple
+    tree matching only rises at such pairs, so a row is held as its ``steps``. That is exact, and
+    lets runs of many thousand siblings be aligned in full.
+    """
+    holders = defaultdict(list)
+    for j, other in enumerate(right.children):
+        for mark in other.marks & left.marks:
+            holders[mark].append(j)
+
+    steps = [Mapping()]
+    for i, child in enumerate(left.children):
+        partners = {j for mark in child.marks & right.marks for j in holders[mark]}
+        # From right to left, so that each pair builds on the row above.
+        for j in sorted(partners, reverse=True):
+            gain = _SAME_TEXT if child.label == TEXT else 1 + match(child, right.children[j]).weight
+            at = bisect_left(steps, j, key=lambda step: step.last[1])
+            longer = Mapping(steps[at - 1].weight + gain, (i, j), steps[at - 1])
+            heavier = bisect_right(steps, longer.weight, at, key=lambda step: step.weight)
+            if heavier == len(steps) or steps[heavier].last[1] > j:
+                steps[at:heavier] = [longer]
+    return steps[-1]
+
+
+def skeleton(pages: Iterable[Shape]) -> Shape:
+    """One tree that has a place for every node of every page. It takes over their subtrees."""
     union = Shape("body", [], set())
     for page in pages:
-        _absorb(Shape.of(page), union, Matcher())
+        _absorb(page, union)
     return union
 
 
-def known_blocks(page: Node, host: Shape) -> dict[Node, int]:
-    """The blocks that align with a place where the skeleton has the same text.
-
-    Each comes with a positive number for that text in that place.
-    """
-    matcher = Matcher()
+def places(shape: Shape, host: Shape, path: str = "") -> Iterator[tuple[Shape, int]]:
+    """The blocks that align with the same text in a skeleton, each with a number for its place."""
+    if shape.label == TEXT:
+        yield shape, _hash(path, min(shape.marks))
+    for i, j in match(shape, host).pairs():
+        yield from places(shape.children[i], host.children[j], f"{path}/{j}")
 
-    def walk(shape: Shape, place: Shape, path: str) -> Iterator[tuple[Node, int]]:
-        if shape.texts.isdisjoint(place.texts):
-            return
-        if shape.block:
-            yield shape.block, xxhash.xxh3_64_intdigest(path.encode(), min(shape.texts)) >> 1
-        for i, j in matcher.pairs(shape, place):
-            yield from walk(shape.children[i], place.children[j], f"{path}/{j}")
 
-    return dict(walk(Shape.of(page), host, ""))
+def known_blocks(page: Node, host: Shape) -> dict[Node, int]:
+    """The :func:`places` of a parsed page's blocks."""
+    layout = Shape.of(page).reduced_to(host.marks)
+    return {leaf.block: place for leaf, place in places(layout, host)}
 
 
-def _absorb(shape: Shape, union: Shape, matcher: Matcher) -> None:
+def _absorb(shape: Shape, union: Shape) -> None:
     merged, own, theirs = [], 0, 0
-    for i, j in matcher.pairs(shape, union):
-        _absorb(shape.children[i], union.children[j], matcher)
+    for i, j in match(shape, union).pairs():
+        _absorb(shape.children[i], union.children[j])
         merged += shape.children[own:i] + union.children[theirs : j + 1]
         own, theirs = i + 1, j + 1
-    union.children = _ends(merged + shape.children[own:] + union.children[theirs:])
-    union.texts |= shape.texts
+    union.children = merged + shape.children[own:] + union.children[theirs:]
+    union.marks |= shape.marks
 
 
-def _trace_back(best: list[list[int]]) -> list[tuple[int, int]]:
-    pairs, i, j = [], len(best) - 1, len(best[0]) - 1
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
+def _block_keys(node: Node, path: int) -> Iterator[tuple[Node, int]]:
+    """Each block below ``node`` with a hash of its text and the labels above it."""
+    for child in node.children:
+        if child.text:
+            yield child, _hash(child.text, path)
         else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return pairs[::-1]
+            yield from _block_keys(child, _hash(_label(child), path))
+
+
+def _label(element: Node) -> str:
+    name = element.attributes.get("class") or element.attributes.get("id")
+    return f"{element.tag}.{_NAME.match(name)[0]}" if name else element.tag
 
 
-def _ends(siblings: list) -> list:
-    if len(siblings) <= 2 * _LAYOUT_SIBLINGS:
-        return siblings
-    return siblings[:_LAYOUT_SIBLINGS] + siblings[-_LAYOUT_SIBLINGS:]
+def _hash(text: str, seed: int) -> int:
+    return xxhash.xxh64_intdigest(text.encode(), seed) >> 1

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from aerotally.llm.dom import parse
 from aerotally.llm.extraction import extract_text, page_texts
 from aerotally.llm.page_regions import article_candidates, is_furniture
-from aerotally.llm.tree_matching import Shape, known_blocks, skeleton
+from aerotally.llm.tree_matching import Shape, known_blocks, match, skeleton
+from aerotally.llm.wrappers import induce_wrappers
 from tests.llm.support import corpus_frame, invented_words
 from tests.support import rows
 
@@ -57,15 +58,74 @@ def test_a_single_page_is_read_by_its_markup(page, expected):
 def test_any_markup_is_read_and_aligns_with_itself(parts):
     page = parse("".join(parts), is_furniture)
     assert set(article_candidates(page)) <= set(page.blocks())
-    assert list(known_blocks(page, Shape.loads(skeleton([page]).dumps()))) == page.blocks()
+    host = Shape.loads(skeleton([Shape.of(page)]).dumps())
+    assert list(known_blocks(page, host)) == page.blocks()
 
 
 def test_a_constant_block_keeps_its_place_however_much_comes_before():
     pages = [parse(f"<div>{f'<p>text {n}' * n}<p>end</div>", is_furniture) for n in (1, 4, 900)]
-    host = skeleton(pages[:2])
+    host = skeleton(map(Shape.of, pages[:2]))
     assert len({known_blocks(page, host)[page.blocks()[-1]] for page in pages}) == 1
 
 
+def weight_by_full_table(left, right):
+    above = [0] * (len(right.children) + 1)
+    for child in left.children:
+        row = [0]
+        for j, other in enumerate(right.children):
+            gain = 0
+            if child.label == other.label and child.marks & other.marks:
+                gain = 1 + weight_by_full_table(child, other) if child.children else 4
+            row.append(max(row[j], above[j + 1], above[j] + gain))
+        above = row
+    return above[-1]
+
+
+SHUFFLED_PAGE = st.permutations([*(f"<p>{n}</p>" for n in range(12)), *["<div>", "</div>"] * 3])
+
+
+@given(st.lists(SHUFFLED_PAGE, min_size=2, max_size=4))
+def test_matching_equals_the_full_table(pages):
+    page, *others = (Shape.of(parse("".join(parts), is_furniture)) for parts in pages)
+    host = skeleton(others)
+    assert match(page, host).weight == weight_by_full_table(page, host)
+
+
+def test_constants_are_found_amid_thousands_of_siblings_and_on_any_half_of_the_pages(spark):
+    rng, pages, expected = random.Random(0), [], []
+    for number in range(5):
+        body = [f"line {number}.{n}" for n in range(3000)]
+        page = "".join(f"<p>{line}<p>fixed {n}" for n, line in enumerate(body))
+        pages.append(("http://wide.example/", page))
+        expected.append(" ".join(body))
+    halves = [rng.sample(range(40), k=20) for _ in range(4)]
+    for number in range(40):
+        offers = (f"<div class=k>Offer {n}</div>" for n in range(4) if number in halves[n])
+        story = f"The story of page {number}, which is longer than any offer"
+        pages.append(("http://half.example/", f"{''.join(offers)}<div><p>{story}</div>"))
+        expected.append(story)
+    # One article under many addresses must not crowd out the pages that show the template.
+    pages += [("http://wide.example/", f"<!-- {n} --><div>Moved</div>") for n in range(300)]
+    expected += ["Moved"] * 300
+    pages += [("http://wide.example/", page.replace("line", "row")) for _, page in pages[:5]]
+    expected += [text.replace("line", "row") for text in expected[:5]]
+
+    found = extract_text(corpus_frame(spark, [(n, *page) for n, page in enumerate(pages)], "pages"))
+    assert rows(found["page_id", "text"]) == list(enumerate(expected))
+
+
+def test_a_stored_wrapper_extracts_a_later_page_and_spares_its_table(spark, tmp_path):
+    def page(number):
+        table = "<tr><td>yes<td>no" * number
+        return number, "http://a.example/", f"<div>Hello</div><div>Poll {number}<table>{table}"
+
+    crawled = corpus_frame(spark, map(page, range(1, 9)), "pages")
+    induce_wrappers(crawled).write.parquet(str(tmp_path / "wrappers"))
+    wrappers = spark.read.parquet(str(tmp_path / "wrappers"))
+    found = extract_text(corpus_frame(spark, [page(20)], "pages"), wrappers)
+    assert rows(found["text", "n_template"]) == [("Poll 20" + " yes no" * 20, 1)]
+
+
 def test_unmarked_templates_are_learned_per_host(spark):
     rng, pages, expected = random.Random(0), [], []
     for host, count in (("big.example", 30), ("small.example", 3)):
