@@ -24,13 +24,16 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def sum_minutes(minutes: Column | str, over: WindowSpec | None = None) -> Column:
+def sum_minutes(
+    minutes: Column | str, over: WindowSpec | None = None, times: Column | None = None
+) -> Column:
     """The sum of delays, or of such sums, whatever their order; with ``over``, in that window.
 
     Adding 0.1, 0.2 and 0.3 as doubles gives different results in different orders. Whole ticks
-    add exactly, so those are summed, and separately whatever is finer than a tick.
+    add exactly, so those are summed, and separately whatever is finer than a tick. With ``times``,
+    each row counts that often.
     """
-    sums = (F.sum(part) for part in _ticks_and_rest(minutes))
+    sums = (F.sum(part if times is None else part * times) for part in _ticks_and_rest(minutes))
     ticks, rest = (total.over(over) if over else total for total in sums)
     return ticks / _TICKS_PER_MINUTE + rest
 

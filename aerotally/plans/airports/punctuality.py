@@ -116,7 +116,7 @@ def subtotals(flights: DataFrame) -> DataFrame:
         F.sum(copies).alias("flights"),
         arrived.alias("arrived"),
         F.sum(F.when(delay >= LATE_MINUTES, copies).otherwise(0)).alias("late"),
-        F.try_divide(F.sum(delay * copies), arrived).alias("mean_arr_delay"),
+        per_flight(sum_minutes(delay, times=copies), arrived).alias("mean_arr_delay"),
     )
     medians = exact_median(levels.where(delay.isNotNull()), group, "arr_delay", "median_arr_delay")
     return counts.join(medians, group, "left")

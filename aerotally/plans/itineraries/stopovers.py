@@ -52,7 +52,7 @@ def count_by_stay(
     inbound, outbound = (
         side.groupBy(*STOPOVER).agg(
             F.sum("copies").alias(f"legs_{way}"),
-            F.sum(F.col("copies") * F.col("arr_delay")).alias(f"delay_{way}"),
+            sum_minutes("arr_delay", times=F.col("copies")).alias(f"delay_{way}"),
         )
         for way, side in (("in", first_legs(legs)), ("out", second_legs(legs, gap_days=0)))
     )
@@ -61,14 +61,15 @@ def count_by_stay(
         "dep_date", F.date_add("dep_date", "stay_days")
     )
     itineraries = F.sum(F.col("legs_in") * F.col("legs_out"))
-    delay = F.sum(F.col("delay_in") * F.col("legs_out") + F.col("legs_in") * F.col("delay_out"))
+    delay_in = sum_minutes("delay_in", times=F.col("legs_out"))
+    delay_out = sum_minutes("delay_out", times=F.col("legs_in"))
     return (
         waiting.join(outbound, list(STOPOVER))
         .groupBy("via", "stay_days")
         .agg(
             itineraries.alias("itineraries"),
             F.count("*").alias("start_dates"),
-            (delay / itineraries).alias("mean_total_delay"),
+            per_flight(delay_in + delay_out, itineraries).alias("mean_total_delay"),
         )
     )
 
