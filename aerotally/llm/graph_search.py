@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.arrays import from_lists, owners, portions, run_bounds, to_lists
+from aerotally.llm.arrays import bounds_of, from_lists, owners, portions, run_bounds, to_lists
 from aerotally.llm.frames import settle, spread
 from aerotally.llm.neighbour_graph import block_of, matrix_of
 
 _REQUEST = "asked long, query long, point array<float>, floor float, nodes array<long>"
-_ANSWER = "query long, loss float, node long, links array<long>"
+_ANSWER = "query long, loss float, node long, links array<long>, waiting array<long>"
 _NODES_AT_ONCE = 1 << 20
 
 
@@ -63,27 +63,45 @@ def _requests(active: DataFrame, blocks: int, width: int) -> DataFrame:
 
 
 def _answers(requests: DataFrame, owned: DataFrame, blocks: int, width: int) -> DataFrame:
-    # Nodes are dealt to blocks at random, so hardly any block has more of a beam than this.
+    """The nodes that beat a query's floor, and the ``links`` to follow if they enter its beam.
+
+    Nodes are dealt to blocks at random, so a block sends just a little more than its share of a
+    beam. Its further nodes wait behind the last one sent, as links: they are asked for again if
+    that one enters the beam, and could not have entered otherwise. So no candidate is lost.
+    """
     quota = math.ceil(width / blocks + 3 * math.sqrt(width / blocks) + 3)
 
     def answer(requests: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("node")
         nodes, matrix = block["node"].to_numpy(), matrix_of(block["point"])
         places, losses = [np.empty(0, np.int64)], [np.empty(0, np.float32)]
+        waiting = [nodes[:0]]
         for point, floor, asked in zip(requests["point"], requests["floor"], requests["nodes"]):
             found = np.searchsorted(nodes, asked.values.to_numpy())
             loss = -(matrix[found] @ point.values.to_numpy())
             better = np.flatnonzero(loss < -floor.as_py())
-            best = better[np.argsort(loss[better], kind="stable")[:quota]]
-            places.append(found[best])
-            losses.append(loss[best])
-        askers = np.repeat(requests["query"].to_numpy(), [len(found) for found in places[1:]])
+            best = better[np.lexsort([found[better], loss[better]])]
+            places.append(found[best[:quota]])
+            losses.append(loss[best[:quota]])
+            waiting.append(nodes[found[best[quota:width]]])
+        sent = np.fromiter(map(len, places[1:]), np.int64)
         hits = block.select(["node", "links"]).take(np.concatenate(places))
-        columns = {"query": askers, "loss": np.concatenate(losses)}
-        return pa.table(columns | {"node": hits["node"], "links": hits["links"]})
+        behind = np.zeros(len(hits) + 1, np.int64)
+        np.add.at(behind, bounds_of(sent), list(map(len, waiting)))
+        return pa.table(
+            {
+                "query": np.repeat(requests["query"].to_numpy(), sent),
+                "loss": np.concatenate(losses),
+                "node": hits["node"],
+                "links": hits["links"],
+                "waiting": to_lists(np.cumsum(behind), np.concatenate(waiting)),
+            }
+        )
 
     asking = spread(requests, "asked").groupBy("asked")
-    return asking.cogroup(spread(owned, "block").groupBy("block")).applyInArrow(answer, _ANSWER)
+    answers = asking.cogroup(spread(owned, "block").groupBy("block")).applyInArrow(answer, _ANSWER)
+    links = F.concat(F.coalesce("links", F.array()), "waiting").alias("links")
+    return answers.select("query", "loss", "node", links)
 
 
 def _advanced(active: DataFrame, answers: DataFrame, width: int) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from aerotally.llm.graph_search import beam_search
 from aerotally.llm.neighbour_graph import Descent, block_of, neighbour_graph
 from aerotally.llm.neighbours import build_index, embedding_neighbours, search
 from tests.llm.support import corpus_frame, write_corpus
@@ -41,6 +42,17 @@ def test_search_reaches_its_recall_with_exact_scores(spark, vectors):
     assert answer.recall == pytest.approx(recall, abs=0.03)
 
 
+def test_one_block_may_hold_the_whole_beam(spark):
+    ids = np.arange(2000)
+    hub, *spokes = ids[block_of(ids, 12) == 0][:61].tolist()
+    nodes = [(hub, [-1.0], spokes), *((node, [float(node)], None) for node in spokes)]
+    graph = frame(spark, nodes, "node long, point array<float>, links array<long>")
+    columns = "query long, point array<float>, frontier array<long>"
+    query = frame(spark, [(1, [1.0], [hub])], columns)
+    beam = beam_search(graph, query, blocks=12, width=24).first().beam
+    assert [entry.node for entry in beam] == spokes[::-1][:24]
+
+
 def test_ties_copies_and_unusable_rows(spark, tmp_path):
     copies = [(n, [1.0, 0.0]) for n in range(100, 125)]
     unusable = [[0.0, 0.0], [], None, [9.0, None], [9.0, float("nan")], [float("inf"), 0.0]]
