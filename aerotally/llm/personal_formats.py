@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.feistel import bind
 
+# The countries of the ISO 13616 registry, by the number of signs in their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def interleave(gaps: Column, pieces: Column) -> Column:
     """The text that was split into ``gaps``, with ``pieces`` where the separators were."""
@@ -83,10 +105,18 @@ class Card(Format):
 
 
 class BankAccount(Format):
-    """IBANs that pass the mod-97 check. Their letters, the country among them, stay."""
+    """IBANs that pass the mod-97 check. Their letters, the country among them, stay.
+
+    The country's own length is tried first, so that a number after an IBAN is not read as its end.
+    """
 
     kind = "iban"
-    pattern = r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}| \d[A-Z0-9]{0,2})?\b"
+    _REGISTERED = "|".join(
+        rf"(?<=(?:{countries.replace(' ', '|')})\d\d)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    _ANY_LENGTH = r"(?: ?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}| \d[A-Z0-9]{0,2})?"
+    pattern = rf"\b[A-Z]{{2}}\d\d(?:{_REGISTERED}|{_ANY_LENGTH})\b"
 
     def is_valid(self, value: Column) -> Column:
         return self._check_digits(value) == F.substring(value, 3, 2)

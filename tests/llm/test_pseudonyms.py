@@ -116,3 +116,20 @@ def test_the_report_counts_by_kind_without_python_or_a_shuffle(spark, tmp_path):
     report = pseudonymized_documents(spark, corpus)
     assert rows(report["doc_id", "n_replaced", "n_email", "n_ip"]) == [(1, 3, 2, 1), (2, 0, 0, 0)]
     assert not re.search("Python|Arrow|Exchange", plan_of(report))
+
+
+def test_an_account_number_ends_where_its_country_says(spark):
+    # Made up for the test; their check digits are valid.
+    cases = [
+        ("BE68 5390 0754 7034", " 100 euros"),
+        ("BE68539007547034", " 2024"),
+        ("AT61 1904 3002 3457 3201", " BANK"),
+        ("SC18 SSCB 1101 0000 0000 0000 1497 USD", " today"),
+    ]
+    docs = corpus_frame(spark, enumerate(account + after for account, after in cases))
+    hidden = rows(pseudonymize(docs, "made-up secret").select("doc_id", "text"))
+    for (account, after), (_, text) in zip(cases, hidden, strict=True):
+        pseudonym = text[: len(account)].replace(" ", "")
+        assert text[len(account) :] == after
+        assert pseudonym != account.replace(" ", "")
+        assert int("".join(str(int(sign, 36)) for sign in pseudonym[4:] + pseudonym[:4])) % 97 == 1
