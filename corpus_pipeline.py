@@ -1,9 +1,11 @@
 """From raw documents to a training mix, in five stages that each write their result as Parquet.
 
-Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``. The mix is then in
+``OUTPUT_FOLDER/5_mixing``. The same command carries on a run that broke off.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from aerotally.llm.language import drop_unidentified, fit_language_model
 from aerotally.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from aerotally.llm.pseudonyms import pseudonymized, session_secret
 from aerotally.llm.simhash import drop_near_duplicates
+from aerotally.llm.stages import run_stages
 from aerotally.session import build_session
-from aerotally.workspace import materialize_columnar
+from aerotally.workspace import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +62,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix that the stages make of the corpus's documents."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_columnar(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("output", help="a folder for the results of the stages")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+    logging.basicConfig()
+    logging.getLogger("aerotally").setLevel(logging.INFO)
+    run_stages(build_session("corpus pipeline"), STAGES, arguments.corpus, arguments.output)
