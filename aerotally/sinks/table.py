@@ -214,18 +214,21 @@ class Table:
             self._write(self._read(lambda label: label in touched), lambda old: old not in touched)
 
     def _extended(self, folders: list[str], rows: DataFrame) -> list[str]:
-        """``folders`` and a new one with ``rows``, which absorbs the last ones like a carry."""
-        with cached(rows):
-            if rows.isEmpty():
-                return folders
-            kept, batches, peers = folders, 1, _FOLDERS_PER_MERGE - 1
-            while [_batches_in(folder) for folder in kept[-peers:]] == [batches] * peers:
-                kept, batches = kept[:-peers], batches * _FOLDERS_PER_MERGE
-            if batches > 1:
-                absorbed = self._scan(rows.schema, folders[len(kept) :])
-                rows = absorbed.unionByName(rows).hint("rebalance")
-            folder = f"{unique_name(_WRITE_PREFIX)}{_BATCHES_MARK}{batches}"
-            rows.write.parquet(f"{self.path}/{folder}")
+        """``folders`` and a new one with ``rows``, which absorbs the last ones like a carry.
+
+        The rows are computed once, straight into their folder, which is given up if it is empty.
+        """
+        kept, batches, peers = folders, 1, _FOLDERS_PER_MERGE - 1
+        while [_batches_in(folder) for folder in kept[-peers:]] == [batches] * peers:
+            kept, batches = kept[:-peers], batches * _FOLDERS_PER_MERGE
+        if batches > 1:
+            absorbed = self._scan(rows.schema, folders[len(kept) :])
+            rows = absorbed.unionByName(rows).hint("rebalance")
+        folder = f"{unique_name(_WRITE_PREFIX)}{_BATCHES_MARK}{batches}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        if self._scan(rows.schema, [folder]).isEmpty():
+            self._files.remove(f"{self.path}/{folder}")
+            return folders
         return [*kept, folder]
 
     def _write(

@@ -95,6 +95,15 @@ def test_many_appends_leave_few_folders_and_empty_ones_none(spark, tmp_path):
     assert len(list(tmp_path.glob("_versions/*.json"))) == 1
 
 
+def test_an_empty_append_that_merges_folders_loses_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aerotally.sinks.table._FOLDERS_PER_MERGE", 2)
+    table = Table(spark, str(tmp_path), retention_seconds=0)
+    table.append(dated(spark, (MARCH, 1)), Batch("job", 0))
+    table.append(dated(spark), Batch("job", 1))
+    assert rows(table.read()) == [(MARCH, 1)]
+    assert len(list(tmp_path.glob("rows_*"))) == 1
+
+
 def test_a_table_cannot_be_updated_under_another_layout(spark, monthly):
     daily = Table(spark, monthly.path, ["day"], date_column="day", period="day")
     with pytest.raises(ValueError, match="'period': 'month'"):
