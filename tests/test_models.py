@@ -19,6 +19,11 @@ from aerotally.streaming.scoring import stream_online_delay_model, stream_predic
 from tests.support import FLIGHT_LINES, assert_same_rows, flights_of, frame, rows, run_sql
 
 
+@pytest.fixture(params=["sample_data", "large_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def as_pandas(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
@@ -30,9 +35,9 @@ def test_quality_counts_tied_probabilities_half(spark):
     assert rows(quality) == [pytest.approx((12, 0.5, 0.5, -np.log(0.8 * 0.5) / 2, 3.5 / 4))]
 
 
-def test_late_arrival_model_ranks_and_is_calibrated(spark, sample_data, caplog):
+def test_late_arrival_model_ranks_and_is_calibrated(spark, any_data, caplog):
     caplog.set_level("INFO", "aerotally")
-    scored = as_pandas(predict_late_arrival(spark, sample_data))
+    scored = as_pandas(predict_late_arrival(spark, any_data))
     late, punctual = scored.late.sum(), (~scored.late).sum()
     auc = (scored.probability.rank()[scored.late].sum() - late * (late + 1) / 2) / (late * punctual)
     assert len(scored) > 5000
@@ -50,8 +55,8 @@ def test_late_arrival_model_ignores_the_scored_flights_delays(spark, messy_data,
     assert_same_rows(train_and_score(changed, str(tmp_path / "b")).drop("late"), scored)
 
 
-def test_arrival_predictions_beat_the_departure_delay(spark, sample_data):
-    predicted = as_pandas(stream_predict_arrival_delay(spark, sample_data))
+def test_arrival_predictions_beat_the_departure_delay(spark, any_data):
+    predicted = as_pandas(stream_predict_arrival_delay(spark, any_data))
     assert np.isfinite(predicted.predicted_arr_delay).all()
     errors = predicted[["predicted_arr_delay", "dep_delay"]].sub(predicted.arr_delay, axis=0).abs()
     assert errors.predicted_arr_delay.mean() < 0.98 * errors.dep_delay.mean()
