@@ -12,7 +12,7 @@ from aerotally.llm.corpus import read_corpus, text_of
 from aerotally.llm.decoding import ENCODED_PATTERNS, Layer, inner_layers
 from aerotally.llm.frames import with_fields
 
-# Each kind of secret: a pattern whose group is the secret, and the fewest characters that it has.
+# Each kind of secret: a pattern whose whole match is its span, and the least length of its group.
 RULES = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -42,7 +42,8 @@ def find_secrets(docs: DataFrame, allowance: int = 32 << 20) -> DataFrame:
 
     Each has a ``kind``, a ``start`` and ``end`` in code points of the text, and the ``layers`` of
     encoding around it, outermost first. A worklist decodes and rescans layers until no new one
-    appears. A secret inside base64, hexadecimal or a compressed stream spans that whole blob.
+    appears. An assignment spans from its keyword to the end of its value. A secret inside base64,
+    hexadecimal or a compressed stream spans that whole blob.
 
     Against decompression bombs, a text's layers may together exceed 16 times its size by
     ``allowance`` characters. What lies beyond is reported as a span of the kind ``opaque``, so
@@ -89,7 +90,7 @@ def _scan(text: str, allowance: int) -> list[tuple]:
         for kind, (pattern, size) in _COMPILED.items():
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= size:
-                    found.setdefault((kind, *layer.locate(*match.span(1))), layer)
+                    found.setdefault((kind, *layer.locate(*match.span())), layer)
         depth = sum(1 for _ in layer.lineage())
         for inner in inner_layers(layer, budget + 1):
             span = inner.locate(0, len(inner.text))

@@ -40,7 +40,7 @@ def scan(spark, texts, **options):
 def plain_spans(text):
     rules = [("assign", ASSIGN, re.I, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 0, 20)]
     spans = [
-        (match.start(group), f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), f"{kind}:{match.start()}:{match.end()}")
         for kind, pattern, flags, group, size in [*rules, ("hex", "[0-9a-f]+", 0, 0, 24)]
         for match in re.finditer(pattern, text or "", flags | re.ASCII)
         if len(match[group]) >= size
@@ -61,6 +61,13 @@ def test_plain_secrets_equal_the_patterns(spark, tmp_path):
         assert set(plain.split(",")) - {""} <= set(spans.split(","))
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, tmp_path):
+    text = f"\U0001f600 Token: '{'0' * 24}' passwd=short"
+    [report] = rows(secret_spans(spark, write_corpus(tmp_path, documents=[(1, text)])))
+    spans = "assign:2:34,hex:10:34"
+    assert report == (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+
+
 def test_secrets_are_found_under_any_nesting(spark):
     rng, blobs = random.Random(0), [wrap(SECRET) for wrap in WRAPPERS]
     for _ in range(150):
@@ -77,10 +84,10 @@ def test_spans_and_layers_lead_back_to_the_document(spark):
     wide = "".join(chr(ord(sign) + 0xFEE0) for sign in "token=abcdef")
     texts = ["é\nx token%253Dabc%2564ef y", f"at /v1/{blob} now", f"a {wide}", "token=abcdef %20"]
     assert scan(spark, texts) == [
-        [("assign", 14, 24, ["url", "url"])],
+        [("assign", 4, 24, ["url", "url"])],
         [("assign", 3, 7 + len(blob), ["base64", "gzip"])],
-        [("assign", 8, 14, ["lookalike"])],
-        [("assign", 6, 12, [])],
+        [("assign", 2, 14, ["lookalike"])],
+        [("assign", 0, 12, [])],
     ]
 
 
