@@ -25,6 +25,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def padded(sizes: np.ndarray, values: np.ndarray, filler: float, width: int = 0) -> np.ndarray:
+    """A ragged array as a matrix that is as wide as its longest row, and at least ``width``."""
+    matrix = np.full((len(sizes), sizes.max(initial=width)), filler, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix
+
+
 def run_bounds(ordered: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal values."""
     changes = np.ones(len(ordered) + 1, bool)

@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.filesystem import FileSystem
 from aerotally.workspace import materialize, scratch_folder
 
 _FRACTION_BITS = 53
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def free_name(name: str, *tables: DataFrame) -> str:
@@ -60,6 +61,17 @@ def settle(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, each action gives up its shuffle files as soon as it has ended."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` as Parquet in a new shared folder, which is removed again when the block ends."""

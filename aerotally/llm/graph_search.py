@@ -1,122 +1,189 @@
 """Greedy beam search of many queries at once, over a graph that no task holds in full.
 
-Each query keeps a beam of the best nodes that it has met. In a step, the links of the nodes that
-are new in the beam go to the blocks that own them, and the blocks answer with those that beat the
-beam's last node, along with their own links. A query ends when a step leaves its beam unchanged.
+Links stay within a block, so a query travels to each block once and is searched there to the end.
+It keeps a beam of the best nodes that it has met, and follows the links of the best ones that are
+new, until none is. The blocks' answers are then merged by query.
+
+Blocks take turns in waves, and a wave's files are released before the next one starts. So the disk
+holds a fixed number of copies of the queries, however many blocks there are.
 
 ``graph`` has a ``node``, its ``point`` and its ``links``; ``queries`` have a ``query`` id, a
-``point`` and the ``frontier`` of nodes to start from.
+``point`` as long as any in the graph, and a ``frontier`` of nodes to start from, besides those
+that each block offers.
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.arrays import bounds_of, from_lists, owners, portions, run_bounds, to_lists
-from aerotally.llm.frames import settle, spread
-from aerotally.llm.neighbour_graph import block_of, matrix_of
-
-_REQUEST = "asked long, query long, point array<float>, floor float, nodes array<long>"
-_ANSWER = "query long, loss float, node long, links array<long>, waiting array<long>"
-_NODES_AT_ONCE = 1 << 20
-
-
-def beam_search(graph: DataFrame, queries: DataFrame, blocks: int, width: int) -> DataFrame:
-    """Each ``query`` with its final ``beam``: nodes in order of ``loss``, the negated score."""
-    owned = graph.withColumn("block", block_of(F.col("node"), blocks))
-    no_beam = F.array().cast("array<struct<loss: float, node: long>>")
-    active = queries.withColumn("beam", no_beam)
-    finished = []
-    while True:
-        answers = _answers(_requests(active, blocks, width), owned, blocks, width)
-        state = settle(_advanced(active, answers, width))
-        finished.append(state.where("size(frontier) = 0").select("query", "beam"))
-        active = state.where("size(frontier) > 0")
-        if active.isEmpty():
-            return reduce(DataFrame.union, finished)
-
-
-def _requests(active: DataFrame, blocks: int, width: int) -> DataFrame:
-    """Each frontier split by the block that is ``asked`` about it."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(from_lists(batch["frontier"])[0], _NODES_AT_ONCE):
-                sizes, nodes = from_lists(batch["frontier"][part])
-                keys = owners(sizes) * blocks + block_of(nodes.to_numpy(), blocks)
-                order = np.argsort(keys, kind="stable")
-                bounds = run_bounds(keys[order])
-                rows, asked = np.divmod(keys[order[bounds[:-1]]], blocks)
-                own = {name: batch[name][part].take(rows) for name in ("query", "point", "floor")}
-                lists = to_lists(bounds, nodes.take(order))
-                yield pa.record_batch({"asked": asked, **own, "nodes": lists})
-
-    floor = F.coalesce(-F.get("beam", width - 1)["loss"], F.lit(-math.inf).cast("float"))
-    return active.select("query", "point", floor.alias("floor"), "frontier").mapInArrow(
-        split, _REQUEST
-    )
-
-
-def _answers(requests: DataFrame, owned: DataFrame, blocks: int, width: int) -> DataFrame:
-    """The nodes that beat a query's floor, and the ``links`` to follow if they enter its beam.
-
-    Nodes are dealt to blocks at random, so a block sends just a little more than its share of a
-    beam. Its further nodes wait behind the last one sent, as links: they are asked for again if
-    that one enters the beam, and could not have entered otherwise. So no candidate is lost.
+from aerotally.llm.arrays import bounds_of, from_lists, padded, to_lists
+from aerotally.llm.frames import releasing_shuffles, stored_for_now
+from aerotally.llm.neighbour_graph import block_of, key_scores, matrix_of, score_keys
+from aerotally.workspace import materialize_columnar
+
+_ANSWER = "query long, loss array<float>, node array<long>"
+_BLOCKS_PER_WAVE = 12
+_QUERIES_PER_TASK = 1 << 15
+_QUERIES_AT_ONCE = 64
+_FOLLOWED_AT_ONCE = 4
+# A place in a beam is one number: a score's key, a node's row, and a bit for "links followed".
+_VACANT = np.uint64(2**64 - 1)
+
+
+def beam_search(
+    graph: DataFrame,
+    queries: DataFrame,
+    blocks: int,
+    width: int,
+    keep: int | None = None,
+    scale: float = 1,
+) -> DataFrame:
+    """Each ``query`` with its final ``beam``: nodes in order of ``loss``, the negated score.
+
+    Nodes are dealt to blocks at random, so a block follows the links of just a little more than
+    its share of ``width``. The result has the best ``keep`` (by default ``width``) of all nodes
+    met, even if one block holds them all. The graph's points are divided by ``scale``.
     """
-    quota = math.ceil(width / blocks + 3 * math.sqrt(width / blocks) + 3)
+    keep = keep or width
+    share = math.ceil(width / blocks + 3 * math.sqrt(width / blocks) + 3)
+    lanes = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))
 
     def answer(requests: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("node")
-        nodes, matrix = block["node"].to_numpy(), matrix_of(block["point"])
-        places, losses = [np.empty(0, np.int64)], [np.empty(0, np.float32)]
-        waiting = [nodes[:0]]
-        for point, floor, asked in zip(requests["point"], requests["floor"], requests["nodes"]):
-            found = np.searchsorted(nodes, asked.values.to_numpy())
-            loss = -(matrix[found] @ point.values.to_numpy())
-            better = np.flatnonzero(loss < -floor.as_py())
-            best = better[np.lexsort([found[better], loss[better]])]
-            places.append(found[best[:quota]])
-            losses.append(loss[best[:quota]])
-            waiting.append(nodes[found[best[quota:width]]])
-        sent = np.fromiter(map(len, places[1:]), np.int64)
-        hits = block.select(["node", "links"]).take(np.concatenate(places))
-        behind = np.zeros(len(hits) + 1, np.int64)
-        np.add.at(behind, bounds_of(sent), list(map(len, waiting)))
-        return pa.table(
-            {
-                "query": np.repeat(requests["query"].to_numpy(), sent),
-                "loss": np.concatenate(losses),
-                "node": hits["node"],
-                "links": hits["links"],
-                "waiting": to_lists(np.cumsum(behind), np.concatenate(waiting)),
-            }
-        )
-
-    asking = spread(requests, "asked").groupBy("asked")
-    answers = asking.cogroup(spread(owned, "block").groupBy("block")).applyInArrow(answer, _ANSWER)
-    links = F.concat(F.coalesce("links", F.array()), "waiting").alias("links")
-    return answers.select("query", "loss", "node", links)
-
-
-def _advanced(active: DataFrame, answers: DataFrame, width: int) -> DataFrame:
-    """The new beams, and as frontiers the links of the nodes that have just entered them."""
-    held = active.select("query", F.inline("beam"))
-    rows = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        [answers, held, active.select("query", "point")],
-    )
-    entry = F.when(F.col("node").isNotNull(), F.struct("loss", "node", "links"))
-    best = F.slice(F.sort_array(F.collect_list(entry)), 1, width).alias("best")
-    merged = spread(rows, "query").groupBy("query").agg(F.max("point").alias("point"), best)
-    return merged.select(
-        "query",
-        "point",
-        F.array_except(F.flatten(F.array_compact("best.links")), "best.node").alias("frontier"),
-        F.transform("best", lambda entry: entry.dropFields("links")).alias("beam"),
+        return _search_block(requests, block.sort_by("node"), share, keep, scale)
+
+    def advanced(beams: DataFrame | None, first: int) -> DataFrame:
+        wave = range(blocks)[first : first + _BLOCKS_PER_WAVE]
+        answers = _answers(_requests(queries, beams, keep), graph, blocks, wave, lanes, answer)
+        return _merged(answers, beams, keep)
+
+    *firsts, last = range(0, blocks, _BLOCKS_PER_WAVE)
+    beams = None
+    with releasing_shuffles(graph.sparkSession), ExitStack() as stored:
+        for first in firsts:
+            with stored.pop_all():
+                beams = stored.enter_context(stored_for_now(advanced(beams, first)))
+        return materialize_columnar(advanced(beams, last))
+
+
+def _requests(queries: DataFrame, beams: DataFrame | None, keep: int) -> DataFrame:
+    """The queries with the ``floor`` that a score must reach to enter their beams, if any."""
+    asked = queries.select("query", F.col("point").alias("sought"), "frontier")
+    if beams is None:
+        return asked.withColumn("floor", F.lit(None).cast("float"))
+    floors = beams.select("query", (-F.get("beam", keep - 1)["loss"]).alias("floor"))
+    return asked.join(floors, "query", "left")
+
+
+def _answers(
+    requests: DataFrame,
+    graph: DataFrame,
+    blocks: int,
+    wave: range,
+    lanes: int,
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Let each block of the wave meet each lane of the requests, in a task of their own."""
+    tiles, turn = len(wave) * lanes, block_of(F.col("node"), blocks).cast("int") - wave.start
+    own_tiles = F.explode(F.sequence(turn, F.lit(tiles - 1), F.lit(len(wave)))).alias("tile")
+    owned = graph.where(turn.between(0, len(wave) - 1)).select(own_tiles, "node", "point", "links")
+
+    first = F.pmod(F.hash("query"), F.lit(lanes)) * len(wave)
+    sent = requests.withColumn("asked", F.explode(F.sequence(first, first + len(wave) - 1)))
+    asking = sent.repartitionById(tiles, "asked").groupBy("asked")
+    owning = owned.repartitionById(tiles, "tile").groupBy("tile")
+    return asking.cogroup(owning).applyInArrow(answer, _ANSWER)
+
+
+def _merged(answers: DataFrame, beams: DataFrame | None, keep: int) -> DataFrame:
+    if beams is not None:
+        answers = answers.union(beams.select("query", "beam.loss", "beam.node"))
+    parts = answers.groupBy("query").agg(F.collect_list(F.struct("loss", "node")).alias("parts"))
+    met = F.arrays_zip(*(F.flatten(f"parts.{name}").alias(name) for name in ("loss", "node")))
+    return parts.select("query", F.slice(F.sort_array(met), 1, keep).alias("beam"))
+
+
+def _search_block(
+    requests: pa.Table, block: pa.Table, share: int, keep: int, scale: float
+) -> pa.Table:
+    """For each request, the best ``keep`` nodes that it meets, as far as they reach its floor."""
+    nodes = block["node"].to_numpy()
+    beams = np.full((len(requests), keep), _VACANT)
+    if len(requests) and len(block):
+        # One more row, without a point or links, pads the lists of nodes.
+        points = matrix_of(requests["sought"])
+        matrix = np.pad(matrix_of(block["point"], scale, points.shape[1]), ((0, 1), (0, 0)))
+        links = np.pad(_places(block["links"], nodes), ((0, 1), (0, 0)), constant_values=len(nodes))
+        frontiers = _places(requests["frontier"], nodes)
+        for first in range(0, len(points), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            beams[part] = _walk(matrix, links, points[part], frontiers[part], share, keep)
+    scores, floors = key_scores(beams >> 32), requests["floor"].fill_null(-np.inf).to_numpy()
+    sent = (beams != _VACANT) & (scores >= floors[:, None])
+    bounds = bounds_of(sent.sum(1))
+    return pa.table(
+        {
+            "query": requests["query"],
+            "loss": to_lists(bounds, -scores[sent]),
+            "node": to_lists(bounds, nodes[_row_of(beams[sent])]),
+        }
     )
+
+
+def _places(lists: pa.ChunkedArray, nodes: np.ndarray) -> np.ndarray:
+    """Lists of ids as rows of places in ``nodes``; other ids and padding lie beyond the last."""
+    sizes, listed = from_lists(lists)
+    places = np.searchsorted(nodes, listed.to_numpy())
+    places[nodes.take(places, mode="clip") != listed.to_numpy()] = len(nodes)
+    return padded(sizes, places.astype(np.int32), len(nodes))
+
+
+def _walk(
+    matrix: np.ndarray,
+    links: np.ndarray,
+    points: np.ndarray,
+    frontiers: np.ndarray,
+    share: int,
+    keep: int,
+) -> np.ndarray:
+    """Each point's best ``keep`` nodes, once the links of its best ``share`` are all followed."""
+    nodes, size, rows = len(matrix) - 1, max(share, keep), np.arange(len(points))
+    beams = np.full((len(points), size), _VACANT)
+    seen = np.zeros((len(points), len(matrix)), bool)
+    seen[:, nodes] = True
+
+    def meet(rows: np.ndarray, candidates: np.ndarray) -> None:
+        offsets = rows[:, None] * len(matrix)
+        new = np.sort(np.maximum(candidates, seen.take(candidates + offsets) * np.int32(nodes)))
+        new = new[:, : np.searchsorted(new.min(0), nodes)].astype(np.int64)
+        seen.ravel()[new + offsets] = True
+        scores = (matrix.take(new, 0) @ points[rows, :, None])[:, :, 0]
+        entries = score_keys(scores) << 32 | new.view(np.uint64) << 1
+        entries[(new == nodes) | (np.diff(new, prepend=-1) == 0)] = _VACANT
+        beams[rows] = np.sort(np.concatenate([beams[rows], entries], 1))[:, :size]
+
+    offered = np.linspace(0, nodes - 1, min(size, nodes)).round().astype(np.int32)
+    for first in range(0, len(offered), keep):
+        meet(rows, np.tile(offered[first : first + keep], (len(rows), 1)))
+    for starts in frontiers.T:
+        meet(rows, np.column_stack([starts, links[starts]]))
+    while True:
+        unfollowed = beams[rows, :share] & 1 == 0
+        going = unfollowed.any(1)
+        if not going.any():
+            return beams[:, :keep]
+        rows, unfollowed, followed = rows[going], unfollowed[going], []
+        for _ in range(_FOLLOWED_AT_ONCE):
+            best = unfollowed.argmax(1)
+            unfollowed[np.arange(len(rows)), best] = False
+            beams[rows, best] |= 1
+            followed.append(links[_row_of(beams[rows, best])])
+        meet(rows, np.concatenate(followed, 1))
+
+
+def _row_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.uint32) >> 1

@@ -1,35 +1,39 @@
 """A nearest-neighbour graph under the inner product, built by NN-descent (Dong et al., 2011).
 
-A neighbour of a neighbour is likely to be a neighbour. So each round joins every node's
-neighbourhood with its members' vectors, scores the members against each other, and lets each node
-keep its best candidates. Neighbourhoods are handled in blocks, and a block fetches a vector once
-however many of its neighbourhoods hold it.
+Nodes are dealt at random to blocks of bounded size, and edges stay within a block. So a vector is
+shuffled once, however many neighbourhoods come to hold it.
 
-``points`` have a ``node`` id and a ``point`` of floats, all of one length.
+A neighbour of a neighbour is likely to be a neighbour. So each round scores the members of every
+node's neighbourhood against each other, and lets each node keep its best candidates.
+
+``points`` have a ``node`` id and a ``point`` of numbers. Scores are taken in single precision,
+after dividing the points by a ``scale``.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.arrays import from_lists, owners, portions, ranges, run_bounds, to_lists
-from aerotally.llm.frames import look_up, settle, spread
-from aerotally.operators.ranking import top_k_per_group
-from aerotally.workspace import materialize_columnar
+from aerotally.llm.arrays import from_lists, padded, portions, ranges, run_bounds, to_lists
 
-_PROPOSALS = "node long, edges array<struct<neighbour: long, score: float>>"
-_FEWEST_BLOCKS = 12
+_LINKED = "links array<long>, edges array<struct<neighbour: long, score: float>>"
+# A small table is dealt to this many blocks too, unless they would get very few rows.
+_FEWEST_BLOCKS, _FEW_ROWS = 12, 1024
 _PRIME, _MULTIPLIER = 2**31 - 1, 950_706_376
-_SCORES_AT_ONCE = 1 << 19
-_PROPOSALS_AT_ONCE = 1 << 22
-# Rounds stop once fewer than this share of the edges are new.
+_SCORES_AT_ONCE = 1 << 17
+_PROPOSALS_AT_ONCE = 1 << 21
+# Rounds stop once fewer than this share of the neighbourhoods' members are new.
 _SETTLED = 0.02
 
+# Sources, targets and scores. A node is given by its row in the block's matrix.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -39,10 +43,11 @@ class Descent:
     degree: int = 32
     group_rows: int = 1024
     rounds: int = 4
-    block_rows: int = 8192
+    block_rows: int = 32768
 
     def blocks(self, nodes: int) -> int:
-        return max(_FEWEST_BLOCKS, math.ceil(nodes / self.block_rows))
+        fewest = min(_FEWEST_BLOCKS, math.ceil(nodes / _FEW_ROWS))
+        return max(1, fewest, math.ceil(nodes / self.block_rows))
 
 
 def block_of[Nodes: (Column, np.ndarray)](node: Nodes, blocks: int) -> Nodes:
@@ -50,114 +55,149 @@ def block_of[Nodes: (Column, np.ndarray)](node: Nodes, blocks: int) -> Nodes:
     return (node % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % blocks
 
 
-def matrix_of(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of points, of which there is at least one, as rows of a matrix."""
-    return from_lists(points)[1].to_numpy().reshape(len(points), -1)
+def matrix_of(points: pa.Array | pa.ChunkedArray, scale: float = 1, width: int = 0) -> np.ndarray:
+    """A column of points as scaled rows in single precision, padded with zeros to one length."""
+    sizes, values = from_lists(points)
+    return padded(sizes, (values.to_numpy() / scale).astype(np.float32, copy=False), 0, width)
+
+
+def score_keys(scores: np.ndarray) -> np.ndarray:
+    """Scores as whole numbers of 32 bits that sort the highest first."""
+    return _mirrored(scores.view(np.uint32)).astype(np.uint64)
+
+
+def key_scores(keys: np.ndarray) -> np.ndarray:
+    """Undo :func:`score_keys`."""
+    return _mirrored(keys.astype(np.uint32)).view(np.float32)
+
+
+def linked_points(
+    points: DataFrame, nodes: int, plan: Descent = Descent(), scale: float = 1
+) -> DataFrame:
+    """Each ``node`` and ``point`` with its ``edges``, best first, and the ``links`` for a search.
+
+    Those lead to every node that it points to, and to the best that point to it.
+    """
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        ids, places = block["node"].to_numpy(), np.arange(len(block) + 1)
+        sources, targets, scores = edges = _descend(matrix_of(block["point"], scale), plan)
+        centres, members = np.divmod(_neighbourhoods(edges, len(ids), plan.degree), len(ids))
+        listed = pa.record_batch({"neighbour": ids[targets], "score": scores}).to_struct_array()
+        return pa.table(
+            {
+                "node": ids,
+                "point": block["point"],
+                "links": to_lists(np.searchsorted(centres, places), ids[members]),
+                "edges": to_lists(np.searchsorted(sources, places), listed),
+            }
+        )
+
+    blocks = plan.blocks(nodes)
+    block = block_of(F.col("node"), blocks).cast("int").alias("block")
+    dealt = points.select("node", "point", block).repartitionById(blocks, "block")
+    schema = f"node long, point {dict(points.dtypes)['point']}, {_LINKED}"
+    return dealt.groupBy("block").applyInArrow(link, schema)
 
 
 def neighbour_graph(points: DataFrame, nodes: int, plan: Descent = Descent()) -> DataFrame:
-    """Edges from each ``node`` to its best ``neighbour`` by ``score``, with their ``rank``."""
-    blocks, groups = plan.blocks(nodes), max(1, math.ceil(nodes / plan.group_rows))
-    deals = (F.pmod(F.xxhash64("node", F.lit(deal)), groups) * 2 + deal for deal in range(2))
-    centres = F.explode(F.array(*deals)).alias("centre")
-    members = points.select(centres, "node", F.lit(True).alias("fresh"))
-    unbeaten = points.withColumn("floor", F.lit(None).cast("float"))
-    proposals = _local_joins(members, unbeaten, blocks, plan.degree)
-    edges = _best_edges([proposals], plan.degree)
+    """Edges from each ``node`` to its block's best ``neighbour`` by ``score``, with a ``rank``."""
+    edges = linked_points(points, nodes, plan).select("node", F.posexplode("edges"))
+    return edges.select("node", "col.*", (F.col("pos") + 1).alias("rank"))
+
 
+def _descend(matrix: np.ndarray, plan: Descent) -> Edges:
+    nodes, met = len(matrix), np.empty(0, np.int64)
+    edges = _best_edges(_first_proposals(matrix, plan), nodes, plan.degree)
     for _ in range(plan.rounds):
-        if edges.where("fresh").count() <= _SETTLED * nodes * plan.degree:
+        members = _neighbourhoods(edges, nodes, plan.degree)
+        fresh = np.isin(members, met, assume_unique=True, invert=True)
+        if fresh.sum() <= _SETTLED * len(members):
             break
-        floors = edges.where(F.col("rank") == plan.degree).selectExpr("node", "score AS floor")
-        vectors = points.join(floors, "node", "left")
-        proposals = _local_joins(neighbourhoods(edges, plan.degree), vectors, blocks, plan.degree)
-        edges = _best_edges([proposals, edges.withColumn("fresh", F.lit(False))], plan.degree)
+        sizes = np.bincount(edges[0], minlength=nodes)
+        floors = padded(sizes, edges[2], -np.inf, plan.degree)[:, -1]
+        proposals = _local_joins(matrix, members, fresh, floors)
+        edges, met = _best_edges(chain([edges], proposals), nodes, plan.degree), members
     return edges
 
 
-def neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
-    """Around each ``centre``, every ``node`` that it points to and the best that point to it."""
-    outward = edges.selectExpr("node AS centre", "neighbour AS node", "fresh")
-    inward = top_k_per_group(edges, ["neighbour"], [-F.col("score"), "node"], degree)
-    return outward.union(inward.select("neighbour", "node", "fresh"))
+def _first_proposals(matrix: np.ndarray, plan: Descent) -> Iterator[Edges]:
+    """Each node's best edges within each of two random groups."""
+    random, groups = np.random.default_rng(0), math.ceil(len(matrix) / plan.group_rows)
+    for _ in range(min(2, groups)):
+        for group in np.array_split(random.permutation(len(matrix)), groups):
+            products, count = matrix[group] @ matrix[group].T, min(plan.degree, len(group) - 1)
+            np.fill_diagonal(products, -np.inf)
+            best = np.argpartition(-products, count)[:, :count]
+            scores = np.take_along_axis(products, best, 1)
+            yield group.repeat(count), group[best].ravel(), scores.ravel()
 
 
-def _best_edges(candidates: list[DataFrame], degree: int) -> DataFrame:
-    """Each node's best edges; one is ``fresh`` only if all its candidates say so."""
-    rows = (part.select("node", "neighbour", "score", "fresh") for part in candidates)
-    pairs = reduce(DataFrame.union, rows).groupBy("node", "neighbour")
-    distinct = pairs.agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-    best = top_k_per_group(distinct, ["node"], [-F.col("score"), "neighbour"], degree)
-    return materialize_columnar(best)
+def _neighbourhoods(edges: Edges, nodes: int, degree: int) -> np.ndarray:
+    """``centre * nodes + member``, in order, for a centre's edges and its best inward ones."""
+    sources, targets, scores = edges
+    centres, members, _ = _best_edges([(targets, sources, scores)], nodes, degree)
+    pairs = np.sort(np.concatenate([sources * nodes + targets, centres * nodes + members]))
+    return pairs[run_bounds(pairs)[:-1]]
 
 
-def _local_joins(members: DataFrame, vectors: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """Edges between members of one neighbourhood that beat their node's ``floor``.
+def _local_joins(
+    matrix: np.ndarray, members: np.ndarray, fresh: np.ndarray, floors: np.ndarray
+) -> Iterator[Edges]:
+    """Edges between members of one neighbourhood that beat their source's floor.
 
-    Two members are only compared if one is ``fresh``; the others have met in an earlier round.
+    Two members only count if one is ``fresh``; the others have met in an earlier round.
+    """
+    bounds = run_bounds(members // len(matrix))
+    sizes, places = np.diff(bounds), members % len(matrix)
+    for size in np.unique(sizes):
+        alike, diagonal = bounds[:-1][sizes == size], np.arange(size)
+        for part in portions(np.full(len(alike), size * size), _SCORES_AT_ONCE):
+            cells = alike[part, None] + diagonal
+            own, new = places[cells], fresh[cells]
+            vectors = matrix.take(own, 0)
+            products = vectors @ vectors.transpose(0, 2, 1).copy()
+            products[:, diagonal, diagonal] = -np.inf
+            hits = np.flatnonzero(products > floors[own][:, :, None])
+            source = hits // size
+            target = hits - (source - source // size) * size
+            unmet = np.flatnonzero(new.take(source) | new.take(target))
+            yield own.take(source[unmet]), own.take(target[unmet]), products.take(hits[unmet])
+
+
+def _best_edges(proposals: Iterable[Edges], nodes: int, degree: int) -> Edges:
+    """Each source's best distinct edges, by source and then best first.
+
+    An edge is packed into one number, because numbers sort many times faster than records.
     """
-    placed = members.withColumn("block", block_of(F.col("centre"), blocks))
-    fetched = look_up(placed.select("block", "node").distinct(), vectors, ["node"])
-    fetched = fetched.selectExpr("block AS asker", "node AS member", "point", "floor")
-
-    def join_block(members: pa.Table, vectors: pa.Table) -> pa.Table:
-        return _propose(members, vectors.sort_by("member"), degree)
-
-    left = spread(placed, "block").groupBy("block")
-    right = spread(fetched, "asker").groupBy("asker")
-    proposals = left.cogroup(right).applyInArrow(join_block, _PROPOSALS)
-    return settle(proposals).select("node", F.inline("edges"), F.lit(True).alias("fresh"))
-
-
-def _propose(members: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
-    nodes, matrix = vectors["member"].to_numpy(), matrix_of(vectors["point"])
-    floors = vectors["floor"].fill_null(-np.inf).to_numpy()
-    places, fresh = _padded_neighbourhoods(members, nodes)
-    width = places.shape[1]
-
-    pairs, scores = [], []
-    for part in portions(np.full(len(places), width * width), _SCORES_AT_ONCE):
-        own, present = places[part], places[part] >= 0
-        products = matrix[own] @ matrix[own].transpose(0, 2, 1)
-        meet = (fresh[part, :, None] | fresh[part, None, :]) & ~np.eye(width, dtype=bool)
-        meet &= present[:, :, None] & present[:, None, :] & (products > floors[own][:, :, None])
-        if width > 2 * degree:
-            bar = np.partition(np.where(meet, products, -np.inf), -degree)[:, :, -degree, None]
-            meet &= products >= bar
-        hits = np.flatnonzero(meet)
-        row, column = np.divmod(hits, width)
-        pairs.append(own.ravel()[row] * len(nodes) + own[row // width, column])
-        scores.append(products.ravel()[hits])
-        if sum(map(len, pairs[1:])) > _PROPOSALS_AT_ONCE:
-            pairs, scores = ([kept] for kept in _best_pairs(pairs, scores, len(nodes), degree))
-
-    pairs, scores = _best_pairs(pairs, scores, len(nodes), degree)
-    sources, targets = np.divmod(pairs, len(nodes))
-    bounds = run_bounds(sources)
-    edges = pa.record_batch({"neighbour": nodes[targets], "score": scores}).to_struct_array()
-    return pa.table({"node": nodes[sources[bounds[:-1]]], "edges": to_lists(bounds, edges)})
-
-
-def _padded_neighbourhoods(members: pa.Table, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per centre, its members' places in ``nodes``, padded with -1, and which are fresh."""
-    centres = np.unique(members["centre"].to_numpy(), return_inverse=True)[1]
-    keys = centres * len(nodes) + np.searchsorted(nodes, members["node"].to_numpy())
-    keys = np.sort(2 * keys + members["fresh"].to_numpy())
-    keys, is_fresh = np.divmod(keys[run_bounds(keys // 2)[1:] - 1], 2)
-    sizes = np.bincount(keys // len(nodes))
-    cells = owners(sizes), ranges(np.zeros_like(sizes), sizes)
-    places = np.full((len(sizes), sizes.max()), -1)
-    fresh = np.zeros(places.shape, bool)
-    places[cells], fresh[cells] = keys % len(nodes), is_fresh
-    return places, fresh
-
-
-def _best_pairs(
-    pairs: list[np.ndarray], scores: list[np.ndarray], nodes: int, degree: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each source's best distinct pairs ``source * nodes + target``, ordered by source."""
-    pairs, firsts = np.unique(np.concatenate(pairs), return_index=True)
-    scores = np.concatenate(scores)[firsts]
-    order, bounds = np.lexsort([-scores, pairs // nodes]), run_bounds(pairs // nodes)
-    kept = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), degree))]
-    return pairs[kept], scores[kept]
+    node_bits = nodes.bit_length()
+    score_bits = min(32, 64 - 2 * node_bits)
+    node_mask, score_mask = (1 << node_bits) - 1, (1 << score_bits) - 1
+
+    def packed(sources: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        pairs = (sources << node_bits | targets).view(np.uint64)
+        return pairs << score_bits | score_keys(scores) >> (32 - score_bits)
+
+    def best(parts: list[np.ndarray]) -> Edges:
+        keys = np.sort(np.concatenate(parts))
+        keys = keys[run_bounds(keys >> score_bits)[:-1]]
+        sources, targets = keys >> (node_bits + score_bits), keys >> score_bits & node_mask
+        keys = np.sort((sources << score_bits | keys & score_mask) << node_bits | targets)
+        bounds = run_bounds(sources)
+        kept = ranges(bounds[:-1], np.minimum(np.diff(bounds), degree))
+        scores = key_scores((keys[kept] >> node_bits & score_mask) << (32 - score_bits))
+        return sources[kept].view(np.int64), (keys[kept] & node_mask).view(np.int64), scores
+
+    parts, waiting = [], 0
+    for proposed in proposals:
+        if waiting > _PROPOSALS_AT_ONCE:
+            parts, waiting = [packed(*best(parts))], 0
+        parts.append(packed(*proposed))
+        waiting += len(parts[-1])
+    return best(parts)
+
+
+def _mirrored(bits: np.ndarray) -> np.ndarray:
+    """The bits of floats, with all but the sign inverted in the positive ones."""
+    return bits ^ (((bits >> 31) - 1) >> 1)

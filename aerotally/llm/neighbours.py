@@ -7,6 +7,7 @@ lengths are read as padded with zeros.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import read_corpus
-from aerotally.llm.frames import look_up
+from aerotally.llm.frames import look_up, releasing_shuffles, stored_for_now
 from aerotally.llm.graph_search import beam_search
-from aerotally.llm.neighbour_graph import Descent, matrix_of, neighbour_graph, neighbourhoods
+from aerotally.llm.neighbour_graph import Descent, linked_points, matrix_of
 from aerotally.operators.ranking import top_k_per_group
 from aerotally.workspace import materialize_columnar
 
@@ -29,9 +30,10 @@ _TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``rows`` give each ``vec_id`` its ``vector`` and ``node``; equal vectors are one node.
+    """``rows`` give each ``vec_id`` its ``node``; equal vectors are one node.
 
-    ``graph`` has each node's ``links``, and as its ``point`` the vector in single precision.
+    ``graph`` has each node's ``links``, and as its ``point`` the original vector. ``scale`` is the
+    largest size of any component.
     """
 
     rows: DataFrame
@@ -39,6 +41,7 @@ class NeighbourIndex:
     nodes: int
     dimensions: int
     blocks: int
+    scale: float
 
 
 @dataclass(frozen=True)
@@ -52,18 +55,17 @@ class Answer:
 
 def build_index(vectors: DataFrame, plan: Descent = Descent()) -> NeighbourIndex:
     """Index every usable row."""
-    usable = materialize_columnar(_usable(vectors))
-    distinct = materialize_columnar(usable.groupBy("vector").agg(F.min("vec_id").alias("node")))
-    nodes, dimensions, scale = distinct.agg(
-        F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1)), F.max(_largest("vector"))
-    ).first()
-    points = distinct.select("node", _point(F.lit(scale), dimensions))
-
-    around = neighbourhoods(neighbour_graph(points, nodes, plan), plan.degree)
-    links = around.groupBy("centre").agg(F.sort_array(F.collect_set("node"))).toDF("node", "links")
-    graph = materialize_columnar(points.join(links, "node", "left"))
-    rows = materialize_columnar(look_up(usable, distinct, ["vector"]))
-    return NeighbourIndex(rows, graph, nodes, dimensions, plan.blocks(nodes))
+    with releasing_shuffles(vectors.sparkSession), ExitStack() as stored:
+        with stored_for_now(_usable(vectors)) as usable:
+            lowest_ids = usable.groupBy("vector").agg(F.min("vec_id").alias("node"))
+            distinct = stored.enter_context(stored_for_now(lowest_ids))
+            rows = materialize_columnar(_nodes_of(usable, distinct))
+        sizes = F.count("*"), F.max(F.size("vector")), F.max(_largest("vector"))
+        nodes, dimensions, scale = distinct.agg(*sizes).first()
+        dimensions, scale = dimensions or 1, scale or 1.0
+        points = distinct.withColumnRenamed("vector", "point")
+        graph = materialize_columnar(linked_points(points, nodes, plan, scale).drop("edges"))
+    return NeighbourIndex(rows, graph, nodes, dimensions, plan.blocks(nodes), scale)
 
 
 def search(
@@ -80,23 +82,28 @@ def search(
     own_nodes = index.rows.select("vec_id", F.col("node").alias("own"))
     asked = _usable(queries).join(own_nodes, "vec_id", "left").withColumnRenamed("vec_id", "query")
     asked = asked.withColumn("scale", _largest("vector"))
-    asked = materialize_columnar(asked.select("*", _point(F.col("scale"), index.dimensions)))
+    frontier = F.array_compact(F.array("own")).alias("frontier")
+    point = _point(F.col("scale"), index.dimensions)
+    with releasing_shuffles(queries.sparkSession):
+        asked = materialize_columnar(asked.select("query", "vector", point, frontier))
     # The query's own node may take up one place.
     wanted = k + 1
     bars = _exact_bars(index, asked, wanted)
 
+    def beams_of(starts: DataFrame, width: int) -> DataFrame:
+        return beam_search(index.graph, starts, index.blocks, width, 2 * wanted, index.scale)
+
     beam = max(beam, 2 * wanted)
     while True:
-        entries = _entry_nodes(index, max(wanted, beam // 4))
-        frontier = F.array_union(F.lit(entries).cast("array<long>"), F.array("own"))
-        starts = asked.select("query", "point", F.array_compact(frontier).alias("frontier"))
-        beams = beam_search(index.graph, starts, index.blocks, beam)
-        shortlist = F.inline(F.slice("beam", 1, 2 * wanted))
-        found = materialize_columnar(beams.select("query", shortlist))
-        recall = _recall(found, bars, min(wanted, index.nodes))
-        if recall >= min_recall or len(entries) == index.nodes:
-            return Answer(_rescored(index, asked, found, k), recall, beam)
+        beams = beams_of(asked.where(F.col("query").isin(list(bars))), beam)
+        recall = _recall(beams, bars, min(wanted, index.nodes))
+        if recall >= min_recall or beam >= index.nodes * index.blocks:
+            break
         beam *= 2
+    if asked.count() > len(bars):
+        beams = beams_of(asked, beam)
+    found = _shortlist(beams, wanted, index.dimensions)
+    return Answer(_rescored(index, asked, found, k), recall, beam)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +113,20 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS v")
+    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS v")
+    if dict(typed.dtypes)["v"] != "array<float>":
+        typed = typed.withColumn("v", F.col("v").cast("array<double>"))
     finite = F.forall("v", lambda x: F.abs(x) < float("inf"))
     valid = typed.where(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
     return valid.groupBy("vec_id").agg(F.min("v").alias("vector"))
 
 
+def _nodes_of(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Each id with its vector's node. A hash leads the keys, as it sorts far faster than arrays."""
+    sides = (side.withColumn("hash", F.xxhash64("vector")) for side in (usable, distinct))
+    return look_up(*sides, ["hash", "vector"]).select("vec_id", "node")
+
+
 def _largest(vector: str) -> Column:
     return F.greatest(F.array_max(vector), -F.array_min(vector))
 
@@ -122,21 +137,17 @@ def _point(scale: Column, dimensions: int) -> Column:
     return F.transform(padded, lambda x: (x / scale).cast("float")).alias("point")
 
 
-def _entry_nodes(index: NeighbourIndex, count: int) -> list[int]:
-    drawn = index.graph.orderBy(F.xxhash64("node")).select("node").limit(count)
-    return [row.node for row in drawn.collect()]
-
-
 def _exact_bars(index: NeighbourIndex, asked: DataFrame, wanted: int) -> dict[int, float]:
     """For the audited queries, the score of the last of their ``wanted`` truly nearest nodes."""
     audited = asked.orderBy(F.xxhash64("query")).select("query", "point").limit(_AUDITED).toArrow()
     if not len(audited):
         return {}
     ids, points = audited["query"].to_numpy(), matrix_of(audited["point"])
+    scale, dimensions = index.scale, index.dimensions
 
     def best_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.sort(points @ matrix_of(batch["point"]).T)[:, -wanted:]
+            scores = np.sort(points @ matrix_of(batch["point"], scale, dimensions).T)[:, -wanted:]
             yield pa.record_batch({"query": ids.repeat(scores.shape[1]), "score": scores.ravel()})
 
     scored = index.graph.select("point").mapInArrow(best_scores, "query long, score float")
@@ -144,22 +155,33 @@ def _exact_bars(index: NeighbourIndex, asked: DataFrame, wanted: int) -> dict[in
     return dict(nearest.groupBy("query").agg(F.min("score")).collect())
 
 
-def _recall(found: DataFrame, bars: dict[int, float], wanted: int) -> float:
+def _recall(beams: DataFrame, bars: dict[int, float], wanted: int) -> float:
     if not bars:
         return 1.0
     hits = dict.fromkeys(bars, 0)
-    for query, loss in found.where(F.col("query").isin(*bars)).select("query", "loss").collect():
+    for query, loss in beams.select("query", F.explode("beam.loss")).collect():
         hits[query] += -loss >= bars[query] - _TOLERANCE * abs(bars[query])
     return sum(min(count, wanted) for count in hits.values()) / (wanted * len(bars))
 
 
+def _shortlist(beams: DataFrame, wanted: int, dimensions: int) -> DataFrame:
+    """Each beam's first ``wanted`` nodes, and those that rounding alone may have put behind."""
+    # No component of a point exceeds 1, so a score is off by at most half of this.
+    rounding = dimensions * (dimensions + 2) * float(np.finfo(np.float32).eps)
+    bar = F.get("beam", wanted - 1)["loss"] + rounding
+    entries = beams.select("query", bar.alias("bar"), F.inline("beam"))
+    return entries.where("bar IS NULL OR loss <= bar").select("query", "node")
+
+
 def _rescored(index: NeighbourIndex, asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    pairs = look_up(found, index.graph.select("node", "point"), ["node"])
+    pairs = pairs.join(asked.select("query", "vector"), "query")
+    sought, met = (F.col(name).cast("array<double>") for name in ("vector", "point"))
+    products = F.zip_with(sought, met, lambda a, b: F.coalesce(a * b, F.lit(0.0)))
+    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    scored = pairs.select(F.col("query").alias("query_id"), "node", score.alias("score"))
     # Equal vectors tie, so only a node's smallest ids can be among any query's nearest.
     twins = top_k_per_group(index.rows, ["node"], ["vec_id"], k + 1).drop("rank")
-    pairs = look_up(found, twins, ["node"]).where("vec_id != query")
-    pairs = pairs.join(asked.select("query", F.col("vector").alias("sought")), "query")
-    products = F.zip_with("sought", "vector", lambda a, b: F.coalesce(a * b, F.lit(0.0)))
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    scored = pairs.select(F.col("query").alias("query_id"), "vec_id", score.alias("score"))
+    scored = look_up(scored, twins, ["node"]).where("vec_id != query_id")
     ranked = top_k_per_group(scored, ["query_id"], [-F.col("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from aerotally.llm.graph_search import beam_search
 from aerotally.llm.neighbour_graph import Descent, block_of, neighbour_graph
 from aerotally.llm.neighbours import build_index, embedding_neighbours, search
+from aerotally.workspace import shared_folder
 from tests.llm.support import corpus_frame, write_corpus
 from tests.support import frame, rows
 
@@ -42,6 +45,35 @@ def test_search_reaches_its_recall_with_exact_scores(spark, vectors):
     assert answer.recall == pytest.approx(recall, abs=0.03)
 
 
+def test_links_stay_within_their_block(spark, vectors):
+    table = corpus_frame(spark, enumerate(vectors.tolist()), "embeddings")
+    index = build_index(table, Descent(degree=8, group_rows=20, rounds=1, block_rows=50))
+    linked = rows(index.graph["node", "links"])
+    assert [node for node, _ in linked] == list(range(600))
+    for node, links in linked:
+        assert set(block_of(np.array(links), index.blocks)) == {block_of(node, index.blocks)}
+
+
+def test_waves_and_lanes_lose_no_neighbour_and_leave_only_their_result(spark, vectors, monkeypatch):
+    monkeypatch.setattr("aerotally.llm.graph_search._QUERIES_PER_TASK", 70)
+    table = corpus_frame(spark, enumerate(vectors.tolist()), "embeddings")
+    index = build_index(table, Descent(block_rows=20))
+    found = rows(search(index, table.where("vec_id % 5 = 0"), k=10).neighbours)
+    assert [row[2] for row in found] == true_neighbours(vectors, 10)[1][::5].ravel().tolist()
+
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    queries = index.graph.selectExpr("node AS query", "point", "array(node) AS frontier")
+    beams = beam_search(index.graph, queries.where("query < 50"), index.blocks, width=5)
+    assert beams.count() == 50
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_search_without_rows_or_queries_finds_nothing(spark, tmp_path):
+    for embeddings in ([], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]):
+        assert not rows(embedding_neighbours(spark, write_corpus(tmp_path, embeddings=embeddings)))
+
+
 def test_one_block_may_hold_the_whole_beam(spark):
     ids = np.arange(2000)
     hub, *spokes = ids[block_of(ids, 12) == 0][:61].tolist()
