@@ -59,26 +59,59 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     return placed.select(*rows.columns, rank.cast("int").alias("rank"))
 
 
-def group_minima(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+def group_minima(
+    rows: DataFrame,
+    group: Sequence[str],
+    measure: str,
+    size: str | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
     """All rows that tie for their group's lowest ``measure``, as distinct rows with ``copies``.
 
-    If ``rows`` already has ``copies``, they add up. Minima are first taken per input partition,
-    which drops the beaten rows before any shuffle and spreads a huge group, or a flood of copies,
-    over many tasks. Only the distinct survivors of a group ever meet in one task.
+    If ``rows`` already has ``copies``, they add up. ``size`` names a further column, for the
+    group's number of rows with a measure. Minima are first taken per input partition, which spreads
+    a huge group, or a flood of copies, over many tasks. Only the distinct survivors of a group ever
+    meet in one task.
+
+    With ``tasks``, rows are dealt to that many before they are sorted, so that a task's memory does
+    not depend on the input's partitions. With neither option, beaten rows are never shuffled.
     """
     if "copies" not in rows.columns:
         rows = rows.withColumn("copies", F.lit(1))
     local = rows.where(F.col(measure).isNotNull()).withColumn("_split", F.spark_partition_id())
-    return _lowest(_lowest(local, [*group, "_split"], measure).drop("_split"), group, measure)
+    split = [*group, "_split"]
+    local = _dealt(local, split, tasks)
+    if size:
+        # Only the first survivor carries its input partition's count, so that the counts add up.
+        is_first = rank_within(split, [measure]) == 1
+        local = local.withColumn(size, _total("copies", split, measure) * is_first.cast("int"))
+    survivors = _dealt(_lowest(local, split, measure, size).drop("_split"), group, tasks)
+    if size:
+        survivors = survivors.withColumn(size, _total(size, group, measure))
+    return _lowest(survivors, group, measure)
+
+
+def _dealt(rows: DataFrame, group: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *group) if tasks else rows
+
+
+def _total(column: str, group: Sequence[str], measure: str) -> Column:
+    """The sum over a whole group, in the window that ranks it, so that one sort serves both."""
+    ranked = Window.partitionBy(*group).orderBy(measure)
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(column).over(whole)
 
 
-def _lowest(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+def _lowest(
+    rows: DataFrame, group: Sequence[str], measure: str, count: str | None = None
+) -> DataFrame:
     place = F.rank().over(Window.partitionBy(*group).orderBy(measure))
+    summed = [count, "copies"] if count else ["copies"]
     return (
         rows.withColumn("_place", place)
         .where(F.col("_place") == 1)
-        .groupBy(*(name for name in rows.columns if name != "copies"))
-        .agg(F.sum("copies").alias("copies"))
+        .groupBy(*(name for name in rows.columns if name not in summed))
+        .agg(*(F.sum(name).alias(name) for name in summed))
     )
 
 

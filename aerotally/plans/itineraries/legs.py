@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.filters import has, in_year
 from aerotally.operators.multisets import expand_copies
+from aerotally.operators.partitions import tasks_for
 from aerotally.operators.ranking import group_minima
 from aerotally.schema import ROUTE
 from aerotally.sinks.table import Table
@@ -87,10 +88,9 @@ def store_daily_legs(flights: DataFrame, output: str, cutoff: int = DEFAULT_RULE
     candidates = leg_candidates(flights, cutoff).select(
         *SLOT, "carrier", "flight_num", "dep_time", "arr_delay"
     )
-    sizes = candidates.groupBy(*SLOT).agg(F.count("*").alias("candidates"))
-    legs = expand_copies(group_minima(candidates, SLOT, "arr_delay").join(sizes, list(SLOT)))
+    best = group_minima(candidates, SLOT, "arr_delay", size="candidates", tasks=tasks_for(flights))
     table = daily_legs_table(flights.sparkSession, output)
-    table.overwrite(legs)
+    table.overwrite(expand_copies(best))
     return table
 
 
