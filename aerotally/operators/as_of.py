@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.clock import MINUTES_PER_DAY
+from aerotally.operators.partitions import tasks_for
 from aerotally.workspace import materialize
 
 
-def join_next(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_next(timeline: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Give each probe the first event of its key with a strictly later ``minute``.
 
     ``timeline`` has the non-null ``keys`` and a whole number ``minute``. Its rows with ``details``
@@ -16,31 +18,44 @@ def join_next(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     probes with their ``copies``, and ``next_minute`` and ``next_details``, which are null if no
     event follows. Of simultaneous events, the one with the lowest ``details`` is taken.
 
-    The timeline is read once and reduced on the map side to one event per key and minute. The
-    search then runs over one row per hour however busy a key is, and each probe has one partner.
+    Rows are only grouped and sorted once they are dealt to ``tasks`` tasks; without that number,
+    the timeline is counted to choose it. Each input partition's rows are first reduced on their
+    own, which spreads a flood of copies. A key is then walked day by day, however busy it is, and
+    each day is closed by the first event of the later ones.
     """
+    tasks = tasks or tasks_for(timeline)
     probe = [name for name in timeline.columns if name != "details"]
-    reduced = materialize(
-        timeline.groupBy(*probe, F.isnull("details").alias("_is_probe")).agg(
-            F.count("*").alias("copies"), F.min("details").alias("details")
-        )
-    ).withColumn("_hour", F.floor(F.col("minute") / 60))
-
-    hour = ["_hour", *keys]
-    event = F.when(~F.col("_is_probe"), F.struct("minute", "details"))
-    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour"))
-    later_hours = later_hours.rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        reduced.groupBy(*hour)
-        .agg(F.sort_array(F.collect_list(event)).alias("_events"))
-        .withColumn("_after_hour", F.min(F.get("_events", 0)).over(later_hours))
+    day, day_number = ["_day", *keys], F.floor(F.col("minute") / MINUTES_PER_DAY)
+    local = timeline.withColumns({"_day": day_number, "_split": F.spark_partition_id()})
+    dealt = local.repartition(tasks, *day, "_split").withColumn("copies", F.lit(1))
+    reduced = materialize(_reduced(dealt, [*probe, "_split"]).drop("_day", "_split"))
+    reduced = reduced.withColumn("_day", day_number)
+
+    event = F.when(F.isnotnull("details"), F.struct("minute", "details"))
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day"))
+    later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
+    closing = (
+        reduced.groupBy(*day)
+        .agg(F.min(event).alias("_first"))
+        .select(*day, F.min("_first").over(later_days).alias("_next"))
+        .where(F.isnotnull("_next"))
+        .select(*day, "_next.*")
     )
-    within_hour = F.filter("_events", lambda other: other["minute"] > F.col("minute"))
-    following = F.coalesce(F.get(within_hour, 0), "_after_hour")
+    days = reduced.unionByName(closing, allowMissingColumns=True).repartition(tasks, *day)
+    # A minute's probes come before its event, and so do not see it.
+    later = Window.partitionBy(*day).orderBy(F.desc("minute"), F.isnotnull("details"))
+    following = F.last(event, True).over(later.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        reduced.where("_is_probe")
-        .join(hours, hour)
-        .select(*probe, "copies", following.alias("_next"))
+        _reduced(days, probe)
+        .withColumn("_next", following)
+        .where(F.isnull("details"))
         .select(*probe, "copies", "_next.*")
         .toDF(*probe, "copies", "next_minute", "next_details")
     )
+
+
+def _reduced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For equal ``columns``, one probe with all ``copies``, and the event of lowest ``details``."""
+    groups = rows.groupBy("_day", *columns, F.isnull("details").alias("_is_probe"))
+    totals = F.sum("copies").alias("copies"), F.min("details").alias("details")
+    return groups.agg(*totals).drop("_is_probe")

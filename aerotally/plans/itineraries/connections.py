@@ -8,6 +8,7 @@ from aerotally.functions.numbers import finite
 from aerotally.operators.as_of import join_next
 from aerotally.operators.filters import has
 from aerotally.operators.multisets import expand_copies
+from aerotally.operators.partitions import tasks_for
 from aerotally.schema import ROUTE
 from aerotally.sources.dataset import read_flights
 
@@ -33,7 +34,7 @@ def tightest_connections(
     departure = F.col("origin"), _scheduled_departure(), F.lit(None)
     both_ends = F.stack(F.lit(2), *arrival, F.lit(None), *departure, -F.col("dep_delay"))
     timeline = used.select("carrier", both_ends.alias("airport", "minute", "arr_delay", "details"))
-    connections = join_next(timeline, keys)
+    connections = join_next(timeline, keys, tasks_for(flights, growth=2))
 
     copies = F.col("copies")
     layover = F.col("next_minute") - F.col("minute") + too_short
@@ -57,7 +58,8 @@ def replacement_flights(flights: DataFrame) -> DataFrame:
     departed = F.when(has("dep_delay"), F.struct("carrier", "flight_num"))
     cancelled = F.when(finite("dep_delay").isNull(), F.struct(*flight))
     timeline = scheduled.select(*ROUTE, _scheduled_departure(), cancelled, departed)
-    replaced = join_next(timeline.toDF(*ROUTE, "minute", "flight", "details"), ROUTE)
+    timeline = timeline.toDF(*ROUTE, "minute", "flight", "details")
+    replaced = join_next(timeline, ROUTE, tasks_for(flights))
     return expand_copies(replaced).select(
         "flight.*",
         F.col("next_details.carrier").alias("next_carrier"),

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from aerotally.operators.ranking import group_minima
+from aerotally.plans.itineraries.connections import replacement_flights, tightest_connections
 from aerotally.plans.itineraries.legs import store_daily_legs
 from aerotally.sinks.table import Table
 from tests.support import flights_of, frame, plan_of, rows
@@ -36,6 +37,22 @@ def test_daily_legs_are_dealt_by_size_before_any_sort(flights, tmp_path, monkeyp
     assert "Join" not in plans[0]
 
 
+@pytest.mark.parametrize(
+    ("report", "tasks"), [(tightest_connections, 600), (replacement_flights, 300)]
+)
+def test_timelines_are_dealt_by_size_before_any_grouping(flights, monkeypatch, report, tasks):
+    plans = []
+
+    def recorded(timeline):
+        plans.append(plan_of(timeline))
+        return timeline
+
+    monkeypatch.setattr("aerotally.operators.as_of.materialize", recorded)
+    plans.append(plan_of(report(flights)))
+    assert_dealt_first(plans[0], tasks)
+    assert not re.search("Join|collect_list", plans[1])
+
+
 @pytest.mark.parametrize("tasks", [None, 3])
 def test_group_sizes_count_beaten_rows_and_ties_once(spark, tasks):
     rng = random.Random(0)
