@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerotally.sinks.table import Batch
-from aerotally.workspace import scratch_folder
+from aerotally.workspace import CHECKPOINT_SETTING, scratch_folder
 
 DEFAULT_INTERVAL_SECONDS = 10
 
@@ -87,6 +87,8 @@ def stream_session(
     ``state_partitions``. ``state_on_disk`` keeps state in RocksDB, where it can outgrow memory.
     """
     settings = spark.conf.getAll | (_STATE_ON_DISK if state_on_disk else {})
+    # Spark refuses this setting on a running session, which takes it from the context instead.
+    settings.pop(CHECKPOINT_SETTING, None)
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     session = spark.newSession()
