refresh_itineraries: stop reshuffling rows that are already in place

Symptom: Storing and refreshing the itineraries of 57 MB of flights wrote and read 1,079 MB of shuffle.
Evidence: 492 MB moved 26 million finished itineraries just to file them by month, 193 MB re-keyed the late and stored legs four times, and 115 MB resolved the legs that had just been written.
Fix: Pair the history in tasks of one period each, sized by their output, and write from there. Late legs meet the stored ones in one shuffle by stopover, and the report reuses that result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 1431 s, shuffle 4.24 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3223 -> 2713 s, shuffle 8.16 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.28 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1862 -> 1355 s, shuffle 4.12 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.50 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -6,10 +6,11 @@ shuffles and joins as a single row, and is only written out again at the end, by
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.broadcast import broadcast_if_small
+from aerotally.operators.partitions import tasks_by_section
 from aerotally.workspace import materialize
 
 
@@ -25,19 +26,34 @@ def expand_copies(rows: DataFrame, piece: int = 10_000) -> DataFrame:
 
 
 def multiset_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 1024
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile: int = 1024,
+    section: Column | None = None,
 ) -> DataFrame:
     """Inner join of two sets of distinct rows with ``copies``, giving one row per pair of copies.
 
     The output of a key is the product of its two sides, which a check of input sizes cannot see
     coming. So a key with more than ``tile`` copies on a side is cut into a grid of tiles that
     are joined independently. Both inputs are read more than once; materialize or cache them.
+
+    ``section`` is an expression of the keys with few values and no null, such as their month. Each
+    value is joined in tasks of its own, as many as its output needs, so that the pairs can be
+    stored by section without another shuffle.
     """
     sides = left.select(*keys, F.col("copies").alias("_rows")).unionByName(
         right.select(*keys, F.col("copies").alias("_columns")), allowMissingColumns=True
     )
-    tiles = (F.ceil(F.sum(axis) / tile).alias(axis) for axis in ("_rows", "_columns"))
-    grids = sides.groupBy(*keys).agg(*tiles).where("_rows * _columns > 1")
+    axes = ("_rows", "_columns")
+    sizes = sides.groupBy(*keys).agg(*(F.sum(axis).alias(axis) for axis in axes))
+    outputs = {}
+    if section is not None:
+        sizes = materialize(sizes.dropna())
+        # A pair takes the room of two rows.
+        outputs = dict(sizes.groupBy(section).agg(F.expr("2 * sum(_rows * _columns)")).collect())
+    tiles = (F.ceil(F.col(axis) / tile).alias(axis) for axis in axes)
+    grids = sizes.select(*keys, *tiles).where("_rows * _columns > 1")
     on = list(keys)
     if not grids.isEmpty():
         grids = broadcast_if_small(materialize(grids))
@@ -45,9 +61,16 @@ def multiset_join(
         left = _tiled(left, grids, keys, tile, "_rows", "_columns")
         right = _tiled(right, grids, keys, tile, "_columns", "_rows")
     partners = right.withColumnRenamed("copies", "_partners")
-    pairs = _spread(left, on).join(partners.hint("merge"), on)
+    if outputs:
+        tasks, task = tasks_by_section(outputs, section, on)
+        left = left.withColumn("_task", task).repartitionById(tasks, "_task")
+        partners = partners.withColumn("_task", task).repartitionById(tasks, "_task")
+        on.append("_task")
+    else:
+        left = _spread(left, on)
+    pairs = left.join(partners.hint("merge"), on)
     pairs = pairs.withColumn("copies", F.col("copies") * F.col("_partners"))
-    return _repeated(pairs.drop("_partners", "_rows", "_columns"))
+    return _repeated(pairs.drop("_partners", "_rows", "_columns", "_task"))
 
 
 def _tiled(

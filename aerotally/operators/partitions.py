@@ -1,8 +1,11 @@
 """Choosing a number of tasks from the size of the input."""
 
 import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
@@ -15,3 +18,20 @@ def tasks_for(rows: DataFrame, growth: int = 1) -> int:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil(rows.count() * growth / ROWS_PER_TASK))
+
+
+def tasks_by_section(
+    sizes: Mapping[object, int], section: Column, keys: Sequence[str]
+) -> tuple[int, Column]:
+    """A number of tasks and each row's task, such that no task serves two sections.
+
+    A value of ``section`` gets as many tasks as its rows in ``sizes`` need, and its ``keys`` are
+    spread over them. Rows of other sections have no task.
+    """
+    counts = [math.ceil(size / ROWS_PER_TASK) for size in sizes.values()]
+    *firsts, total = accumulate(counts, initial=0)
+    first, count = (
+        F.map_from_arrays(F.lit(list(sizes)), F.lit(numbers))[section]
+        for numbers in (firsts, counts)
+    )
+    return total, first + F.pmod(F.hash(*keys), count)

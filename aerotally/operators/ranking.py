@@ -65,6 +65,7 @@ def group_minima(
     measure: str,
     size: str | None = None,
     tasks: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """All rows that tie for their group's lowest ``measure``, as distinct rows with ``copies``.
 
@@ -75,10 +76,19 @@ def group_minima(
 
     With ``tasks``, rows are dealt to that many before they are sorted, so that a task's memory does
     not depend on the input's partitions. With neither option, beaten rows are never shuffled.
+
+    Rows that are known to be ``distinct``, such as earlier minima, have no copies left to count.
+    They are ranked in one step, without a shuffle if they are partitioned by a part of ``group``.
     """
     if "copies" not in rows.columns:
         rows = rows.withColumn("copies", F.lit(1))
-    local = rows.where(F.col(measure).isNotNull()).withColumn("_split", F.spark_partition_id())
+    rows = rows.where(F.col(measure).isNotNull())
+    if distinct:
+        rows = _dealt(rows, group, tasks)
+        if size:
+            rows = rows.withColumn(size, _total("copies", group, measure))
+        return _unbeaten(rows, group, measure)
+    local = rows.withColumn("_split", F.spark_partition_id())
     split = [*group, "_split"]
     local = _dealt(local, split, tasks)
     if size:
@@ -102,14 +112,17 @@ def _total(column: str, group: Sequence[str], measure: str) -> Column:
     return F.sum(column).over(whole)
 
 
+def _unbeaten(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+    place = F.rank().over(Window.partitionBy(*group).orderBy(measure))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def _lowest(
     rows: DataFrame, group: Sequence[str], measure: str, count: str | None = None
 ) -> DataFrame:
-    place = F.rank().over(Window.partitionBy(*group).orderBy(measure))
     summed = [count, "copies"] if count else ["copies"]
     return (
-        rows.withColumn("_place", place)
-        .where(F.col("_place") == 1)
+        _unbeaten(rows, group, measure)
         .groupBy(*(name for name in rows.columns if name not in summed))
         .agg(*(F.sum(name).alias(name) for name in summed))
     )

@@ -1,6 +1,6 @@
 """Two-leg itineraries: the best morning flight from X to Y, then the best afternoon one to Z."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aerotally.operators.multisets import multiset_join
 from aerotally.operators.records import type_fields
@@ -20,10 +20,11 @@ from aerotally.sources.files import offered_raw_files
 from aerotally.workspace import materialize, scratch_folder, unique_name
 
 
-def pair_legs(legs: DataFrame, gap_days: int) -> DataFrame:
+def pair_legs(legs: DataFrame, gap_days: int, period: Column | None = None) -> DataFrame:
     """Every first leg with every second leg that follows it; ties and copies multiply.
 
-    ``legs`` is the materialized or cached output of :func:`best_legs`.
+    ``legs`` is the materialized or cached output of :func:`best_legs`. With ``period``, an
+    expression of ``dep_date``, the itineraries of each task start in a single period.
     """
     first, second = (
         {"carrier": f"leg{number}_carrier", "flight_num": f"leg{number}_flight_num"}
@@ -34,6 +35,7 @@ def pair_legs(legs: DataFrame, gap_days: int) -> DataFrame:
         first_legs(legs).withColumnsRenamed(first),
         second_legs(legs, gap_days).withColumnsRenamed(second),
         STOPOVER,
+        section=period,
     )
     return pairs.select("dep_date", "origin", "via", "dest", *first.values(), *second.values())
 

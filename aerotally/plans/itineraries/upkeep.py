@@ -3,7 +3,7 @@
 import datetime
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.operators.broadcast import broadcast_if_small
@@ -58,22 +58,30 @@ class ItineraryStore:
         """Take in the new flight files, after the history; return what has changed."""
         before = self.legs.read()
         new_lines, batch = open_delivery(offer, self.legs)
-        self.add_flights(parse_lines(new_lines), batch)
-        return count_changes(before, self.legs.read(), self.rules.gap_days)
+        changed = self.add_flights(parse_lines(new_lines), batch)
+        unchanged = self._with_trips(before).join(self._stopovers(changed), _TRIPS, "left_anti")
+        after = unchanged.drop(*_TRIPS).unionByName(changed)
+        return count_changes(before, after, self.rules.gap_days)
 
-    def add_flights(self, flights: DataFrame, batch: Batch) -> None:
+    def add_flights(self, flights: DataFrame, batch: Batch) -> DataFrame:
         """Pair anew the stopovers at which one of ``flights`` beats or ties the stored leg.
 
         Only their itineraries and legs are written, and no stored itinerary is read. The legs come
         last and record the batch, so a repeat after a failure comes to the same result.
+        Returns the legs that were written, which are all legs of those stopovers.
         """
         if self.legs.holds(batch):
-            return
+            return self.legs.read().limit(0)
         legs = materialize(best_legs(flights, self.rules))
-        if self.legs.exists():
+        is_first = not self.legs.exists()
+        if not is_first:
             legs = self._at_changed_stopovers(legs)
-        self.itineraries.record(pair_legs(legs, self.rules.gap_days), replacing(*STOPOVER))
+        # A first batch is stored by period. Its legs are far fewer to move there than their pairs.
+        period = self.itineraries.period() if is_first else None
+        pairs = pair_legs(legs, self.rules.gap_days, period)
+        self.itineraries.record(pairs, replacing(*STOPOVER), gathered=is_first)
         self.legs.record(legs, replacing(*SLOT), batch)
+        return legs
 
     def _at_changed_stopovers(self, new: DataFrame) -> DataFrame:
         """All legs, stored or ``new``, of the stopovers where a new one is among the best."""
@@ -81,20 +89,29 @@ class ItineraryStore:
         days = {day for (day,) in new.select("dep_date").distinct().collect()}
         gap = datetime.timedelta(days=self.rules.gap_days)
         nearby = self.legs.read_dates({day + step * gap for day in days for step in (-1, 0, 1)})
-        new = self._with_trips(new).withColumn("is_new", F.lit(True))
-        touched = broadcast_if_small(new.select(_TRIPS).distinct())
-        stored = self._with_trips(nearby).join(touched, _TRIPS, "left_semi")
-        contenders = new.unionByName(stored.withColumn("is_new", F.lit(False)))
-        winners = materialize(group_minima(contenders, SLOT, "arr_delay"))
-        changed = winners.join(winners.where("is_new").select(_TRIPS), _TRIPS, "left_semi")
-        legs = changed.drop("is_new", *_TRIPS)
-        return materialize(add_up(legs, [name for name in legs.columns if name != "copies"]))
+        stored = self._with_trips(nearby).join(self._stopovers(new), _TRIPS, "left_semi")
+        stored = stored.drop(*_TRIPS).withColumn("is_new", F.lit(False))
+        contenders = new.withColumn("is_new", F.lit(True)).unionByName(stored)
+        # A slot belongs to one stopover, so this shuffle serves all the steps after it.
+        contenders = self._with_trips(contenders.repartition(*self._trips()))
+        winners = group_minima(contenders, [*_TRIPS, *SLOT], "arr_delay", distinct=True)
+        has_new = F.max("is_new").over(Window.partitionBy(*_TRIPS))
+        changed = winners.withColumn("has_new", has_new).where("has_new").drop("is_new", "has_new")
+        legs = add_up(changed, [name for name in changed.columns if name != "copies"])
+        return materialize(legs.drop(*_TRIPS))
+
+    def _stopovers(self, legs: DataFrame) -> DataFrame:
+        """The stopovers of ``legs`` as a lookup: at most a row per airport and day of one year."""
+        return broadcast_if_small(self._with_trips(legs).select(_TRIPS).distinct())
 
     def _with_trips(self, legs: DataFrame) -> DataFrame:
+        return legs.withColumns(dict(zip(_TRIPS, self._trips(), strict=True)))
+
+    def _trips(self) -> tuple[Column, Column]:
         is_first = F.col("daypart") == MORNING
         start_date = F.date_sub("dep_date", F.when(is_first, 0).otherwise(self.rules.gap_days))
         stopover = F.when(is_first, F.col("dest")).otherwise(F.col("origin"))
-        return legs.withColumns(dict(zip(_TRIPS, (start_date, stopover), strict=True)))
+        return start_date, stopover
 
 
 def count_changes(legs_before: DataFrame, legs_after: DataFrame, gap_days: int) -> DataFrame:

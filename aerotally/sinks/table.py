@@ -90,6 +90,10 @@ class Table:
         """Whether ``batch`` has been stored already."""
         return batch is not None and batch.number <= self.last_batch(batch.writer)
 
+    def period(self) -> Column:
+        """The period that a row is stored in, for writers that gather their rows themselves."""
+        return self._label_column()
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._read()
@@ -125,18 +129,21 @@ class Table:
             self._fold()
             self._write(rows, keep=lambda label: True, batch=batch)
 
-    def record(self, changes: DataFrame, resolve: str, batch: Batch | None = None) -> None:
+    def record(
+        self, changes: DataFrame, resolve: str, batch: Batch | None = None, gathered: bool = False
+    ) -> None:
         """Apply ``changes`` to a table with a date column, writing nothing but themselves.
 
         ``resolve`` is Spark SQL for the current rows, from ``{stored}`` rows and the ``{changes}``
         since, which have their order in ``_change``. Readers get its result. The first changes
-        become the table as they are.
+        become the table as they are. If they come ``gathered``, in small partitions of one
+        :meth:`period` each, they are not shuffled for that.
         """
         if self.holds(batch):
             return
         before = self._log.current()
         if not self._select(before, lambda label: True):
-            self._write(changes, batch=batch)
+            self._write(changes, batch=batch, gathered=gathered)
             return
         numbered = changes.withColumn("_change", F.lit(before.number).cast("bigint"))
         pending = self._extended(before.changes, numbered)
@@ -232,7 +239,11 @@ class Table:
         return [*kept, folder]
 
     def _write(
-        self, rows: DataFrame, keep: _LabelTest | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        keep: _LabelTest | None = None,
+        batch: Batch | None = None,
+        gathered: bool = False,
     ) -> None:
         """Write a new version of ``rows`` and the stored periods whose label passes ``keep``."""
         before = self._log.current()
@@ -243,7 +254,7 @@ class Table:
             rows.write.parquet(target)
             written = [folder]
         else:
-            self._by_period(rows).write.parquet(target, partitionBy="stored_period")
+            self._by_period(rows, gathered).write.parquet(target, partitionBy="stored_period")
             written = self._period_folders(folder)
         schema = rows.schema.jsonValue()
         self._commit(before, batch, folder, schema=schema, folders=kept + written, changes=[])
@@ -256,12 +267,14 @@ class Table:
         new = {*after.folders, *after.changes}.difference(before.folders, before.changes)
         self._log.commit(after, [*made, *new])
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
+    def _by_period(self, rows: DataFrame, gathered: bool) -> DataFrame:
         """Add ``stored_period`` and gather each period's rows in a few tasks, hence a few files.
 
         Spark splits a large period by its compressed size, which overlooks a flood of identical
         rows. So rows from different tasks start out in separate lanes.
         """
+        if gathered:
+            return rows.withColumn("stored_period", self._label_column())
         lane = F.spark_partition_id() % _LANES_PER_PERIOD
         labelled = rows.withColumns({"stored_period": self._label_column(), "_lane": lane})
         return labelled.hint("rebalance", "stored_period", "_lane").drop("_lane")

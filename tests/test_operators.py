@@ -55,6 +55,14 @@ def test_group_minima_keeps_ties_and_counts_copies(spark, rng):
     assert rows(minima) == sorted((*row, copies) for row, copies in Counter(best).items())
 
 
+def test_distinct_rows_have_the_same_minima_after_one_shuffle(spark):
+    data = [(1, 5, "a", 2), (1, 5, None, 1), (1, 6, "a", 4), (None, 1, "a", 3), (2, None, "a", 1)]
+    table = frame(spark, data, "g int, v int, c string, copies bigint")
+    minima = group_minima(table, ["g"], "v", size="n", distinct=True)
+    assert plan_of(minima).count("Exchange") == 1
+    assert rows(minima) == rows(group_minima(table, ["g"], "v", size="n").select(minima.columns))
+
+
 @pytest.mark.parametrize("block_size", [1, 16, 10_000])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, rng, block_size):
     data = [
@@ -97,6 +105,19 @@ def test_multiset_join_spreads_the_copies_of_one_row_over_tasks(spark):
     assert max(sizes) < 60_000
 
 
+@pytest.mark.parametrize("tile", [10, 1024])
+def test_multiset_join_gives_each_section_its_own_tasks(spark, monkeypatch, tile):
+    monkeypatch.setattr("aerotally.operators.partitions.ROWS_PER_TASK", 20_000)
+    both = [*((k, 20) for k in range(100)), (100, 2), (None, 3)]
+    left, right = (frame(spark, [*both, (k, 1)], "k int, copies bigint") for k in (200, 300))
+    section = F.coalesce(F.floor(F.col("k") / 100), F.lit(-1))
+    joined = multiset_join(left, right, ["k"], tile, section)
+    assert rows(joined) == [(k,) for k, copies in both[:-1] for _ in range(copies**2)]
+    served = rows(joined.select(F.spark_partition_id(), section).distinct())
+    assert len(served) == len(dict(served))
+    assert Counter(dict(served).values()) == {0: 4, 1: 1}
+
+
 def test_counted_copies_come_back_whole_and_from_several_tasks(spark):
     data = [(None,), (None,), *[(1,)] * 1005]
     restored = expand_copies(count_copies(frame(spark, data, "v int")), piece=10)
