missed_connections: find most next flights after one shuffle

Symptom: 43 MB of flights caused 389 MB of shuffle, written and read.
Evidence: join_next moved the whole timeline twice (169 and 170 MB), and a row per airport, carrier and day twice more (50 MB).
Fix: Search each key in 30-day stretches straight after the first shuffle. Only unanswered arrivals and each stretch's first departure move again. A count of keys and times finds crowded stretches, which are still split and walked day by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1214 -> 884 s, shuffle 3.23 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 6252 -> 4192 s, shuffle 18.07 -> 8.43 GB, spill 8.84 -> 6.22 GB, read 2.31 -> 6.92 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 1208 -> 940 MB; with hot keys, at 1 GB of input CPU 1321 -> 838 s, shuffle 3.15 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.76 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 285 -> 302 MB.

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import MINUTES_PER_DAY
-from aerotally.operators.partitions import tasks_for
+from aerotally.operators.partitions import crowded_groups, tasks_for
 from aerotally.workspace import materialize
 
+# Long enough that few probes must look beyond it, short enough to spread a hub over many tasks.
+_DAYS_PER_STRETCH = 30
+
 
 def join_next(timeline: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Give each probe the first event of its key with a strictly later ``minute``.
@@ -19,43 +22,102 @@ def join_next(timeline: DataFrame, keys: Sequence[str], tasks: int | None = None
     event follows. Of simultaneous events, the one with the lowest ``details`` is taken.
 
     Rows are only grouped and sorted once they are dealt to ``tasks`` tasks; without that number,
-    the timeline is counted to choose it. Each input partition's rows are first reduced on their
-    own, which spreads a flood of copies. A key is then walked day by day, however busy it is, and
-    each day is closed by the first event of the later ones.
+    the timeline is counted to choose it. A key is searched in stretches of a month, which settles
+    most probes after one shuffle. Only the others, and each stretch's first event, move again.
+
+    Keys and minutes are counted beforehand, to find stretches too crowded for that. These are read
+    apart and reduced per input partition, which spreads a flood of copies, then walked day by day.
     """
     tasks = tasks or tasks_for(timeline)
     probe = [name for name in timeline.columns if name != "details"]
-    day, day_number = ["_day", *keys], F.floor(F.col("minute") / MINUTES_PER_DAY)
-    local = timeline.withColumns({"_day": day_number, "_split": F.spark_partition_id()})
-    dealt = local.repartition(tasks, *day, "_split").withColumn("copies", F.lit(1))
-    reduced = materialize(_reduced(dealt, [*probe, "_split"]).drop("_day", "_split"))
-    reduced = reduced.withColumn("_day", day_number)
+    is_crowded = crowded_groups(timeline, [*keys, _period(_DAYS_PER_STRETCH)], tasks)
+    ordinary = timeline if is_crowded is None else timeline.where(~is_crowded)
+    searched = materialize(_within_stretches(ordinary, keys, probe, tasks))
+    settled = searched.where(F.isnotnull("_next")).select(*probe, "copies", "_next")
+    rest = searched.where(F.isnull("_next")).drop("_next")
+    if is_crowded is not None:
+        crowded = _within_splits(timeline.where(is_crowded), keys, probe, tasks)
+        rest = rest.unionByName(materialize(crowded))
+    return (
+        settled.unionByName(_day_by_day(rest, keys, probe, tasks))
+        .select(*probe, "copies", "_next.*")
+        .toDF(*probe, "copies", "next_minute", "next_details")
+    )
+
+
+def _within_stretches(
+    timeline: DataFrame, keys: Sequence[str], probe: Sequence[str], tasks: int
+) -> DataFrame:
+    """The first event of each stretch, and the probes with the ``_next`` one in theirs, if any."""
+    stretch, number = [*keys, "_stretch"], _period(_DAYS_PER_STRETCH)
+    dealt = timeline.repartition(tasks, *keys, number).withColumn("_stretch", number)
+    is_probe = F.isnull("details")
+    whole = _backwards(stretch).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_minute = F.min(F.when(~is_probe, F.col("minute"))).over(whole)
+    walked = dealt.withColumns(
+        {"_next": F.when(is_probe, _following(stretch)), "_first": first_minute, "copies": F.lit(1)}
+    )
+    needed = walked.where(is_probe | (F.col("minute") == F.col("_first")))
+    return _reduced(needed, ["_stretch", *probe, "_next"]).drop("_stretch")
+
+
+def _within_splits(
+    timeline: DataFrame, keys: Sequence[str], probe: Sequence[str], tasks: int
+) -> DataFrame:
+    """The rows of each input partition, reduced on their own."""
+    local = timeline.withColumns({"_day": _period(1), "_split": F.spark_partition_id()})
+    dealt = local.repartition(tasks, "_day", *keys, "_split").withColumn("copies", F.lit(1))
+    return _reduced(dealt, ["_day", *probe, "_split"]).drop("_day", "_split")
+
 
-    event = F.when(F.isnotnull("details"), F.struct("minute", "details"))
+def _day_by_day(
+    rows: DataFrame, keys: Sequence[str], probe: Sequence[str], tasks: int
+) -> DataFrame:
+    """The probes with their ``_next`` event, however busy their key and however long the wait.
+
+    Each day is walked on its own, and closed by the first event of the later ones.
+    """
+    day = ["_day", *keys]
+    rows = rows.withColumn("_day", _period(1))
     later_days = Window.partitionBy(*keys).orderBy(F.desc("_day"))
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
     closing = (
-        reduced.groupBy(*day)
-        .agg(F.min(event).alias("_first"))
+        rows.groupBy(*day)
+        .agg(F.min(_event()).alias("_first"))
         .select(*day, F.min("_first").over(later_days).alias("_next"))
         .where(F.isnotnull("_next"))
         .select(*day, "_next.*")
     )
-    days = reduced.unionByName(closing, allowMissingColumns=True).repartition(tasks, *day)
-    # A minute's probes come before its event, and so do not see it.
-    later = Window.partitionBy(*day).orderBy(F.desc("minute"), F.isnotnull("details"))
-    following = F.last(event, True).over(later.rowsBetween(Window.unboundedPreceding, 0))
+    days = rows.unionByName(closing, allowMissingColumns=True).repartition(tasks, *day)
     return (
-        _reduced(days, probe)
-        .withColumn("_next", following)
+        _reduced(days, ["_day", *probe])
+        .withColumn("_next", _following(day))
         .where(F.isnull("details"))
-        .select(*probe, "copies", "_next.*")
-        .toDF(*probe, "copies", "next_minute", "next_details")
+        .select(*probe, "copies", "_next")
     )
 
 
+def _period(days: int) -> Column:
+    return F.floor(F.col("minute") / (days * MINUTES_PER_DAY))
+
+
+def _event() -> Column:
+    return F.when(F.isnotnull("details"), F.struct("minute", "details"))
+
+
+def _backwards(block: Sequence[str]) -> WindowSpec:
+    # A minute's probes come before its events, and so do not see them. The lowest event is last.
+    order = F.desc("minute"), F.desc_nulls_first("details")
+    return Window.partitionBy(*block).orderBy(*order)
+
+
+def _following(block: Sequence[str]) -> Column:
+    """A probe's next event within its ``block``."""
+    return F.last(_event(), True).over(_backwards(block).rowsBetween(Window.unboundedPreceding, 0))
+
+
 def _reduced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For equal ``columns``, one probe with all ``copies``, and the event of lowest ``details``."""
-    groups = rows.groupBy("_day", *columns, F.isnull("details").alias("_is_probe"))
+    groups = rows.groupBy(*columns, F.isnull("details").alias("_is_probe"))
     totals = F.sum("copies").alias("copies"), F.min("details").alias("details")
     return groups.agg(*totals).drop("_is_probe")

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+# Groups are dealt to tasks by hash, which is only even if each is a small share of a task.
+_CROWDED_SHARE = 0.2
+_BUCKETS_PER_TASK = 64
 
 
 def tasks_for(rows: DataFrame, growth: int = 1) -> int:
@@ -20,6 +23,18 @@ def tasks_for(rows: DataFrame, growth: int = 1) -> int:
     return max(cores, math.ceil(rows.count() * growth / ROWS_PER_TASK))
 
 
+def crowded_groups(rows: DataFrame, group: Sequence[Column | str], tasks: int) -> Column | None:
+    """Whether a row's ``group`` is too large to be dealt to a task whole; ``None`` if none is.
+
+    Groups are counted in hash buckets, so that little is shuffled however many there are. At most
+    five buckets a task can be crowded; a small group that shares one counts as crowded too.
+    """
+    bucket = F.pmod(F.hash(*group), tasks * _BUCKETS_PER_TASK)
+    sizes = rows.groupBy(bucket).count()
+    crowded = sizes.where(F.col("count") > _CROWDED_SHARE * ROWS_PER_TASK).collect()
+    return bucket.isin([number for number, _ in crowded]) if crowded else None
+
+
 def tasks_by_section(
     sizes: Mapping[object, int], section: Column, keys: Sequence[str]
 ) -> tuple[int, Column]:
