cancelled_flight_waits: move on only what a cancelled flight needs

Symptom: 43 MB of flights caused 377 MB of shuffle, written and read, to answer 95,069 cancellations.
Evidence: Of that, 248 MB prepared and walked every route's every day, though 2% of flights are cancelled. Searching by stretch removes most of it, but days without a waiting flight were still walked, and the answers were shuffled with their search columns.
Fix: Close and walk only the days on which a flight still waits, and cut the answers down to the result columns before their copies are handed out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 613 s, shuffle 2.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 152 MB; at 6 GB of input CPU 3892 -> 2220 s, shuffle 15.57 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 950 -> 429 s, shuffle 2.72 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.59 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -34,10 +34,11 @@ def join_next(timeline: DataFrame, keys: Sequence[str], tasks: int | None = None
     ordinary = timeline if is_crowded is None else timeline.where(~is_crowded)
     searched = materialize(_within_stretches(ordinary, keys, probe, tasks))
     settled = searched.where(F.isnotnull("_next")).select(*probe, "copies", "_next")
-    rest = searched.where(F.isnull("_next")).drop("_next")
+    # A stretch's first event has settled all probes of its own day that it can.
+    rest = searched.where(F.isnull("_next")).drop("_next").withColumn("_walk", F.isnull("details"))
     if is_crowded is not None:
         crowded = _within_splits(timeline.where(is_crowded), keys, probe, tasks)
-        rest = rest.unionByName(materialize(crowded))
+        rest = rest.unionByName(materialize(crowded).withColumn("_walk", F.lit(True)))
     return (
         settled.unionByName(_day_by_day(rest, keys, probe, tasks))
         .select(*probe, "copies", "_next.*")
@@ -75,7 +76,8 @@ def _day_by_day(
 ) -> DataFrame:
     """The probes with their ``_next`` event, however busy their key and however long the wait.
 
-    Each day is walked on its own, and closed by the first event of the later ones.
+    Each day with a probe is walked on its own, and closed by the first event of the later ones.
+    Events that are not marked ``_walk`` only serve to close earlier days.
     """
     day = ["_day", *keys]
     rows = rows.withColumn("_day", _period(1))
@@ -83,14 +85,14 @@ def _day_by_day(
     later_days = later_days.rowsBetween(Window.unboundedPreceding, -1)
     closing = (
         rows.groupBy(*day)
-        .agg(F.min(_event()).alias("_first"))
-        .select(*day, F.min("_first").over(later_days).alias("_next"))
-        .where(F.isnotnull("_next"))
+        .agg(F.min(_event()).alias("_first"), F.bool_or(F.isnull("details")).alias("_has_probe"))
+        .withColumn("_next", F.min("_first").over(later_days))
+        .where(F.col("_has_probe") & F.isnotnull("_next"))
         .select(*day, "_next.*")
     )
-    days = rows.unionByName(closing, allowMissingColumns=True).repartition(tasks, *day)
+    days = rows.where("_walk").unionByName(closing, allowMissingColumns=True)
     return (
-        _reduced(days, ["_day", *probe])
+        _reduced(days.repartition(tasks, *day), ["_day", *probe])
         .withColumn("_next", _following(day))
         .where(F.isnull("details"))
         .select(*probe, "copies", "_next")

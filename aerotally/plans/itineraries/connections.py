@@ -60,12 +60,14 @@ def replacement_flights(flights: DataFrame) -> DataFrame:
     timeline = scheduled.select(*ROUTE, _scheduled_departure(), cancelled, departed)
     timeline = timeline.toDF(*ROUTE, "minute", "flight", "details")
     replaced = join_next(timeline, ROUTE, tasks_for(flights))
-    return expand_copies(replaced).select(
+    waits = replaced.select(
         "flight.*",
         F.col("next_details.carrier").alias("next_carrier"),
         F.col("next_details.flight_num").alias("next_flight_num"),
         (F.col("next_minute") - F.col("minute")).alias("wait_minutes"),
+        "copies",
     )
+    return expand_copies(waits)
 
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:

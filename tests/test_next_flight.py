@@ -1,5 +1,6 @@
 """The search for the next flight moves most rows once, whatever their keys look like."""
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.clock import MINUTES_PER_DAY
 from aerotally.operators.as_of import join_next
-from aerotally.plans.itineraries.connections import tightest_connections
+from aerotally.plans.itineraries.connections import replacement_flights, tightest_connections
 from aerotally.workspace import materialize
 from tests.support import flights_of, frame, plan_of, rows
 
@@ -43,6 +44,26 @@ def test_connections_within_a_stretch_are_settled_after_one_shuffle(spark, kept)
     assert searched.where("_next IS NULL").count() == 4
 
 
+def test_only_what_a_cancelled_flight_needs_is_dealt_again(spark, monkeypatch):
+    dealt, frame_type = [], type(spark.range(0))
+    repartition = frame_type.repartition
+
+    def recorded(table, *partitioning):
+        dealt.append(table)
+        return repartition(table, *partitioning)
+
+    # A made-up monthly service, a cancellation reported twice, and one without a carrier.
+    lines = [f"1,2008-{month:02}-01,X2,{month},QXH,ZBV,0700,0,0800,0" for month in range(3, 13)]
+    lines += [f"1,2008-01-01,{code},1,QXH,ZBV,0700,false,0800,false" for code in ("X2", "X2", "")]
+    monkeypatch.setattr(frame_type, "repartition", recorded)
+    waits = replacement_flights(flights_of(spark, lines))
+    cancelled = (dt.date(2008, 1, 1), "X2", 1, "QXH", "ZBV", 700)
+    assert rows(waits) == [(*cancelled, "X2", 3, 60 * MINUTES_PER_DAY)] * 2
+    _, days, copies = dealt
+    assert days.count() == 2
+    assert copies.columns == [*waits.columns, "copies", "_dealt"]
+
+
 @pytest.mark.parametrize("rows_per_task", [20, 200, 500_000], ids=["most", "some", "none"])
 def test_crowded_stretches_do_not_change_the_next_event(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr("aerotally.operators.partitions.ROWS_PER_TASK", rows_per_task)
